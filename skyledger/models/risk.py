@@ -151,7 +151,7 @@ def _with_factors(flights: DataFrame) -> DataFrame:
         "airport": F.col("origin_airport"),
         "time_of_day": F.concat("departure_hour", F.lit(":00")),
         "weekday": F.dayname("flight_date"),
-        "season": F.lit(SEASONS)[(F.month("flight_date") % 12 / 3).cast("int")],
+        "season": F.get(F.lit(SEASONS), (F.month("flight_date") % 12 / 3).cast("int")),
         "distance": F.when(has_usable_distance(), _distance_band()),
     }
     return flights.withColumns({f"factor_{name}": factors[name] for name in FACTORS})

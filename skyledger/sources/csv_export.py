@@ -20,6 +20,7 @@ _KEEP_AS_WRITTEN = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_RAGGED = "_ragged_record"
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -47,7 +48,7 @@ def read_csv(
     """The files under their own header names, as text unless ``infer_types`` pays for a pass."""
     options = _options(encoding or detect_encoding(spark, path), multiline)
     rows = spark.read.options(**options).csv(path, inferSchema=infer_types)
-    return rows.toDF(*(name.removeprefix("﻿") for name in rows.columns))
+    return rows.toDF(*map(_plain, rows.columns))
 
 
 def read_text(
@@ -59,23 +60,26 @@ def read_text(
 ) -> DataFrame:
     """A text column for each entry of ``header_names``, found ignoring case; null if absent.
 
-    ``ragged_record`` holds the text of a record with too few or too many fields. A file whose
-    header differs from the others fails the read, where it would otherwise shift its values.
+    ``is_ragged`` marks a record with too few or too many fields. ``record`` is the record's text:
+    as written if it is ragged, otherwise with only the quotes it needs. A file whose header
+    differs from the others fails the read, where it would otherwise shift its values.
     """
     options = _options(encoding or detect_encoding(spark, path), multiline)
     header = spark.read.options(**options).csv(path).schema
-    names = [name.removeprefix("﻿").upper() for name in header.names]
+    fields = [f"field_{i}" for i in range(len(header))]
+    field_of = {_plain(name).upper(): field for name, field in zip(header.names, fields)}
     rows = spark.read.options(**options).csv(
-        path,
-        schema=header.add("ragged_record", "string"),
-        columnNameOfCorruptRecord="ragged_record",
-        enforceSchema=False,
+        path, header.add(_RAGGED, "string"), columnNameOfCorruptRecord=_RAGGED, enforceSchema=False
+    )
+    bound = [
+        F.expr(field_of.get(name.upper(), "string(NULL)")).alias(column)
+        for column, name in header_names.items()
+    ]
+    return rows.toDF(*fields, _RAGGED).select(
+        *bound,
+        F.isnotnull(_RAGGED).alias("is_ragged"),
+        F.coalesce(_RAGGED, F.to_csv(F.struct(*fields), _KEEP_AS_WRITTEN)).alias("record"),
     )
-    rows = rows.toDF(*(f"field_{i}" for i in range(len(names))), "ragged_record")
-    fields = {name: F.col(f"field_{i}") for i, name in enumerate(names)}
-    absent = F.lit(None).cast("string")
-    bound = [fields.get(name.upper(), absent).alias(column) for column, name in header_names.items()]
-    return rows.select(*bound, "ragged_record")
 
 
 def read_flights(
@@ -87,8 +91,7 @@ def read_flights(
     notices ragged records only while it reads all columns, so store the rows before counting them.
     """
     text = read_text(spark, path, FLIGHT_HEADER, encoding, multiline)
-    as_read = F.to_csv(F.struct(*FLIGHT_COLUMNS), _KEEP_AS_WRITTEN)
-    corrupt = F.coalesce("ragged_record", F.when(has_bad_value(), as_read))
+    corrupt = F.when(F.col("is_ragged") | has_bad_value(), F.col("record"))
     return cast_flights(text.select(*FLIGHT_COLUMNS, corrupt.alias("corrupt_record")))
 
 
@@ -103,6 +106,10 @@ def read_airports(spark: SparkSession, path: str) -> DataFrame:
     return cast_airports(text.select(*AIRPORT_HEADER))
 
 
+def _plain(header_name: str) -> str:
+    return header_name.removeprefix("\N{BYTE ORDER MARK}")
+
+
 def _options(encoding: str, multiline: bool) -> dict[str, str | bool]:
     # Line ends can be found in the middle of a file only if they are single bytes.
     whole_files = multiline or codecs.lookup(encoding).name.startswith(("utf-16", "utf-32"))

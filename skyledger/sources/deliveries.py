@@ -106,19 +106,16 @@ def read_records(deliveries: DataFrame, header_names: Mapping[str, str]) -> Data
     ``record`` as written, and ``surplus_fields``: its number of fields minus that of its header.
     """
     carried = deliveries.drop("csv_bytes").columns
-    blocks = read_blocks(deliveries).select(
-        *carried,
-        "records",
-        F.size("header").alias("width"),
-        F.array(*(header_position(name) - 1 for name in header_names.values())).alias("places"),
-    )
-    records = blocks.withColumn("record", F.explode("records"))
-    records = records.withColumn("fields", split_fields(F.col("record")))
-    return records.selectExpr(
+    places = [(header_position(name) - 1).alias(column) for column, name in header_names.items()]
+    blocks = read_blocks(deliveries).select(*carried, "records", "header", *places)
+    blocks = blocks.withColumn("width", F.size("header"))
+    # For a plain explode Spark adds a filter on the array, which would split each file twice more.
+    records = blocks.withColumn("record", F.explode_outer("records")).where(F.isnotnull("record"))
+    return records.withColumn("fields", split_fields(F.col("record"))).selectExpr(
         *carried,
         "record",
         "size(fields) - width AS surplus_fields",
-        *(f"nullif(get(fields, places[{i}]), '') AS {name}" for i, name in enumerate(header_names)),
+        *(f"nullif(get(fields, {column}), '') AS {column}" for column in header_names),
     )
 
 

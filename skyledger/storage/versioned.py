@@ -123,6 +123,8 @@ class VersionedTable:
         if label and kind != "replace":
             for commit in commits:
                 if commit.label == label:
+                    # A stream saves its state only if its batch is computed, even on a replay.
+                    rows.write.format("noop").mode("append").save()
                     return self.written_by(commit)
         version = max([0, *self._versions("rows"), *(commit.version for commit in commits)]) + 1
         folder = f"rows/version={version}"

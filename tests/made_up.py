@@ -181,7 +181,7 @@ def _awkward_files(text: list[dict], chance: random.Random) -> list[dict]:
             fields = [row[name] for name in columns] + [chance.choice(ODD_TEXTS) for _ in extra]
             ragged = [fields[:4], [*fields, "more"], [""] * len(fields), []]
             writer.writerow(chance.choice([fields] * 20 + ragged))
-        whole = chance.choice(["", "﻿"]) + content.getvalue()
+        whole = chance.choice(["", "\ufeff"]) + content.getvalue()
         whole = chance.choice([whole, whole.rstrip("\r\n")])
         contents.append(whole.encode(chance.choice(["utf-8", "utf-16-le"])))
     chance.shuffle(contents)
@@ -206,7 +206,7 @@ def _awkward_lookups() -> dict[str, list[dict]]:
         (None, "Nowhere", "Nowhere", 0.0, 0.0),
     ]
     files = [
-        ("airlines.csv", '﻿airline,iata code\r\n" Añ, ""A"" ",007\r\n\r\n,\r\nB\r\nB'.encode()),
+        ("airlines.csv", '\ufeffairline,iata code\r\n" Añ, ""A"" ",007\r\n\r\n,\r\nB\r\nB'.encode()),
         ("airports.csv", b'IATA CODE,Airport,City,Latitude,Longitude\nA,a,,"1,5", 2e2 \n,,,,\nB\n'),
     ]
     tables = {"airlines": airlines, "airports": airports, "lookup_files": files}

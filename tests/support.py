@@ -1,6 +1,7 @@
 """Running plain SQL over a data folder, and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import datetime
@@ -8,7 +9,8 @@ from datetime import datetime
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.schemas import TABLES
 
@@ -44,6 +46,23 @@ def assert_same_rows(actual, expected, ordered: bool = False) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_subset(part, whole) -> None:
+    """Every row of ``part`` is in ``whole``, and at least as often."""
+
+    def counted(rows) -> Counter:
+        return Counter(tuple(v if v == v else "NaN" for v in row) for row in tuples(rows))
+
+    assert not counted(part) - counted(whole)
+
+
+def failing_on(rows: DataFrame, condition: Column) -> DataFrame:
+    """The same rows, but the task that meets ``condition`` fails."""
+    # Naming the task keeps Spark from evaluating the condition while it plans.
+    in_a_task = F.spark_partition_id() >= 0
+    failure = F.when(in_a_task & condition, F.raise_error("made-up failure"))
+    return rows.repartition(2).where(failure.otherwise(True))
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it stood once adaptive execution had run it."""
     rows.collect()
