@@ -1,37 +1,48 @@
 """Strict reading of dates and numbers from text: a value that does not fit becomes null.
 
 Spark's own casts are too forgiving for delivered data. They take ``NaN``, ``1d`` or ``0x1p3`` for
-numbers and ``2023-1`` for a date, so every cast here stands behind a pattern.
+numbers and ``2023-1`` for a date, so every cast here stands behind a test of the text.
 """
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What a decimal may hold besides digits. Of texts in these characters, a cast takes only decimals.
+_DECIMAL_MARKS = ".-+eE "
+
 _INTEGER = r"\A[+-]?+[0-9]++\z"
-_DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def parse_number(text: Column, number_type: str = "double") -> Column:
+    """The value of ASCII digits with optional sign, fraction, exponent and surrounding spaces."""
+    # A failed cast is slow, so placeholders such as "" and "-" are kept away from it.
+    is_plausible = _consists_of(text, digits + _DECIMAL_MARKS) & ~_consists_of(text, _DECIMAL_MARKS)
+    return F.when(is_plausible, text).try_cast(number_type)
+
+
+def parse_date(text: Column) -> Column:
+    """The day written exactly yyyy-MM-dd, if it exists."""
+    return F.when(text.rlike(_ISO_DAY), text).try_cast("date")
+
+
 def is_integer(text: Column) -> Column:
     """ASCII digits with an optional sign, of any size."""
-    return text.rlike(_INTEGER)
+    return ((text != "") & _consists_of(text, digits)) | text.rlike(_INTEGER)
 
 
 def is_decimal(text: Column) -> Column:
-    """ASCII digits with optional sign, fraction, exponent and surrounding spaces."""
-    return text.rlike(_DECIMAL)
+    """``parse_number`` can read the text. Null is no decimal."""
+    return parse_number(text).isNotNull()
 
 
 def is_date(text: Column) -> Column:
-    """An existing day written exactly yyyy-MM-dd. Null text is not one."""
+    """``parse_date`` can read the text. Null is no date."""
     return parse_date(text).isNotNull()
 
 
-def parse_number(text: Column, number_type: str = "double") -> Column:
-    """The value of a decimal, else null."""
-    return F.when(is_decimal(text), text).cast(number_type)
-
-
-def parse_date(text: Column) -> Column:
-    """The day written exactly yyyy-MM-dd if it exists, else null."""
-    return F.when(text.rlike(_ISO_DAY), text).try_cast("date")
+def _consists_of(text: Column, characters: str) -> Column:
+    # Trimming works on the stored bytes and costs a fraction of a regular expression.
+    return F.ltrim(text, F.lit(characters)) == ""

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.flight import has_usable_distance
 from skyledger.functions.measures import filled, percentage
-from skyledger.session import cached
 from skyledger.storage.folders import materialize
 
 FACTORS = ["airline", "airport", "time_of_day", "weekday", "season", "distance"]
@@ -64,16 +63,16 @@ def train(flights: DataFrame, outcome: str) -> PipelineModel:
     cells = _with_factors(flights).groupBy(*_FACTOR_COLUMNS, label).count()
     # One flight of either outcome about which nothing is known keeps every chance off 0 and 1.
     prior = spark.range(0, 2, 1, 1).selectExpr("double(id) AS label", "1L AS count")
-    with cached(cells.unionByName(prior, allowMissingColumns=True)) as cells:
-        flight_count = cells.agg(F.sum("count")).first()[0]
-        hasher = FeatureHasher(inputCols=_FACTOR_COLUMNS, outputCol="features")
-        regression = LogisticRegression(
-            weightCol="count",
-            regParam=1 / (PRIOR_SPREAD**2 * flight_count),
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-        )
-        return Pipeline(stages=[hasher.setNumFeatures(HASH_SLOTS), regression]).fit(cells)
+    cells = materialize(cells.unionByName(prior, allowMissingColumns=True))
+    flight_count = cells.agg(F.sum("count")).first()[0]
+    hasher = FeatureHasher(numFeatures=HASH_SLOTS, inputCols=_FACTOR_COLUMNS, outputCol="features")
+    regression = LogisticRegression(
+        weightCol="count",
+        regParam=1 / (PRIOR_SPREAD**2 * flight_count),
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+    )
+    return Pipeline(stages=[hasher, regression]).fit(cells)
 
 
 def score(flights: DataFrame, model: PipelineModel) -> DataFrame:

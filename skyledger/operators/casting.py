@@ -26,10 +26,9 @@ def cast_airports(text: DataFrame) -> DataFrame:
 
 def has_bad_value() -> Column:
     """A text flight holds a date or number that typing would turn into null."""
-    bad = F.col("flight_date").isNotNull() & ~is_date(F.col("flight_date"))
-    for name in NUMBER_COLUMNS:
-        bad = bad | ~is_decimal(F.col(name))
-    return F.coalesce(bad, F.lit(False))
+    bad_date = F.isnotnull("flight_date") & ~is_date(F.col("flight_date"))
+    numbers = F.array(*NUMBER_COLUMNS)
+    return bad_date | F.exists(numbers, lambda text: text.isNotNull() & ~is_decimal(text))
 
 
 def cast_losses(text: DataFrame) -> DataFrame:

@@ -12,29 +12,33 @@ MAX_LISTED_DAYS = 4_000
 
 
 def on_days_of(rows: DataFrame) -> Column:
-    """A condition that is true for every ``flight_date`` in ``rows``, null included.
+    """A condition that is true for every ``flight_date`` in ``rows``, null included; never null.
 
     It lists the days, so it reaches the Parquet scan. Where there are too many to list it is true
     for all days: callers use it to save work and never to decide a result.
     """
-    days = rows.select(F.unix_date("flight_date")).distinct()
-    numbers = [number for (number,) in days.take(MAX_LISTED_DAYS + 1)]
-    if len(numbers) > MAX_LISTED_DAYS:
+    different = rows.select("flight_date").distinct().selectExpr("string(flight_date)")
+    days = [day for (day,) in different.take(MAX_LISTED_DAYS + 1)]
+    if len(days) > MAX_LISTED_DAYS:
         return F.lit(True)
-    listed = ", ".join(f"date_from_unix_date({day})" for day in numbers if day is not None)
+    listed = ", ".join(f"DATE '{day}'" for day in days if day is not None)
     condition = F.expr(f"flight_date IN ({listed})") if listed else F.lit(False)
-    if None in numbers:
+    if None in days:
         return F.isnull("flight_date") | condition
     return F.isnotnull("flight_date") & condition
 
 
-def without_keys(flights: DataFrame, keyed: DataFrame) -> DataFrame:
-    """The flights whose key is not in ``keyed``; a key with a null in it matches nothing.
+def with_keys(flights: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The flights whose key is in ``keyed``; a key with a null in it matches nothing.
 
-    Flights of days that ``keyed`` does not touch go past the join and are never shuffled. ``keyed``
-    should be stored rows: Spark then knows whether it can broadcast them, and if it cannot, splits
-    the partition of a hot key.
+    Only the days that ``keyed`` touches are read. ``keyed`` should be stored rows: Spark then knows
+    whether it can broadcast them, and if it cannot, splits the partition of a hot key.
     """
+    return flights.where(on_days_of(keyed)).join(keyed, FLIGHT_KEY, "left_semi")
+
+
+def without_keys(flights: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The flights that ``with_keys`` leaves out. Those of untouched days are never shuffled."""
     touched = on_days_of(keyed)
-    kept = flights.where(touched).join(keyed.select(*FLIGHT_KEY), FLIGHT_KEY, "left_anti")
+    kept = flights.where(touched).join(keyed, FLIGHT_KEY, "left_anti")
     return flights.where(~touched).unionByName(kept)

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.parsing import is_date, is_decimal, is_integer
 from skyledger.operators.casting import cast_flights, has_bad_value
-from skyledger.operators.reshape import labelled_rows
 from skyledger.schemas import FLIGHT_COLUMNS, FLIGHT_HEADER
 from skyledger.sources.deliveries import (
     has_byte_order_mark,
-    header_position,
+    header_index,
     is_utf16,
     open_files,
     read_blocks,
@@ -39,17 +38,19 @@ def encodings(deliveries: DataFrame) -> DataFrame:
 
 def header_problems(deliveries: DataFrame) -> DataFrame:
     """Per file, the usual names that are 'missing' or 'moved' and the names that are 'unknown'."""
-    usual = {}
-    for usual_position, name in enumerate(_USUAL_NAMES, start=1):
-        found = header_position(name)
-        problem = F.when(found == 0, "missing").when(found != usual_position, "moved")
-        usual[name] = {"problem": problem}
 
-    def as_written(name: Column, index: Column) -> Column:
+    def of_usual(name: Column, usual_index: Column) -> Column:
+        found = header_index(name)
+        problem = F.when(found < 0, "missing").when(found != usual_index, "moved")
+        return F.struct(name.alias("column_name"), problem.alias("problem"))
+
+    def of_written(name: Column, index: Column) -> Column:
         problem = F.when(~F.col("upper_header")[index].isin(_USUAL_NAMES), "unknown")
         return F.struct(name.alias("column_name"), problem.alias("problem"))
 
-    findings = F.array_union(labelled_rows("column_name", usual), F.transform("header", as_written))
+    findings = F.array_union(
+        F.transform(F.lit(_USUAL_NAMES), of_usual), F.transform("header", of_written)
+    )
     files = open_files(deliveries.select("file_id", "csv_bytes"))
     return files.select("file_id", F.inline(findings)).where(F.col("problem").isNotNull())
 
@@ -63,7 +64,7 @@ def column_types(deliveries: DataFrame) -> DataFrame:
         .withColumn("fields", split_fields(F.col("record")))
         .select("file_id", "fields", F.posexplode_outer("header").alias("index", "column_name"))
         .where(F.col("index").isNotNull())
-        .withColumn("value", F.nullif(F.get("fields", F.col("index")), F.lit("")))
+        .withColumn("value", F.get("fields", F.col("index")))
     )
     integer, double, date, text = range(4)
     value = F.col("value")

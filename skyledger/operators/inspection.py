@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, NumericType, StructType
 
 log = logging.getLogger(__name__)
 
@@ -14,17 +14,30 @@ def preview(rows: DataFrame, count: int = 5, ordered: bool = False) -> DataFrame
     return (rows.orderBy(*rows.columns) if ordered else rows).limit(count)
 
 
-def schema_differences(rows: DataFrame, expected: StructType) -> dict[str, str]:
-    """What is wrong with each column that is missing, unknown or of another type than expected."""
-    found = dict(rows.dtypes)
-    wanted = {field.name: field.dataType.simpleString() for field in expected}
-    problems = {name: "unknown" for name in found if name not in wanted}
-    for name, kind in wanted.items():
+def compare_schema(rows: DataFrame, expected: StructType) -> DataFrame:
+    """Each column's ``found_type`` and ``expected_type``, and the ``problem`` if there is one.
+
+    Names match ignoring case. A problem is 'missing', 'unknown' or 'wrong_type'; numbers of
+    different types are no problem.
+    """
+    found = {field.name.upper(): field.dataType for field in rows.schema}
+    wanted = {field.name.upper(): field.dataType for field in expected}
+
+    def problem(name: str) -> str | None:
         if name not in found:
-            problems[name] = "missing"
-        elif found[name] != kind:
-            problems[name] = f"{found[name]} instead of {kind}"
-    return problems
+            return "missing"
+        if name not in wanted:
+            return "unknown"
+        are_numbers = isinstance(found[name], NumericType) and isinstance(wanted[name], NumericType)
+        return None if are_numbers or found[name] == wanted[name] else "wrong_type"
+
+    def describe(kind: DataType | None) -> str | None:
+        return kind and kind.simpleString()
+
+    return rows.sparkSession.createDataFrame(
+        [(n, describe(found.get(n)), describe(wanted.get(n)), problem(n)) for n in wanted | found],
+        "column_name string, found_type string, expected_type string, problem string",
+    )
 
 
 def log_schema(title: str, rows: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import filled
-from skyledger.operators.days import on_days_of, without_keys
+from skyledger.operators.days import on_days_of, with_keys
 from skyledger.operators.enrichment import enrich
 from skyledger.operators.reshape import side_by_side
 from skyledger.operators.sampling import sample_rows
@@ -82,11 +82,33 @@ def load_sample(
         target.replace(sample_rows(rows, size, seed))
 
 
-def append_new(flights: DataFrame, target: Target) -> None:
-    """Append the flights whose key the target does not hold yet, so that a rerun adds nothing."""
-    held = to_stored_flights(target.read()).select(*FLIGHT_KEY).where(filled(*FLIGHT_KEY))
-    held = materialize(held.where(on_days_of(flights)).distinct())
-    target.append(to_target_rows(without_keys(flights.where(can_be_appended()), held)))
+def append_new(flights: DataFrame, target: Target) -> DataFrame:
+    """Append the flights whose key the target does not hold yet, so that a rerun adds nothing.
+
+    Returns per day the rows stored beforehand and the flights rejected, skipped and appended. Keys
+    are compared only on days that both sides have, and whole rows read only on days with news.
+    """
+    stored = to_stored_flights(target.read())
+    is_valid = can_be_appended()
+    valid = flights.where(is_valid)
+    offered = flights.groupBy("flight_date").agg(
+        F.count_if(~is_valid).alias("rejected_rows"), F.count_if(is_valid).alias("valid_rows")
+    )
+    days = materialize(side_by_side("flight_date", rows_per_day(stored, "stored_rows"), offered))
+
+    is_compared = on_days_of(days.where("stored_rows > 0 AND valid_rows > 0"))
+    is_new_day = ~is_compared & on_days_of(days.where("stored_rows = 0 AND valid_rows > 0"))
+    new_keys = materialize(_new_keys(valid.where(is_compared), stored.where(is_compared)))
+    target.append(to_target_rows(valid.where(is_new_day).unionByName(with_keys(valid, new_keys))))
+
+    appended = F.when(is_compared, F.col("new_rows")).otherwise(F.col("valid_rows"))
+    return side_by_side("flight_date", days, new_keys.select("flight_date", "new_rows")).select(
+        "flight_date",
+        "stored_rows",
+        "rejected_rows",
+        (F.col("valid_rows") - appended).alias("skipped_rows"),
+        appended.alias("appended_rows"),
+    )
 
 
 def rows_per_day(flights: DataFrame, name: str) -> DataFrame:
@@ -116,22 +138,18 @@ def reconcile(flights: DataFrame, stored: DataFrame) -> DataFrame:
     Rows match one to one on all flight columns, distances as 32-bit floats since that is how they
     were loaded. A stale row is both missing and surplus.
     """
-    in_both = on_days_of(flights) & on_days_of(stored)
+    source, target = rows_per_day(flights, "source_rows"), rows_per_day(stored, "target_rows")
+    days = materialize(side_by_side("flight_date", source, target))
+    # Whole rows are shuffled only for the days that both sides have; other days are just counted.
+    in_both = on_days_of(days.where("source_rows > 0 AND target_rows > 0"))
 
-    def compared(rows: DataFrame, is_source: bool) -> DataFrame:
-        rows = rows.where(in_both).withColumn("distance", F.col("distance").cast("float"))
-        return rows.select(*FLIGHT_COLUMNS, F.lit(is_source).alias("is_source"))
+    def compared(rows: DataFrame) -> DataFrame:
+        return rows.where(in_both).withColumn("distance", F.col("distance").cast("float"))
 
-    # Whole rows are shuffled only for the days that both sides have; other days are just counted.
-    matched = (
-        compared(flights, True)
-        .union(compared(stored, False))
-        .groupBy(*FLIGHT_COLUMNS)
-        .agg(F.least(F.count_if("is_source"), F.count_if(~F.col("is_source"))).alias("matched_rows"))
-        .select("flight_date", "matched_rows")
+    matched = _count_on_both_sides(compared(flights), compared(stored), FLIGHT_COLUMNS).select(
+        "flight_date", F.least("in_source", "in_target").alias("matched_rows")
     )
-    source, target = rows_per_day(flights, "source_rows"), rows_per_day(stored, "target_rows")
-    return side_by_side("flight_date", source, target, matched).withColumns(
+    return side_by_side("flight_date", days, matched).withColumns(
         {
             "missing_rows": F.col("source_rows") - F.col("matched_rows"),
             "surplus_rows": F.col("target_rows") - F.col("matched_rows"),
@@ -139,6 +157,22 @@ def reconcile(flights: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _new_keys(flights: DataFrame, stored: DataFrame) -> DataFrame:
+    counts = _count_on_both_sides(flights, stored, FLIGHT_KEY)
+    return counts.where("in_target = 0").select(*FLIGHT_KEY, F.col("in_source").alias("new_rows"))
+
+
+def _count_on_both_sides(source: DataFrame, target: DataFrame, columns: list[str]) -> DataFrame:
+    """How often each value occurs on either side. Unlike a join, this shuffles no copies."""
+    both = source.select(*columns, F.lit(True).alias("is_source")).union(
+        target.select(*columns, F.lit(False))
+    )
+    return both.groupBy(*columns).agg(
+        F.count_if("is_source").alias("in_source"),
+        F.count_if(~F.col("is_source")).alias("in_target"),
+    )
+
+
 def _too_long() -> dict[str, Column]:
     return {
         name: F.isnotnull(name) & (F.length(name) > limit)

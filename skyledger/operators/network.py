@@ -4,7 +4,7 @@ The flights are reduced to routes once; all iteration is by joins over those. In
 are stored in the shared folder, so plans stay short and a lost executor costs one pass at most.
 """
 
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -87,17 +87,20 @@ def _follow_travellers(airports: DataFrame, moves: DataFrame) -> tuple[DataFrame
     power iteration; least-squares shares (restarted GMRES) usually leave far less pending. The
     better of the two is taken, so progress is never slower than that of power iteration.
     """
-    is_own = F.col("airport") == F.col("next")
-    trail = ["pending"]
-    for hop in range(HOPS_PER_PASS):
-        kept = [F.max(F.when(is_own, F.col(c))).alias(c) for c in ["departures", "visits", *trail]]
-        arriving = F.sum(F.col(trail[-1]) * F.col("chance")).alias(f"hop_{hop}")
-        hopped = airports.join(moves, "airport").groupBy("next").agg(*kept, arriving)
+
+    def own(name: str) -> Column:
+        return F.max(F.when(F.col("airport") == F.col("next"), F.col(name))).alias(name)
+
+    trail = ["pending", *(f"hop_{hop}" for hop in range(HOPS_PER_PASS))]
+    kept = [own("departures"), own("visits")]
+    for now, later in pairwise(trail):
+        kept.append(own(now))
+        arriving = F.sum(F.col(now) * F.col("chance")).alias(later)
+        hopped = moves.join(airports, "airport").groupBy("next").agg(*kept, arriving)
         airports = hopped.withColumnRenamed("next", "airport")
-        trail.append(f"hop_{hop}")
     airports = materialize(airports)
 
-    reliefs = [f"({now} - {later})" for now, later in zip(trail, trail[1:])]
+    reliefs = [f"({now} - {later})" for now, later in pairwise(trail)]
     products = [f"coalesce(sum({a} * {b}), 0)" for a in reliefs for b in [*reliefs, "pending"]]
     sums = np.reshape(airports.selectExpr(*products).first(), (HOPS_PER_PASS, HOPS_PER_PASS + 1))
     choices = [np.ones(HOPS_PER_PASS), np.linalg.lstsq(sums[:, :-1], sums[:, -1])[0]]

@@ -1,4 +1,4 @@
-"""Checks of typed flights. They report what they find and stop nothing; each reads the rows once."""
+"""Checks of typed flights. They report what they find and stop nothing."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.flight import is_cancelled, is_clock_hour, links_two_airports, was_flown
 from skyledger.functions.measures import filled, percentage, total_if
-from skyledger.operators.reshape import for_every_column, labelled_rows
+from skyledger.operators.reshape import labelled_rows
 from skyledger.schemas import CANCELLATION_REASONS, DELAY_CAUSES, FLIGHT_COLUMNS, FLIGHT_KEY
 
 
@@ -44,24 +44,20 @@ def verify(flights: DataFrame) -> DataFrame:
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Nulls and the exact number of different values in every column.
 
-    Cells are counted per column and value. A cell has one slot per type in the table rather than
-    one per column, which keeps the grouping key narrow without turning numbers into text.
+    Each column is counted by value on its own. Parquet is read column by column in any case, and
+    a grouping key of one column is far cheaper than the wide one of many ``count_distinct``.
     """
-    types = dict(rows.dtypes)
-    slots = {kind: f"slot_{i}" for i, kind in enumerate(dict.fromkeys(types.values()))}
-    cells = []
-    for position, name in enumerate(types):
-        cells.append(F.lit(position))
-        cells += [rows[name] if kind == types[name] else F.lit(None).cast(kind) for kind in slots]
-    cell = ["position", *slots.values()]
-    counts = rows.select(F.stack(F.lit(len(types)), *cells).alias(*cell)).groupBy(*cell).count()
-    is_null = reduce(and_, map(F.isnull, slots.values()))
-    profile = counts.groupBy(F.lit(list(types))[F.col("position")].alias("column_name")).agg(
-        F.sum("count").alias("row_count"),
-        total_if(is_null, "count").alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-    )
-    return for_every_column(profile, list(types)).select(
+
+    def profile(name: str) -> DataFrame:
+        counts = rows.groupBy(rows[name].alias("value")).count()
+        return counts.agg(
+            F.lit(name).alias("column_name"),
+            F.zeroifnull(F.sum("count")).alias("row_count"),
+            total_if(F.isnull("value"), "count").alias("null_count"),
+            F.count("value").alias("distinct_count"),
+        )
+
+    return reduce(DataFrame.union, map(profile, rows.columns)).select(
         "column_name",
         "row_count",
         "null_count",

@@ -92,43 +92,48 @@ def connections(flights: DataFrame, max_gap_hours: int = 3, transfer_minutes: in
     broken if less than ``transfer_minutes`` were really left between them.
 
     Pairs are counted and never formed. Within one scheduled hour of departure, a running total in
-    order of real time tells each arrival how many departures it has missed. This is done once for
-    all flights and once per far end, and the second count, the trips back, is subtracted.
+    order of real time tells each arrival how many departures it has missed.
     """
     usable = filled("airline", *ROUTE, "departure_delay", "arrival_delay")
     ends = {
         "arrival": _movement("destination_airport", "origin_airport", "arrival", transfer_minutes),
         "departure": _movement("origin_airport", "destination_airport", "departure", 0),
     }
-    is_arrival = F.col("movement") == "arrival"
-    hour, last_hour = F.col("hour"), F.least(F.col("hour") + max_gap_hours, F.lit(23))
-    cell = ["airport", "airline", "flight_date", "far_end", "hour"]
+    is_arrival, hour = F.col("movement") == "arrival", F.col("hour")
+    slot = ["airport", "airline", "flight_date", "hour"]
     movements = (
         flights.where(was_flown() & has_schedule() & usable)
         .select("*", F.inline(labelled_rows("movement", ends)))
         .where(~is_arrival | (lands_same_day() & (hour < 23)))
-        .withColumn("far_end", F.explode(F.array(F.lit(None), "far_end")))
-        .groupBy(*cell, "minute", "movement")
+        .groupBy(*slot, "far_end", "minute", "movement")
         .count()
     )
-    served_hours = F.when(is_arrival, F.sequence(hour + 1, last_hour)).otherwise(F.array(hour))
-
-    # On the same minute arrivals sort first: leaving just as the passengers are ready is in time.
-    timeline = Window.partitionBy(*cell).orderBy("minute", "movement")
-    departures = F.sum(F.when(is_arrival, 0).otherwise(F.col("count")))
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_all = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    arrivals = F.when(F.isnull("far_end"), 1).otherwise(-1) * F.col("count")
+    later_hours = F.sequence(hour + 1, F.least(hour + max_gap_hours, F.lit(23)))
+    served_hours = F.when(is_arrival, later_hours).otherwise(F.array(hour))
+
+    def onward_departures(up_to: int) -> Column:
+        # On the same minute arrivals sort first: leaving just as passengers are ready is in time.
+        timeline = Window.orderBy("minute", "movement")
+        timeline = timeline.rowsBetween(Window.unboundedPreceding, up_to)
+        departures = F.sum(F.when(is_arrival, 0).otherwise(F.col("count")))
+        going_back = departures.over(timeline.partitionBy("far_end", *slot))
+        return departures.over(timeline.partitionBy(*slot)) - going_back
+
     return (
         movements.withColumn("hour", F.explode(served_hours))
-        .withColumns({"offered": departures.over(in_all), "missed": departures.over(so_far)})
-        .where(is_arrival)
+        .repartition(*slot)
+        .withColumns(
+            {
+                "offered": onward_departures(up_to=Window.unboundedFollowing),
+                "missed": onward_departures(up_to=Window.currentRow),
+            }
+        )
+        .where(is_arrival & (F.col("offered") > 0))
         .groupBy("airport", "airline")
         .agg(
-            F.sum(arrivals * F.col("offered")).alias("connections"),
-            F.sum(arrivals * F.col("missed")).alias("broken_connections"),
+            F.sum(F.col("count") * F.col("offered")).alias("connections"),
+            F.sum(F.col("count") * F.col("missed")).alias("broken_connections"),
         )
-        .where(F.col("connections") > 0)
     )
 
 

@@ -1,14 +1,16 @@
-"""The best trips through the route network: shortest between any two airports, earliest from a hub.
+"""The best trips through the route network: shortest between two airports, earliest from a hub.
 
-The flights are reduced to routes once. Each pass then extends only the trips that the pass before
-improved, and stores its result in the shared folder, until nothing improves.
+The flights are reduced to routes once. A search by joins then extends only the trips that the pass
+before improved, and stores each pass in the shared folder, until nothing improves.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import count
 from operator import or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +27,18 @@ from skyledger.functions.measures import filled
 from skyledger.schemas import ROUTE
 from skyledger.storage.folders import materialize
 
+# Up to this many routes, 16 MB as arrays, are broadcast. A larger network is searched by joins.
+MAX_BROADCAST_ROUTES = 1_000_000
+
 # Networks built on hubs are nearly settled after this many passes.
 SINGLE_ROUTE_PASSES = 3
 
 
-def shortest_trips(flights: DataFrame, speed_mph: float = CRUISE_SPEED_MPH) -> DataFrame:
+def shortest_trips(
+    flights: DataFrame,
+    speed_mph: float = CRUISE_SPEED_MPH,
+    max_broadcast_routes: int = MAX_BROADCAST_ROUTES,
+) -> DataFrame:
     """The least flight time and the fewest legs from each airport to each that it can reach.
 
     The two may belong to different trips. A route's length is the distance reported most often
@@ -41,21 +50,8 @@ def shortest_trips(flights: DataFrame, speed_mph: float = CRUISE_SPEED_MPH) -> D
     routes = materialize(
         distances.groupBy(*ROUTE).agg(usual_distance.alias("miles"), F.lit(1).alias("legs"))
     )
-
-    def extend(improved: DataFrame, best: DataFrame, pass_no: int) -> DataFrame:
-        # Going on by whole trips costs more per pass but doubles the reach, so that even a long
-        # chain of airports takes few passes.
-        onward = routes if pass_no <= SINGLE_ROUTE_PASSES else best
-        trips = improved.toDF("origin_airport", "via", "miles", "legs").join(
-            onward.toDF("via", "destination_airport", "more_miles", "more_legs"), "via"
-        )
-        return trips.where(links_two_airports()).select(
-            *ROUTE,
-            (F.col("miles") + F.col("more_miles")).alias("miles"),
-            (F.col("legs") + F.col("more_legs")).alias("legs"),
-        )
-
-    return _improve_until_stable(routes, ROUTE, extend).select(
+    search = _search_by_origin if routes.count() <= max_broadcast_routes else _search_by_joins
+    return search(routes).select(
         *ROUTE,
         flight_hours(F.col("miles"), speed_mph).alias("flight_time_hours"),
         F.col("legs").alias("fewest_legs"),
@@ -96,6 +92,57 @@ def earliest_arrivals(flights: DataFrame, start: str | None) -> DataFrame:
     return _improve_until_stable(direct, stop, extend)
 
 
+def _search_by_origin(routes: DataFrame) -> DataFrame:
+    """Spread the origins over the cluster and search the broadcast routes from each of them."""
+    context = routes.sparkSession.sparkContext
+    listed = routes.toArrow()
+    ends = pa.concat_arrays([listed[end].combine_chunks() for end in ROUTE]).dictionary_encode()
+    starts, stops = np.split(ends.indices.to_numpy(), 2)
+    network = context.broadcast((ends.dictionary, starts, stops, listed["miles"].to_numpy()))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, starts, stops, miles = network.value
+
+        def least_totals(origin: int, lengths: np.ndarray | int) -> np.ndarray:
+            best = np.full(len(codes), np.inf)
+            best[origin] = 0
+            while (is_better := (offers := best[starts] + lengths) < best[stops]).any():
+                np.minimum.at(best, stops[is_better], offers[is_better])
+            return best
+
+        for code in (code for batch in batches for code in batch["origin_airport"]):
+            origin = codes.index(code).as_py()
+            legs = least_totals(origin, 1)
+            reached = np.flatnonzero((legs > 0) & np.isfinite(legs))
+            trips = {
+                "origin_airport": pa.repeat(code, len(reached)),
+                "destination_airport": codes.take(reached),
+                "miles": least_totals(origin, miles)[reached],
+                "legs": legs[reached].astype(np.int32),
+            }
+            yield pa.record_batch(trips)
+
+    origins = routes.select("origin_airport").distinct().repartition(context.defaultParallelism)
+    return origins.mapInArrow(search, routes.schema)
+
+
+def _search_by_joins(routes: DataFrame) -> DataFrame:
+    def extend(improved: DataFrame, best: DataFrame, pass_no: int) -> DataFrame:
+        # Going on by whole trips costs more per pass but doubles the reach, so that even a long
+        # chain of airports takes few passes.
+        onward = routes if pass_no <= SINGLE_ROUTE_PASSES else best
+        trips = improved.toDF("origin_airport", "via", "miles", "legs").join(
+            onward.toDF("via", "destination_airport", "more_miles", "more_legs"), "via"
+        )
+        return trips.where(links_two_airports()).select(
+            *ROUTE,
+            (F.col("miles") + F.col("more_miles")).alias("miles"),
+            (F.col("legs") + F.col("more_legs")).alias("legs"),
+        )
+
+    return _improve_until_stable(routes, ROUTE, extend)
+
+
 def _improve_until_stable(
     best: DataFrame, key: list[str], extend: Callable[[DataFrame, DataFrame, int], DataFrame]
 ) -> DataFrame:

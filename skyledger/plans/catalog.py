@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from skyledger.plans import (
     checks,
     estimates,
+    exports,
     ingestion,
     learning,
     loads,
@@ -17,7 +18,18 @@ from skyledger.plans import (
     whole_job,
 )
 
-_MODULES = [whole_job, ingestion, checks, reports, network, loads, streams, estimates, learning]
+_MODULES = [
+    whole_job,
+    exports,
+    ingestion,
+    checks,
+    reports,
+    network,
+    loads,
+    streams,
+    estimates,
+    learning,
+]
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -15,6 +15,11 @@ def verify_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.verify(flights)
 
 
+def count_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the flight rows, without reading any column."""
+    return quality.row_count(read_table(spark, data_dir, "flights"))
+
+
 def drop_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the flights without the rows that hold no value at all."""
     return quality.drop_empty_rows(read_table(spark, data_dir, "flights"))

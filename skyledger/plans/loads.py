@@ -7,15 +7,16 @@ let it start with those rows if it does not exist yet; one that exists is taken
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.functions.measures import filled
 from skyledger.operators import loading, sql_reports, updates
+from skyledger.operators.inspection import preview
 from skyledger.operators.reshape import side_by_side
 from skyledger.schemas import FLIGHT_KEY
+from skyledger.session import in_parallel
 from skyledger.sources.tables import read_table, read_tables
 from skyledger.storage.database import Database, open_target
-from skyledger.storage.folders import materialize, output_folder
+from skyledger.storage.folders import output_folder, short_lived_scratch
 from skyledger.storage.target import Target
 from skyledger.storage.versioned import publish
 
@@ -63,6 +64,7 @@ def replace_target_flights(
     output_dir = output_folder(spark, output_dir)
     flights = read_table(spark, data_dir, "flights")
     target = _filled_target(spark, data_dir, output_dir, database)
+    # The quarantine comes first, so that a job that fails has not changed the target.
     publish(loading.rejects(flights), f"{output_dir}/quarantine/over_long_flights")
     target.replace(loading.to_target_rows(flights))
     return loading.loaded_rows(target)
@@ -82,35 +84,17 @@ def append_new_flights(
     output_dir = output_folder(spark, output_dir)
     flights = read_table(spark, data_dir, "flights")
     target = _filled_target(spark, data_dir, output_dir, database)
-
-    def count_target(name: str) -> DataFrame:
-        return materialize(loading.rows_per_day(loading.to_stored_flights(target.read()), name))
-
     rejected = flights.where(~loading.can_be_appended())
-    rejected = publish(rejected, f"{output_dir}/quarantine/rejected_flights")
-    before = count_target("stored_rows")
-    loading.append_new(flights, target)
-    after = count_target("loaded_rows")
-    for _ in range(runs - 1):
-        loading.append_new(flights, target)
-
-    counts = side_by_side(
-        "flight_date",
-        loading.rows_per_day(flights, "source_rows"),
-        loading.rows_per_day(rejected, "rejected_rows"),
-        before,
-        after,
-        count_target("final_rows"),
-    )
-    appended = F.col("loaded_rows") - F.col("stored_rows")
-    return counts.select(
-        "flight_date",
-        "stored_rows",
-        "rejected_rows",
-        (F.col("source_rows") - F.col("rejected_rows") - appended).alias("skipped_rows"),
-        appended.alias("appended_rows"),
-        "final_rows",
+    account, _ = in_parallel(
+        spark,
+        lambda: loading.append_new(flights, target),
+        lambda: publish(rejected, f"{output_dir}/quarantine/rejected_flights"),
     )
+    for _ in range(runs - 1):
+        with short_lived_scratch():
+            loading.append_new(flights, target)
+    final = loading.rows_per_day(loading.to_stored_flights(target.read()), "final_rows")
+    return side_by_side("flight_date", account, final)
 
 
 def repair_double_load(
@@ -180,6 +164,17 @@ def stored_airport_cancel_stats(
     return sql_reports.cancellation_stats(stored)
 
 
+def first_stored_flights(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: Database | None = None,
+) -> DataFrame:
+    """Show the ten rows of the target with the smallest ids, to check a load by eye."""
+    stored = _filled_target(spark, data_dir, output_dir, database).read()
+    return preview(stored, 10, ordered=True)
+
+
 def adhoc_flight_sql(
     spark: SparkSession,
     data_dir: str,
@@ -196,6 +191,7 @@ def adhoc_flight_sql(
     return sql_reports.run_sql(sql, views)
 
 
+@short_lived_scratch()
 def merge_flight_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ target's content in one step, so neither way can double a row.
 import logging
 import uuid
 from collections.abc import Callable
-from functools import cache, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from skyledger.operators import cancellations, delays, loading, quality, sql_reports
 from skyledger.operators.enrichment import PREVIEW_COLUMNS, enrich, enrichment_counts
 from skyledger.operators.inspection import log_rows, log_schema
+from skyledger.plans.exports import ingest_export
+from skyledger.session import in_parallel
 from skyledger.sources import csv_export
-from skyledger.sources.parquet_copy import copy_of_deliveries, copy_of_export
+from skyledger.sources.parquet_copy import copy_of_deliveries
 from skyledger.sources.tables import read_tables
 from skyledger.storage.database import Database, open_target
 from skyledger.storage.folders import output_folder
@@ -53,12 +55,12 @@ def run_whole_job_on_export(
     output_dir: str | None = None,
     database: Database | None = None,
     run_id: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Run the whole job on a folder that holds flights*.csv, airlines.csv and airports.csv."""
     output_dir = output_folder(spark, output_dir)
-    export, copy_path = f"{data_dir}/flights*.csv", f"{output_dir}/export_copy"
     results = run_stages(
-        lambda: copy_of_export(spark, export, copy_path).flights,
+        lambda: ingest_export(spark, data_dir, output_dir, multiline),
         csv_export.read_airlines(spark, f"{data_dir}/airlines.csv"),
         csv_export.read_airports(spark, f"{data_dir}/airports.csv"),
         open_target(spark, output_dir, database),
@@ -74,40 +76,41 @@ def run_stages(
     target: Target,
     stages: Stages,
 ) -> dict[str, DataFrame]:
-    """Run the unfinished stages in order and return every stage's stored result.
+    """Run the unfinished stages and return every stage's stored result.
 
-    ``read_flights`` gives the typed flights from Parquet; it is called only if a stage needs them.
-    The enriched rows are not stored again: two columns are cheaper to derive than to write.
+    ``read_flights`` gives the typed flights from Parquet. The stages that only read them run side
+    by side. The enriched rows are not stored again: two columns are cheaper to derive than to write.
     """
-    flights = cache(read_flights)
+    read_flights = cache(read_flights)
+    results = {"read": stages.run("read", lambda: quality.row_count(read_flights()))}
+    flights = read_flights()
 
     def verify() -> DataFrame:
-        log_schema("Flight columns", flights())
-        log_rows("First flights", flights(), 5)
-        return quality.verify(flights())
+        log_schema("Flight columns", flights)
+        log_rows("First flights", flights, 5)
+        return quality.verify(flights)
 
     def count_enriched() -> DataFrame:
-        log_rows("Enriched flights", enrich(flights()).select(*PREVIEW_COLUMNS))
-        return enrichment_counts(flights())
+        log_rows("Enriched flights", enrich(flights).select(*PREVIEW_COLUMNS))
+        return enrichment_counts(flights)
 
     def load() -> DataFrame:
-        loading.load_sample(flights(), target)
+        loading.load_sample(flights, target)
         return quality.row_count(target.read())
 
-    work = {
-        "read": lambda: quality.row_count(flights()),
-        "verify": verify,
-        "top_airlines": lambda: delays.top_airlines(flights(), airlines),
-        "top_airports": lambda: cancellations.top_airports(flights(), airports),
-        "time_of_day": lambda: delays.by_time_of_day(flights()),
-        "enrich": count_enriched,
-        "load": load,
-        "flight_time": lambda: sql_reports.flight_time(target.read(), airlines),
-    }
-    results = {}
-    for name, compute in work.items():
-        results[name] = stages.run(name, compute)
-        log_rows(f"Result of {name}", results[name])
+    results |= stages.run_all(
+        verify=verify,
+        top_airlines=lambda: delays.top_airlines(flights, airlines),
+        top_airports=lambda: cancellations.top_airports(flights, airports),
+        time_of_day=lambda: delays.by_time_of_day(flights),
+        enrich=count_enriched,
+    )
+    results["load"] = stages.run("load", load)
+    results["flight_time"] = stages.run(
+        "flight_time", lambda: sql_reports.flight_time(target.read(), airlines)
+    )
+    showings = [partial(log_rows, f"Result of {name}", rows) for name, rows in results.items()]
+    in_parallel(flights.sparkSession, *showings)
     return results
 
 

@@ -1,10 +1,16 @@
-"""Changes to the caller's Spark session that last for one block of code."""
+"""Ways of using the caller's Spark session that leave it as it was."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -21,9 +27,21 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that feed several writes. Lineage stays, so lost blocks are computed again."""
+    """Cache rows that feed several actions. Lineage stays, so lost blocks are computed again."""
     rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions side by side, so that none waits for another's last task.
+
+    All are run to their end before the first failure is raised. They belong to the caller's job
+    group and scheduler pool.
+    """
+    as_caller = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, as_caller(action)) for action in actions]
+    return [action.result() for action in running]

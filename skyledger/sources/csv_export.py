@@ -1,7 +1,7 @@
 """Large CSV exports of one layout, read by Spark's own CSV reader and bound to columns by name.
 
-A plain UTF-8 file is split among tasks, whatever its size. A UTF-16 file, or one with line breaks
-inside quotes, is read by one task from end to end, so keep a Parquet copy of it.
+A UTF-8 or UTF-16LE file is split among tasks, whatever its size. Only ``multiline``, which allows
+line breaks inside quotes, makes one task read each file from end to end.
 """
 
 import codecs
@@ -21,6 +21,7 @@ _KEEP_AS_WRITTEN = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _RAGGED = "_ragged_record"
+_HEADER_BYTES = 2**16
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -33,9 +34,7 @@ def detect_encoding(spark: SparkSession, path: str) -> str:
 
     Trying UTF-8 first would not do: read as UTF-8, a UTF-16 file gives garbage and no error.
     """
-    largest = list_files(spark, path).orderBy(F.desc("length"), "path").first()
-    start = Location(spark, largest.path).first_bytes(2) if largest else b""
-    return "UTF-16LE" if start == codecs.BOM_UTF16_LE or start[1:] == b"\x00" else "UTF-8"
+    return _encoding_of(_first_bytes(spark, path))
 
 
 def read_csv(
@@ -46,7 +45,7 @@ def read_csv(
     infer_types: bool = False,
 ) -> DataFrame:
     """The files under their own header names, as text unless ``infer_types`` pays for a pass."""
-    options = _options(encoding or detect_encoding(spark, path), multiline)
+    options = _options(spark, path, encoding, multiline)
     rows = spark.read.options(**options).csv(path, inferSchema=infer_types)
     return rows.toDF(*map(_plain, rows.columns))
 
@@ -64,7 +63,7 @@ def read_text(
     as written if it is ragged, otherwise with only the quotes it needs. A file whose header
     differs from the others fails the read, where it would otherwise shift its values.
     """
-    options = _options(encoding or detect_encoding(spark, path), multiline)
+    options = _options(spark, path, encoding, multiline)
     header = spark.read.options(**options).csv(path).schema
     fields = [f"field_{i}" for i in range(len(header))]
     field_of = {_plain(name).upper(): field for name, field in zip(header.names, fields)}
@@ -110,7 +109,26 @@ def _plain(header_name: str) -> str:
     return header_name.removeprefix("\N{BYTE ORDER MARK}")
 
 
-def _options(encoding: str, multiline: bool) -> dict[str, str | bool]:
-    # Line ends can be found in the middle of a file only if they are single bytes.
-    whole_files = multiline or codecs.lookup(encoding).name.startswith(("utf-16", "utf-32"))
-    return {"header": True, "encoding": encoding, "multiLine": whole_files, **_KEEP_AS_WRITTEN}
+def _first_bytes(spark: SparkSession, path: str) -> bytes:
+    largest = list_files(spark, path).orderBy(F.desc("length"), "path").first()
+    return Location(spark, largest.path).first_bytes(_HEADER_BYTES) if largest else b""
+
+
+def _encoding_of(start: bytes) -> str:
+    is_utf16 = start.startswith(codecs.BOM_UTF16_LE) or start[1:2] == b"\x00"
+    return "UTF-16LE" if is_utf16 else "UTF-8"
+
+
+def _options(
+    spark: SparkSession, path: str, encoding: str | None, multiline: bool
+) -> dict[str, str | bool]:
+    start = _first_bytes(spark, path)
+    encoding = encoding or _encoding_of(start)
+    options = {"header": True, "encoding": encoding, "multiLine": multiline, **_KEEP_AS_WRITTEN}
+    # Left to itself, Spark finds line ends in the middle of a file only if they are single bytes.
+    if codecs.lookup(encoding).name == "utf-16-le" and not multiline:
+        header_line, _, _ = start.decode(encoding, "replace").partition("\n")
+        options["lineSep"] = "\r\n" if header_line.endswith("\r") else "\n"
+    elif len("\n".encode(encoding)) > 1:
+        options["multiLine"] = True
+    return options

@@ -12,17 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.casting import cast_airports, cast_flights
-from skyledger.schemas import AIRLINE_HEADER, AIRPORT_HEADER, FLIGHT_COLUMNS, FLIGHT_HEADER
+from skyledger.schemas import AIRLINE_HEADER, AIRPORT_HEADER, FLIGHT_HEADER
 from skyledger.session import default_settings
 
 LARGE_FILE_BYTES = 2**19
 RECORDS_PER_BLOCK = 2_000
 
-# All quantifiers are possessive: Java then matches without backtracking and without recursion,
-# whatever the length of a record. A quote opens a quoted stretch only at the start of a field or
-# right after another stretch, so a stray quote does not swallow the lines that follow it.
+# Repeats are possessive: Java then matches without backtracking and without recursion, whatever
+# the length of a record. A quote opens a quoted stretch only at the start of a field or right
+# after another stretch, so a stray quote does not swallow the lines that follow it.
 _RECORD = r'(?:[^"\r\n]++|(?<![^,\n"])"[^"]*+"|"|\r(?!\n))++'
-_FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
+
+# The group is what stands between a field's quotes, or the whole field if it is not quoted.
+_FIELD_AND_COMMA = r'"?((?<=")(?:[^"]++|"")*+(?=",)|(?<!")[^,]*+)"?,'
 
 
 def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -52,16 +54,16 @@ def has_byte_order_mark() -> Column:
     return _holds(b"\xff\xfe") | _holds(b"\xef\xbb\xbf")
 
 
-def header_position(name: str) -> Column:
-    """Where ``name`` first stands in the file's header, from 1 and ignoring case; else 0."""
-    return F.array_position("upper_header", name.upper()).cast("int")
+def header_index(name: Column) -> Column:
+    """Where the upper-case ``name`` first stands in an opened file's header, from 0; else -1."""
+    return F.array_position("upper_header", name).cast("int") - 1
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record without their quotes. Most records have none and split cheaply."""
+    """The fields of a record without their quotes; an empty one is null."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    plain = F.split(record, ",")
-    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
+    fields = F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    return F.transform(fields, _unescaped)
 
 
 def open_files(deliveries: DataFrame) -> DataFrame:
@@ -70,19 +72,20 @@ def open_files(deliveries: DataFrame) -> DataFrame:
     Records are as written, without line ends; blank lines are skipped. Bytes that cannot be
     decoded become U+FFFD, so one damaged file does not fail the job.
     """
-    carried = deliveries.drop("csv_bytes").columns
     utf8 = F.make_valid_utf8(F.col("csv_bytes").cast("string"))
     decoded = F.when(is_utf16(), F.decode("csv_bytes", "UTF-16LE")).otherwise(utf8)
-    lines = F.regexp_extract_all(F.ltrim(decoded, F.lit("\ufeff")), F.lit(_RECORD), 0)
     # Spark reads this setting when it resolves ``decode``, not when it runs it.
     with default_settings(deliveries.sparkSession, {"spark.sql.legacy.codingErrorAction": "true"}):
-        files = deliveries.select(*carried, lines.alias("lines"))
-    files = files.select(
-        *carried,
-        F.coalesce(split_fields(F.get("lines", 0)), F.array()).alias("header"),
-        F.slice("lines", 2, F.size("lines")).alias("records"),
+        files = deliveries.withColumn("text", F.ltrim(decoded, F.lit("\N{BYTE ORDER MARK}")))
+    # The header does not come from ``lines``, so a job that needs only headers splits no file.
+    names = split_fields(F.regexp_substr("text", F.lit(_RECORD)))
+    header = F.coalesce(F.transform(names, lambda name: F.ifnull(name, F.lit(""))), F.array())
+    return (
+        files.withColumns({"header": header, "lines": _lines(F.col("text"))})
+        .withColumn("upper_header", F.transform("header", _ascii_upper))
+        .withColumn("records", F.slice("lines", 2, F.size("lines")))
+        .drop("csv_bytes", "text", "lines")
     )
-    return files.withColumn("upper_header", F.transform("header", _ascii_upper))
 
 
 def read_blocks(deliveries: DataFrame) -> DataFrame:
@@ -91,38 +94,40 @@ def read_blocks(deliveries: DataFrame) -> DataFrame:
     Splitting and typing fields costs far more than finding line ends, so this keeps one large
     delivery from holding up a job. Small files are parsed where they are read, without a shuffle.
     """
-    is_large = F.length("csv_bytes") > LARGE_FILE_BYTES
-    large = open_files(deliveries.where(is_large))
+    files = open_files(deliveries.withColumn("is_large", F.length("csv_bytes") > LARGE_FILE_BYTES))
     starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(RECORDS_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice("records", start, RECORDS_PER_BLOCK))
-    spread = large.withColumn("records", F.explode(blocks)).hint("rebalance")
-    return open_files(deliveries.where(~is_large)).unionByName(spread)
+    spread = files.where("is_large").withColumn("records", F.explode(blocks)).hint("rebalance")
+    return files.where("NOT is_large").unionByName(spread).drop("is_large")
 
 
 def read_records(deliveries: DataFrame, header_names: Mapping[str, str]) -> DataFrame:
     """One row per record, with a text column for each entry of ``header_names``.
 
-    Absent columns and missing or empty fields are null. Each row also has its file's columns, the
-    ``record`` as written, and ``surplus_fields``: its number of fields minus that of its header.
+    Names match ignoring case. Absent columns and missing or empty fields are null. Each row also
+    has its file's columns, the ``record`` as written, and ``surplus_fields``: its number of fields
+    minus that of its header.
     """
     carried = deliveries.drop("csv_bytes").columns
-    places = [(header_position(name) - 1).alias(column) for column, name in header_names.items()]
-    blocks = read_blocks(deliveries).select(*carried, "records", "header", *places)
-    blocks = blocks.withColumn("width", F.size("header"))
+    wanted = F.lit([name.upper() for name in header_names.values()])
+    places = F.transform(wanted, header_index)
+    blocks = read_blocks(deliveries).select(
+        *carried, "records", places.alias("places"), F.size("header").alias("width")
+    )
     # For a plain explode Spark adds a filter on the array, which would split each file twice more.
     records = blocks.withColumn("record", F.explode_outer("records")).where(F.isnotnull("record"))
     return records.withColumn("fields", split_fields(F.col("record"))).selectExpr(
         *carried,
+        *(f"get(fields, get(places, {i})) AS {column}" for i, column in enumerate(header_names)),
         "record",
         "size(fields) - width AS surplus_fields",
-        *(f"nullif(get(fields, {column}), '') AS {column}" for column in header_names),
     )
 
 
 def read_flights(deliveries: DataFrame, source: str = "file_id") -> DataFrame:
     """Every record as a typed flight with double numbers, led by its file's ``source`` column."""
     records = read_records(deliveries.select(source, "csv_bytes"), FLIGHT_HEADER)
-    return cast_flights(records.select(source, *FLIGHT_COLUMNS))
+    return cast_flights(records.drop("record", "surplus_fields"))
 
 
 def read_airlines(deliveries: DataFrame) -> DataFrame:
@@ -140,10 +145,16 @@ def _holds(expected: bytes, position: int = 1) -> Column:
     return F.substring("csv_bytes", position, len(expected)) == F.lit(expected)
 
 
+def _lines(text: Column) -> Column:
+    """The header line and the records. A file without quotes needs no regular expression."""
+    plain = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    quoted = F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    return F.when(text.contains('"'), quoted).otherwise(plain)
+
+
 def _ascii_upper(name: Column) -> Column:
     return F.translate(name, string.ascii_lowercase, string.ascii_uppercase)
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inside).otherwise(field)
+def _unescaped(field: Column) -> Column:
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

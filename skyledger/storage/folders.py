@@ -1,15 +1,18 @@
 """Folders that every executor can reach, on whatever file system Hadoop is set up for."""
 
+import copy
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MIN_BYTES_PER_TASK = 2**18
 
 _short_lived: ContextVar[list["Location"] | None] = ContextVar("short_lived", default=None)
 
@@ -21,6 +24,11 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def __truediv__(self, name: str) -> Self:
+        below = copy.copy(self)
+        below._path = self._path.suffix(f"/{name}")
+        return below
+
     def names(self) -> list[str]:
         """The names of this folder's entries; none if there is no such folder."""
         if not self._files.exists(self._path):
@@ -72,21 +80,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts lineage in a way that outlives executors. It also shows the planner the true size of
-    the rows, so that it broadcasts them when they are small and not otherwise.
+    the rows: it broadcasts them when they are small and not otherwise, and plans no shuffle for
+    rows that are too few to be worth a second task.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    folder = Location(spark, path)
     if (made := _short_lived.get()) is not None:
-        made.append(Location(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+        made.append(folder)
+    rows.write.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.coalesce(folder.size() // MIN_BYTES_PER_TASK + 1)
 
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """When the block ends, remove the folders that ``materialize`` created within it.
+    """When the block or function ends, remove the folders that ``materialize`` created within it.
 
-    For work that repeats, such as the batches of a stream, and hands none of those rows on.
+    For work that hands none of those rows on, such as a batch of a stream.
     """
     made: list[Location] = []
     outer = _short_lived.set(made)

@@ -4,9 +4,11 @@ import logging
 import time
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.session import in_parallel
 from skyledger.storage.folders import Location
 from skyledger.storage.versioned import VersionedTable
 
@@ -41,6 +43,11 @@ class Stages:
                 time.sleep(self._pause_seconds)
         return attempt()
 
+    def run_all(self, **stages: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        """``run`` stages that do not depend on each other side by side; their results by name."""
+        runs = [partial(self.run, name, compute) for name, compute in stages.items()]
+        return dict(zip(stages, in_parallel(self._spark, *runs)))
+
     def attempts(self, name: str) -> int:
         """How often the stage has been started, over all starts of the job."""
         return len(Location(self._spark, f"{self._path}/{name}/attempts").names())

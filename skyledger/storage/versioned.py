@@ -47,6 +47,7 @@ class VersionedTable:
     ):
         self.spark = spark
         self.path = path
+        self._root = Location(spark, path)
         self._schema = schema
         self._partition_by = partition_by
 
@@ -158,7 +159,7 @@ class VersionedTable:
         return rows.select(*self._schema.names) if self._schema else rows.drop("version")
 
     def _location(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return self._root / name
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

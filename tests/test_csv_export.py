@@ -6,7 +6,8 @@ from urllib.parse import urlparse
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from skyledger.operators.inspection import schema_differences
+from skyledger.operators.inspection import compare_schema
+from skyledger.plans.exports import check_export_schema
 from skyledger.sources import csv_export
 from skyledger.sources.parquet_copy import copy_of_deliveries, copy_of_export
 from tests import plain_csv
@@ -44,8 +45,9 @@ def test_columns_are_bound_by_name_in_either_encoding(spark, tmp_path, encoding,
     assert_same_rows(corrupt, [(line,) for line in EXPORT.splitlines()[-3:]])
 
 
-def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
-    path = write(tmp_path, "flights.csv", 'AIRLINE,TAIL_NUMBER\nAA,"two\nlines"\n')
+@pytest.mark.parametrize("encoding", ["UTF-8", "UTF-16LE"])
+def test_quoted_line_breaks_are_read_on_request(spark, tmp_path, encoding):
+    path = write(tmp_path, "flights.csv", '\ufeffAIRLINE,TAIL_NUMBER\nAA,"two\nlines"\n', encoding)
     flights = csv_export.read_flights(spark, path, multiline=True)
     assert tuples(flights.select("airline", "tail_number")) == [("AA", "two\nlines")]
 
@@ -56,11 +58,22 @@ def test_types_are_inferred_on_request(spark, tmp_path):
     assert inferred.dtypes == [("DATE", "date"), ("AIRLINE", "string"), ("DISTANCE", "double")]
 
     as_text = csv_export.read_csv(spark, path).withColumnRenamed("DATE", "DAY")
-    assert schema_differences(as_text, inferred.schema) == {
-        "DATE": "missing",
-        "DAY": "unknown",
-        "DISTANCE": "string instead of double",
-    }
+    assert tuples(compare_schema(as_text, inferred.schema)) == [
+        ("DATE", None, "date", "missing"),
+        ("AIRLINE", "string", "string", None),
+        ("DISTANCE", "string", "double", "wrong_type"),
+        ("DAY", "string", None, "unknown"),
+    ]
+
+
+def test_an_export_is_compared_with_the_documented_columns(spark, tmp_path):
+    write(tmp_path, "flights.csv", "date,AIRLINE,DISTANCE,GATE\n2015-01-01,7,100,A\n")
+    report = {name: rest for name, *rest in tuples(check_export_schema(spark, str(tmp_path)))}
+    assert report.pop("DATE") == ["date", "date", None]
+    assert report.pop("AIRLINE") == ["int", "string", "wrong_type"]
+    assert report.pop("DISTANCE") == ["int", "double", None]
+    assert report.pop("GATE") == ["string", None, "unknown"]
+    assert [problem for *_, problem in report.values()] == ["missing"] * 17
 
 
 def test_files_with_other_headers_are_refused_and_not_shifted(spark, tmp_path):
@@ -70,12 +83,23 @@ def test_files_with_other_headers_are_refused_and_not_shifted(spark, tmp_path):
         csv_export.read_flights(spark, str(tmp_path)).collect()
 
 
-def test_one_large_file_is_split_among_tasks(spark, tmp_path):
-    path = write(tmp_path, "flights.csv", "DISTANCE\n" + "".join(f"{n}\n" for n in range(5_000)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        flights = csv_export.read_flights(spark, path)
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("encoding", ["UTF-8", "UTF-16LE"])
+@pytest.mark.parametrize("task_bytes", ["4096", "4097"])
+def test_one_large_file_is_split_among_tasks(spark, tmp_path, task_bytes, encoding, line_end):
+    lines = ["AIRLINE,DISTANCE", *(f"Ċ😀,{n}" for n in range(5_000))]
+    path = write(tmp_path, "flights.csv", line_end.join(lines), encoding)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+        flights = csv_export.read_flights(spark, path).select("airline", "distance")
         assert flights.rdd.getNumPartitions() > 4
-        assert_same_rows(flights.select("distance"), [(float(n),) for n in range(5_000)])
+        assert_same_rows(flights, [("Ċ😀", float(n)) for n in range(5_000)])
+
+
+@pytest.mark.parametrize("encoding", ["ISO-8859-1", "UTF-16", "UTF-16BE"])
+def test_other_encodings_can_be_named(spark, tmp_path, encoding):
+    path = write(tmp_path, "flights.csv", "AIRLINE,DISTANCE\nÑ1,5\n", encoding)
+    flights = csv_export.read_flights(spark, path, encoding)
+    assert tuples(flights.select("airline", "distance")) == [("Ñ1", 5.0)]
 
 
 def test_lookup_lists(spark, tmp_path):

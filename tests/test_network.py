@@ -8,8 +8,10 @@ import pytest
 
 from skyledger.operators import network, trips
 from skyledger.plans.network import airport_pagerank
+from skyledger.plans.sql import statements
+from skyledger.sources.tables import read_table
 from tests.made_up import DAY, flight, frame
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, read_rows, run_sql
 
 
 def legs(stops, **changes):
@@ -55,7 +57,8 @@ def test_a_long_chain_is_one_component(spark):
     assert_same_rows(network.airline_components(frame(spark, rows)), expected)
 
 
-def test_the_shortest_trip_and_the_one_with_fewest_legs_may_differ(spark):
+@pytest.mark.parametrize("max_broadcast_routes", [40, 39])
+def test_the_shortest_trip_and_the_one_with_fewest_legs_may_differ(spark, max_broadcast_routes):
     chain = [f"P{n:02}" for n in range(40)]
     rows = legs(chain) + legs([chain[0], chain[-1]], distance=99_999.0)
     expected = [
@@ -63,7 +66,14 @@ def test_the_shortest_trip_and_the_one_with_fewest_legs_may_differ(spark):
         for a in range(40)
         for b in range(a + 1, 40)
     ]
-    assert_same_rows(trips.shortest_trips(frame(spark, rows)), expected)
+    found = trips.shortest_trips(frame(spark, rows), max_broadcast_routes=max_broadcast_routes)
+    assert_same_rows(found, expected)
+
+
+def test_a_network_too_large_to_broadcast_gives_the_same_trips(spark, data_dirs):
+    flights = read_table(spark, data_dirs["awkward"], "flights")
+    expected = run_sql(data_dirs["awkward"], statements()["shortest_flight_time"])
+    assert_same_rows(trips.shortest_trips(flights, max_broadcast_routes=0), expected)
 
 
 def test_a_trip_may_take_a_leg_every_hour_but_not_two(spark):
