@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one and print its first rows."""
+"""The command line: list and run the jobs, and look at what they have stored."""
 
 import argparse
 import inspect
@@ -9,66 +9,116 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from skyledger.plans.catalog import jobs
-from skyledger.storage.database import Database
+from skyledger.session import RECOMMENDED_SETTINGS
+from skyledger.storage.database import Database, table_definition
+from skyledger.storage.target import FLIGHT_REPORTS, FLIGHTS
+from skyledger.storage.versioned import VersionedTable
 from skyledger.streaming.runner import StreamSettings
 
 # Credentials come from the environment, where other users of the machine cannot list them.
 CREDENTIAL_VARIABLES = {"user": "SKYLEDGER_DB_USER", "password": "SKYLEDGER_DB_PASSWORD"}
 
+_PLAIN_OPTIONS = ["output_dir", "run_id", "seed", "sql", "runs", "multiline"]
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``. Master and resources are left to ``spark-submit``."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    if arguments.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-        return
-
-    job, options = jobs()[arguments.job], _job_options(arguments)
-    if unknown := options.keys() - inspect.signature(job).parameters.keys():
-        parser.error(f"{arguments.job} takes no {', '.join(sorted(unknown))}")
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("skyledger").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"skyledger {arguments.job}")
-    spark = builder.config("spark.ui.enabled", arguments.spark_ui).getOrCreate()
-
-    result = job(spark, arguments.data_dir, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-        result = spark.read.parquet(arguments.save)
-    result.show(arguments.rows, truncate=False)
+    try:
+        arguments.command(arguments)
+    except argparse.ArgumentError as error:
+        parser.error(str(error))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description="Flight data jobs on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe all jobs")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="name and describe all jobs").set_defaults(command=_list)
+    commands.add_parser("ddl", help="print the target tables' SQL").set_defaults(command=_ddl)
+
+    show = commands.add_parser("show", help="print the first rows of a table that a job stored")
+    show.set_defaults(command=_show)
+    show.add_argument("table", help="the table's folder")
+    show.add_argument("--rows", type=int, default=20, help="how many rows to print")
+
+    old = commands.add_parser("superseded", help="list the folders that a table no longer reads")
+    old.set_defaults(command=_superseded)
+    old.add_argument("table", help="the table's folder")
+
     run = commands.add_parser("run", help="run one job")
+    run.set_defaults(command=_run)
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from the list")
     run.add_argument("data_dir", help="the folder that holds the input")
     run.add_argument("--output-dir", help="where the job keeps its tables and checkpoints")
     run.add_argument("--save", metavar="PATH", help="also write the result to a new Parquet folder")
     run.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
     run.add_argument("--run-id", help="the run of the whole job to start or to resume")
+    run.add_argument("--runs", type=int, help="how often a load runs; a second run changes nothing")
     run.add_argument("--seed", type=int, help="the seed of a job that draws at random")
     run.add_argument("--sql", help="the statement for adhoc_flight_sql")
+    run.add_argument(
+        "--multiline", action="store_true", default=None, help="allow line breaks in CSV fields"
+    )
     run.add_argument("--interval", help='keep a stream running with a batch every, say, "1 minute"')
     run.add_argument("--horizon", help='how far out of order a feed can be, say "30 days"')
     run.add_argument("--jdbc-url", help="the database that holds the target table")
     run.add_argument("--jdbc-table", help="the target table's name, if it is not the usual one")
-    run.add_argument("--jdbc-option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
-    run.add_argument("--spark-ui", action="store_true", help="turn Spark's web page on")
+    run.add_argument("--jdbc-option", nargs=2, action="append", metavar=("KEY", "VALUE"))
     return parser
 
 
+def _list(_: argparse.Namespace) -> None:
+    for name, job in jobs().items():
+        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _ddl(_: argparse.Namespace) -> None:
+    for layout in (FLIGHTS, FLIGHT_REPORTS):
+        for statement in table_definition(layout.name, layout):
+            print(f"{statement};")
+
+
+def _show(arguments: argparse.Namespace) -> None:
+    VersionedTable(_session("show"), arguments.table).read().show(arguments.rows, truncate=False)
+
+
+def _superseded(arguments: argparse.Namespace) -> None:
+    for folder in VersionedTable(_session("superseded"), arguments.table).superseded():
+        print(folder)
+
+
+def _run(arguments: argparse.Namespace) -> None:
+    job, options = jobs()[arguments.job], _job_options(arguments)
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        raise argparse.ArgumentError(None, f"{arguments.job} takes no {', '.join(sorted(unknown))}")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
+    spark = _session(arguments.job)
+
+    result = job(spark, arguments.data_dir, **options)
+    if arguments.save:
+        result.write.parquet(arguments.save)
+        result = spark.read.parquet(arguments.save)
+    result.show(arguments.rows, truncate=False)
+
+
 def _job_options(arguments: argparse.Namespace) -> dict[str, object]:
-    plain = {name: getattr(arguments, name) for name in ("output_dir", "run_id", "seed", "sql")}
+    plain = {name: getattr(arguments, name) for name in _PLAIN_OPTIONS}
     options = {name: value for name, value in plain.items() if value is not None}
     if arguments.interval or arguments.horizon:
         options["settings"] = StreamSettings(arguments.interval, arguments.horizon)
     if arguments.jdbc_url:
         login = {key: os.environ[v] for key, v in CREDENTIAL_VARIABLES.items() if v in os.environ}
-        properties = login | dict(arguments.jdbc_option)
+        properties = login | dict(arguments.jdbc_option or [])
         options["database"] = Database(arguments.jdbc_url, properties, arguments.jdbc_table)
+    elif arguments.jdbc_table or arguments.jdbc_option:
+        raise argparse.ArgumentError(None, "--jdbc-table and --jdbc-option need --jdbc-url")
+    if arguments.run_id and not arguments.output_dir:
+        raise argparse.ArgumentError(None, "--run-id needs --output-dir, where runs are kept")
     return options
+
+
+def _session(purpose: str) -> SparkSession:
+    builder = SparkSession.builder.appName(f"skyledger {purpose}").config(map=RECOMMENDED_SETTINGS)
+    return builder.config("spark.ui.enabled", "false").getOrCreate()

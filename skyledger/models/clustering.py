@@ -36,10 +36,10 @@ def cluster_airports(flights: DataFrame, clusters: int = 4, seed: int = 0) -> Da
 
 
 def _standardized(profiles: DataFrame) -> Column:
-    spreads = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    spreads = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES))
     scaled = [
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in zip(FEATURES, spreads)
+        for name, (mean, deviation) in zip(FEATURES, spreads.first())
     ]
     return F.array(*scaled)
 

@@ -25,7 +25,7 @@ def daily_delays(flights: DataFrame) -> DataFrame:
 
 
 def forecast(history: DataFrame, first_day: int, days: int = HORIZON_DAYS) -> DataFrame:
-    """A ``forecast`` per airport of ``history`` for ``days`` days from the Unix day ``first_day``."""
+    """A ``forecast`` per airport of ``history`` for ``days`` days from Unix day ``first_day``."""
     day = F.unix_date("flight_date")
     # Ages count from the end of the history, so that a long gap after it does not erase it.
     age = history.agg(F.max(day)).scalar() - day
@@ -60,4 +60,5 @@ def backtest(flights: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
     first_day = (daily.agg(F.max(day)).first()[0] or 0) - days + 1
     forecasts = forecast(daily.where(day < first_day), first_day, days)
     compared = forecasts.join(daily.where(day >= first_day), _AIRPORT_DAY, "left")
-    return compared.fillna(0, "delayed_flights").select(*_AIRPORT_DAY, "delayed_flights", "forecast")
+    real = F.zeroifnull("delayed_flights").alias("delayed_flights")
+    return compared.select(*_AIRPORT_DAY, real, "forecast")

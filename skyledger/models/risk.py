@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.flight import has_usable_distance
 from skyledger.functions.measures import filled, percentage
-from skyledger.storage.folders import materialize
+from skyledger.storage.folders import materialize, short_lived_scratch
 
 FACTORS = ["airline", "airport", "time_of_day", "weekday", "season", "distance"]
 SEASONS = ["winter", "spring", "summer", "autumn"]
@@ -56,6 +56,7 @@ def split_by_date(flights: DataFrame, held_out_part: int = 5) -> tuple[DataFrame
     return dated.where(~is_held_out), dated.where(is_held_out)
 
 
+@short_lived_scratch()
 def train(flights: DataFrame, outcome: str) -> PipelineModel:
     """Fit the chance that the boolean column ``outcome`` is true."""
     spark = flights.sparkSession

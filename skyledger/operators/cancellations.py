@@ -21,7 +21,7 @@ def top_airports(flights: DataFrame, airports: DataFrame, top: int = 20) -> Data
 
 
 def reasons_by_airport(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Cancelled departures per airport, with a column per documented reason and one for the rest."""
+    """Cancellations per airport, with a column per documented reason and one for the rest."""
     by_reason = {
         f"by_{meaning}": F.count_if(F.col("cancellation_reason") == code)
         for code, meaning in CANCELLATION_REASONS.items()

@@ -32,10 +32,11 @@ def has_bad_value() -> Column:
 
 
 def cast_losses(text: DataFrame) -> DataFrame:
-    """Per date or number column: its values, how many typing loses, and the most common of those."""
+    """Per date or number column: its values, how many typing loses, and the commonest loss."""
     names = ["flight_date", *NUMBER_COLUMNS]
     value = F.col("value")
-    fits = F.when(F.col("column_name") == "flight_date", is_date(value)).otherwise(is_decimal(value))
+    holds_dates = F.col("column_name") == "flight_date"
+    fits = F.when(holds_dates, is_date(value)).otherwise(is_decimal(value))
     # All values that fit share the null group, so only distinct lost values are shuffled.
     counts = (
         text.unpivot([], names, "column_name", "value")

@@ -154,9 +154,8 @@ def airport_percentiles(flights: DataFrame, percents: Sequence[int] = (50, 90, 9
 
     They are read off a histogram by minute, so a hub costs no more to sort than a small airport.
     """
-    histogram = (
-        flights.where(filled("departure_delay")).groupBy("origin_airport", "departure_delay").count()
-    )
+    departed = flights.where(filled("departure_delay"))
+    histogram = departed.groupBy("origin_airport", "departure_delay").count()
     airport = Window.partitionBy("origin_airport")
     cumulative = histogram.withColumns(
         {

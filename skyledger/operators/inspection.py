@@ -40,6 +40,14 @@ def compare_schema(rows: DataFrame, expected: StructType) -> DataFrame:
     )
 
 
+def as_text(rows: DataFrame, count: int = 20) -> str:
+    """The first rows as a table under their column names."""
+    texts = preview(rows, count).select([F.col(name).cast("string") for name in rows.columns])
+    lines = [rows.columns, *texts.fillna("null").collect()]
+    widths = [max(map(len, cells)) for cells in zip(*lines)]
+    return "\n".join("  ".join(map(str.ljust, line, widths)).rstrip() for line in lines)
+
+
 def log_schema(title: str, rows: DataFrame) -> None:
     """Log the names and types of the columns."""
     log.info("%s: %s", title, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes))
@@ -47,8 +55,4 @@ def log_schema(title: str, rows: DataFrame) -> None:
 
 def log_rows(title: str, rows: DataFrame, count: int = 20) -> None:
     """Log the first rows as a table."""
-    as_text = preview(rows, count).select([F.col(name).cast("string") for name in rows.columns])
-    lines = [rows.columns, *as_text.fillna("null").collect()]
-    widths = [max(map(len, cells)) for cells in zip(*lines)]
-    table = ["  ".join(map(str.ljust, line, widths)).rstrip() for line in lines]
-    log.info("%s:\n%s", title, "\n".join(table))
+    log.info("%s:\n%s", title, as_text(rows, count))

@@ -6,6 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.flight import day_part
 from skyledger.functions.measures import filled
 from skyledger.operators.days import on_days_of, with_keys
 from skyledger.operators.enrichment import enrich
@@ -58,12 +59,12 @@ def from_stored_flights(stored: DataFrame) -> DataFrame:
     return enriched.select([F.col(field.name).cast(field.dataType) for field in FLIGHTS.schema])
 
 
-def to_stored_flights(target_rows: DataFrame) -> DataFrame:
-    """Rows of the target as ids and flight columns, in the names and types of the flights."""
+def to_stored_flights(target_rows: DataFrame, *further: str) -> DataFrame:
+    """Rows of the target as ids, flight columns in the flights' types, and ``further`` columns."""
     columns = [
         F.col(TARGET_NAMES[name]).try_cast(kind).alias(name) for name, kind in FLIGHT_TYPES.items()
     ]
-    return target_rows.select("id", *columns)
+    return target_rows.select("id", *columns, *further)
 
 
 def load_sample(
@@ -121,15 +122,15 @@ def remove_copies(target: Target) -> DataFrame:
 
     Returns the rows that are left, each with the number of ``removed_copies``.
     """
-    stored = to_stored_flights(target.read())
-    groups = target.read().groupBy(*TARGET_NAMES.values())
-    firsts = groups.agg(F.min("id").alias("id"), (F.count("*") - 1).alias("removed_copies"))
-    # From here on only ids are joined. They are unique, however many copies one flight has.
-    firsts = materialize(firsts.select("id", "removed_copies"))
-    target.delete(materialize(stored.select("id").join(firsts, "id", "left_anti")))
-    had_copies = materialize(firsts.where(F.col("removed_copies") > 0))
-    left = to_stored_flights(target.read())
-    return left.join(had_copies, "id", "left").fillna(0, "removed_copies")
+    copies = target.read().groupBy(*TARGET_NAMES.values())
+    firsts = copies.agg(
+        F.min("id").alias("id"),
+        # The flag was set before the distance was rounded, so it cannot be derived again.
+        F.min_by("is_long_haul", "id").alias("is_long_haul"),
+        (F.count("*") - 1).alias("removed_copies"),
+    )
+    kept = target.keep_only(firsts.withColumn("day_part", day_part()))
+    return to_stored_flights(kept, "removed_copies")
 
 
 def reconcile(flights: DataFrame, stored: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ from skyledger.schemas import ROUTE
 _LIST_OF = {"airline": "airlines", "origin_airport": "airports", "destination_airport": "airports"}
 
 
-def with_listed(report: DataFrame, code: str, listing: DataFrame, value: str, name: str) -> DataFrame:
+def with_listed(
+    report: DataFrame, code: str, listing: DataFrame, value: str, name: str
+) -> DataFrame:
     """Add, as ``name``, the smallest non-null ``value`` listed for ``code``; both come first."""
     values = listing.groupBy(F.col("iata_code").alias(code)).agg(F.min(value).alias(name))
     others = [column for column in report.columns if column != code]
@@ -34,10 +36,9 @@ def with_airport_name(report: DataFrame, airports: DataFrame) -> DataFrame:
 
 def orphan_codes(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """The codes in the flights that their list lacks, with how often and when they were used."""
-    listed = _both_lists(airlines, airports)
-    return _used_codes(flights, list(_LIST_OF)).join(listed, ["lookup", "code"], "left_anti").select(
-        "column_name", "code", "flight_count", "first_date", "last_date"
-    )
+    used = _used_codes(flights, list(_LIST_OF))
+    orphans = used.join(_both_lists(airlines, airports), ["lookup", "code"], "left_anti")
+    return orphans.select("column_name", "code", "flight_count", "first_date", "last_date")
 
 
 def duplicate_codes(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from skyledger.operators.enrichment import enrich
 from skyledger.operators.quality import is_empty_row
 from skyledger.operators.reshape import repeat_rows
 from skyledger.schemas import FLIGHT_COLUMNS, ROUTE
-from skyledger.storage.folders import materialize
+from skyledger.storage.folders import materialize, short_lived_scratch
 from skyledger.storage.versioned import VersionedTable, publish
 
 
+@short_lived_scratch()
 def publish_by_month(text: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Publish the sound rows typed and enriched, quarantine the others raw, and count both.
 

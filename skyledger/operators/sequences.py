@@ -43,7 +43,8 @@ def with_last_before(
     if crowded is None:
         return rows.withColumn(name, _last_before(value, group, order))
 
-    ordinary = with_last_before(rows.join(crowded, [*group], "left_anti"), name, value, group, order)
+    ordinary = rows.join(crowded, [*group], "left_anti")
+    ordinary = ordinary.withColumn(name, _last_before(value, group, order))
     block_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = materialize(
         rows.join(crowded, [*group], "left_semi")

@@ -51,7 +51,7 @@ def route_performance(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def peak_hours(flights: DataFrame) -> DataFrame:
-    """Each airport's hour with the most scheduled departures and arrivals; the earliest on a tie."""
+    """Each airport's hour with the most scheduled departures and arrivals; the first on a tie."""
     date = F.col("flight_date")
     ends = {
         "departure": {
@@ -84,7 +84,9 @@ def peak_hours(flights: DataFrame) -> DataFrame:
     return peaks.select("airport", *(f"peak.{name}" for name in described), "total_movements")
 
 
-def connections(flights: DataFrame, max_gap_hours: int = 3, transfer_minutes: int = 30) -> DataFrame:
+def connections(
+    flights: DataFrame, max_gap_hours: int = 3, transfer_minutes: int = 30
+) -> DataFrame:
     """Per airport and airline, the connections offered and those that delays broke.
 
     A connection is an arrival and a departure of one airline and date that are scheduled 1 to

@@ -1,4 +1,4 @@
-"""Jobs that check the typed flights against their documentation, each other and the lookup lists."""
+"""Jobs that check the flights against their documentation, each other and the lookup lists."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -10,10 +10,9 @@ from skyledger.operators.inspection import compare_schema
 from skyledger.schemas import FLIGHT_HEADER, FLIGHT_TYPES, schema_of
 from skyledger.sources.csv_export import read_csv
 from skyledger.sources.parquet_copy import copy_of_export
+from skyledger.sources.tables import FLIGHT_FILES
 from skyledger.storage.folders import output_folder
 
-FLIGHT_FILES = "flights*.csv"
-
 
 def ingest_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool = False

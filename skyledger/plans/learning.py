@@ -51,7 +51,7 @@ def cluster_airports(spark: SparkSession, data_dir: str, seed: int = 0) -> DataF
 
 
 def forecast_airport_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each airport's delayed departures for the last four weeks, beside the real counts."""
+    """Forecast each airport's delayed departures for the last four weeks, beside the truth."""
     return forecasting.backtest(read_table(spark, data_dir, "flights"))
 
 

@@ -1,7 +1,8 @@
 """Jobs that fill, repair, export and query the target table, and that apply the status feed.
 
-``stored_flights`` is an extract of what earlier loads left. The jobs that work on a filled target
-let it start with those rows if it does not exist yet; one that exists is taken as it is.
+A data folder may hold ``stored_flights``, an extract of what earlier loads left. The jobs that work
+on a filled target let it start with those rows if it does not exist yet; one that exists is taken
+as it is.
 """
 
 import logging
@@ -14,7 +15,7 @@ from skyledger.operators.inspection import preview
 from skyledger.operators.reshape import side_by_side
 from skyledger.schemas import FLIGHT_KEY
 from skyledger.session import in_parallel
-from skyledger.sources.tables import read_table, read_tables
+from skyledger.sources.tables import has_parquet, read_table, read_tables
 from skyledger.storage.database import Database, open_target
 from skyledger.storage.folders import output_folder, short_lived_scratch
 from skyledger.storage.target import Target
@@ -29,8 +30,10 @@ LOAD_OVERVIEW = """
            count(carriers.iata_code) AS rows_with_listed_airline,
            count(origins.iata_code) AS rows_with_listed_origin
     FROM flights
-    LEFT JOIN (SELECT DISTINCT iata_code FROM airlines) carriers ON airline = carriers.iata_code
-    LEFT JOIN (SELECT DISTINCT iata_code FROM airports) origins ON origin_airport = origins.iata_code
+    LEFT JOIN (SELECT DISTINCT iata_code FROM airlines) carriers
+        ON airline = carriers.iata_code
+    LEFT JOIN (SELECT DISTINCT iata_code FROM airports) origins
+        ON origin_airport = origins.iata_code
     GROUP BY flight_month
 """
 
@@ -216,5 +219,9 @@ def refresh_daily_summary(
 def _filled_target(
     spark: SparkSession, data_dir: str, output_dir: str | None, database: Database | None
 ) -> Target:
-    stored = loading.from_stored_flights(read_table(spark, data_dir, "stored_flights"))
+    stored = None
+    if has_parquet(spark, data_dir, "stored_flights"):
+        stored = loading.from_stored_flights(read_table(spark, data_dir, "stored_flights"))
+    elif output_dir is None and database is None:
+        raise FileNotFoundError(f"No target is named, and {data_dir} holds no stored_flights")
     return open_target(spark, output_folder(spark, output_dir), database, initial=stored)

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import cancellations, delays, loading, quality, sql_reports
 from skyledger.operators.enrichment import PREVIEW_COLUMNS, enrich, enrichment_counts
-from skyledger.operators.inspection import log_rows, log_schema
+from skyledger.operators.inspection import as_text, log_rows, log_schema
 from skyledger.plans.exports import ingest_export
 from skyledger.session import in_parallel
-from skyledger.sources import csv_export
 from skyledger.sources.parquet_copy import copy_of_deliveries
 from skyledger.sources.tables import read_tables
 from skyledger.storage.database import Database, open_target
@@ -59,10 +58,11 @@ def run_whole_job_on_export(
 ) -> DataFrame:
     """Run the whole job on a folder that holds flights*.csv, airlines.csv and airports.csv."""
     output_dir = output_folder(spark, output_dir)
+    airlines, airports = read_tables(spark, data_dir, "airlines", "airports")
     results = run_stages(
         lambda: ingest_export(spark, data_dir, output_dir, multiline),
-        csv_export.read_airlines(spark, f"{data_dir}/airlines.csv"),
-        csv_export.read_airports(spark, f"{data_dir}/airports.csv"),
+        airlines,
+        airports,
         open_target(spark, output_dir, database),
         _stages(spark, output_dir, run_id),
     )
@@ -79,7 +79,7 @@ def run_stages(
     """Run the unfinished stages and return every stage's stored result.
 
     ``read_flights`` gives the typed flights from Parquet. The stages that only read them run side
-    by side. The enriched rows are not stored again: two columns are cheaper to derive than to write.
+    by side. The enriched rows are not stored: two columns are cheaper to derive than to write.
     """
     read_flights = cache(read_flights)
     results = {"read": stages.run("read", lambda: quality.row_count(read_flights()))}
@@ -109,8 +109,9 @@ def run_stages(
     results["flight_time"] = stages.run(
         "flight_time", lambda: sql_reports.flight_time(target.read(), airlines)
     )
-    showings = [partial(log_rows, f"Result of {name}", rows) for name, rows in results.items()]
-    in_parallel(flights.sparkSession, *showings)
+    tables = in_parallel(flights.sparkSession, *(partial(as_text, r) for r in results.values()))
+    for name, table in zip(results, tables):
+        log.info("Result of %s:\n%s", name, table)
     return results
 
 

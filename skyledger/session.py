@@ -11,6 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# For whoever builds the session. They shorten planning and code generation and change no result.
+RECOMMENDED_SETTINGS = {
+    # Do not record the Python call site of every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no jars to their session, so generated code needs no class loader of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Iterations and streams generate the same classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile a longer method; Spark's split-up code is then much faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

@@ -8,8 +8,9 @@ to the header of its own file. For large files of one layout see ``csv_export``.
 import string
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.operators.casting import cast_airports, cast_flights
 from skyledger.schemas import AIRLINE_HEADER, AIRPORT_HEADER, FLIGHT_HEADER
@@ -18,6 +19,8 @@ from skyledger.session import default_settings
 LARGE_FILE_BYTES = 2**19
 RECORDS_PER_BLOCK = 2_000
 
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+
 # Repeats are possessive: Java then matches without backtracking and without recursion, whatever
 # the length of a record. A quote opens a quoted stretch only at the start of a field or right
 # after another stretch, so a stray quote does not swallow the lines that follow it.
@@ -27,9 +30,16 @@ _RECORD = r'(?:[^"\r\n]++|(?<![^,\n"])"[^"]*+"|"|\r(?!\n))++'
 _FIELD_AND_COMMA = r'"?((?<=")(?:[^"]++|"")*+(?=",)|(?<!")[^,]*+)"?,'
 
 
-def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a landing folder or glob pattern as deliveries, dated by their last change."""
-    files = spark.read.format("binaryFile").load(path)
+def read_delivery_folder(
+    reader: DataFrameReader | DataStreamReader, path: str, pattern: str = "*"
+) -> DataFrame:
+    """The files in and below a landing folder as deliveries, dated by their last change.
+
+    A stream reads each path once, so a name that is delivered again needs a new subfolder.
+    """
+    files = reader.load(
+        path, "binaryFile", _BINARY_FILES, pathGlobFilter=pattern, recursiveFileLookup=True
+    )
     return files.select(
         F.xxhash64("path", "modificationTime", "length").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),

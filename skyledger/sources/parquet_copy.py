@@ -1,4 +1,4 @@
-"""A typed Parquet copy of CSV flights that is built on first use and whenever the source changes."""
+"""A typed Parquet copy of CSV flights, built on first use and whenever the source changes."""
 
 import logging
 from collections.abc import Callable

@@ -1,15 +1,32 @@
-"""The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
+"""The input tables of a data folder.
+
+A table is a Parquet file or folder named ``<table>.parquet``. Where there is none, it is read from
+the folder's CSV files: ``flights*.csv``, ``airlines.csv`` and ``airports.csv``. Only the status
+feed and the extract of the target table have no such form.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.schemas import TABLES
+from skyledger.schemas import FLIGHT_HEADER, TABLES
+from skyledger.sources import csv_export, deliveries
+from skyledger.storage.folders import Location
 
+FLIGHT_FILES = "flights*.csv"
 BYTES_PER_BATCH = 256 * 2**30
 
 
+def has_parquet(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds the table as Parquet."""
+    return Location(spark, f"{data_dir}/{name}.parquet").exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table with its declared schema, so that no job is spent on inferring it."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    if has_parquet(spark, data_dir, name):
+        return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    declared = [F.col(field.name).try_cast(field.dataType) for field in TABLES[name]]
+    return _read_from_csv(spark, data_dir, name).select(*declared)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -24,6 +41,27 @@ def stream_table(
 
     A backlog is worked off in batches of about ``bytes_per_batch``, at least one file each.
     """
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    # The file source takes a folder or a pattern; as a pattern the path may name one file too.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+    if has_parquet(spark, data_dir, name):
+        # The file source takes a folder or a pattern; as a pattern the path may name one file too.
+        return reader.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    if name == "flight_files":
+        return deliveries.read_delivery_folder(reader, data_dir, FLIGHT_FILES)
+    raise FileNotFoundError(f"{data_dir} holds no {name}.parquet")
+
+
+def _read_from_csv(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    match name:
+        case "flights":
+            return csv_export.read_flights(spark, f"{data_dir}/{FLIGHT_FILES}")
+        case "flights_text":
+            return csv_export.read_text(spark, f"{data_dir}/{FLIGHT_FILES}", FLIGHT_HEADER)
+        case "airlines":
+            return csv_export.read_airlines(spark, f"{data_dir}/airlines.csv")
+        case "airports":
+            return csv_export.read_airports(spark, f"{data_dir}/airports.csv")
+        case "flight_files":
+            return deliveries.read_delivery_folder(spark.read, data_dir, FLIGHT_FILES)
+        case "lookup_files":
+            return deliveries.read_delivery_folder(spark.read, f"{data_dir}/air{{lines,ports}}.csv")
+    raise FileNotFoundError(f"{data_dir} holds no {name}.parquet")

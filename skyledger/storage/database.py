@@ -17,7 +17,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.storage.folders import materialize
+from skyledger.storage.folders import materialize, short_lived_scratch
 from skyledger.storage.target import FLIGHTS, TEXT_LIMITS, Layout, ParquetTarget, Target
 
 INDEXED_COLUMNS = ["airline", "origin_airport", "destination_airport", "date", "day_part"]
@@ -68,6 +68,22 @@ def open_target(
     return target
 
 
+def table_definition(table: str, layout: Layout, first_id: int = 1) -> list[str]:
+    """The statements that create a target table and its indexes."""
+    columns = [f'"id" BIGINT GENERATED BY DEFAULT AS IDENTITY (START WITH {first_id}) PRIMARY KEY']
+    for name, kind in layout.types.items():
+        limit = TEXT_LIMITS.get(name)
+        sql_type = f"VARCHAR({limit})" if limit else _SQL_TYPES[kind.simpleString()]
+        constraint = " NOT NULL UNIQUE" if name == layout.unique_column else ""
+        columns.append(f'"{name}" {sql_type}{constraint}')
+    listed = ",\n".join(f"    {column}" for column in columns)
+    bare_name = table.rpartition(".")[2]
+    return [
+        f"CREATE TABLE {table} (\n{listed}\n)",
+        *(f'CREATE INDEX {bare_name}_by_{name} ON {table} ("{name}")' for name in INDEXED_COLUMNS),
+    ]
+
+
 class JdbcTarget(Target):
     """The target table in a database. A replayed batch is known by the layout's unique column."""
 
@@ -95,11 +111,12 @@ class JdbcTarget(Target):
     def create(self, initial: DataFrame | None = None) -> None:
         """Create the table and its indexes, holding the rows and ids of ``initial`` if given."""
         if initial is None:
-            self._execute(*self._definition(first_id=1))
+            self._execute(*table_definition(self._table, self.layout))
             return
         last_id = initial.agg(F.max("id")).first()[0] or 0
+        definition = table_definition(self._table, self.layout, first_id=last_id + 1)
         with self._staged(initial) as stage:
-            self._execute(*self._definition(last_id + 1), self._insert(stage, initial.columns))
+            self._execute(*definition, self._insert(stage, initial.columns))
 
     def read(self) -> DataFrame:
         cuts = self._id_cuts()
@@ -111,10 +128,12 @@ class JdbcTarget(Target):
         )
         return rows.select([rows[f.name].cast(f.dataType) for f in self.layout.schema])
 
+    @short_lived_scratch()
     def replace(self, rows: DataFrame) -> None:
         with self._staged(self._numbered(rows)) as stage:
             self._execute(f"DELETE FROM {self._table}", self._insert(stage, [*self.layout.types]))
 
+    @short_lived_scratch()
     def append(self, rows: DataFrame, batch: str = "") -> None:
         unique = self.layout.unique_column
         if batch and not unique:
@@ -126,24 +145,13 @@ class JdbcTarget(Target):
                 insert += f" WHERE NOT EXISTS ({held})"
             self._execute(insert)
 
-    def delete(self, ids: DataFrame) -> None:
-        with self._staged(ids.select("id")) as stage:
+    def keep_only(self, rows: DataFrame) -> DataFrame:
+        # The ids are read before ``rows`` are, so a row that arrives meanwhile is never deleted.
+        held = materialize(self.read().select("id"))
+        kept = materialize(rows)
+        with self._staged(held.join(kept, "id", "left_anti")) as stage:
             self._execute(f'DELETE FROM {self._table} WHERE "id" IN (SELECT "id" FROM {stage})')
-
-    def _definition(self, first_id: int) -> list[str]:
-        identity = f"GENERATED BY DEFAULT AS IDENTITY (START WITH {first_id})"
-        columns = [f'"id" BIGINT {identity} PRIMARY KEY']
-        for name, kind in self.layout.types.items():
-            limit = TEXT_LIMITS.get(name)
-            sql_type = f"VARCHAR({limit})" if limit else _SQL_TYPES[kind.simpleString()]
-            constraint = " NOT NULL UNIQUE" if name == self.layout.unique_column else ""
-            columns.append(f'"{name}" {sql_type}{constraint}')
-        bare_name = self._table.rpartition(".")[2]
-        indexes = [
-            f'CREATE INDEX {bare_name}_by_{name} ON {self._table} ("{name}")'
-            for name in INDEXED_COLUMNS
-        ]
-        return [f"CREATE TABLE {self._table} ({', '.join(columns)})", *indexes]
+        return kept
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
         # The numbers are stored before staging, so a task that runs twice stages identical rows.

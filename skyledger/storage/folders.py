@@ -29,15 +29,19 @@ class Location:
         below._path = self._path.suffix(f"/{name}")
         return below
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The names of this folder's entries; none if there is no such folder."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
     def size(self) -> int:
         """The bytes in and below this path; 0 if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return 0
         return self._files.getContentSummary(self._path).getLength()
 

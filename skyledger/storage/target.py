@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
 from skyledger.schemas import DELAY_CAUSES, FLIGHT_COLUMNS, FLIGHT_TYPES, schema_of
-from skyledger.storage.versioned import VersionedTable
+from skyledger.storage.versioned import VersionedTable, publish
 
 # What the target calls each flight column.
 TARGET_NAMES = {name: name for name in FLIGHT_COLUMNS} | {"flight_date": "date"}
@@ -73,8 +73,11 @@ class Target(ABC):
         """Add ``rows`` under new ids. A stream names its ``batch``, so a replay adds nothing."""
 
     @abstractmethod
-    def delete(self, ids: DataFrame) -> None:
-        """Remove the rows whose ``id`` is in ``ids``."""
+    def keep_only(self, rows: DataFrame) -> DataFrame:
+        """Remove all but ``rows``, which are whole rows of the target with their ids.
+
+        Returns them, with any further columns they have, as they were before the change.
+        """
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The layout's columns in its types. Over-long text fails the write and is never cut."""
@@ -117,8 +120,9 @@ class ParquetTarget(Target):
             added = added.unionByName(self._initial)
         self._table.append(added, batch)
 
-    def delete(self, ids: DataFrame) -> None:
-        self._table.replace(self.read().join(ids, "id", "left_anti"))
+    def keep_only(self, rows: DataFrame) -> DataFrame:
+        # The table is read with its own schema, so further columns in its files do no harm.
+        return publish(rows, self._table.path)
 
     def _holds_initial_rows(self) -> bool:
         return self._initial is not None and not self._table.exists()

@@ -41,7 +41,7 @@ def with_arrival(reports: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Da
     has_key = filled(*FLIGHT_KEY)
     at = F.unix_micros("event_at")
     crowded = crowded_groups(reports.where(has_key), FLIGHT_KEY, max_group_rows)
-    # Ascending in these is backwards in time, with the arrivals of an instant before its departures.
+    # Ascending in these is backwards in time, with an instant's arrivals before its departures.
     order = {"time_back": -at, "is_departure": is_departure, "id_back": F.bitwise_not("update_id")}
     arrival = F.when(~is_departure, F.struct("update_id", at.alias("at")))
     keyed = reports.where(has_key).distinct().withColumns(order)

@@ -79,7 +79,7 @@ def track_airport_cancellations(
 def track_current_flights(messages: DataFrame, path: str, settings: StreamSettings) -> DataFrame:
     """The status board: the latest known state of every reported flight that is not withdrawn.
 
-    A withdrawn flight leaves the table but stays in the state, so an older message cannot revive it.
+    A withdrawn flight leaves the table but stays in the state, so no older message revives it.
     """
     shown = ["kind", "departure_delay", "arrival_delay"]
     keyed = messages.where(filled(*FLIGHT_KEY))

@@ -5,9 +5,11 @@ Every write is labelled with that number and a table takes each label once, so a
 loses nothing and doubles nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -45,10 +47,11 @@ class StreamSettings:
 
 def distinct_messages(messages: DataFrame, columns: list[str], horizon: str | None) -> DataFrame:
     """``update_id`` and ``columns`` of each message, once."""
-    if horizon is None:
-        return messages.select("update_id", *columns).dropDuplicates(["update_id"])
-    recent = messages.withWatermark("sent_at", horizon).dropDuplicates(["update_id", "sent_at"])
-    return recent.select("update_id", *columns)
+    identity = ["update_id", "sent_at"] if horizon else ["update_id"]
+    needed = _without_nearby_copies(messages.select(*dict.fromkeys([*identity, *columns])))
+    if horizon:
+        needed = needed.withWatermark("sent_at", horizon)
+    return needed.dropDuplicates(identity).select("update_id", *columns)
 
 
 def for_each_batch(
@@ -83,3 +86,18 @@ def run_streams(source: DataFrame, settings: StreamSettings, *writers: DataStrea
     finally:
         for query in running:
             query.stop()
+
+
+def _without_nearby_copies(messages: DataFrame) -> DataFrame:
+    """Drop the copies that lie within one Arrow batch.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a sender that repeats
+    one message without end would flood a single task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["update_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return messages.mapInArrow(thin_out, messages.schema)

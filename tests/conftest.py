@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from skyledger.session import RECOMMENDED_SETTINGS
 from skyledger.storage.database import Database
 from tests import made_up
 
@@ -15,7 +16,9 @@ from tests import made_up
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        # A task gets a second attempt, as it would on a cluster.
+        SparkSession.builder.master("local[*,2]")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")

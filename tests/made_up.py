@@ -205,8 +205,9 @@ def _awkward_lookups() -> dict[str, list[dict]]:
         ("WES", "West", "Isle", 0.0, -178.0),
         (None, "Nowhere", "Nowhere", 0.0, 0.0),
     ]
+    airlines_csv = '\ufeffairline,iata code\r\n" Añ, ""A"" ",007\r\n\r\n,\r\nB\r\nB'
     files = [
-        ("airlines.csv", '\ufeffairline,iata code\r\n" Añ, ""A"" ",007\r\n\r\n,\r\nB\r\nB'.encode()),
+        ("airlines.csv", airlines_csv.encode()),
         ("airports.csv", b'IATA CODE,Airport,City,Latitude,Longitude\nA,a,,"1,5", 2e2 \n,,,,\nB\n'),
     ]
     tables = {"airlines": airlines, "airports": airports, "lookup_files": files}

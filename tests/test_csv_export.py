@@ -8,8 +8,11 @@ from py4j.protocol import Py4JJavaError
 
 from skyledger.operators.inspection import compare_schema
 from skyledger.plans.exports import check_export_schema
+from skyledger.plans.reports import top_airlines_by_delay
+from skyledger.schemas import TABLES
 from skyledger.sources import csv_export
 from skyledger.sources.parquet_copy import copy_of_deliveries, copy_of_export
+from skyledger.sources.tables import read_table
 from tests import plain_csv
 from tests.made_up import delivery, frame
 from tests.support import assert_same_rows, settings, tuples
@@ -107,7 +110,21 @@ def test_lookup_lists(spark, tmp_path):
     header = "IATA CODE,Airport,City,Latitude,Longitude"
     airports = write(tmp_path, "airports.csv", f"{header}\nHUB,Hub Field,,40.5,west\n")
     assert tuples(csv_export.read_airlines(spark, airlines)) == [("007", "Fly, Ltd.")]
-    assert tuples(csv_export.read_airports(spark, airports)) == [("HUB", "Hub Field", None, 40.5, None)]
+    (airport,) = tuples(csv_export.read_airports(spark, airports))
+    assert airport == ("HUB", "Hub Field", None, 40.5, None)
+
+
+def test_a_folder_of_csv_files_serves_as_the_input_tables(spark, tmp_path):
+    write(tmp_path, "flights_1.csv", "AIRLINE,DEPARTURE_DELAY,ARRIVAL_DELAY\nAA,10.0,20\n")
+    write(tmp_path, "airlines.csv", "IATA CODE,AIRLINE\nAA,Made-up Air\n")
+    write(tmp_path, "airports.csv", "IATA CODE,Airport\nHUB,Hub Field\n")
+    for name in TABLES.keys() - {"flight_updates", "stored_flights"}:
+        table = read_table(spark, str(tmp_path), name)
+        assert table.schema.simpleString() == TABLES[name].simpleString()
+        assert len(table.collect()) == (2 if name == "lookup_files" else 1)
+    assert tuples(top_airlines_by_delay(spark, str(tmp_path))) == [("AA", "Made-up Air", 15.0, 1)]
+    with pytest.raises(FileNotFoundError, match="flight_updates"):
+        read_table(spark, str(tmp_path), "flight_updates")
 
 
 def test_the_copy_is_rebuilt_exactly_when_it_is_stale_or_damaged(spark, tmp_path):

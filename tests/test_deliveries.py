@@ -116,7 +116,8 @@ def test_a_second_ingestion_replaces_the_first(spark, data_dirs, tmp_path):
 
 
 def read_pairs(spark, *contents):
-    files = frame(spark, [delivery(n, content) for n, content in enumerate(contents)], "flight_files")
+    rows = [delivery(number, content) for number, content in enumerate(contents)]
+    files = frame(spark, rows, "flight_files")
     return deliveries.read_records(files, {"a": "A", "b": "B"}).select("a", "b")
 
 
@@ -161,6 +162,6 @@ def test_one_large_file_is_parsed_by_many_tasks(spark):
 def test_a_landing_folder_reads_as_deliveries(spark, tmp_path):
     (tmp_path / "one.csv").write_bytes(b"AIRLINE,DISTANCE\nAA,1\n")
     (tmp_path / "two.csv").write_bytes("distance,airline\r\n2,BB".encode("utf-16-le"))
-    files = deliveries.read_delivery_folder(spark, str(tmp_path))
+    files = deliveries.read_delivery_folder(spark.read, str(tmp_path))
     flights = deliveries.read_flights(files, "file_name").select("file_name", "airline", "distance")
     assert_same_rows(flights, [("one.csv", "AA", 1.0), ("two.csv", "BB", 2.0)])

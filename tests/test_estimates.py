@@ -6,7 +6,6 @@ from datetime import date
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from skyledger.operators import sketches
 from skyledger.operators.sampling import apportion, sample_rows
@@ -51,7 +50,7 @@ def test_the_load_sample_has_ten_thousand_rows_or_all(spark, data_dirs):
 
 def test_every_row_and_every_copy_has_the_same_chance(spark):
     # A third of the rows are copies of the number 0; the rest are all different.
-    rows = spark.range(30_000).select(F.when(F.col("id") < 10_000, 0).otherwise(F.col("id")).alias("n"))
+    rows = spark.range(30_000).selectExpr("if(id < 10000, 0, id) AS n")
     samples = [[n for (n,) in tuples(sample_rows(rows, 3_000, seed))] for seed in (1, 2)]
     for sample in samples:
         assert len(sample) == 3_000 and sample.count(0) == 1_000
@@ -64,7 +63,8 @@ def test_every_row_and_every_copy_has_the_same_chance(spark):
 def test_sampled_rates_are_near_the_true_ones(spark, data_dirs, data):
     true_rates = run_sql(data_dirs[data], statements()["most_often_delayed_time_of_day"])
     true_rates = {part: rate for part, _, rate, *_ in tuples(true_rates)}
-    ((departures,),) = tuples(run_sql(data_dirs[data], "SELECT count(departure_delay) FROM flights"))
+    counted = run_sql(data_dirs[data], "SELECT count(departure_delay) FROM flights")
+    ((departures,),) = tuples(counted)
     rates = tuples(estimates.sampled_delay_rates(spark, data_dirs[data]))
 
     assert sum(rows for _, rows, _, _ in rates) == min(departures, 10_000)

@@ -68,7 +68,9 @@ def test_the_latest_fifth_of_the_dates_is_held_out(spark, dates):
 
 def test_scoring_needs_only_the_timetable_and_survives_an_empty_history(spark):
     flights = frame(spark, [flight(), {}]).withColumn("is_late", F.lit(True))
-    timetable = flights.select("flight_date", "airline", "origin_airport", "distance", "departure_hour")
+    timetable = flights.select(
+        "flight_date", "airline", "origin_airport", "distance", "departure_hour"
+    )
     scored = risk.score(timetable, risk.train(flights.limit(0), "is_late"))
     assert_same_rows(scored.select("probability"), [(0.5,), (0.5,)])
 
@@ -99,7 +101,8 @@ def test_the_fit_equals_least_squares(spark, data_dirs):
     expected = []
     for airline, inputs, delays in tuples(run_sql(data_dirs["medium"], points)):
         fit, (squared_error,), _, _ = np.linalg.lstsq(inputs, delays)
-        expected.append((airline, len(delays), *fit.tolist(), math.sqrt(squared_error / len(delays))))
+        rmse = math.sqrt(squared_error / len(delays))
+        expected.append((airline, len(delays), *fit.tolist(), rmse))
     assert_same_rows(learning.fit_arrival_delay(spark, data_dirs["medium"]), expected)
 
 
@@ -180,7 +183,10 @@ def test_forecasts_cover_all_days_and_beat_repeating_the_last_week(spark, data_d
 
 def test_a_steady_weekly_pattern_is_continued_whatever_the_held_out_days_hold(spark):
     days = [DAY + timedelta(n) for n in range(45)]
-    history = [flight(flight_date=d, departure_delay=1) for d in days for _ in range(d.isoweekday())]
+    history = [
+        flight(flight_date=day, departure_delay=1) for day in days for _ in range(day.isoweekday())
+    ]
     quiet_end = flight(flight_date=days[-1] + timedelta(28))
     for row in forecasting.backtest(frame(spark, [*history, quiet_end])).collect():
-        assert (row.delayed_flights, row.forecast) == (0, pytest.approx(row.flight_date.isoweekday()))
+        assert row.delayed_flights == 0
+        assert row.forecast == pytest.approx(row.flight_date.isoweekday())

@@ -19,7 +19,8 @@ def legs(stops, **changes):
 
 
 def solved_pagerank(rows):
-    routes = [(row["origin_airport"], row["destination_airport"]) for row in rows if row["cancelled"] == 0]
+    flown = [row for row in rows if row["cancelled"] == 0]
+    routes = [(row["origin_airport"], row["destination_airport"]) for row in flown]
     routes = [(a, b) for a, b in routes if a != b and None not in (a, b)]
     place = {airport: i for i, airport in enumerate({end for route in routes for end in route})}
     size = len(place)
@@ -50,7 +51,8 @@ def test_pagerank_of_no_flights(spark, data_dirs):
 def test_a_long_chain_is_one_component(spark):
     chain = [f"P{n:03}" for n in range(300)]
     random.Random(0).shuffle(chain)
-    rows = legs(chain) + legs("XY") + legs(chain[:2], airline="BB") + legs(["X", chain[0]], cancelled=1)
+    rows = legs(chain) + legs("XY") + legs(chain[:2], airline="BB")
+    rows += legs(["X", chain[0]], cancelled=1)
     expected = [("AA", airport, "P000", 300) for airport in chain]
     expected += [("AA", airport, "X", 2) for airport in "XY"]
     expected += [("BB", airport, min(chain[:2]), 2) for airport in chain[:2]]
@@ -80,7 +82,8 @@ def test_a_trip_may_take_a_leg_every_hour_but_not_two(spark):
     stops = "ABCDEFGHIJKL"
     hours = [*range(10), 9]
     rows = [
-        leg | {"departure_hour": hour, "arrival_hour": hour} for leg, hour in zip(legs(stops), hours)
+        leg | {"departure_hour": hour, "arrival_hour": hour}
+        for leg, hour in zip(legs(stops), hours)
     ]
     expected = [(DAY, airport, hour) for hour, airport in enumerate(stops[1:-1])]
     assert_same_rows(trips.earliest_arrivals(frame(spark, rows), "A"), expected)

@@ -20,7 +20,8 @@ from tests.support import assert_same_rows, run_sql, tuples
 
 
 def test_the_edges_of_day_parts(spark):
-    parts = {"Night": [None, -1, 0, 5, 24], "Morning": [6, 11], "Day": [12, 17], "Evening": [18, 23]}
+    parts = {"Morning": [6, 11], "Day": [12, 17], "Evening": [18, 23]}
+    parts["Night"] = [None, -1, 0, 5, 24]
     expected = [(hour, part) for part, hours in parts.items() for hour in hours]
     flights = frame(spark, [flight(departure_hour=hour) for hour, _ in expected])
     assert_same_rows(enrichment.enrich(flights).select("departure_hour", "day_part"), expected)

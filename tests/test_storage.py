@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.session import default_settings
+from skyledger.session import default_settings, in_parallel
 from skyledger.storage import folders, versioned
 from skyledger.storage.stages import Stages
 from skyledger.storage.versioned import VersionedTable
@@ -113,3 +113,21 @@ def test_a_stage_is_retried_twice_and_never_repeated_once_finished(spark, tmp_pa
     assert tuples(stages.run("flaky", flaky)) == [(0,)]
     assert tuples(stages.run("flaky", lambda: spark.range(9))) == [(0,)]
     assert stages.attempts("flaky") == 6
+
+
+def test_parallel_actions_keep_the_job_group_and_all_finish(spark):
+    context, finished = spark.sparkContext, []
+
+    def fail():
+        raise OSError("made-up failure")
+
+    def note_group():
+        finished.append((spark.range(3).count(), context.getLocalProperty("spark.jobGroup.id")))
+
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        with pytest.raises(OSError, match="made-up failure"):
+            in_parallel(spark, fail, note_group)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert finished == [(3, "nightly")]

@@ -1,10 +1,12 @@
 """Streams end on the same result whatever the order, the batches and the stops."""
 
+import os
 import random
 import threading
 import time
 from collections import defaultdict
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -87,7 +89,8 @@ def test_shuffled_deliveries_with_crashes(spark, data_dirs, tmp_path, monkeypatc
         for file in plain_csv.last_deliveries(files)
         for flight in plain_csv.flights_of(file["csv_bytes"])
     ]
-    assert_same_rows(VersionedTable(spark, f"{feed.output_dir}/current_deliveries").read(), expected)
+    copy = VersionedTable(spark, f"{feed.output_dir}/current_deliveries")
+    assert_same_rows(copy.read(), expected)
 
 
 @pytest.mark.parametrize("data", ["medium", "empty"])
@@ -100,7 +103,7 @@ def test_delivered_rows_and_files_per_day(spark, data_dirs, data):
     assert_same_rows(streams.stream_ingest_flight_files(spark, data_dirs[data]), expected)
 
 
-def test_an_empty_redelivery_drops_the_rows_and_an_old_one_does_not_bring_them_back(spark, tmp_path):
+def test_an_empty_redelivery_drops_the_rows_and_an_older_one_adds_none(spark, tmp_path):
     feed = Arrivals(tmp_path, "flight_files")
     counts = []
     for minute, content in [(1, b"DATE\n2023-01-01"), (3, b""), (2, b"DATE\n2023-01-02")]:
@@ -109,12 +112,26 @@ def test_an_empty_redelivery_drops_the_rows_and_an_old_one_does_not_bring_them_b
     assert counts == [1, 0, 0]
 
 
+def test_files_may_arrive_in_a_landing_folder(spark, tmp_path):
+    def deliver(day, records):
+        file = tmp_path / "landing" / str(day) / "flights_1.csv"
+        file.parent.mkdir(parents=True)
+        file.write_text("DATE\n" + "2023-01-30\n" * records, "utf-16-le")
+        os.utime(file, (day * 86_400, day * 86_400))
+        job = streams.stream_ingest_flight_files
+        return tuples(job(spark, f"{tmp_path}/landing", f"{tmp_path}/output"))
+
+    assert deliver(day=20_001, records=3) == [(made_up.DAY, 3, 1)]
+    assert deliver(day=20_002, records=2) == [(made_up.DAY, 2, 1)]
+
+
 def test_a_late_report_joins_two_bursts(spark, tmp_path):
     feed = Arrivals(tmp_path)
 
     def burst_sizes(*minutes):
         feed.add(*(message(minute, "departed", minute, departure_delay=5) for minute in minutes))
-        return sorted(tuples(feed.run(spark, streams.stream_delay_bursts).select("delayed_flights")))
+        bursts = feed.run(spark, streams.stream_delay_bursts)
+        return sorted(tuples(bursts.select("delayed_flights")))
 
     assert burst_sizes(0, 240, 361) == [(1,), (1,), (1,)]
     assert burst_sizes(120) == [(1,), (3,)]
@@ -130,7 +147,8 @@ def test_side_tables_hold_each_message_once(spark, data_dirs, tmp_path):
 
     loaded = streams.stream_enrich_and_load(spark, data_dir, str(tmp_path))
     refused = VersionedTable(spark, f"{tmp_path}/quarantine/over_long_reports").read()
-    finished = "SELECT DISTINCT update_id FROM flight_updates WHERE kind IN ('arrived', 'cancelled')"
+    finished = """SELECT DISTINCT update_id FROM flight_updates
+                  WHERE kind IN ('arrived', 'cancelled')"""
     accounted_for = loaded.select("update_id").union(refused.select("update_id"))
     assert refused.count() > 0
     assert_same_rows(accounted_for, run_sql(data_dir, finished))
@@ -148,8 +166,9 @@ def test_a_horizon_beyond_all_lateness_changes_nothing(spark, data_dirs, tmp_pat
 
 def test_a_running_stream_publishes_as_messages_come_in(spark, tmp_path):
     feed = Arrivals(tmp_path)
-    options = {"settings": StreamSettings(interval="200 milliseconds")}
-    job = threading.Thread(target=feed.run, args=(spark, streams.stream_airline_delay), kwargs=options)
+    often = StreamSettings(interval="200 milliseconds")
+    run = partial(feed.run, spark, streams.stream_airline_delay, settings=often)
+    job = threading.Thread(target=run)
     table = VersionedTable(spark, f"{feed.output_dir}/airline_delay")
     job.start()
     try:

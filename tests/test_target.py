@@ -182,6 +182,7 @@ def test_refused_rows_are_quarantined(spark, data_dirs, tmp_path):
 
 
 def test_the_caller_s_sql_sees_all_three_views(spark, data_dirs):
-    counts = "SELECT (SELECT count(*) FROM {}), (SELECT count(*) FROM airlines), count(*) FROM airports"
+    counts = """SELECT (SELECT count(*) FROM {}), (SELECT count(*) FROM airlines), count(*)
+                FROM airports"""
     result = loads.adhoc_flight_sql(spark, data_dirs["small"], sql=counts.format("flights"))
     assert_same_rows(result, run_sql(data_dirs["small"], counts.format("stored_flights")))

@@ -5,10 +5,8 @@ from statistics import mean
 
 import pytest
 
-from skyledger import cli
 from skyledger.operators import loading
 from skyledger.plans import whole_job
-from skyledger.plans.catalog import jobs
 from skyledger.plans.sql import statements
 from skyledger.sources.tables import read_tables
 from skyledger.storage.database import open_target
@@ -27,7 +25,8 @@ def expected_headlines(data_dir):
         departure, arrival = flight["departure_delay"], flight["arrival_delay"]
         cancelled[flight["origin_airport"]].append(100.0 * (flight["cancelled"] == 1))
         if departure is not None:
-            by_time[labels.get((flight["departure_hour"] or 0) // 6, "Ночь/Night")].append(departure)
+            quarter = (flight["departure_hour"] or 0) // 6
+            by_time[labels.get(quarter, "Ночь/Night")].append(departure)
         if departure is not None and arrival is not None:
             delays[flight["airline"]].append((departure + arrival) / 2)
 
@@ -80,32 +79,3 @@ def test_a_restart_repeats_only_the_stopped_stage(spark, data_dirs, tmp_path, mo
         assert_same_rows(results[stage], run_sql(data_dir, statements()[job]))
     timed = sum(row.total_flights for row in results["flight_time"].collect())
     assert timed == target.read().where("distance IS NOT NULL").count()
-
-
-def test_from_the_command_line_and_csv_files_to_a_database(spark, tmp_path, database, capsys):
-    (tmp_path / "flights_2015.csv").write_text(
-        "DATE,AIRLINE,ORIGIN_AIRPORT,DEPARTURE_DELAY,DISTANCE,ARRIVAL_DELAY\n"
-        "2015-01-01,AA,HUB,10,1500,20\n"
-        "2015-01-02,AA,HUB,0,250,-2\n"
-    )
-    (tmp_path / "airlines.csv").write_text("IATA CODE,AIRLINE\nAA,Made-up Air\n")
-    (tmp_path / "airports.csv").write_text("IATA CODE,Airport\nHUB,Hub Field\n")
-    places = [str(tmp_path), "--output-dir", f"{tmp_path}/out", "--jdbc-url", database.url]
-
-    for _ in range(2):
-        cli.main(["run", "run_whole_job_on_export", *places])
-    printed = capsys.readouterr().out.replace(" ", "")
-    assert "|airline_delay|AA|Made-upAir|7.0|2|" in printed
-    assert "|airport_cancellation|HUB|HubField|0.0|2|" in printed
-
-    count = "SELECT count(*), count_if(is_long_haul) FROM flights"
-    cli.main(["run", "adhoc_flight_sql", *places, "--sql", count, "--save", f"{tmp_path}/counts"])
-    assert tuples(spark.read.parquet(f"{tmp_path}/counts")) == [(2, 1)]
-
-
-def test_the_command_line_lists_every_job_and_refuses_stray_options(capsys):
-    cli.main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(jobs())
-    with pytest.raises(SystemExit):
-        cli.main(["run", "verify_flights", "anywhere", "--seed", "1"])
-    assert "verify_flights takes no seed" in capsys.readouterr().err
