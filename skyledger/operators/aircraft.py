@@ -74,20 +74,23 @@ def delay_chains(flights: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Da
     rows = _leg_rows(flights)
     crowded = crowded_groups(rows, _AIRCRAFT_DAY, max_group_rows)
     legs = _legs(rows, "late_aircraft_delay").fillna(0, "late_aircraft_delay")
-    this_leg = F.struct(*_LEG_ORDER)
-    follows = filled("previous") & (F.col("late_aircraft_delay") > 0)
-    along_the_day = (_AIRCRAFT_DAY, _LEG_ORDER, crowded)
-    return (
-        legs.transform(with_last_before, "previous", F.col("departure_hour"), *along_the_day)
-        .transform(with_last_before, "root", F.when(~follows, this_leg), *along_the_day)
-        .where(follows)
-        .groupBy(*_AIRCRAFT_DAY, *(F.col("root")[name].alias(name) for name in _LEG_ORDER))
-        .agg(
-            F.count("*").alias("follower_count"),
-            F.sum("late_aircraft_delay").alias("knock_on_minutes"),
-            F.max("departure_hour").alias("last_hour"),
-        )
+    is_late = F.col("late_aircraft_delay") > 0
+    root = F.when(~is_late, F.struct(*_LEG_ORDER, F.lit(0).alias("late_aircraft_delay")))
+    runs = (
+        with_last_before(legs, "root", root, _AIRCRAFT_DAY, _LEG_ORDER, crowded)
+        .where(is_late)
+        .groupBy(*_AIRCRAFT_DAY, "root")
+    )
+    # A run that opens the day has no root before it. Its first leg is the root and no follower.
+    opens_day = F.isnull("root").cast("int")
+    start = F.coalesce("root", F.min(F.struct(*_LEG_ORDER, "late_aircraft_delay")))
+    chains = runs.agg(
+        *(start[name].alias(name) for name in _LEG_ORDER),
+        (F.count("*") - opens_day).alias("follower_count"),
+        (F.sum("late_aircraft_delay") - start["late_aircraft_delay"]).alias("knock_on_minutes"),
+        F.max("departure_hour").alias("last_hour"),
     )
+    return chains.where(F.col("follower_count") > 0).drop("root")
 
 
 def _leg_rows(flights: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.measures import total_if
 from skyledger.functions.parsing import is_date, is_decimal, is_integer
 from skyledger.operators.casting import cast_flights, has_bad_value
 from skyledger.schemas import FLIGHT_COLUMNS, FLIGHT_HEADER
@@ -57,22 +58,28 @@ def header_problems(deliveries: DataFrame) -> DataFrame:
 
 def column_types(deliveries: DataFrame) -> DataFrame:
     """Per file and header field, the first of integer, double, date and string that fits it."""
+    integer, double, date, text = range(4)
+
+    def kind_of(value: Column) -> Column:
+        return (
+            F.when(value.isNull(), None)
+            .when(is_integer(value), integer)
+            .when(is_date(value), date)
+            .when(is_decimal(value), double)
+            .otherwise(text)
+        )
+
     blocks = read_blocks(deliveries.select("file_id", "csv_bytes"))
-    # The outer explode keeps the header of a file that has no records.
+    # Most records of a file have the same kinds of value in the same places, so they are counted
+    # by that pattern first. The outer explode keeps the header of a file that has no records.
     cells = (
         blocks.select("file_id", "header", F.explode_outer("records").alias("record"))
-        .withColumn("fields", split_fields(F.col("record")))
-        .select("file_id", "fields", F.posexplode_outer("header").alias("index", "column_name"))
-        .where(F.col("index").isNotNull())
-        .withColumn("value", F.get("fields", F.col("index")))
-    )
-    integer, double, date, text = range(4)
-    value = F.col("value")
-    kind = (
-        F.when(is_integer(value), integer)
-        .when(is_decimal(value), double)
-        .when(is_date(value), date)
-        .when(value.isNotNull(), text)
+        .withColumn("kinds", F.transform(split_fields(F.col("record")), kind_of))
+        .groupBy("file_id", "header", "kinds")
+        .count()
+        .select("*", F.posexplode_outer("header").alias("index", "column_name"))
+        .where(F.isnotnull("index"))
+        .withColumn("kind", F.get("kinds", F.col("index")))
     )
     narrowest, widest = F.min("kind"), F.max("kind")
     inferred = (
@@ -81,10 +88,8 @@ def column_types(deliveries: DataFrame) -> DataFrame:
         .when((narrowest == date) & (widest == date), "date")
         .otherwise("string")
     )
-    return (
-        cells.withColumn("kind", kind)
-        .groupBy("file_id", (F.col("index") + 1).alias("position"), "column_name")
-        .agg(inferred.alias("inferred_type"), F.count("kind").alias("value_count"))
+    return cells.groupBy("file_id", (F.col("index") + 1).alias("position"), "column_name").agg(
+        inferred.alias("inferred_type"), total_if(F.isnotnull("kind"), "count").alias("value_count")
     )
 
 

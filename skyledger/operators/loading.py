@@ -122,14 +122,16 @@ def remove_copies(target: Target) -> DataFrame:
 
     Returns the rows that are left, each with the number of ``removed_copies``.
     """
-    copies = target.read().groupBy(*TARGET_NAMES.values())
-    firsts = copies.agg(
+    stored = target.read()
+    firsts = stored.groupBy(*TARGET_NAMES.values()).agg(
         F.min("id").alias("id"),
-        # The flag was set before the distance was rounded, so it cannot be derived again.
+        # Grouping turns -0.0 into 0.0, and the flag was set before the distance was rounded.
+        F.min_by("distance", "id").alias("first_distance"),
         F.min_by("is_long_haul", "id").alias("is_long_haul"),
         (F.count("*") - 1).alias("removed_copies"),
     )
-    kept = target.keep_only(firsts.withColumn("day_part", day_part()))
+    firsts = firsts.withColumns({"distance": F.col("first_distance"), "day_part": day_part()})
+    kept = target.keep_only(firsts.select(*stored.columns, "removed_copies"))
     return to_stored_flights(kept, "removed_copies")
 
 

@@ -11,6 +11,7 @@ from skyledger.session import cached
 from skyledger.sources import deliveries
 from skyledger.sources.tables import read_table
 from skyledger.storage.folders import output_folder
+from skyledger.storage.quarantine import quarantine, quarantine_path
 from skyledger.storage.versioned import publish
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,7 @@ def quarantine_corrupt_records(
         sound = records.where(F.isnull("reason")).drop("reason", "corrupt_record")
         corrupt = records.where(F.isnotnull("reason")).select("file_id", "reason", "corrupt_record")
         publish(sound, f"{output_dir}/sound_records")
-        return publish(corrupt, f"{output_dir}/quarantine/corrupt_records")
+        return quarantine(corrupt, output_dir, "corrupt_records")
 
 
 def detect_file_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def clean_and_publish_flights(
     return publishing.publish_by_month(
         read_table(spark, data_dir, "flights_text"),
         f"{output_dir}/published_flights",
-        f"{output_dir}/quarantine/unpublished_flights",
+        quarantine_path(output_dir, "unpublished_flights"),
     )
 
 

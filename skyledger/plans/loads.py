@@ -18,6 +18,7 @@ from skyledger.session import in_parallel
 from skyledger.sources.tables import has_parquet, read_table, read_tables
 from skyledger.storage.database import Database, open_target
 from skyledger.storage.folders import output_folder, short_lived_scratch
+from skyledger.storage.quarantine import quarantine
 from skyledger.storage.target import Target
 from skyledger.storage.versioned import publish
 
@@ -68,7 +69,7 @@ def replace_target_flights(
     flights = read_table(spark, data_dir, "flights")
     target = _filled_target(spark, data_dir, output_dir, database)
     # The quarantine comes first, so that a job that fails has not changed the target.
-    publish(loading.rejects(flights), f"{output_dir}/quarantine/over_long_flights")
+    quarantine(loading.rejects(flights), output_dir, "over_long_flights")
     target.replace(loading.to_target_rows(flights))
     return loading.loaded_rows(target)
 
@@ -91,7 +92,7 @@ def append_new_flights(
     account, _ = in_parallel(
         spark,
         lambda: loading.append_new(flights, target),
-        lambda: publish(rejected, f"{output_dir}/quarantine/rejected_flights"),
+        lambda: quarantine(rejected, output_dir, "rejected_flights"),
     )
     for _ in range(runs - 1):
         with short_lived_scratch():
@@ -201,7 +202,7 @@ def merge_flight_updates(
     """Apply the feed's new, corrected and withdrawn flights; quarantine messages without a key."""
     output_dir = output_folder(spark, output_dir)
     flights, messages = read_tables(spark, data_dir, "flights", "flight_updates")
-    publish(messages.where(~filled(*FLIGHT_KEY)), f"{output_dir}/quarantine/keyless_messages")
+    quarantine(messages.where(~filled(*FLIGHT_KEY)), output_dir, "keyless_messages")
     return publish(updates.merge_updates(flights, messages), f"{output_dir}/merged_flights")
 
 

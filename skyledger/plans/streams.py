@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.sources.tables import read_table, stream_table
 from skyledger.storage.database import Database, open_target
 from skyledger.storage.folders import output_folder
+from skyledger.storage.quarantine import quarantine_path
 from skyledger.storage.target import FLIGHT_REPORTS
 from skyledger.streaming import arrivals, bursts, figures, loads
 from skyledger.streaming.runner import StreamSettings
@@ -40,7 +41,7 @@ def stream_enrich_and_load(
         stream_table(spark, data_dir, "flight_updates"),
         open_target(spark, output_dir, database, FLIGHT_REPORTS),
         f"{output_dir}/report_load",
-        f"{output_dir}/quarantine/over_long_reports",
+        quarantine_path(output_dir, "over_long_reports"),
         settings,
     )
 

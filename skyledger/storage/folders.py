@@ -21,12 +21,13 @@ class Location:
     """The few file-system calls that Spark's readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> Self:
         below = copy.copy(self)
-        below._path = self._path.suffix(f"/{name}")
+        below._path = self._to_path(self._path, name)
         return below
 
     def exists(self) -> bool:

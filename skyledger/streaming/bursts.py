@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.flight import is_delayed
 from skyledger.functions.measures import filled
-from skyledger.session import cached
+from skyledger.storage.folders import materialize
 from skyledger.storage.versioned import VersionedTable
 from skyledger.streaming.runner import (
     StreamSettings,
@@ -30,7 +30,7 @@ def join_bursts(bursts: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFram
     Bursts that start within one slot of that length belong together in any case. They are summed
     first, so the window sees a few rows per airport and day however many reports there were.
     """
-    pause = max_pause // timedelta(microseconds=1)
+    pause = _micros(max_pause)
     slot = F.floor(F.unix_micros("first_at") / pause)
     in_order = Window.partitionBy("origin_airport").orderBy("first_at")
     busy_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -53,15 +53,29 @@ def track_delay_bursts(messages: DataFrame, path: str, settings: StreamSettings)
     table = VersionedTable(messages.sparkSession, path, singles.schema)
 
     def fold_in(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            airports = batch.select("origin_airport").distinct()
-            known = table.read().join(airports, "origin_airport", "left_semi")
-            table.merge(join_bursts(known.unionByName(batch)), airports, label)
+        fresh = materialize(join_bursts(batch))
+        known = _within_reach(table.read(), fresh)
+        joined = join_bursts(known.unionByName(fresh))
+        table.merge(joined, known.select("origin_airport", "first_at"), label)
 
     run_streams(messages, settings, for_each_batch(singles, fold_in, path))
     return table.read()
 
 
+def _within_reach(bursts: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The bursts that lie near enough to their airport's ``fresh`` ones to be joined with any."""
+    reach = fresh.groupBy("origin_airport").agg(
+        (F.min(F.unix_micros("first_at")) - _micros(MAX_PAUSE)).alias("reach_from"),
+        (F.max(F.unix_micros("last_at")) + _micros(MAX_PAUSE)).alias("reach_to"),
+    )
+    is_near = "unix_micros(last_at) >= reach_from AND unix_micros(first_at) <= reach_to"
+    return bursts.join(reach, "origin_airport").where(is_near).select(*bursts.columns)
+
+
+def _micros(span: timedelta) -> int:
+    return span // timedelta(microseconds=1)
+
+
 def _combine(bursts: DataFrame, part: Column) -> DataFrame:
     return (
         bursts.withColumn("part", part)

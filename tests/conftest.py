@@ -11,6 +11,8 @@ from skyledger.session import RECOMMENDED_SETTINGS
 from skyledger.storage.database import Database
 from tests import made_up
 
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,6 +24,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # Thousands of tiny queries never repay the JVM's slower, optimising compiler.
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))

@@ -38,6 +38,7 @@ def test_a_top_report_reads_three_columns_and_names_only_its_aggregates(spark, d
     "job",
     [
         checks.verify_flights,
+        checks.profile_flight_columns,
         checks.domain_violations,
         checks.field_consistency_checks,
         checks.orphan_codes,
