@@ -8,7 +8,10 @@ from skyledger.sources.tables import read_table, read_tables
 
 
 def verify_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count all rows, empty rows and nulls in the key columns; log the schema and five rows."""
+    """Count all rows, empty rows and nulls in the key columns; log the schema and five rows.
+
+    This is the first look after a read. It reports what it finds and stops nothing.
+    """
     flights = read_table(spark, data_dir, "flights")
     log_schema("Flight columns", flights)
     log_rows("First flights", flights, 5)
@@ -16,50 +19,80 @@ def verify_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the flight rows, without reading any column."""
+    """Count the flight rows, without reading any column.
+
+    The number to compare with the sender's before any other check.
+    """
     return quality.row_count(read_table(spark, data_dir, "flights"))
 
 
 def drop_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the flights without the rows that hold no value at all."""
+    """Return the flights without the rows that hold no value at all.
+
+    Such rows come from lines of commas. NaN and the empty string are values.
+    """
     return quality.drop_empty_rows(read_table(spark, data_dir, "flights"))
 
 
 def profile_flight_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls and the different values in every flight column."""
+    """Count the nulls and the different values in every flight column.
+
+    The counts are exact. A sudden change in either shows a broken export.
+    """
     return quality.profile_columns(read_table(spark, data_dir, "flights"))
 
 
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the flags, hours, weekdays and reasons that lie outside their documented range."""
+    """Count the flags, hours, weekdays and reasons that lie outside their documented range.
+
+    The reports take hour 24 for night and flag 2 for not cancelled; this tells how often they must.
+    """
     return quality.domain_violations(read_table(spark, data_dir, "flights"))
 
 
 def field_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the flights whose fields contradict each other, rule by rule."""
+    """Count the flights whose fields contradict each other, rule by rule.
+
+    A rule that is broken by most rows shows a field that does not mean what its documentation says.
+    """
     return quality.consistency_violations(read_table(spark, data_dir, "flights"))
 
 
 def duplicate_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the flights held more than once, and tell exact repeats from conflicting versions."""
+    """Find the flights held more than once, and tell exact repeats from conflicting versions.
+
+    Exact repeats can be dropped; conflicting versions need a decision.
+    """
     return quality.duplicate_keys(read_table(spark, data_dir, "flights"))
 
 
 def target_schema_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the flights whose text is too long for the target table, before a load meets them."""
+    """List the flights whose text is too long for the target table, before a load meets them.
+
+    A database fails a whole load for one such row. ``too_long`` names the offending columns.
+    """
     return loading.rejects(read_table(spark, data_dir, "flights"))
 
 
 def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the airline and airport codes that the flights use and the lookup lists lack."""
+    """Find the airline and airport codes that the flights use and the lookup lists lack.
+
+    These codes have no name in the reports. Their dates tell a new airport from a typing error.
+    """
     return lookups.orphan_codes(*read_tables(spark, data_dir, "flights", "airlines", "airports"))
 
 
 def duplicate_lookup_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the codes listed more than once, and how many flights use each."""
+    """Find the codes listed more than once, and how many flights use each.
+
+    A plain join would multiply those flights. The reports keep the smallest name of each code.
+    """
     return lookups.duplicate_codes(*read_tables(spark, data_dir, "flights", "airlines", "airports"))
 
 
 def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each route's reported distances with the distance between its airports."""
+    """Compare each route's reported distances with the distance between its airports.
+
+    A few flights that are off by over 10% point to kilometres, a whole route to a wrong position.
+    """
     return lookups.check_distances(*read_tables(spark, data_dir, "flights", "airports"))

@@ -10,20 +10,30 @@ from skyledger.storage.versioned import publish
 
 
 def stratified_load_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Draw 10,000 flights at random, so that every airline keeps its share of the rows."""
+    """Draw 10,000 flights at random, so that every airline keeps its share of the rows.
+
+    The first rows at hand would all be from a few days. The same seed gives the same sample.
+    """
     flights = read_table(spark, data_dir, "flights")
     return sampling.sample_rows(flights, SAMPLE_ROWS, seed, stratum="airline")
 
 
 def sampled_delay_rates(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Estimate the share of delayed flights per part of the day from 10,000 random flights."""
+    """Estimate the share of delayed flights per part of the day from 10,000 random flights.
+
+    The standard error tells how far a report on a sample of this size can be trusted.
+    """
     return sampling.sampled_delay_rates(read_table(spark, data_dir, "flights"), SAMPLE_ROWS, seed)
 
 
 def approx_distinct_aircraft(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store monthly sketches of each airport's aircraft; estimate them per month and overall."""
+    """Store monthly sketches of each airport's aircraft; estimate them per month and overall.
+
+    Counts of different aircraft cannot be added up, but sketches can be combined for any span of
+    months. The row for all months has a null month.
+    """
     path = f"{output_folder(spark, output_dir)}/aircraft_sketches"
     stored = publish(sketches.aircraft_sketches(read_table(spark, data_dir, "flights")), path)
     overall = sketches.aircraft_between(stored)
@@ -31,10 +41,16 @@ def approx_distinct_aircraft(
 
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate median and tail arrival delays per airline and month."""
+    """Estimate median and tail arrival delays per airline and month.
+
+    Each estimate is a real delay whose rank is off by at most a thousandth of the group.
+    """
     return sketches.delay_percentiles(read_table(spark, data_dir, "flights"))
 
 
 def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the routes that carry at least 0.15% of all flights."""
+    """Find the routes that carry at least 0.15% of all flights.
+
+    Routes are so few that exact counts cost no more than a sketch, so the estimate has no error.
+    """
     return sketches.busiest_routes(read_table(spark, data_dir, "flights"))

@@ -17,13 +17,19 @@ from skyledger.storage.folders import output_folder
 def ingest_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool = False
 ) -> DataFrame:
-    """Serve a CSV export from its typed Parquet copy, which is built if it is absent or stale."""
+    """Serve a CSV export from its typed Parquet copy, which is built if it is absent or stale.
+
+    Parsing CSV costs more than any report, so it is done once per change of the files.
+    """
     copy_path = f"{output_folder(spark, output_dir)}/export_copy"
     return copy_of_export(spark, f"{data_dir}/{FLIGHT_FILES}", copy_path, multiline).flights
 
 
 def check_export_schema(spark: SparkSession, data_dir: str, multiline: bool = False) -> DataFrame:
-    """Infer a CSV export's types from all its values and compare them with the documented ones."""
+    """Infer a CSV export's types from all its values and compare them with the documented ones.
+
+    A number column that is inferred as text holds values that typing will lose.
+    """
     export = read_csv(spark, f"{data_dir}/{FLIGHT_FILES}", multiline=multiline, infer_types=True)
     documented = {FLIGHT_HEADER[name]: kind for name, kind in FLIGHT_TYPES.items()}
     return compare_schema(export, schema_of(**documented))

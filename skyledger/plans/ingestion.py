@@ -20,7 +20,11 @@ log = logging.getLogger(__name__)
 def ingest_flight_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Parse all delivered files, whatever their encoding and column order, into a Parquet copy."""
+    """Parse all delivered files, whatever their encoding and column order, into a Parquet copy.
+
+    Every record becomes a row, ragged and repeated ones too, so that counts can be checked against
+    the files. A rerun replaces the copy.
+    """
     flights = deliveries.read_flights(read_table(spark, data_dir, "flight_files"))
     copy = publish(flights, f"{output_folder(spark, output_dir)}/flights_copy")
     log.info("The Parquet copy holds %d rows", copy.count())
@@ -30,7 +34,11 @@ def ingest_flight_files(
 def quarantine_corrupt_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the sound records typed, and set aside and return the corrupt ones as written."""
+    """Store the sound records typed, and set aside and return the corrupt ones as written.
+
+    A record is corrupt if it has not as many fields as its header, or holds an unreadable date or
+    number. Its raw text lets the sender find and correct it.
+    """
     output_dir = output_folder(spark, output_dir)
     with cached(file_checks.check_records(read_table(spark, data_dir, "flight_files"))) as records:
         sound = records.where(F.isnull("reason")).drop("reason", "corrupt_record")
@@ -40,48 +48,73 @@ def quarantine_corrupt_records(
 
 
 def detect_file_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell each delivered file's encoding, and the known columns and records it then has."""
+    """Tell each delivered file's encoding, and the known columns and records it then has.
+
+    UTF-16 read as UTF-8 gives garbage and no error, so the encoding is told from the first bytes.
+    """
     return file_checks.encodings(read_table(spark, data_dir, "flight_files"))
 
 
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the missing, moved and unknown columns in the header of every delivered file."""
+    """List the missing, moved and unknown columns in the header of every delivered file.
+
+    Ingestion finds columns by name, so a misspelt name silently gives a column of nulls.
+    """
     return file_checks.header_problems(read_table(spark, data_dir, "flight_files"))
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each delivered file's column types from its values, to spot a drifting schema."""
+    """Infer each delivered file's column types from its values, to spot a drifting schema.
+
+    The type is the first of integer, double, date and string that fits all of a column's values.
+    """
     return file_checks.column_types(read_table(spark, data_dir, "flight_files"))
 
 
 def read_airlines_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered airline list."""
+    """Read the delivered airline list.
+
+    Codes and names stay exactly as written, so a code such as 007 still matches the flights.
+    """
     airlines = deliveries.read_airlines(_lookup_file(spark, data_dir, "airlines.csv"))
     return airlines.withColumnRenamed("airline", "airline_name")
 
 
 def read_airports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered airport list, with typed coordinates."""
+    """Read the delivered airport list, with typed coordinates.
+
+    A coordinate that is no decimal becomes null, and its airport stays in the list.
+    """
     airports = deliveries.read_airports(_lookup_file(spark, data_dir, "airports.csv"))
     return airports.withColumnRenamed("airport", "airport_name")
 
 
 def cast_flight_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the text export into a date and 32-bit floats; unreadable values become null."""
+    """Turn the text export into a date and 32-bit floats; unreadable values become null.
+
+    One bad value neither fails the job nor drops its row. Text columns are not touched.
+    """
     flights = casting.cast_flights(read_table(spark, data_dir, "flights_text"), "float")
     log_schema("Typed columns", flights)
     return flights
 
 
 def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the values of the text export that typing turns into null, column by column."""
+    """Count the values of the text export that typing turns into null, column by column.
+
+    The commonest lost text usually names the cause, such as a decimal comma or a placeholder.
+    """
     return casting.cast_losses(read_table(spark, data_dir, "flights_text"))
 
 
 def clean_and_publish_flights(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the text export's sound rows in monthly folders and account for every other row."""
+    """Publish the text export's sound rows in monthly folders and account for every other row.
+
+    A row is set aside as 'empty', 'bad_date', 'missing_code' or 'repeat', and is otherwise
+    'published'. A rerun replaces the months that it holds and leaves the others.
+    """
     output_dir = output_folder(spark, output_dir)
     return publishing.publish_by_month(
         read_table(spark, data_dir, "flights_text"),

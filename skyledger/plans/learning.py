@@ -21,37 +21,56 @@ log = logging.getLogger(__name__)
 def predict_departure_delay(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn how likely a flight is to leave late, and score the latest fifth of the dates."""
+    """Learn how likely a flight is to leave late, and score the latest fifth of the dates.
+
+    The model sees only the timetable and only earlier dates, so the quality that is logged is what
+    it would reach on future flights. Scores come from the saved model.
+    """
     return _train_and_score(_departures(spark, data_dir), "is_delayed", output_dir)
 
 
 def predict_cancellation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn how likely a flight is to be cancelled, and score the latest fifth of the dates."""
+    """Learn how likely a flight is to be cancelled, and score the latest fifth of the dates.
+
+    The rare outcome is not oversampled, so the probabilities can be read as they are.
+    """
     flights = read_table(spark, data_dir, "flights").where(F.col("cancelled").isin(0, 1))
     flights = flights.withColumn("is_cancelled", is_cancelled())
     return _train_and_score(flights, "is_cancelled", output_dir)
 
 
 def explain_delay_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how much airline, airport, hour, weekday, season and distance move the delay model."""
+    """Tell how much airline, airport, hour, weekday, season and distance move the delay model.
+
+    Unlike a report per factor, this does not blame an airline for the airports and hours it serves.
+    """
     earlier, later = risk.split_by_date(_departures(spark, data_dir))
     return risk.explain(later, risk.train(earlier, "is_delayed"))
 
 
 def fit_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit per airline how arrival delay follows departure delay and distance."""
+    """Fit per airline how arrival delay follows departure delay and distance.
+
+    A negative ``per_1000_miles`` is the time that the airline makes up in the air.
+    """
     return regression.fit_arrival_delay(read_table(spark, data_dir, "flights"))
 
 
 def cluster_airports(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Sort the airports into four groups by their delays, cancellations and long-haul share."""
+    """Sort the airports into four groups by their delays, cancellations and long-haul share.
+
+    An airport can then be compared with its like. Those with under 30 departures are left out.
+    """
     return clustering.cluster_airports(read_table(spark, data_dir, "flights"), seed=seed)
 
 
 def forecast_airport_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each airport's delayed departures for the last four weeks, beside the truth."""
+    """Forecast each airport's delayed departures for the last four weeks, beside the truth.
+
+    The forecast uses only the days before those weeks, so the difference is its real error.
+    """
     return forecasting.backtest(read_table(spark, data_dir, "flights"))
 
 

@@ -64,7 +64,10 @@ def replace_target_flights(
     output_dir: str | None = None,
     database: Database | None = None,
 ) -> DataFrame:
-    """Replace the target's content with all flights that fit it, and quarantine the others."""
+    """Replace the target's content with all flights that fit it, and quarantine the others.
+
+    The old content stays whole until the new is complete, so a failed or repeated load is harmless.
+    """
     output_dir = output_folder(spark, output_dir)
     flights = read_table(spark, data_dir, "flights")
     target = _filled_target(spark, data_dir, output_dir, database)
@@ -107,7 +110,10 @@ def repair_double_load(
     output_dir: str | None = None,
     database: Database | None = None,
 ) -> DataFrame:
-    """Delete the copies that retried loads left in the target, keeping the smallest id of each."""
+    """Delete the copies that retried loads left in the target, keeping the smallest id of each.
+
+    Rows are copies if they are equal in all flight columns. A second repair removes nothing.
+    """
     return loading.remove_copies(_filled_target(spark, data_dir, output_dir, database))
 
 
@@ -117,7 +123,10 @@ def export_stored_flights(
     output_dir: str | None = None,
     database: Database | None = None,
 ) -> DataFrame:
-    """Read the whole target in parallel into Parquet, and return its ids and flight columns."""
+    """Read the whole target in parallel into Parquet, and return its ids and flight columns.
+
+    Large analyses then need not burden the database. Both row counts are logged.
+    """
     output_dir = output_folder(spark, output_dir)
     stored = _filled_target(spark, data_dir, output_dir, database).read()
     exported = publish(stored, f"{output_dir}/exported_flights")
@@ -131,7 +140,10 @@ def reconcile_target(
     output_dir: str | None = None,
     database: Database | None = None,
 ) -> DataFrame:
-    """Compare the target with the flights day by day, to find missing, doubled and stale rows."""
+    """Compare the target with the flights day by day, to find missing, doubled and stale rows.
+
+    A stale row counts as both missing and surplus. The days that differ are the ones to load again.
+    """
     stored = loading.to_stored_flights(_filled_target(spark, data_dir, output_dir, database).read())
     return loading.reconcile(read_table(spark, data_dir, "flights"), stored)
 
@@ -142,7 +154,10 @@ def airline_flight_time(
     output_dir: str | None = None,
     database: Database | None = None,
 ) -> DataFrame:
-    """Total the flights, miles and estimated flight hours in the target per airline."""
+    """Total the flights, miles and estimated flight hours in the target per airline.
+
+    The data has no flight times, so hours are miles at 500 miles per hour. Most hours come first.
+    """
     stored = _filled_target(spark, data_dir, output_dir, database).read()
     return sql_reports.flight_time(stored, read_table(spark, data_dir, "airlines"))
 
@@ -153,7 +168,10 @@ def stored_airline_stats(
     output_dir: str | None = None,
     database: Database | None = None,
 ) -> DataFrame:
-    """Name the five airlines with the most rows in the target, with their mean departure delay."""
+    """Name the five airlines with the most rows in the target, with their mean departure delay.
+
+    Rows that were loaded twice count twice, which makes this a check of the load too.
+    """
     return sql_reports.airline_stats(_filled_target(spark, data_dir, output_dir, database).read())
 
 
@@ -163,7 +181,10 @@ def stored_airport_cancel_stats(
     output_dir: str | None = None,
     database: Database | None = None,
 ) -> DataFrame:
-    """Name the ten origins with the highest percentage of cancelled flights in the target."""
+    """Name the ten origins with the highest percentage of cancelled flights in the target.
+
+    The percentage is rounded to two decimals before the origins are ranked.
+    """
     stored = _filled_target(spark, data_dir, output_dir, database).read()
     return sql_reports.cancellation_stats(stored)
 
@@ -199,7 +220,11 @@ def adhoc_flight_sql(
 def merge_flight_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the feed's new, corrected and withdrawn flights; quarantine messages without a key."""
+    """Apply the feed's new, corrected and withdrawn flights; quarantine messages without a key.
+
+    The latest message about a flight replaces all its rows, whatever the order of the feed. A
+    failed merge leaves the earlier table whole.
+    """
     output_dir = output_folder(spark, output_dir)
     flights, messages = read_tables(spark, data_dir, "flights", "flight_updates")
     quarantine(messages.where(~filled(*FLIGHT_KEY)), output_dir, "keyless_messages")
@@ -209,7 +234,10 @@ def merge_flight_updates(
 def refresh_daily_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Bring the stored daily airport summary up to date with the feed, batch by batch."""
+    """Bring the stored daily airport summary up to date with the feed, batch by batch.
+
+    Only the days that a batch touches are computed again, and a replayed batch changes nothing.
+    """
     flights, messages = read_tables(spark, data_dir, "flights", "flight_updates")
     summary = updates.DailySummary(flights, f"{output_folder(spark, output_dir)}/daily_summary")
     for batch in updates.batches_by_sent_time(messages, batches):

@@ -7,41 +7,68 @@ from skyledger.sources.tables import read_table
 
 
 def aircraft_flight_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each aircraft's flights, days in use and estimated hours per month and to date."""
+    """Give each aircraft's flights, days in use and estimated hours per month and to date.
+
+    Maintenance falls due by hours flown. Cancelled flights and unknown aircraft are left out.
+    """
     return aircraft.monthly_flight_time(read_table(spark, data_dir, "flights"))
 
 
 def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how an aircraft's late arrival delays its next departure, hour by hour."""
+    """Show how an aircraft's late arrival delays its next departure, hour by hour.
+
+    The inbound leg was 'on_time', or 'slight', 'late' or 'very_late' from 1, 15 and 60 minutes on.
+    """
     return aircraft.delay_propagation(read_table(spark, data_dir, "flights"))
 
 
 def delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the knock-on delays of each aircraft's day back to the flight that started them."""
+    """Trace the knock-on delays of each aircraft's day back to the flight that started them.
+
+    The whole cost of a delay is then charged to its first flight.
+    """
     return aircraft.delay_chains(read_table(spark, data_dir, "flights"))
 
 
 def hub_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the connections each airline offers at each airport, and those that delays broke."""
+    """Count the connections each airline offers at each airport, and those that delays broke.
+
+    A connection leaves one to three scheduled hours after an arrival and does not go back. It is
+    broken if less than 30 minutes were really left.
+    """
     return traffic.connections(read_table(spark, data_dir, "flights"))
 
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every airport by its importance in the flown route network."""
+    """Score every airport by its importance in the flown route network.
+
+    The score is PageRank with flights as links, so traffic from hubs counts for more. The scores
+    add up to 1.
+    """
     return network.pagerank(read_table(spark, data_dir, "flights"))
 
 
 def airline_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each airline's network into the groups of airports that its own flights connect."""
+    """Split each airline's network into the groups of airports that its own flights connect.
+
+    An airline with several groups cannot take a passenger between them without a partner.
+    """
     return network.airline_components(read_table(spark, data_dir, "flights"))
 
 
 def shortest_flight_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the least flight time and the fewest legs between every two connected airports."""
+    """Give the least flight time and the fewest legs between every two connected airports.
+
+    Trips may use any airline and ignore the timetable, so these are lower bounds.
+    """
     return trips.shortest_trips(read_table(spark, data_dir, "flights"))
 
 
 def earliest_arrival_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every day how early each airport could be reached from the busiest one."""
+    """Tell for every day how early each airport could be reached from the busiest one.
+
+    Trips follow the timetable and use only flights that operated, so cancellations show as places
+    reached late or not at all.
+    """
     flights = read_table(spark, data_dir, "flights")
     return trips.earliest_arrivals(flights, trips.busiest_origin(flights))

@@ -8,102 +8,164 @@ from skyledger.sources.tables import read_table, read_tables
 
 
 def top_airlines_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the five airlines with the highest average delay."""
+    """Name the five airlines with the highest average delay.
+
+    A flight's delay is the mean of its departure and arrival delay, so only flights with both
+    count. No minimum of flights applies; read ``flight_count`` beside the delay.
+    """
     return delays.top_airlines(*read_tables(spark, data_dir, "flights", "airlines"))
 
 
 def top_airports_by_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the twenty airports that cancel the highest percentage of their departures."""
+    """Name the twenty airports that cancel the highest percentage of their departures.
+
+    No minimum of flights applies, so small airports tend to lead.
+    """
     return cancellations.top_airports(*read_tables(spark, data_dir, "flights", "airports"))
 
 
 def airport_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the percentage of cancelled departures at every airport."""
+    """Give the percentage of cancelled departures at every airport.
+
+    Flights without an origin are a group too, so the totals add up to the number of rows.
+    """
     return cancellations.airport_rates(*read_tables(spark, data_dir, "flights", "airports"))
 
 
 def delays_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean departure delay and the share of delayed flights per part of the day."""
+    """Give the mean departure delay and the share of delayed flights per part of the day.
+
+    Delays build up as the day goes on. The part with the highest mean comes first.
+    """
     return delays.by_time_of_day(read_table(spark, data_dir, "flights"))
 
 
 def most_often_delayed_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the parts of the day by how often flights are delayed, and by how much."""
+    """Rank the parts of the day by how often flights are delayed, and by how much.
+
+    Number, share and mean length of delays need not point to the same part of the day.
+    """
     return delays.rank_day_parts(read_table(spark, data_dir, "flights"))
 
 
 def enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the long-haul flag and the part of the day to every flight, and log twenty of them."""
+    """Add the long-haul flag and the part of the day to every flight, and log twenty of them.
+
+    Neither column is ever null, and no row is dropped.
+    """
     enriched = enrichment.enrich(read_table(spark, data_dir, "flights"))
     log_rows("Enriched flights", enriched.select(*enrichment.PREVIEW_COLUMNS), 20)
     return enriched
 
 
 def long_haul_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the long-haul flights and the others."""
+    """Count the long-haul flights and the others.
+
+    A flight without a distance is not long-haul, so the counts add up to the number of rows.
+    """
     return enrichment.long_haul_counts(read_table(spark, data_dir, "flights"))
 
 
 def day_part_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the flights due to leave in each part of the day."""
+    """Count the flights due to leave in each part of the day.
+
+    A missing or impossible hour counts as night, so the counts add up to the number of rows.
+    """
     return enrichment.day_part_counts(read_table(spark, data_dir, "flights"))
 
 
 def airline_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set every airline's delays, cancellations, diversions and flight time side by side."""
+    """Set every airline's delays, cancellations, diversions and flight time side by side.
+
+    An airline can look punctual by cancelling its late flights; one table shows both.
+    """
     return traffic.airline_scorecard(*read_tables(spark, data_dir, "flights", "airlines"))
 
 
 def delay_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each airline's delay minutes among the five recorded causes."""
+    """Split each airline's delay minutes among the five recorded causes.
+
+    This tells the delays that an airline can change from weather and air traffic control.
+    """
     return delays.cause_breakdown(read_table(spark, data_dir, "flights"))
 
 
 def delay_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give departure delays by airline, weekday and part of the day, with all subtotals."""
+    """Give departure delays by airline, weekday and part of the day, with all subtotals.
+
+    One table serves every drill-down. ``level`` adds 4 if the airline is summed up, 2 if the
+    weekday is, and 1 if the part of the day is.
+    """
     return delays.subtotals(read_table(spark, data_dir, "flights"))
 
 
 def airline_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each airline's average delay per day beside that of the last seven days."""
+    """Give each airline's average delay per day beside that of the last seven days.
+
+    The week evens out single bad days. Every flight in it weighs the same.
+    """
     return delays.daily_trend(read_table(spark, data_dir, "flights"))
 
 
 def monthly_airline_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the airlines by average delay in every month, beside their rank a month earlier."""
+    """Rank the airlines by average delay in every month, beside their rank a month earlier.
+
+    Rank 1 is the most delayed. Equal delays share a rank.
+    """
     return delays.monthly_ranking(read_table(spark, data_dir, "flights"))
 
 
 def worst_routes_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name each airline's five routes with the highest average delay."""
+    """Name each airline's five routes with the highest average delay.
+
+    Routes with fewer than ten flights are left out, since one bad flight would decide them.
+    """
     return delays.worst_routes(read_table(spark, data_dir, "flights"))
 
 
 def airline_delay_vs_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each airline with the others that left the same airport on the same day."""
+    """Compare each airline with the others that left the same airport on the same day.
+
+    An airline based at a stormy or crowded airport is then not blamed for it.
+    """
     return delays.compare_with_peers(read_table(spark, data_dir, "flights"))
 
 
 def route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give traffic, competition, cancellations and delay for every route."""
+    """Give traffic, competition, cancellations and delay for every route.
+
+    A route has a direction. Competition is the number of different airlines that fly it.
+    """
     return traffic.route_performance(*read_tables(spark, data_dir, "flights", "airports"))
 
 
 def cancellation_reasons_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each airport's cancellations by reason."""
+    """Count each airport's cancellations by reason.
+
+    A missing or undocumented reason counts as unknown, so the reasons add up to the total.
+    """
     return cancellations.reasons_by_airport(*read_tables(spark, data_dir, "flights", "airports"))
 
 
 def airport_disruption_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of days on which an airport cancelled a tenth of its departures or more."""
+    """Find the runs of days on which an airport cancelled a tenth of its departures or more.
+
+    A run of two days or more points to a storm or a strike rather than to chance.
+    """
     return cancellations.disruption_spells(read_table(spark, data_dir, "flights"))
 
 
 def airport_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each airport's exact median and tail departure delays."""
+    """Give each airport's exact median and tail departure delays.
+
+    A mean hides the few very long delays. Each percentile is a delay that occurred.
+    """
     return delays.airport_percentiles(read_table(spark, data_dir, "flights"))
 
 
 def airport_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each airport's busiest hour of scheduled departures and arrivals."""
+    """Find each airport's busiest hour of scheduled departures and arrivals.
+
+    This is the load that the airport has to be built for. Cancelled flights count.
+    """
     return traffic.peak_hours(read_table(spark, data_dir, "flights"))

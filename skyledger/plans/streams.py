@@ -20,7 +20,10 @@ def stream_ingest_flight_files(
     output_dir: str | None = None,
     settings: StreamSettings = UNTIL_DRAINED,
 ) -> DataFrame:
-    """Keep a typed copy of each file name's last delivery, and count its rows and files per day."""
+    """Keep a typed copy of each file name's last delivery, and count its rows and files per day.
+
+    A sender corrects a file by delivering it again, so the earlier delivery's rows are dropped.
+    """
     path = f"{output_folder(spark, output_dir)}/current_deliveries"
     copy = loads.ingest_deliveries(stream_table(spark, data_dir, "flight_files"), path, settings)
     return copy.groupBy("flight_date").agg(
@@ -35,7 +38,10 @@ def stream_enrich_and_load(
     database: Database | None = None,
     settings: StreamSettings = UNTIL_DRAINED,
 ) -> DataFrame:
-    """Append each report of a finished flight to a target table, enriched and exactly once."""
+    """Append each report of a finished flight to a target table, enriched and exactly once.
+
+    A flight is finished when it has arrived or is cancelled. Over-long reports are quarantined.
+    """
     output_dir = output_folder(spark, output_dir)
     return loads.load_finished_flights(
         stream_table(spark, data_dir, "flight_updates"),
@@ -52,7 +58,10 @@ def stream_airline_delay(
     output_dir: str | None = None,
     settings: StreamSettings = UNTIL_DRAINED,
 ) -> DataFrame:
-    """Keep every airline's average delay up to date as arrivals are reported."""
+    """Keep every airline's average delay up to date as arrivals are reported.
+
+    Each message counts once, however late it comes. Corrections are not applied.
+    """
     return figures.track_airline_delay(
         stream_table(spark, data_dir, "flight_updates"),
         read_table(spark, data_dir, "airlines"),
@@ -67,7 +76,10 @@ def stream_airport_cancellations(
     output_dir: str | None = None,
     settings: StreamSettings = UNTIL_DRAINED,
 ) -> DataFrame:
-    """Keep each airport's cancellation rate per six hours, and set late reports aside."""
+    """Keep each airport's cancellation rate per six hours, and set late reports aside.
+
+    A report is late if it was sent over an hour after its event. It is counted apart from the rate.
+    """
     output_dir = output_folder(spark, output_dir)
     return figures.track_airport_cancellations(
         stream_table(spark, data_dir, "flight_updates"),
@@ -83,7 +95,10 @@ def stream_current_flights(
     output_dir: str | None = None,
     settings: StreamSettings = UNTIL_DRAINED,
 ) -> DataFrame:
-    """Keep a status board with the latest known state of every reported flight."""
+    """Keep a status board with the latest known state of every reported flight.
+
+    An older message that comes late neither overwrites a newer one nor revives a withdrawn flight.
+    """
     messages = stream_table(spark, data_dir, "flight_updates")
     path = f"{output_folder(spark, output_dir)}/current_flights"
     return figures.track_current_flights(messages, path, settings)
@@ -95,7 +110,10 @@ def stream_delay_bursts(
     output_dir: str | None = None,
     settings: StreamSettings = UNTIL_DRAINED,
 ) -> DataFrame:
-    """Detect runs of delayed departures at an airport, at most two hours apart, as they come."""
+    """Detect runs of delayed departures at an airport, at most two hours apart, as they come.
+
+    A burst shows trouble at the airport itself. A late report may join two bursts into one.
+    """
     messages = stream_table(spark, data_dir, "flight_updates")
     path = f"{output_folder(spark, output_dir)}/delay_bursts"
     return bursts.track_delay_bursts(messages, path, settings)
@@ -107,7 +125,10 @@ def stream_match_arrivals(
     output_dir: str | None = None,
     settings: StreamSettings = UNTIL_DRAINED,
 ) -> DataFrame:
-    """Pair each reported departure with its arrival, to measure real flight times."""
+    """Pair each reported departure with its arrival, to measure real flight times.
+
+    A departure without an arrival within 24 hours stays in the result, with nulls.
+    """
     messages = stream_table(spark, data_dir, "flight_updates")
     path = f"{output_folder(spark, output_dir)}/paired_flights"
     return arrivals.track_arrivals(messages, path, settings)

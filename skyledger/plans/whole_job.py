@@ -35,7 +35,11 @@ def run_whole_job(
     database: Database | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Run the whole job on the delivered CSV files and return the headlines of its reports."""
+    """Run the whole job on the delivered CSV files and return the headlines of its reports.
+
+    This is the routine run. Its stages store the full reports; the result has one line per ranked
+    airline, airport and part of the day, and one for the number of rows loaded.
+    """
     output_dir = output_folder(spark, output_dir)
     files, airlines, airports = read_tables(spark, data_dir, "flight_files", "airlines", "airports")
     results = run_stages(
@@ -56,7 +60,10 @@ def run_whole_job_on_export(
     run_id: str | None = None,
     multiline: bool = False,
 ) -> DataFrame:
-    """Run the whole job on a folder that holds flights*.csv, airlines.csv and airports.csv."""
+    """Run the whole job on a folder that holds flights*.csv, airlines.csv and airports.csv.
+
+    For flights that come as a few large files of one layout rather than as many deliveries.
+    """
     output_dir = output_folder(spark, output_dir)
     airlines, airports = read_tables(spark, data_dir, "airlines", "airports")
     results = run_stages(

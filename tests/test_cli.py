@@ -1,5 +1,7 @@
 """The command line. All files are made up."""
 
+from pathlib import Path
+
 import pytest
 
 from skyledger import cli
@@ -34,6 +36,12 @@ def test_every_job_is_listed(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(jobs())
 
 
+@pytest.mark.parametrize("page", ["README.md", "docs/jobs.md"])
+def test_every_job_is_documented(page):
+    text = (Path(__file__).parents[1] / page).read_text(encoding="utf-8")
+    assert [job for job in jobs() if job not in text] == []
+
+
 @pytest.mark.parametrize(
     ("job", "option", "complaint"),
     [
