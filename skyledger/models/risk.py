@@ -9,7 +9,7 @@ import math
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -64,16 +64,17 @@ def train(flights: DataFrame, outcome: str) -> PipelineModel:
     cells = _with_factors(flights).groupBy(*_FACTOR_COLUMNS, label).count()
     # One flight of either outcome about which nothing is known keeps every chance off 0 and 1.
     prior = spark.range(0, 2, 1, 1).selectExpr("double(id) AS label", "1L AS count")
-    cells = materialize(cells.unionByName(prior, allowMissingColumns=True))
-    flight_count = cells.agg(F.sum("count")).first()[0]
     hasher = FeatureHasher(numFeatures=HASH_SLOTS, inputCols=_FACTOR_COLUMNS, outputCol="features")
+    hashed = hasher.transform(cells.unionByName(prior, allowMissingColumns=True))
+    examples = materialize(hashed.select("features", "label", "count"))
+    flight_count = examples.agg(F.sum("count")).first()[0]
     regression = LogisticRegression(
         weightCol="count",
         regParam=1 / (PRIOR_SPREAD**2 * flight_count),
         standardization=False,
         maxIter=MAX_ITERATIONS,
     )
-    return Pipeline(stages=[hasher, regression]).fit(cells)
+    return PipelineModel([hasher, regression.fit(examples)])
 
 
 def score(flights: DataFrame, model: PipelineModel) -> DataFrame:

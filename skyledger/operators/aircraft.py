@@ -19,7 +19,12 @@ from skyledger.functions.flight import (
     was_flown,
 )
 from skyledger.functions.measures import filled
-from skyledger.operators.sequences import MAX_GROUP_ROWS, crowded_groups, with_last_before
+from skyledger.operators.sequences import (
+    MAX_GROUP_ROWS,
+    crowded_groups,
+    partition_by_group,
+    with_last_before,
+)
 
 _AIRCRAFT_DAY = ["tail_number", "flight_date"]
 _LEG_ORDER = ["departure_hour", "flight_number"]
@@ -41,9 +46,7 @@ def monthly_flight_time(flights: DataFrame, speed_mph: float = CRUISE_SPEED_MPH)
 
 def delay_propagation(flights: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Departure delays by hour and by how late the aircraft came in from its previous leg."""
-    rows = _leg_rows(flights)
-    crowded = crowded_groups(rows, _AIRCRAFT_DAY, max_group_rows)
-    legs = _legs(rows, "departure_delay", "arrival_delay")
+    legs, crowded = _legs(flights, ["departure_delay", "arrival_delay"], max_group_rows)
     # A struct is never null, so a leg without an arrival delay is not skipped over.
     arrival = F.struct("arrival_delay")
     pairs = with_last_before(legs, "inbound", arrival, _AIRCRAFT_DAY, _LEG_ORDER, crowded)
@@ -71,10 +74,8 @@ def delay_chains(flights: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Da
     A leg with a late-aircraft delay follows from the nearest earlier leg of its day that has none,
     or from the day's first leg, which can follow from nothing.
     """
-    rows = _leg_rows(flights)
-    crowded = crowded_groups(rows, _AIRCRAFT_DAY, max_group_rows)
-    legs = _legs(rows, "late_aircraft_delay").fillna(0, "late_aircraft_delay")
-    is_late = F.col("late_aircraft_delay") > 0
+    legs, crowded = _legs(flights, ["late_aircraft_delay"], max_group_rows)
+    is_late = F.zeroifnull("late_aircraft_delay") > 0
     root = F.when(~is_late, F.struct(*_LEG_ORDER, F.lit(0).alias("late_aircraft_delay")))
     runs = (
         with_last_before(legs, "root", root, _AIRCRAFT_DAY, _LEG_ORDER, crowded)
@@ -93,11 +94,13 @@ def delay_chains(flights: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Da
     return chains.where(F.col("follower_count") > 0).drop("root")
 
 
-def _leg_rows(flights: DataFrame) -> DataFrame:
+def _legs(
+    flights: DataFrame, delays: list[str], max_group_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The legs with the greatest of each of ``delays``, and the crowded days of aircraft."""
     is_placed = filled("flight_date", "flight_number") & is_clock_hour("departure_hour")
-    return flights.where(was_flown() & has_known_aircraft() & is_placed)
-
-
-def _legs(rows: DataFrame, *delays: str) -> DataFrame:
+    rows = flights.where(was_flown() & has_known_aircraft() & is_placed)
+    crowded = crowded_groups(rows, _AIRCRAFT_DAY, max_group_rows)
+    rows = partition_by_group(rows, _AIRCRAFT_DAY, crowded)
     greatest = [F.max(name).alias(name) for name in delays]
-    return rows.groupBy(*_AIRCRAFT_DAY, *_LEG_ORDER).agg(*greatest)
+    return rows.groupBy(*_AIRCRAFT_DAY, *_LEG_ORDER).agg(*greatest), crowded

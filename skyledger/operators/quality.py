@@ -1,5 +1,6 @@
-"""Checks of typed flights. They report what they find and stop nothing; each reads the rows once."""
+"""Checks of typed flights. They report what they find and stop nothing."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
 from operator import and_
@@ -44,24 +45,29 @@ def verify(flights: DataFrame) -> DataFrame:
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Nulls and the exact number of different values in every column.
 
-    Cells are counted per column and value. A cell has one slot per type in the table rather than
-    one per column, which keeps the grouping key narrow without turning numbers into text.
+    Cells are counted per column and value, the columns of each type together. Every column is still
+    read once, and the grouping key is far narrower than that of one ``count_distinct`` per column.
     """
-    types = dict(rows.dtypes)
-    slots = {kind: f"slot_{i}" for i, kind in enumerate(dict.fromkeys(types.values()))}
-    cells = []
-    for position, name in enumerate(types):
-        cells.append(F.lit(position))
-        cells += [rows[name] if kind == types[name] else F.lit(None).cast(kind) for kind in slots]
-    cell = ["position", *slots.values()]
-    counts = rows.select(F.stack(F.lit(len(types)), *cells).alias(*cell)).groupBy(*cell).count()
-    is_null = reduce(and_, map(F.isnull, slots.values()))
-    profile = counts.groupBy(F.lit(list(types))[F.col("position")].alias("column_name")).agg(
-        F.sum("count").alias("row_count"),
-        total_if(is_null, "count").alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
+    of_type = defaultdict(list)
+    for name, kind in rows.dtypes:
+        of_type[kind].append(name)
+    counts = (
+        rows.unpivot([], names, "column_name", "value")
+        .groupBy("column_name", "value")
+        .count()
+        .select("column_name", F.isnull("value").alias("is_null"), "count")
+        for names in of_type.values()
     )
-    return for_every_column(profile, list(types)).select(
+    profile = (
+        reduce(DataFrame.union, counts)
+        .groupBy("column_name")
+        .agg(
+            F.sum("count").alias("row_count"),
+            total_if(F.col("is_null"), "count").alias("null_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
+        )
+    )
+    return for_every_column(profile, rows.columns).select(
         "column_name",
         "row_count",
         "null_count",

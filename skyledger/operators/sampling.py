@@ -44,12 +44,12 @@ def sample_rows(rows: DataFrame, size: int, seed: int, stratum: str | None = Non
     if total <= size:
         return rows
 
-    draws = rows.sparkSession.createDataFrame(_plan_draws(largest, total, size, seed))
     bucketed = (
-        rows.join(F.broadcast(draws), value.eqNullSafe(draws.stratum))
+        _with_draws(rows, _plan_draws(largest, total, size, seed), stratum)
         .withColumn("hash", F.xxhash64(F.lit(seed), *rows.columns))
         .withColumn("bucket", F.pmod("hash", "buckets"))
     )
+    # This window sees at most ``size * MAX_BUCKETS_PER_PLACE`` counts, however many rows there are.
     line = Window.partitionBy("stratum_no").orderBy("bucket")
     hit_buckets = (
         bucketed.groupBy(*_DRAW, "bucket")
@@ -106,6 +106,15 @@ def _plan_draws(strata: list[tuple[str | None, int]], total: int, size: int, see
     return pa.Table.from_pylist(draws, schema)
 
 
+def _with_draws(rows: DataFrame, draws: pa.Table, stratum: str | None) -> DataFrame:
+    """Give each row its stratum's draw. Every draw has a place, so they are few to broadcast."""
+    if stratum is None:
+        (draw,) = draws.to_pylist()
+        return rows.withColumns({name: F.lit(draw[name]) for name in _DRAW})
+    planned = rows.sparkSession.createDataFrame(draws)
+    return rows.join(F.broadcast(planned), rows[stratum].eqNullSafe(planned.stratum))
+
+
 def _steps_from(start: Column) -> Column:
     """How many of the stratum's even steps fall on the ``count`` rows from position ``start``."""
 

@@ -26,6 +26,13 @@ def crowded_groups(
     return None if crowded.isEmpty() else materialize(crowded)
 
 
+def partition_by_group(
+    rows: DataFrame, group: Sequence[str], crowded: DataFrame | None
+) -> DataFrame:
+    """Bring each group together if none is crowded; a finer aggregate then needs no own shuffle."""
+    return rows.repartition(*group) if crowded is None else rows
+
+
 def with_last_before(
     rows: DataFrame,
     name: str,

@@ -1,7 +1,6 @@
 """Folders that every executor can reach, on whatever file system Hadoop is set up for."""
 
 import copy
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +10,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MIN_BYTES_PER_TASK = 2**18
 
@@ -65,7 +66,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
     return context.getCheckpointDir()

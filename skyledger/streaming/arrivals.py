@@ -12,7 +12,12 @@ from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from skyledger.functions.measures import filled
 from skyledger.operators.days import on_days_of
-from skyledger.operators.sequences import MAX_GROUP_ROWS, crowded_groups, with_last_before
+from skyledger.operators.sequences import (
+    MAX_GROUP_ROWS,
+    crowded_groups,
+    partition_by_group,
+    with_last_before,
+)
 from skyledger.schemas import FLIGHT_KEY, schema_of
 from skyledger.storage.folders import materialize
 from skyledger.storage.versioned import VersionedTable
@@ -44,7 +49,8 @@ def with_arrival(reports: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Da
     # Ascending in these is backwards in time, with an instant's arrivals before its departures.
     order = {"time_back": -at, "is_departure": is_departure, "id_back": F.bitwise_not("update_id")}
     arrival = F.when(~is_departure, F.struct("update_id", at.alias("at")))
-    keyed = reports.where(has_key).distinct().withColumns(order)
+    keyed = partition_by_group(reports.where(has_key), FLIGHT_KEY, crowded)
+    keyed = keyed.distinct().withColumns(order)
     keyed = with_last_before(keyed, "next", arrival, FLIGHT_KEY, list(order), crowded)
     keyless = reports.where(~has_key).distinct()
 

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.session import default_settings
+from skyledger.session import default_settings, is_local
 from skyledger.storage.folders import short_lived_scratch
 from skyledger.storage.versioned import VersionedTable
 
@@ -25,6 +25,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_MIN_CLUSTER_STATE_PARTITIONS = 200
 _WATCH_SECONDS = 5
 
 
@@ -79,7 +80,7 @@ def run_streams(source: DataFrame, settings: StreamSettings, *writers: DataStrea
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     running = []
     try:
-        with default_settings(source.sparkSession, _STATE_SETTINGS):
+        with default_settings(source.sparkSession, _state_settings(source.sparkSession)):
             running.extend(writer.trigger(**trigger).start() for writer in writers)
         while running:
             running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
@@ -88,6 +89,16 @@ def run_streams(source: DataFrame, settings: StreamSettings, *writers: DataStrea
             query.stop()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Spark never merges or splits the partitions of a stream's state, so they follow the cores.
+
+    A cluster may not have all its executors yet, and so gets a minimum.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_STATE_PARTITIONS)
+    return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+
+
 def _without_nearby_copies(messages: DataFrame) -> DataFrame:
     """Drop the copies that lie within one Arrow batch.
 

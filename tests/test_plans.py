@@ -6,7 +6,8 @@ import pytest
 
 from skyledger.operators import casting, file_checks
 from skyledger.operators.days import on_days_of
-from skyledger.plans import checks, loads, reports
+from skyledger.plans import checks, estimates, loads, reports
+from skyledger.schemas import FLIGHT_COLUMNS
 from skyledger.sources import deliveries
 from skyledger.sources.tables import read_table
 from tests.made_up import flight, frame, write_folder
@@ -38,7 +39,6 @@ def test_a_top_report_reads_three_columns_and_names_only_its_aggregates(spark, d
     "job",
     [
         checks.verify_flights,
-        checks.profile_flight_columns,
         checks.domain_violations,
         checks.field_consistency_checks,
         checks.orphan_codes,
@@ -56,6 +56,17 @@ def test_the_flights_are_read_once_and_combined_before_any_shuffle(spark, data_d
     assert "partial_" in first_stage
 
 
+def test_the_profile_reads_each_column_once(spark, data_dirs):
+    plan = executed_plan(checks.profile_flight_columns(spark, data_dirs["small"]))
+    schemas = [scan.rpartition("ReadSchema: ")[2] for scan in scans_of_flights(plan)]
+    assert sorted(re.findall(r"(\w+):", " ".join(schemas))) == sorted(FLIGHT_COLUMNS)
+
+
+@pytest.mark.parametrize("job", [estimates.sampled_delay_rates, estimates.stratified_load_sample])
+def test_sampling_joins_by_key_only(spark, data_dirs, job):
+    assert not re.search("NestedLoop|Cartesian", executed_plan(job(spark, data_dirs["medium"])))
+
+
 def test_the_days_of_a_change_reach_the_scan(spark, data_dirs):
     flights = read_table(spark, data_dirs["small"], "flights")
     plan = executed_plan(flights.where(on_days_of(frame(spark, [flight()]))))
