@@ -11,9 +11,9 @@ from skyledger.functions.measures import filled
 from skyledger.operators.days import on_days_of, with_keys
 from skyledger.operators.enrichment import enrich
 from skyledger.operators.reshape import side_by_side
-from skyledger.operators.sampling import sample_rows
+from skyledger.operators.sampling import first_by_hash
 from skyledger.schemas import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_TYPES
-from skyledger.storage.folders import materialize
+from skyledger.storage.folders import materialize, short_lived_scratch
 from skyledger.storage.target import (
     FLIGHTS,
     MEASURED_COLUMNS,
@@ -67,20 +67,21 @@ def to_stored_flights(target_rows: DataFrame, *further: str) -> DataFrame:
     return target_rows.select("id", *columns, *further)
 
 
+@short_lived_scratch()
 def load_sample(
-    flights: DataFrame, target: Target, size: int = SAMPLE_ROWS, seed: int | None = None
+    flights: DataFrame, target: Target, size: int = SAMPLE_ROWS, seed: int | None = 0
 ) -> None:
     """Make ``size`` fitting flights the target's content, so that a rerun doubles nothing.
 
-    Without a ``seed`` they are the first at hand: one wave of tasks reads until it has enough,
-    whatever the size of the input. With one they are a uniform sample, the same on every run.
+    They are drawn from the whole table, the same ones on every run. A ``seed`` of None takes the
+    first at hand instead, which costs no full scan but covers only a few days.
     """
     rows = to_target_rows(flights)
     if seed is None:
         one_wave = flights.sparkSession.sparkContext.defaultParallelism
         target.replace(rows.coalesce(one_wave).limit(size))
     else:
-        target.replace(sample_rows(rows, size, seed))
+        target.replace(first_by_hash(rows, size, seed, expected_rows=flights.count()))
 
 
 def append_new(flights: DataFrame, target: Target) -> DataFrame:

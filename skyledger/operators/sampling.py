@@ -10,12 +10,30 @@ from pyspark.sql import functions as F
 from skyledger.functions.flight import day_part, is_delayed
 from skyledger.functions.measures import filled, percentage_of_rows
 from skyledger.schemas import FLIGHT_KEY
+from skyledger.storage.folders import materialize
 
 MAX_BUCKETS_PER_PLACE = 64
 
 _DRAW = ["stratum_no", "stratum_rows", "places", "offset", "buckets"]
 
 
+def first_by_hash(rows: DataFrame, size: int, seed: int, expected_rows: int) -> DataFrame:
+    """The ``size`` rows with the smallest seeded hash, or all if there are no more.
+
+    This is cheaper than ``sample_rows``, but the copies of a row are drawn together. Only rows
+    whose hash is small for a table of ``expected_rows`` are ranked; if those turn out too few, the
+    bound is raised. So the estimate decides the cost and never the result.
+    """
+    hashed = rows.withColumn("hash", F.xxhash64(F.lit(seed), *rows.columns))
+    share = 2 * size / max(expected_rows, 1)
+    while True:
+        candidates = hashed.where(F.col("hash") / 2.0**64 + 0.5 <= share)
+        first = materialize(candidates.orderBy("hash", *rows.columns).limit(size).drop("hash"))
+        if share >= 1 or first.count() == size:
+            return first
+        share *= 8
+
+
 def apportion(sizes: list[int], total: int, places: int) -> list[int]:
     """Share out ``places`` in proportion to ``sizes`` of ``total``, by largest remainder.
 

@@ -44,12 +44,13 @@ def load_flights_sample(
     data_dir: str,
     output_dir: str | None = None,
     database: Database | None = None,
-    seed: int | None = None,
+    seed: int | None = 0,
     runs: int = 2,
 ) -> DataFrame:
     """Load 10,000 enriched flights into the target and return them as read back.
 
-    By default the load runs twice, as under a retry, so the result shows that nothing is doubled.
+    They are drawn at random from all flights that fit the target. By default the load runs twice,
+    as under a retry, so the result shows that nothing is doubled.
     """
     flights = read_table(spark, data_dir, "flights")
     target = open_target(spark, output_folder(spark, output_dir), database)

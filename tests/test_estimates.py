@@ -6,9 +6,10 @@ from datetime import date
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.operators import sketches
-from skyledger.operators.sampling import apportion, sample_rows
+from skyledger.operators.sampling import apportion, first_by_hash, sample_rows
 from skyledger.plans import estimates
 from skyledger.plans.sql import statements
 from skyledger.sources.tables import read_table
@@ -24,6 +25,14 @@ def fair_shares(rows, size):
     return shares + Counter(by_remainder[: size - shares.total()])
 
 
+@pytest.mark.parametrize("size", [20, 2_000])
+def test_a_wrong_estimate_does_not_change_a_draw_by_hash(spark, size):
+    rows = spark.range(1_000).selectExpr("id % 900 AS n")
+    by_hash = rows.orderBy(F.xxhash64(F.lit(7), "n")).limit(size)
+    for expected_rows in (0, 1_000, 100_000):
+        assert_same_rows(first_by_hash(rows, size, 7, expected_rows), by_hash)
+
+
 def test_apportioning_gives_ties_to_the_earlier():
     assert apportion([5, 5, 5, 1], 16, 5) == [2, 2, 1, 0]
 

@@ -170,6 +170,13 @@ def test_a_seeded_sample_load_is_repeatable(spark, data_dirs):
     assert_same_rows(first, second)
 
 
+def test_the_sample_load_covers_the_year_unless_any_rows_will_do(spark, data_dirs):
+    drawn = loads.load_flights_sample(spark, data_dirs["large"], runs=1)
+    months = drawn.where("date IS NOT NULL").groupBy(F.month("date")).count()
+    assert [600 < count < 1_100 for _, count in tuples(months)] == [True] * 12
+    assert loads.load_flights_sample(spark, data_dirs["large"], seed=None).count() == 10_000
+
+
 def test_refused_rows_are_quarantined(spark, data_dirs, tmp_path):
     data_dir = data_dirs["awkward"]
     loads.replace_target_flights(spark, data_dir, f"{tmp_path}/replace")
