@@ -4,7 +4,7 @@ The flights are reduced to routes once; all iteration is by joins over those. In
 are stored in the shared folder, so plans stay short and a lost executor costs one pass at most.
 """
 
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from skyledger.schemas import ROUTE
 from skyledger.storage.folders import materialize
 
 DAMPING = 0.85
-HOPS_PER_PASS = 8
+HOPS_PER_PASS = 12
 
 
 def pagerank(flights: DataFrame, damping: float = DAMPING, tolerance: float = 1e-11) -> DataFrame:
@@ -44,7 +44,7 @@ def pagerank(flights: DataFrame, damping: float = DAMPING, tolerance: float = 1e
 
     unfollowed = 1.0
     while unfollowed > tolerance * (1 - damping):
-        airports, unfollowed = _follow_travellers(airports, moves)
+        airports, unfollowed = _count_visits(materialize(_trails(airports, moves)))
     all_visits = airports.agg(F.sum("visits")).scalar()
     return airports.select("airport", (F.col("visits") / all_visits).alias("score"), "departures")
 
@@ -79,42 +79,48 @@ def airline_components(flights: DataFrame) -> DataFrame:
     return members.join(components, ["airline", "node"]).drop("node")
 
 
-def _follow_travellers(airports: DataFrame, moves: DataFrame) -> tuple[DataFrame, float]:
-    """Follow the pending travellers for some hops. Returns the airports and the mean still pending.
+def _trails(airports: DataFrame, moves: DataFrame) -> DataFrame:
+    """Turn ``pending`` into a ``trail``: what stands at the airport after 0, 1, 2 ... hops."""
+    is_own = F.col("airport") == F.col("next")
+    own = F.max(F.when(is_own, F.struct("departures", "visits", "trail")))
+    arriving = F.sum(F.element_at("trail", -1) * F.col("chance"))
+    figures = [own["departures"], own["visits"], F.array_append(own["trail"], arriving)]
+    trails = airports.select("airport", "departures", "visits", F.array("pending").alias("trail"))
+    for _ in range(HOPS_PER_PASS):
+        trails = moves.join(trails, "airport").groupBy("next").agg(*figures).toDF(*trails.columns)
+    return trails
 
-    ``trail[k]`` is what stands at an airport after k hops. Counting any share of it as visited
-    takes that share of ``trail[k] - trail[k + 1]`` off what is pending. Shares of one are plain
-    power iteration; least-squares shares (restarted GMRES) usually leave far less pending. The
-    better of the two is taken, so progress is never slower than that of power iteration.
-    """
 
-    def own(name: str) -> Column:
-        return F.max(F.when(F.col("airport") == F.col("next"), F.col(name))).alias(name)
-
-    trail = ["pending", *(f"hop_{hop}" for hop in range(HOPS_PER_PASS))]
-    kept = [own("departures"), own("visits")]
-    for now, later in pairwise(trail):
-        kept.append(own(now))
-        arriving = F.sum(F.col(now) * F.col("chance")).alias(later)
-        hopped = moves.join(airports, "airport").groupBy("next").agg(*kept, arriving)
-        airports = hopped.withColumnRenamed("next", "airport")
-    airports = materialize(airports)
-
-    reliefs = [f"({now} - {later})" for now, later in pairwise(trail)]
-    products = [f"coalesce(sum({a} * {b}), 0)" for a in reliefs for b in [*reliefs, "pending"]]
-    sums = np.reshape(airports.selectExpr(*products).first(), (HOPS_PER_PASS, HOPS_PER_PASS + 1))
-    choices = [np.ones(HOPS_PER_PASS), np.linalg.lstsq(sums[:, :-1], sums[:, -1])[0]]
-
-    outcomes = [F.col("pending") - _weighted_sum(shares, reliefs) for shares in choices]
-    left = airports.agg(*(F.zeroifnull(F.avg(F.abs(pending))) for pending in outcomes)).first()
+def _count_visits(trails: DataFrame) -> tuple[DataFrame, float]:
+    """Count some share of each hop as visited. Returns the airports and the mean still pending.
+
+    Counting a share of ``trail[k]`` takes that share of ``trail[k] - trail[k + 1]``, its relief,
+    off what is pending. Shares of one are plain power iteration; least-squares shares (restarted
+    GMRES) usually leave far less pending. The better of the two is taken, so progress is never
+    slower than that of power iteration.
+    """
+    before, after = F.slice("trail", 1, HOPS_PER_PASS), F.slice("trail", 2, HOPS_PER_PASS)
+    trails = trails.withColumn("reliefs", F.zip_with(before, after, lambda a, b: a - b))
+    reliefs, pending = F.col("reliefs"), F.col("trail")[0]
+
+    terms = [*(reliefs[hop] for hop in range(HOPS_PER_PASS)), pending]
+    by_hop = trails.select("*", F.posexplode(reliefs).alias("hop", "relief")).groupBy("hop")
+    sums = by_hop.agg(*(F.sum(F.col("relief") * term) for term in terms)).collect()
+    if not sums:
+        return trails, 0.0
+    equations = np.array(sorted(sums))[:, 1:]
+    choices = [np.ones(HOPS_PER_PASS), np.linalg.lstsq(equations[:, :-1], equations[:, -1])[0]]
+
+    outcomes = [pending - _dot(reliefs, shares) for shares in choices]
+    left = trails.agg(*(F.avg(F.abs(outcome)) for outcome in outcomes)).first()
     best = int(np.argmin(left))
-    visits = F.col("visits") + _weighted_sum(choices[best], trail[:-1])
-    followed = airports.withColumns({"visits": visits, "pending": outcomes[best]})
-    return followed.drop(*trail[1:]), left[best]
+    visits = F.col("visits") + _dot(before, choices[best])
+    return trails.withColumns({"visits": visits, "pending": outcomes[best]}), left[best]
 
 
-def _weighted_sum(weights: np.ndarray, terms: list[str]) -> Column:
-    return sum(float(weight) * F.expr(term) for weight, term in zip(weights, terms))
+def _dot(numbers: Column, weights: np.ndarray) -> Column:
+    products = F.zip_with(numbers, F.lit(weights), lambda number, weight: number * weight)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def _both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:

@@ -96,7 +96,8 @@ def materialize(rows: DataFrame) -> DataFrame:
         made.append(folder)
     rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
-    return stored.coalesce(folder.size() // MIN_BYTES_PER_TASK + 1)
+    tasks = folder.size() // MIN_BYTES_PER_TASK + 1
+    return stored.coalesce(tasks) if tasks < spark.sparkContext.defaultParallelism else stored
 
 
 @contextmanager

@@ -10,8 +10,9 @@ from skyledger.operators import network, trips
 from skyledger.plans.network import airport_pagerank
 from skyledger.plans.sql import statements
 from skyledger.sources.tables import read_table
+from skyledger.storage import folders
 from tests.made_up import DAY, flight, frame
-from tests.support import assert_same_rows, read_rows, run_sql
+from tests.support import assert_same_rows, read_rows, run_sql, settings
 
 
 def legs(stops, **changes):
@@ -44,6 +45,13 @@ def test_pagerank_with_a_trap_a_dead_end_and_an_island(spark):
     assert_same_rows(network.pagerank(frame(spark, rows)), solved_pagerank(rows))
 
 
+def test_pagerank_needs_no_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(folders, "MIN_BYTES_PER_TASK", 1)
+    rows = legs("ABCAD")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(network.pagerank(frame(spark, rows)), solved_pagerank(rows))
+
+
 def test_pagerank_of_no_flights(spark, data_dirs):
     assert airport_pagerank(spark, data_dirs["empty"]).isEmpty()
 

@@ -93,6 +93,15 @@ def test_a_second_repair_removes_nothing(new_target):
     assert content(new_target()) == {2: 0, 3: 1}
 
 
+def test_a_repair_keeps_the_flag_that_was_loaded(spark, new_target):
+    target = new_target()
+    target.append(loading.to_target_rows(frame(spark, [flight(distance=1000.00001)] * 2)))
+    loading.remove_copies(target)
+    left = new_target().read()
+    assert left.columns == FLIGHTS.schema.names
+    assert tuples(left.select("distance", "is_long_haul", "day_part")) == [(1000, True, "Morning")]
+
+
 @pytest.mark.parametrize(
     "job",
     [
