@@ -19,12 +19,8 @@ from skyledger.functions.flight import (
     was_flown,
 )
 from skyledger.functions.measures import filled
-from skyledger.operators.sequences import (
-    MAX_GROUP_ROWS,
-    crowded_groups,
-    partition_by_group,
-    with_last_before,
-)
+from skyledger.operators.sequences import with_last_before
+from skyledger.operators.skew import MAX_GROUP_ROWS, crowded_groups, partition_by_group
 
 _AIRCRAFT_DAY = ["tail_number", "flight_date"]
 _LEG_ORDER = ["departure_hour", "flight_number"]

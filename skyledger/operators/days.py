@@ -6,6 +6,7 @@ Flight tables lie roughly in date order, so a filter on dates skips most of thei
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import filter_by_join
 from skyledger.schemas import FLIGHT_KEY
 
 MAX_LISTED_DAYS = 4_000
@@ -32,13 +33,13 @@ def with_keys(flights: DataFrame, keyed: DataFrame) -> DataFrame:
     """The flights whose key is in ``keyed``; a key with a null in it matches nothing.
 
     Only the days that ``keyed`` touches are read. ``keyed`` should be stored rows: Spark then knows
-    whether it can broadcast them, and if it cannot, splits the partition of a hot key.
+    whether it can broadcast them.
     """
-    return flights.where(on_days_of(keyed)).join(keyed, FLIGHT_KEY, "left_semi")
+    return filter_by_join(flights.where(on_days_of(keyed)), keyed, FLIGHT_KEY, "left_semi")
 
 
 def without_keys(flights: DataFrame, keyed: DataFrame) -> DataFrame:
     """The flights that ``with_keys`` leaves out. Those of untouched days are never shuffled."""
     touched = on_days_of(keyed)
-    kept = flights.where(touched).join(keyed, FLIGHT_KEY, "left_anti")
+    kept = filter_by_join(flights.where(touched), keyed, FLIGHT_KEY, "left_anti")
     return flights.where(~touched).unionByName(kept)

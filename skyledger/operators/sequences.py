@@ -5,33 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import shuffle_partitions
 from skyledger.storage.folders import materialize
 
-MAX_GROUP_ROWS = 50_000
-
-# A group of the largest allowed size is expected this often in the sample that measures groups.
-_SAMPLED_PER_FULL_GROUP = 100
-
-
-def crowded_groups(
-    rows: DataFrame, group: Sequence[str], max_rows: int = MAX_GROUP_ROWS
-) -> DataFrame | None:
-    """The groups that seem to have more than ``max_rows`` rows, or None if there are none.
-
-    Sizes are estimated from a sample. The answer only picks a way of computing, never a result.
-    """
-    fraction = min(1.0, _SAMPLED_PER_FULL_GROUP / max_rows)
-    sizes = rows.select(*group).sample(fraction, seed=0).groupBy(*group).count()
-    crowded = sizes.where(F.col("count") > max_rows * fraction).drop("count")
-    return None if crowded.isEmpty() else materialize(crowded)
-
-
-def partition_by_group(
-    rows: DataFrame, group: Sequence[str], crowded: DataFrame | None
-) -> DataFrame:
-    """Bring each group together if none is crowded; a finer aggregate then needs no own shuffle."""
-    return rows.repartition(*group) if crowded is None else rows
-
 
 def with_last_before(
     rows: DataFrame,
@@ -52,10 +28,9 @@ def with_last_before(
 
     ordinary = rows.join(crowded, [*group], "left_anti")
     ordinary = ordinary.withColumn(name, _last_before(value, group, order))
-    block_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = materialize(
         rows.join(crowded, [*group], "left_semi")
-        .repartitionByRange(block_count, *group, *order)
+        .repartitionByRange(shuffle_partitions(rows), *group, *order)
         .withColumn("block", F.spark_partition_id())
     )
     block = [*group, "block"]

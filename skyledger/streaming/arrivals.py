@@ -12,12 +12,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from skyledger.functions.measures import filled
 from skyledger.operators.days import on_days_of
-from skyledger.operators.sequences import (
-    MAX_GROUP_ROWS,
-    crowded_groups,
-    partition_by_group,
-    with_last_before,
-)
+from skyledger.operators.sequences import with_last_before
+from skyledger.operators.skew import MAX_GROUP_ROWS, crowded_groups, partition_by_group
 from skyledger.schemas import FLIGHT_KEY, schema_of
 from skyledger.storage.folders import materialize
 from skyledger.storage.versioned import VersionedTable

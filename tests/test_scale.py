@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from skyledger.operators import aircraft, days, loading, reshape, sequences
+from skyledger.operators import aircraft, days, loading, reshape, sequences, skew
 from skyledger.plans.catalog import jobs
 from skyledger.plans.sql import statements
 from skyledger.sources.tables import read_table, stream_table
@@ -38,8 +38,8 @@ def test_a_flight_s_reports_may_be_cut_into_blocks(spark, awkward):
 
 def test_a_value_is_carried_across_blocks_that_hold_none(spark):
     rows = spark.range(9_000).selectExpr("id", "if(id < 3000, 0, id) AS group")
-    crowded = sequences.crowded_groups(rows, ["group"], max_rows=1_000)
-    assert tuples(crowded) == [(0,)]
+    crowded = skew.crowded_groups(rows, ["group"], max_rows=1_000)
+    assert tuples(crowded.select("group")) == [(0,)]
     marks = F.when(F.col("id").isin(5, 2_990), F.col("id"))
     result = sequences.with_last_before(rows, "mark", marks, ["group"], ["id"], crowded)
     assert_same_rows(result.groupBy("mark").count(), [(None, 6_006), (5, 2_985), (2_990, 9)])
@@ -66,7 +66,7 @@ def test_nothing_has_to_be_small(spark, awkward, monkeypatch, job):
 @pytest.mark.parametrize(
     ("choose", "chosen"), [(days.with_keys, 40_000), (days.without_keys, 20_000)]
 )
-def test_a_hot_flight_key_is_joined_by_several_tasks(spark, choose, chosen):
+def test_spark_can_split_a_key_that_is_too_small_to_be_salted(spark, choose, chosen):
     rest_of_key = ["DATE '2023-01-30' AS flight_date", "'AA' AS airline", "'HUB' AS origin_airport"]
     number = "if(id % 3 = 0, 0, id) AS flight_number"
     flights = spark.range(0, 60_000, 1, 8).selectExpr(*rest_of_key, number, "md5(string(id)) AS x")
@@ -82,6 +82,20 @@ def test_a_hot_flight_key_is_joined_by_several_tasks(spark, choose, chosen):
         assert result.count() == chosen
 
 
+@pytest.mark.parametrize(
+    ("hot_key", "how"), [("0", "left_semi"), ("1", "left_anti"), ("NULL", "left_anti")]
+)
+def test_the_copies_of_a_hot_key_are_joined_by_several_tasks(spark, hot_key, how):
+    rows = spark.range(0, 300_000, 1, 8).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key")
+    keys = spark.range(0, 300_000, 2).toDF("key")
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        result = skew.filter_by_join(rows, keys, ["key"], how)
+        per_task = result.groupBy("key", F.spark_partition_id()).count()
+        assert per_task.agg(F.max("count")).first()[0] < 50_000
+        totals = [F.count("*"), F.count_distinct("key"), F.sum("key")]
+        assert_same_rows(result.agg(*totals), rows.join(keys, "key", how).agg(*totals))
+
+
 def test_the_copies_of_one_row_are_written_by_several_tasks(spark):
     rows = spark.sql("SELECT 'a' AS value, 200001L AS copies")
     per_task = reshape.repeat_rows(rows, "copies").groupBy(F.spark_partition_id()).count()
