@@ -55,7 +55,8 @@ def filter_by_join(rows: DataFrame, keys: DataFrame, on: list[str], how: str) ->
     salt = (F.pmod(F.hash(*rows.columns), salts) + F.spark_partition_id()) % salts
     salted_rows = rows.join(hot, is_same, "left").withColumn("salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
-    salted_keys = keys.join(hot, is_same, "left").select(*on, every_salt)
+    # Stored, so that Spark sees their size and can still broadcast them if they are few.
+    salted_keys = materialize(keys.join(hot, is_same, "left").select(*on, every_salt))
     return salted_rows.join(salted_keys, [*on, "salt"], how).drop("hot_key", "salt")
 
 
