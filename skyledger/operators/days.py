@@ -6,7 +6,7 @@ Flight tables lie roughly in date order, so a filter on dates skips most of thei
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import filter_by_join
+from skyledger.operators.skew import spread_join
 from skyledger.schemas import FLIGHT_KEY
 
 MAX_LISTED_DAYS = 4_000
@@ -35,11 +35,11 @@ def with_keys(flights: DataFrame, keyed: DataFrame) -> DataFrame:
     Only the days that ``keyed`` touches are read. ``keyed`` should be stored rows: Spark then knows
     whether it can broadcast them.
     """
-    return filter_by_join(flights.where(on_days_of(keyed)), keyed, FLIGHT_KEY, "left_semi")
+    return spread_join(flights.where(on_days_of(keyed)), keyed, FLIGHT_KEY, "left_semi")
 
 
 def without_keys(flights: DataFrame, keyed: DataFrame) -> DataFrame:
     """The flights that ``with_keys`` leaves out. Those of untouched days are never shuffled."""
     touched = on_days_of(keyed)
-    kept = filter_by_join(flights.where(touched), keyed, FLIGHT_KEY, "left_anti")
+    kept = spread_join(flights.where(touched), keyed, FLIGHT_KEY, "left_anti")
     return flights.where(~touched).unionByName(kept)

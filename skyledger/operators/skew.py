@@ -37,27 +37,34 @@ def partition_by_group(
     return rows.repartition(*group) if crowded is None else rows
 
 
-def filter_by_join(rows: DataFrame, keys: DataFrame, on: list[str], how: str) -> DataFrame:
-    """A 'left_semi' or 'left_anti' join of scanned ``rows``, in which crowded keys are salted.
+def spread_join(rows: DataFrame, other: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """An inner or left join of scanned ``rows``, in which their crowded keys are salted."""
+    return salted_join(rows, other, on, how, crowded_groups(rows, on))
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, on: list[str], how: str, crowded: DataFrame | None
+) -> DataFrame:
+    """``spread_join`` for a caller that knows the crowded keys, such as a loop.
 
     Such a key's rows are salted by their content and by the task that read them, which spreads even
-    exact copies and stays the same on a retry. Its rows in ``keys`` are repeated once per salt.
+    exact copies and stays the same on a retry. Its rows in ``other`` are repeated once per salt.
     """
-    crowded = crowded_groups(rows, on)
     if crowded is None:
-        return rows.join(keys, on, how)
+        return rows.join(other, on, how)
 
     largest = crowded.orderBy(F.desc("estimate"), *on).limit(MAX_SALTED_KEYS)
     hot = F.broadcast(largest.select(F.struct(*on).alias("hot_key")))
     # Compared as structs, keys with a null in them are found too.
     is_same = F.struct(*on) == F.col("hot_key")
     salts = F.when(F.isnull("hot_key"), 1).otherwise(shuffle_partitions(rows))
-    salt = (F.pmod(F.hash(*rows.columns), salts) + F.spark_partition_id()) % salts
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    salt = (F.pmod(F.hash(*hashable), salts) + F.spark_partition_id()) % salts
     salted_rows = rows.join(hot, is_same, "left").withColumn("salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
     # Stored, so that Spark sees their size and can still broadcast them if they are few.
-    salted_keys = materialize(keys.join(hot, is_same, "left").select(*on, every_salt))
-    return salted_rows.join(salted_keys, [*on, "salt"], how).drop("hot_key", "salt")
+    salted_other = materialize(other.join(hot, is_same, "left").select(*other.columns, every_salt))
+    return salted_rows.join(salted_other, [*on, "salt"], how).drop("hot_key", "salt")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.flight import is_cancelled, is_delayed
 from skyledger.functions.measures import filled
 from skyledger.operators.days import on_days_of, without_keys
-from skyledger.operators.skew import filter_by_join
+from skyledger.operators.skew import spread_join
 from skyledger.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
 from skyledger.storage.folders import materialize
 from skyledger.storage.versioned import VersionedTable
@@ -95,7 +95,7 @@ class DailySummary:
         fresh = self._winners.append(latest_messages(needed))
         touched = on_days_of(fresh)
         known = self._winners.read().where(touched)
-        unreported = filter_by_join(self._flights.where(touched), known, FLIGHT_KEY, "left_anti")
+        unreported = spread_join(self._flights.where(touched), known, FLIGHT_KEY, "left_anti")
         reported = latest_messages(known).where(~is_withdrawal()).select(*self._COLUMNS)
         days = fresh.select("flight_date").distinct()
         summary = summarize_days(unreported.unionByName(reported))

@@ -3,10 +3,12 @@
 import copy
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Self
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MIN_BYTES_PER_TASK = 2**18
 
 _short_lived: ContextVar[list["Location"] | None] = ContextVar("short_lived", default=None)
+_scratch_folders: WeakKeyDictionary[DataFrame, "Location"] = WeakKeyDictionary()
 
 
 class Location:
@@ -97,19 +100,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     tasks = folder.size() // MIN_BYTES_PER_TASK + 1
-    return stored.coalesce(tasks) if tasks < spark.sparkContext.defaultParallelism else stored
+    if tasks < spark.sparkContext.defaultParallelism:
+        stored = stored.coalesce(tasks)
+    _scratch_folders[stored] = folder
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again.
+
+    Any other DataFrame is passed over, so no caller's data can be lost.
+    """
+    for rows in stored:
+        if (folder := _scratch_folders.pop(rows, None)) is not None:
+            folder._files.delete(folder._path, True)
 
 
 @contextmanager
-def short_lived_scratch() -> Iterator[None]:
+def short_lived_scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """When the block or function ends, remove the folders that ``materialize`` created within it.
 
-    For work that hands none of those rows on, such as a batch of a stream.
+    It gives a ``materialize`` for the block's result, whose rows outlast it.
     """
+    keep = partial(copy_context().run, materialize)
     made: list[Location] = []
     outer = _short_lived.set(made)
     try:
-        yield
+        yield keep
     finally:
         _short_lived.reset(outer)
         for folder in made:

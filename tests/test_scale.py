@@ -89,7 +89,7 @@ def test_the_copies_of_a_hot_key_are_joined_by_several_tasks(spark, hot_key, how
     rows = spark.range(0, 300_000, 1, 8).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key")
     keys = spark.range(0, 300_000, 2).toDF("key")
     with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
-        result = skew.filter_by_join(rows, keys, ["key"], how)
+        result = skew.spread_join(rows, keys, ["key"], how)
         per_task = result.groupBy("key", F.spark_partition_id()).count()
         assert per_task.agg(F.max("count")).first()[0] < 50_000
         totals = [F.count("*"), F.count_distinct("key"), F.sum("key")]
