@@ -115,8 +115,8 @@ def _poll_neighbours(edges: DataFrame, placed: DataFrame, hubs: DataFrame | None
 def _admit(asking: DataFrame, rooms: list[int]) -> DataFrame:
     """The ``node`` and ``target`` of the moves that fit the quota between their two shards.
 
-    Two shards swap as many documents as both want to send. Further moves share the target's room.
-    The highest gains go first, and then small groups, which can still be made whole.
+    Two shards swap as many documents as both want to send. Further moves share the target's room
+    in proportion. The highest gains go first, and then small groups, which can still be made whole.
     """
     order = ["shard", "target", F.desc("gain"), "rival.degree", "node"]
     queue = with_row_numbers(asking.orderBy(*order).select("node", "shard", "target"), "place")
@@ -126,8 +126,15 @@ def _admit(asking: DataFrame, rooms: list[int]) -> DataFrame:
     pair = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
     swapped = F.sum("wanted").over(pair) - F.max("wanted").over(pair)
     further = F.col("wanted") - F.col("swapped")
-    asked_before = F.sum(further).over(Window.partitionBy("target").orderBy("shard")) - further
-    room = F.greatest(F.lit(rooms)[F.col("target")] - asked_before, F.lit(0))
+    into_target = Window.partitionBy("target")
+    all_further = F.sum(further).over(into_target)
+    granted = F.least(F.lit(rooms)[F.col("target")], all_further).cast("decimal(19)")
+
+    def share_of_room(moves: Column) -> Column:
+        return F.call_function("div", granted * moves, F.greatest(all_further, F.lit(1)))
+
+    so_far = F.sum(further).over(into_target.orderBy("shard"))
+    room = share_of_room(so_far) - share_of_room(so_far - further)
     # One row per pair of shards at most.
     quotas = flows.coalesce(1).withColumn("swapped", swapped).withColumn("room", room)
     admitted = queue.join(F.broadcast(quotas), ["shard", "target"])
