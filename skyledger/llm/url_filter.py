@@ -14,6 +14,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.reshape import repeat_rows
 from skyledger.operators.skew import shuffle_partitions, spread_join
 from skyledger.storage.folders import materialize, short_lived_scratch
 
@@ -101,7 +102,7 @@ def judge_urls(
     strength = F.when(F.isnotnull("items"), F.struct("confidence", "support", "items"))
     judged = matched.groupBy(*listed.columns).agg(F.max(strength).alias("mined"))
     by_mining = F.when(F.isnull("mined"), ALLOW).otherwise(BLOCK)
-    return _repeat(judged, "times").select(
+    return repeat_rows(judged, "times").select(
         "page_id",
         "url",
         "host",
@@ -116,26 +117,28 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Mine block rules from all rows of ``url`` and ``blocked`` whose label is not null.
 
     A rule has its ``items``, the ``token`` it is indexed by, its ``support`` in blocked examples
-    and its ``confidence``. A rule that contains another adds nothing and is pruned.
+    and its ``confidence``. A rule is pruned if it contains another, or if its examples are no more
+    often blocked than all are.
     """
     labelled = examples.where(F.isnotnull("blocked"))
     labelled = labelled.select(tokens_of(F.col("url")).alias("tokens"), "blocked")
     tally = [F.count_if("blocked").alias("blocked"), F.count("*").alias("seen")]
     with short_lived_scratch() as keep:
         baskets = materialize(labelled.groupBy("tokens").agg(*tally))
-        matched = _match(baskets, _frequent_combinations(baskets, mining))
+        all_blocked, all_seen = baskets.agg(F.sum("blocked"), F.sum("seen")).fillna(1).first()
+        matched = _match(baskets, _frequent_combinations(baskets, max(all_blocked, 1), mining))
         confidence = (F.sum("blocked") / F.sum("seen")).alias("confidence")
         counted = matched.where(F.isnotnull("items")).groupBy("token", "items")
         counted = counted.agg(F.sum("blocked").alias("support"), confidence)
-        rules = materialize(counted.where(F.col("confidence") >= mining.min_confidence))
+        telling = counted.where(F.col("confidence") > all_blocked / all_seen)
+        rules = materialize(telling.where(F.col("confidence") >= mining.min_confidence))
         within = _match(rules.select(F.col("items").alias("tokens")), rules)
         redundant = within.where("items <> tokens").select(F.col("tokens").alias("items"))
         return keep(rules.join(redundant, "items", "left_anti"))
 
 
-def _frequent_combinations(baskets: DataFrame, mining: Mining) -> DataFrame:
+def _frequent_combinations(baskets: DataFrame, all_blocked: int, mining: Mining) -> DataFrame:
     """The sorted ``items`` that enough blocked examples share, each with its rarest ``token``."""
-    all_blocked = baskets.agg(F.sum("blocked")).first()[0] or 1
     needed = max(mining.min_support * all_blocked, mining.min_examples)
     postings = baskets.withColumn("token", F.explode("tokens"))
     tally = [F.sum("blocked").alias("hits"), F.sum("seen").alias("uses")]
@@ -151,7 +154,7 @@ def _frequent_combinations(baskets: DataFrame, mining: Mining) -> DataFrame:
     # FP-growth rounds its share up to a count, which must not come out one too high.
     share = min(needed / all_blocked * (1 - 1e-12), 1.0)
     growth = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets))
-    combinations = growth.fit(_repeat(offered, "blocked")).freqItemsets
+    combinations = growth.fit(repeat_rows(offered, "blocked")).freqItemsets
 
     members = combinations.select(F.sort_array("items").alias("items"))
     members = members.withColumn("token", F.explode("items")).join(frequent, "token")
@@ -184,12 +187,5 @@ def _apply_listed(parsed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return met.groupBy(*parsed.columns).agg(F.max(fitting).alias("listed"))
 
 
-def _repeat(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as that column says, in two steps so that no array grows large."""
-    rows = rows.withColumn("done", F.explode(F.expr(f"sequence(0, {times} - 1, 65536)")))
-    copy = F.explode(F.expr(f"sequence(1, least({times} - done, 65536))"))
-    return rows.withColumn("copy", copy).drop("done", "copy")
-
-
 def _lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

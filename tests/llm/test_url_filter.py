@@ -87,3 +87,7 @@ def test_mined_rules_judge_unseen_urls_and_yield_to_the_list(spark):
     pages = corpus.table(spark, [(i, url) for i, (url, _) in enumerate(unseen)], PAGES)
     judged = judge_urls(pages, [Rule("allow", "Museum")], examples)
     assert_same_rows(judged.selectExpr("url", "verdict = 'block'"), unseen)
+
+
+def test_examples_that_are_all_blocked_teach_nothing(spark):
+    assert mine_rules(corpus.table(spark, [("http://a.test/b", True)] * 9, EXAMPLES)).isEmpty()
