@@ -52,7 +52,7 @@ def _bit_planes(fingerprints: np.ndarray) -> np.ndarray:
 def _within_radius(
     planes: np.ndarray, probes: np.ndarray, blocks: np.ndarray, lanes: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Which comparisons of a probe with the ``lanes`` of a block find a match, and in which lanes."""
+    """Which comparisons of a probe with the ``lanes`` of a block find a match, and where."""
     # The counters start so high that they overflow with the first difference beyond the radius.
     digits = max(radius.bit_length(), 1)
     start = 2**digits - 1 - radius

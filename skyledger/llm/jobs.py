@@ -43,7 +43,8 @@ def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_secrets(read_table(spark, data_dir, "documents"))
 
     def number_of(kind: str) -> Column:
-        return F.size(F.filter("findings", lambda f: f.kind == kind)).cast("long").alias(f"n_{kind}")
+        own = F.filter("findings", lambda finding: finding.kind == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
 
     def spelt(findings: Column) -> Column:
         spans = F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end))
@@ -107,7 +108,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document. ``predicted`` uses one threshold for all, ``rejected`` its language's."""
+    """Score every document. ``predicted`` uses the usual threshold, ``rejected`` its language's."""
     docs = read_table(spark, data_dir, "documents")
     return toxicity.score(docs, toxicity_model(spark, data_dir)).select(
         "doc_id",
@@ -142,3 +143,17 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
+ALL = [
+    scan_for_secrets,
+    exact_copies,
+    encode_documents,
+    nearest_vectors,
+    repeated_passages,
+    source_mix,
+    url_verdicts,
+    toxicity_scores,
+    document_shards,
+    near_copies,
+]

@@ -34,7 +34,7 @@ def from_base64(text: str) -> bytes:
 
 
 def private_key_kind(data: bytes) -> str | None:
-    """The kind of private key that these bytes are, if any. Public keys and certificates are not."""
+    """The kind of private key that these bytes are; None for all else, public keys too."""
     try:
         return _openssh_kind(data) if data.startswith(_OPENSSH_MAGIC) else _der_kind(data)
     except ValueError:

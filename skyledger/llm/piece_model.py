@@ -123,10 +123,12 @@ class PieceModel:
     @classmethod
     def from_bytes(cls, model_file: bytes) -> "PieceModel":
         """Read a ``.model`` file. One that rewrites its input before matching is refused."""
+        # The numbers are those of the fields in the published sentencepiece_model.proto.
         fields = list(_fields(model_file))
         trainer, normalizer = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3))
-        rewrites, trims, marks_spaces = normalizer.get(2), normalizer.get(4, 1), normalizer.get(5, 1)
-        if rewrites or trims or not marks_spaces or trainer.get(24):
+        rewrites, trims = normalizer.get(2), normalizer.get(4, True)
+        marks_spaces, spaces_trail = normalizer.get(5, True), trainer.get(24)
+        if rewrites or trims or not marks_spaces or spaces_trail:
             raise ValueError("only models that keep the text as it is, spaces leading, are read")
         pieces = [
             Piece(entry[1].decode(), *struct.unpack("<f", entry.get(2, bytes(4))), entry.get(3, 1))

@@ -22,7 +22,7 @@ _BYTES_PER_LATTICE = 2**18
 
 
 def load_model(path: str | None = None) -> PieceModel:
-    """Read a local ``.model`` file; by default ``DEFAULT_MODEL`` in the folder ``TOKENIZER_DIR``."""
+    """Read a local ``.model`` file; by default ``DEFAULT_MODEL`` in ``$TOKENIZER_DIR``."""
     if path is None and MODEL_FOLDER_VARIABLE not in os.environ:
         raise ValueError(f"Name a model file, or set {MODEL_FOLDER_VARIABLE}")
     with open(path or os.path.join(os.environ[MODEL_FOLDER_VARIABLE], DEFAULT_MODEL), "rb") as file:
@@ -37,8 +37,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     which SentencePiece reads as a space.
 
     A null or empty text has no pieces. Control symbols such as ``<s>`` are ordinary text, and equal
-    scores merge from the left. Ids pass through, null or repeated. Other columns are ignored, and an
-    empty table gives an empty result.
+    scores merge from the left. Ids pass through, null or repeated. Other columns are ignored, and
+    an empty table gives an empty result.
     """
     result = "doc_id long, piece_ids array<int>, n_pieces long, round_trip boolean"
     return map_batches(docs.select("doc_id", "text"), partial(_encode_batch, model=model), result)
@@ -67,15 +67,17 @@ def encode_texts(texts: pa.Array, model: PieceModel) -> pa.LargeListArray:
     data, offsets = to_bytes(pc.replace_substring(texts.fill_null(""), SPACE_MARK, " "))
     if model.add_space:
         filled = np.diff(offsets) > 0
-        data, offsets = np.insert(data, offsets[:-1][filled], ord(" ")), offsets + offsets_of(filled)
+        data = np.insert(data, offsets[:-1][filled], ord(" "))
+        offsets = offsets + offsets_of(filled)
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = ~model.inner_byte_pairs[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     parts = pc.dictionary_encode(from_bytes(data, cuts))
 
-    lattice, sizes = Lattice(model), pc.binary_length(parts.dictionary).to_numpy()
-    paths = [lattice.segment(parts.dictionary[some]) for some in portions(sizes, _BYTES_PER_LATTICE)]
+    lattice, distinct = Lattice(model), parts.dictionary
+    sizes = pc.binary_length(distinct).to_numpy()
+    paths = [lattice.segment(distinct[some]) for some in portions(sizes, _BYTES_PER_LATTICE)]
     paths = pa.chunked_array(paths, pa.large_list(pa.int32())).combine_chunks().take(parts.indices)
     ids, borders = paths.values.to_numpy(), paths.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 

@@ -59,7 +59,9 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -
 
     members = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
-    groups = members.groupBy("root").agg(F.min("first").alias("leader"), F.sum("rows").alias("size"))
+    groups = members.groupBy("root").agg(
+        F.min("first").alias("leader"), F.sum("rows").alias("size")
+    )
     shared = spread_join(members, groups.where("size > 1"), ["root"])
     leaders = materialize(shared.select("fingerprint", "leader"))
     discard(distinct, roots, members)

@@ -2,6 +2,7 @@
 
 import os
 import random
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -75,7 +76,7 @@ def test_relaxing_equals_merging_with_tied_and_unordered_scores(seed):
     def merged(text):
         parts = list(text)
         while offers := [
-            (-scores[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scores
+            (-scores[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores
         ]:
             at = min(offers)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
@@ -83,7 +84,8 @@ def test_relaxing_equals_merging_with_tied_and_unordered_scores(seed):
 
     texts = ["".join(chance.choices("ab", k=length)) for length in [*range(60), 400]]
     ids = pieces.encode_texts(pa.array(texts), PieceModel(vocabulary, BPE, add_space=False))
-    assert [[vocabulary[i].text for i in row] for row in ids.to_pylist()] == list(map(merged, texts))
+    spelt = [[vocabulary[i].text for i in row] for row in ids.to_pylist()]
+    assert spelt == list(map(merged, texts))
 
 
 def test_a_unigram_model_takes_the_likeliest_path():

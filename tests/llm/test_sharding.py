@@ -31,7 +31,7 @@ def test_the_job_keeps_equal_texts_together(spark, data_dirs):
     rows = jobs.document_shards(spark, data_dirs["medium"]).collect()
     assert_even_and_gapless(rows, 16)
     assert all(len(own) == 1 for own in shards_by(rows, lambda row: texts[row.doc_id]).values())
-    described = [(i, len(text.encode()) + 1, zlib.crc32(text.encode())) for i, text in texts.items()]
+    described = [(i, len(t.encode()) + 1, zlib.crc32(t.encode())) for i, t in texts.items()]
     assert_same_rows([row[:3] for row in rows], described)
 
 

@@ -61,4 +61,5 @@ def test_odd_rows(odd_docs):
 
 def test_an_empty_table_and_one_without_words(spark, no_docs):
     assert remove_repeated_passages(no_docs).isEmpty()
-    assert_same_rows(remove_repeated_passages(corpus.documents(spark, [(1, None)])), [(1, 0, 0, "")])
+    blank = corpus.documents(spark, [(1, None)])
+    assert_same_rows(remove_repeated_passages(blank), [(1, 0, 0, "")])

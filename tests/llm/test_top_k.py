@@ -17,7 +17,8 @@ def brute_force(queries, candidates, k):
     for query_id, query in queries:
         others = [(vec_id, vector) for vec_id, vector in candidates if vec_id != query_id]
         scored = sorted((-sum(a * b for a, b in zip(query, v)), vec_id) for vec_id, v in others)
-        yield from ((query_id, n, vec_id, -score) for n, (score, vec_id) in enumerate(scored[:k], 1))
+        for rank, (negated, vec_id) in enumerate(scored[:k], 1):
+            yield query_id, rank, vec_id, -negated
 
 
 def test_the_job_equals_its_sql(spark, data_dirs):
