@@ -30,7 +30,11 @@ LONGEST_BAND_MILES = 3_000
 PRIOR_SPREAD = 0.25
 
 HASH_SLOTS = 2**15
-MAX_ITERATIONS = 20
+
+# A fit ends when its loss changes by less than this share. One that needs more steps is an error.
+TOLERANCE = 1e-8
+MAX_ITERATIONS = 5_000
+
 SCORE_BINS = 10_000
 
 _FACTOR_COLUMNS = [f"factor_{name}" for name in FACTORS]
@@ -72,9 +76,13 @@ def train(flights: DataFrame, outcome: str) -> PipelineModel:
         weightCol="count",
         regParam=1 / (PRIOR_SPREAD**2 * flight_count),
         standardization=False,
+        tol=TOLERANCE,
         maxIter=MAX_ITERATIONS,
     )
-    return PipelineModel([hasher, regression.fit(examples)])
+    fitted = regression.fit(examples)
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"The fit of {outcome} did not converge in {MAX_ITERATIONS} steps")
+    return PipelineModel([hasher, fitted])
 
 
 def score(flights: DataFrame, model: PipelineModel) -> DataFrame:

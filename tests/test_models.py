@@ -190,3 +190,18 @@ def test_a_steady_weekly_pattern_is_continued_whatever_the_held_out_days_hold(sp
     for row in forecasting.backtest(frame(spark, [*history, quiet_end])).collect():
         assert row.delayed_flights == 0
         assert row.forecast == pytest.approx(row.flight_date.isoweekday())
+
+
+def test_the_fit_ends_by_tolerance_and_a_low_limit_is_an_error(spark, data_dirs, monkeypatch):
+    def shares():
+        factors = learning.explain_delay_drivers(spark, data_dirs["medium"]).collect()
+        return {row.factor: row.share_percentage for row in factors}
+
+    usual = shares()
+    monkeypatch.setattr(risk, "MAX_ITERATIONS", 10 * risk.MAX_ITERATIONS)
+    monkeypatch.setattr(risk, "TOLERANCE", risk.TOLERANCE / 100)
+    stricter = shares()
+    assert list(stricter) == list(usual) and stricter == pytest.approx(usual, abs=0.02)
+    monkeypatch.setattr(risk, "MAX_ITERATIONS", 3)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        shares()
