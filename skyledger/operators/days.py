@@ -35,11 +35,12 @@ def with_keys(flights: DataFrame, keyed: DataFrame) -> DataFrame:
     Only the days that ``keyed`` touches are read. ``keyed`` should be stored rows: Spark then knows
     whether it can broadcast them.
     """
-    return spread_join(flights.where(on_days_of(keyed)), keyed, FLIGHT_KEY, "left_semi")
+    touched = flights.where(on_days_of(keyed))
+    return spread_join(touched, keyed.select(FLIGHT_KEY), FLIGHT_KEY, "left_semi")
 
 
 def without_keys(flights: DataFrame, keyed: DataFrame) -> DataFrame:
     """The flights that ``with_keys`` leaves out. Those of untouched days are never shuffled."""
     touched = on_days_of(keyed)
-    kept = spread_join(flights.where(touched), keyed, FLIGHT_KEY, "left_anti")
+    kept = spread_join(flights.where(touched), keyed.select(FLIGHT_KEY), FLIGHT_KEY, "left_anti")
     return flights.where(~touched).unionByName(kept)

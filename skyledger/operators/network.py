@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.flight import links_two_airports, was_flown
 from skyledger.functions.measures import filled
 from skyledger.schemas import ROUTE
-from skyledger.storage.folders import materialize
+from skyledger.storage.folders import discard, materialize
 
 DAMPING = 0.85
 HOPS_PER_PASS = 12
@@ -35,7 +35,8 @@ def pagerank(flights: DataFrame, damping: float = DAMPING, tolerance: float = 1e
         routes.select("destination_airport", F.lit(0))
     )
     airports = ends.groupBy("airport").agg(F.sum("count").alias("departures"))
-    airports = materialize(airports.withColumns({"visits": F.lit(0.0), "pending": F.lit(1.0)}))
+    stored = materialize(airports.withColumns({"visits": F.lit(0.0), "pending": F.lit(1.0)}))
+    airports = stored
     moves = routes.toDF("airport", "next", "flights").join(airports, "airport")
     moves = moves.select("airport", "next", damping * F.col("flights") / F.col("departures"))
     # A move from each airport to itself, taken by nobody, carries its own figures through a hop.
@@ -44,7 +45,10 @@ def pagerank(flights: DataFrame, damping: float = DAMPING, tolerance: float = 1e
 
     unfollowed = 1.0
     while unfollowed > tolerance * (1 - damping):
-        airports, unfollowed = _count_visits(materialize(_trails(airports, moves)))
+        spent, stored = stored, materialize(_trails(airports, moves))
+        discard(spent)
+        airports, unfollowed = _count_visits(stored)
+    discard(routes, moves)
     all_visits = airports.agg(F.sum("visits")).scalar()
     return airports.select("airport", (F.col("visits") / all_visits).alias("score"), "departures")
 
@@ -59,10 +63,12 @@ def airline_components(flights: DataFrame) -> DataFrame:
     flown = flights.where(was_flown() & links_two_airports() & filled("airline"))
     links = materialize(_both_ways(flown, *ROUTE))
     members = links.select("airline", F.col("node").alias("airport"), "node").distinct()
+    read_by_members = [links]
     for pass_no in count():
         if links.isEmpty():
             break
         leaders = materialize(_leaders(links, pass_no))
+        read_by_members.append(leaders)
         members = members.join(leaders, ["airline", "node"], "left").select(
             "airline", "airport", F.coalesce("leader", "node").alias("node")
         )
@@ -70,9 +76,12 @@ def airline_components(flights: DataFrame) -> DataFrame:
             leaders.toDF("airline", "neighbour", "other_leader"), ["airline", "neighbour"]
         )
         apart = merged.where(F.col("leader") < F.col("other_leader"))
-        links = materialize(_both_ways(apart, "leader", "other_leader"))
+        spent, links = links, materialize(_both_ways(apart, "leader", "other_leader"))
+        if pass_no:
+            discard(spent)
 
     members = materialize(members)
+    discard(links, *read_by_members)
     components = members.groupBy("airline", "node").agg(
         F.min("airport").alias("component"), F.count("*").alias("component_size")
     )

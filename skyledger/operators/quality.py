@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.flight import is_cancelled, is_clock_hour, links_two_airports, was_flown
 from skyledger.functions.measures import filled, percentage, total_if
+from skyledger.operators.days import with_keys
 from skyledger.operators.reshape import for_every_column, labelled_rows
 from skyledger.schemas import CANCELLATION_REASONS, DELAY_CAUSES, FLIGHT_COLUMNS, FLIGHT_KEY
+from skyledger.storage.folders import materialize
 
 
 def is_empty_row() -> Column:
@@ -114,10 +116,13 @@ def consistency_violations(flights: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(flights: DataFrame) -> DataFrame:
-    """The flight keys held more than once; a ``version_count`` of 1 means exact repeats only."""
-    versions = flights.where(filled(*FLIGHT_KEY)).groupBy(*FLIGHT_COLUMNS).count()
-    return (
-        versions.groupBy(*FLIGHT_KEY)
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
-        .where(F.col("row_count") > 1)
+    """The flight keys held more than once; a ``version_count`` of 1 means exact repeats only.
+
+    Most keys are unique, so only the keys are counted first, and whole rows compared for the rest.
+    """
+    keyed = flights.where(filled(*FLIGHT_KEY)).select(*FLIGHT_COLUMNS)
+    repeated = materialize(keyed.groupBy(*FLIGHT_KEY).count().where("count > 1").drop("count"))
+    versions = with_keys(keyed, repeated).groupBy(*FLIGHT_COLUMNS).count()
+    return versions.groupBy(*FLIGHT_KEY).agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("version_count")
     )

@@ -7,10 +7,10 @@ from skyledger.operators.lookups import with_airline_name
 
 _FLIGHT_TIME = """
     WITH miles AS (
-        SELECT airline, count(distance) AS total_flights, sum(distance) AS total_distance_miles
+        SELECT airline, count(*) AS total_flights, sum(distance) AS total_distance_miles
         FROM flights
+        WHERE distance IS NOT NULL
         GROUP BY airline
-        HAVING total_flights > 0
     )
     SELECT *, round(total_distance_miles / :speed_mph, 2) AS total_flight_time_hours
     FROM miles

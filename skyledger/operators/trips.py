@@ -25,7 +25,7 @@ from skyledger.functions.flight import (
 )
 from skyledger.functions.measures import filled
 from skyledger.schemas import ROUTE
-from skyledger.storage.folders import materialize
+from skyledger.storage.folders import discard, materialize
 
 # Up to this many routes, 16 MB as arrays, are broadcast. A larger network is searched by joins.
 MAX_BROADCAST_ROUTES = 1_000_000
@@ -89,7 +89,10 @@ def earliest_arrivals(flights: DataFrame, start: str | None) -> DataFrame:
         in_time = onward.where(F.col("departure_hour") > F.col("landed_hour"))
         return in_time.select(*stop, "earliest_hour")
 
-    return _improve_until_stable(direct, stop, extend)
+    earliest = _improve_until_stable(direct, stop, extend)
+    if earliest is not direct:
+        discard(legs, direct)
+    return earliest
 
 
 def _search_by_origin(routes: DataFrame) -> DataFrame:
@@ -153,15 +156,18 @@ def _improve_until_stable(
     costs = best.drop(*key).columns
     lowest = [F.min(cost).alias(cost) for cost in costs]
     is_lowered = [~F.min(c).eqNullSafe(F.min(F.when(F.col("is_known"), F.col(c)))) for c in costs]
-    improved = best
+    improved, state = best, None
     for pass_no in count(1):
         if improved.isEmpty():
             return best
         candidates = extend(improved, best, pass_no).withColumn("is_known", F.lit(False))
-        state = materialize(
+        lowered = materialize(
             candidates.unionByName(best.withColumn("is_known", F.lit(True)))
             .groupBy(*key)
             .agg(*lowest, reduce(or_, is_lowered).alias("is_improved"))
         )
+        if state is not None:
+            discard(state)
+        state = lowered
         best = state.drop("is_improved")
         improved = state.where("is_improved").drop("is_improved")
