@@ -11,7 +11,7 @@ from skyledger.functions.measures import filled
 from skyledger.operators.days import on_days_of, with_keys
 from skyledger.operators.enrichment import enrich
 from skyledger.operators.reshape import side_by_side
-from skyledger.operators.sampling import first_by_hash
+from skyledger.operators.sampling import draw_rows
 from skyledger.schemas import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_TYPES
 from skyledger.storage.folders import materialize, short_lived_scratch
 from skyledger.storage.target import (
@@ -69,19 +69,16 @@ def to_stored_flights(target_rows: DataFrame, *further: str) -> DataFrame:
 
 @short_lived_scratch()
 def load_sample(
-    flights: DataFrame, target: Target, size: int = SAMPLE_ROWS, seed: int | None = 0
+    flights: DataFrame, target: Target, size: int = SAMPLE_ROWS, seed: int = 0, runs: int = 1
 ) -> None:
     """Make ``size`` fitting flights the target's content, so that a rerun doubles nothing.
 
-    They are drawn from the whole table, the same ones on every run. A ``seed`` of None takes the
-    first at hand instead, which costs no full scan but covers only a few days.
+    They are drawn once from the whole table. Only they are enriched, and all ``runs`` load them.
     """
-    rows = to_target_rows(flights)
-    if seed is None:
-        one_wave = flights.sparkSession.sparkContext.defaultParallelism
-        target.replace(rows.coalesce(one_wave).limit(size))
-    else:
-        target.replace(first_by_hash(rows, size, seed, expected_rows=flights.count()))
+    drawn = draw_rows(flights.where(fits_target()), size, seed, expected_rows=flights.count())
+    rows = to_target_rows(drawn)
+    for _ in range(runs):
+        target.replace(rows)
 
 
 def append_new(flights: DataFrame, target: Target) -> DataFrame:

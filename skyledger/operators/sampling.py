@@ -1,4 +1,4 @@
-"""Random samples of an exact size that depend on the seed and not on the order of the rows."""
+"""Seeded random samples of an exact size."""
 
 import math
 import random
@@ -10,27 +10,28 @@ from pyspark.sql import functions as F
 from skyledger.functions.flight import day_part, is_delayed
 from skyledger.functions.measures import filled, percentage_of_rows
 from skyledger.schemas import FLIGHT_KEY
-from skyledger.storage.folders import materialize
+from skyledger.storage.folders import discard, materialize
 
 MAX_BUCKETS_PER_PLACE = 64
 
 _DRAW = ["stratum_no", "stratum_rows", "places", "offset", "buckets"]
 
 
-def first_by_hash(rows: DataFrame, size: int, seed: int, expected_rows: int) -> DataFrame:
-    """The ``size`` rows with the smallest seeded hash, or all if there are no more.
+def draw_rows(rows: DataFrame, size: int, seed: int, expected_rows: int) -> DataFrame:
+    """``size`` random rows, stored, or all if there are no more; each copy has its own chance.
 
-    This is cheaper than ``sample_rows``, but the copies of a row are drawn together. Only rows
-    whose hash is small for a table of ``expected_rows`` are ranked; if those turn out too few, the
-    bound is raised. So the estimate decides the cost and never the result.
+    This is cheaper than ``sample_rows``, as no value is hashed, but the same seed draws the same
+    rows only from the same files. Only rows whose lot is small for a table of ``expected_rows`` are
+    ranked; if those turn out too few, the bound is raised. So the estimate decides only the cost.
     """
-    hashed = rows.withColumn("hash", F.xxhash64(F.lit(seed), *rows.columns))
+    lots = rows.withColumn("lot", F.rand(seed))
     share = 2 * size / max(expected_rows, 1)
     while True:
-        candidates = hashed.where(F.col("hash") / 2.0**64 + 0.5 <= share)
-        first = materialize(candidates.orderBy("hash", *rows.columns).limit(size).drop("hash"))
-        if share >= 1 or first.count() == size:
-            return first
+        candidates = lots.where(F.col("lot") <= share)
+        drawn = materialize(candidates.orderBy("lot").limit(size).drop("lot"))
+        if share >= 1 or drawn.count() == size:
+            return drawn
+        discard(drawn)
         share *= 8
 
 
@@ -48,7 +49,8 @@ def apportion(sizes: list[int], total: int, places: int) -> list[int]:
 def sample_rows(rows: DataFrame, size: int, seed: int, stratum: str | None = None) -> DataFrame:
     """Exactly ``size`` rows, or all if there are no more; each copy of a row has its own chance.
 
-    Each value of the text column ``stratum`` keeps its share of the rows, null included.
+    The order of the rows does not matter. Each value of the text column ``stratum`` keeps its share
+    of the rows, null included.
 
     A stratum's rows are thought of as lined up by a seeded hash, and are taken at even steps from
     a random start. The line is never built: rows are counted per hash bucket, which tells the at
