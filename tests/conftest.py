@@ -42,6 +42,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Data folders by name: the given ones, and two that the tests make up."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     given = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(given / "sf0.001"),
