@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 from skyledger.plans.catalog import jobs
 from skyledger.session import RECOMMENDED_SETTINGS
 from skyledger.storage.database import Database, table_definition
+from skyledger.storage.folders import SHARED_FOLDER_SETTING
+from skyledger.storage.plain import replaced_folders
 from skyledger.storage.target import FLIGHT_REPORTS, FLIGHTS
 from skyledger.storage.versioned import VersionedTable
 from skyledger.streaming.runner import StreamSettings
@@ -18,7 +20,7 @@ from skyledger.streaming.runner import StreamSettings
 # Credentials come from the environment, where other users of the machine cannot list them.
 CREDENTIAL_VARIABLES = {"user": "SKYLEDGER_DB_USER", "password": "SKYLEDGER_DB_PASSWORD"}
 
-_PLAIN_OPTIONS = ["output_dir", "run_id", "seed", "sql", "runs", "multiline"]
+_PLAIN_OPTIONS = ["output_dir", "run_id", "seed", "sql", "runs"]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -51,17 +53,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from the list")
     run.add_argument("data_dir", help="the folder that holds the input")
     run.add_argument("--output-dir", help="where the job keeps its tables and checkpoints")
+    run.add_argument("--shared-dir", help="where scratch and Parquet copies of CSV files are kept")
     run.add_argument("--save", metavar="PATH", help="also write the result to a new Parquet folder")
     run.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
     run.add_argument("--run-id", help="the run of the whole job to start or to resume")
     run.add_argument("--runs", type=int, help="how often a load runs; a second run changes nothing")
     run.add_argument("--seed", type=int, help="the seed of a job that draws at random")
     run.add_argument("--sql", help="the statement for adhoc_flight_sql")
-    run.add_argument(
-        "--multiline", action="store_true", default=None, help="allow line breaks in CSV fields"
-    )
     run.add_argument("--interval", help='keep a stream running with a batch every, say, "1 minute"')
-    run.add_argument("--horizon", help='how far out of order a feed can be, say "30 days"')
     run.add_argument("--jdbc-url", help="the database that holds the target table")
     run.add_argument("--jdbc-table", help="the target table's name, if it is not the usual one")
     run.add_argument("--jdbc-option", nargs=2, action="append", metavar=("KEY", "VALUE"))
@@ -80,11 +79,15 @@ def _ddl(_: argparse.Namespace) -> None:
 
 
 def _show(arguments: argparse.Namespace) -> None:
-    VersionedTable(_session("show"), arguments.table).read().show(arguments.rows, truncate=False)
+    spark = _session("show")
+    table = VersionedTable(spark, arguments.table)
+    rows = table.read() if table.exists() else spark.read.parquet(arguments.table)
+    rows.show(arguments.rows, truncate=False)
 
 
 def _superseded(arguments: argparse.Namespace) -> None:
-    for folder in VersionedTable(_session("superseded"), arguments.table).superseded():
+    spark, path = _session("superseded"), arguments.table
+    for folder in VersionedTable(spark, path).superseded() + replaced_folders(spark, path):
         print(folder)
 
 
@@ -94,7 +97,7 @@ def _run(arguments: argparse.Namespace) -> None:
         raise argparse.ArgumentError(None, f"{arguments.job} takes no {', '.join(sorted(unknown))}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    spark = _session(arguments.job)
+    spark = _session(arguments.job, arguments.shared_dir)
 
     result = job(spark, arguments.data_dir, **options)
     if arguments.save:
@@ -106,8 +109,8 @@ def _run(arguments: argparse.Namespace) -> None:
 def _job_options(arguments: argparse.Namespace) -> dict[str, object]:
     plain = {name: getattr(arguments, name) for name in _PLAIN_OPTIONS}
     options = {name: value for name, value in plain.items() if value is not None}
-    if arguments.interval or arguments.horizon:
-        options["settings"] = StreamSettings(arguments.interval, arguments.horizon)
+    if arguments.interval:
+        options["settings"] = StreamSettings(arguments.interval)
     if arguments.jdbc_url:
         login = {key: os.environ[v] for key, v in CREDENTIAL_VARIABLES.items() if v in os.environ}
         properties = login | dict(arguments.jdbc_option or [])
@@ -119,6 +122,8 @@ def _job_options(arguments: argparse.Namespace) -> dict[str, object]:
     return options
 
 
-def _session(purpose: str) -> SparkSession:
+def _session(purpose: str, shared_dir: str | None = None) -> SparkSession:
     builder = SparkSession.builder.appName(f"skyledger {purpose}").config(map=RECOMMENDED_SETTINGS)
+    if shared_dir:
+        builder = builder.config(SHARED_FOLDER_SETTING, shared_dir)
     return builder.config("spark.ui.enabled", "false").getOrCreate()

@@ -7,34 +7,23 @@ from skyledger.functions.measures import total_if
 from skyledger.functions.parsing import is_date, is_decimal, is_integer
 from skyledger.operators.casting import cast_flights, has_bad_value
 from skyledger.schemas import FLIGHT_COLUMNS, FLIGHT_HEADER
-from skyledger.sources.deliveries import (
-    has_byte_order_mark,
-    header_index,
-    is_utf16,
-    open_files,
-    read_blocks,
-    read_records,
-    split_fields,
-)
+from skyledger.sources.csv_text import header_index, split_fields, split_records
+from skyledger.sources.deliveries import open_files, read_lines, read_records
 
 _USUAL_NAMES = list(FLIGHT_HEADER.values())
 
 
 def encodings(deliveries: DataFrame) -> DataFrame:
     """Each file's encoding and, as proof that it is right, the columns and records it yields."""
-    sniffed = deliveries.select(
-        "file_id",
-        F.when(is_utf16(), "UTF-16LE").otherwise("UTF-8").alias("encoding"),
-        has_byte_order_mark().alias("has_bom"),
-        "csv_bytes",
-    )
-    return open_files(sniffed).select(
-        "file_id",
-        "encoding",
-        "has_bom",
-        F.size(F.array_intersect("upper_header", F.lit(_USUAL_NAMES))).alias("known_columns"),
-        F.size("records").cast("long").alias("record_count"),
-    )
+    files = open_files(deliveries)
+    if "text" in files.columns:
+        lines = F.size(split_records(F.col("text"))).cast("long")
+        files = files.withColumn("record_count", F.greatest(lines - 1, F.lit(0)))
+    else:
+        by_file = read_lines(deliveries).groupBy("file_id")
+        files = files.join(by_file.agg(F.count("record").alias("record_count")), "file_id")
+    known = F.size(F.array_intersect("upper_header", F.lit(_USUAL_NAMES))).alias("known_columns")
+    return files.select("file_id", "encoding", "has_bom", known, "record_count")
 
 
 def header_problems(deliveries: DataFrame) -> DataFrame:
@@ -52,11 +41,11 @@ def header_problems(deliveries: DataFrame) -> DataFrame:
     findings = F.array_union(
         F.transform(F.lit(_USUAL_NAMES), of_usual), F.transform("header", of_written)
     )
-    files = open_files(deliveries.select("file_id", "csv_bytes"))
+    files = open_files(deliveries)
     return files.select("file_id", F.inline(findings)).where(F.col("problem").isNotNull())
 
 
-def column_types(deliveries: DataFrame) -> DataFrame:
+def column_types(deliveries: DataFrame, encoding: str | None = None) -> DataFrame:
     """Per file and header field, the first of integer, double, date and string that fits it."""
     integer, double, date, text = range(4)
 
@@ -69,11 +58,10 @@ def column_types(deliveries: DataFrame) -> DataFrame:
             .otherwise(text)
         )
 
-    blocks = read_blocks(deliveries.select("file_id", "csv_bytes"))
     # Most records of a file have the same kinds of value in the same places, so they are counted
-    # by that pattern first. The outer explode keeps the header of a file that has no records.
+    # by that pattern first.
     cells = (
-        blocks.select("file_id", "header", F.explode_outer("records").alias("record"))
+        read_lines(deliveries, F.col("header"), encoding=encoding)
         .withColumn("kinds", F.transform(split_fields(F.col("record")), kind_of))
         .groupBy("file_id", "header", "kinds")
         .count()
@@ -99,7 +87,7 @@ def check_records(deliveries: DataFrame) -> DataFrame:
     A record is corrupt if it has not as many fields as its header, or if it holds a date or number
     that cannot be read. ``corrupt_record`` is its text as written.
     """
-    records = read_records(deliveries.select("file_id", "csv_bytes"), FLIGHT_HEADER)
+    records = read_records(deliveries, FLIGHT_HEADER)
     reason = (
         F.when(F.col("surplus_fields") < 0, "too_few_fields")
         .when(F.col("surplus_fields") > 0, "too_many_fields")

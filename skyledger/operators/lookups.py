@@ -1,15 +1,19 @@
 """The airline and airport lists: names for reports, and checks of the lists against the flights.
 
 A list may hold a code twice, so it is reduced to one row per code before any join. Reports join it
-after aggregating. No join is hinted: Spark broadcasts a list because it has measured it as small.
+after aggregating. That join is not hinted: Spark broadcasts a list that it has measured as small.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.flight import links_two_airports
-from skyledger.functions.measures import great_circle_miles, is_finite, total_if
+from skyledger.functions.measures import filled, great_circle_miles, is_finite, total_if
+from skyledger.operators.skew import spread_join
 from skyledger.schemas import ROUTE
+from skyledger.storage.folders import materialize
+
+MAX_BROADCAST_CODES = 100_000
 
 # The list in which each code column of the flights is looked up.
 _LIST_OF = {"airline": "airlines", "origin_airport": "airports", "destination_airport": "airports"}
@@ -57,6 +61,52 @@ def duplicate_codes(flights: DataFrame, airlines: DataFrame, airports: DataFrame
     )
 
 
+def resolve_airport_codes(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """For each unlisted airport code in use, the listed one it stands for, if that is clear.
+
+    A flight number flies the same route day after day, so its commonest code on a side is its usual
+    one; ties go to a listed code, then to the smaller. An unlisted code resolves to the listed code
+    that is usual for more than half of all its uses.
+    """
+    ends = flights.unpivot(["airline", "flight_number"], ROUTE, "side", "code")
+    group = ["side", "airline", "flight_number"]
+    listed = airports.select(F.col("iata_code").alias("code"), F.lit(True).alias("listed"))
+    uses = ends.where(filled("code")).groupBy(*group, "code").count()
+    uses = materialize(uses.join(listed.distinct(), "code", "left").fillna(False, "listed"))
+
+    rank = F.struct(-F.col("count"), (~F.col("listed")).alias("unlisted"), "code")
+    usual = uses.where(filled(*group)).groupBy(*group).agg(F.min(rank).alias("usual"))
+    usual = usual.where("NOT usual.unlisted").select(*group, F.col("usual.code").alias("proposed"))
+    votes = uses.where("NOT listed").join(usual, group, "left").groupBy("code", "proposed")
+    votes = votes.agg(F.sum("count").alias("votes"))
+    leading = F.max(F.when(filled("proposed"), F.struct("votes", "proposed")))
+    is_clear = 2 * leading["votes"] > F.sum("votes")
+    resolved = votes.groupBy("code").agg(
+        F.sum("votes").alias("use_count"),
+        F.when(is_clear, leading["proposed"]).alias("resolved_code"),
+        F.when(is_clear, leading["votes"]).otherwise(0).alias("supporting_uses"),
+    )
+    named = with_listed(resolved, "resolved_code", airports, "airport", "airport_name")
+    return named.select(*resolved.columns, "airport_name")
+
+
+def with_resolved_airports(flights: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Add ``resolved_origin_airport`` and ``resolved_destination_airport``; other codes stay.
+
+    ``resolved`` should be stored rows. If they are too many to broadcast, the hubs are salted.
+    """
+    codes = resolved.where(filled("resolved_code")).select("code", "resolved_code")
+    are_few, rows = codes.count() <= MAX_BROADCAST_CODES, flights
+    for end in ROUTE:
+        own = codes.toDF(end, f"resolved_{end}")
+        if are_few:
+            rows = rows.join(F.broadcast(own), end, "left")
+        else:
+            rows = materialize(spread_join(rows, own, [end], "left"))
+    added = [F.coalesce(f"resolved_{end}", end).alias(f"resolved_{end}") for end in ROUTE]
+    return rows.select(*flights.columns, *added)
+
+
 def check_distances(flights: DataFrame, airports: DataFrame, tolerance: float = 0.1) -> DataFrame:
     """Per route, the reported distances beside the great-circle distance between its airports.
 

@@ -11,14 +11,14 @@ from skyledger.operators.quality import is_empty_row
 from skyledger.operators.reshape import repeat_rows
 from skyledger.schemas import FLIGHT_COLUMNS, ROUTE
 from skyledger.storage.folders import materialize, short_lived_scratch
-from skyledger.storage.versioned import VersionedTable, publish
+from skyledger.storage.plain import PlainTable, publish
 
 
 @short_lived_scratch()
 def publish_by_month(text: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Publish the sound rows typed and enriched, quarantine the others raw, and count both.
 
-    The months that ``text`` holds are replaced together; other months of the table stay. Returns
+    The months that ``text`` holds are replaced; other months of the table stay. Returns
     the rows written, as ``row_count`` and ``long_haul_rows`` per month and outcome.
     """
     distinct = materialize(
@@ -38,9 +38,10 @@ def publish_by_month(text: DataFrame, table_path: str, quarantine_path: str) ->
     quarantined = publish(repeat_rows(refused, "copies"), quarantine_path)
 
     sound = enrich(cast_flights(distinct.where(is_sound).drop("copies", "outcome")))
-    months = distinct.select("flight_month").where(filled("flight_month")).distinct()
-    table = VersionedTable(text.sparkSession, table_path, partition_by=["flight_month"])
-    published = table.merge(sound, keys=months).withColumn("outcome", F.lit("published"))
+    table = PlainTable(text.sparkSession, table_path, sound.schema, "flight_month")
+    months = table.partitions_of(distinct.where(filled("flight_month")))
+    table.replace(sound, partitions=months)
+    published = table.read(months).withColumn("outcome", F.lit("published"))
 
     written = published.unionByName(enrich(cast_flights(quarantined)))
     return written.groupBy("flight_month", "outcome").agg(

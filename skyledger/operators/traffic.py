@@ -141,5 +141,5 @@ def connections(
 
 def _movement(airport: str, far_end: str, event: str, extra_minutes: int) -> dict[str, Column]:
     hour = F.col(f"{event}_hour")
-    minute = F.col(f"{event}_delay").cast("long") + 60 * hour + extra_minutes
+    minute = F.col(f"{event}_delay") + 60 * hour.cast("long") + extra_minutes
     return {"airport": F.col(airport), "far_end": F.col(far_end), "hour": hour, "minute": minute}

@@ -9,14 +9,15 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.functions.flight import is_cancelled, is_delayed
 from skyledger.functions.measures import filled
 from skyledger.operators.days import on_days_of, without_keys
 from skyledger.operators.skew import spread_join
-from skyledger.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
-from skyledger.storage.folders import materialize
-from skyledger.storage.versioned import VersionedTable
+from skyledger.schemas import FLIGHT_COLUMNS, FLIGHT_KEY, TABLES
+from skyledger.storage.folders import materialize, short_lived_scratch
+from skyledger.storage.plain import PlainTable, work_folder
 
 _PRECEDENCE = ["event_at", "update_id"]
 
@@ -75,31 +76,42 @@ def summarize_days(flights: DataFrame) -> DataFrame:
 class DailySummary:
     """A stored ``summarize_days`` of the flights that follows the feed batch by batch.
 
-    The flights themselves are never rewritten. Each batch's winning messages are kept beside the
-    summary, so a message that comes late cannot undo a newer one from an earlier batch.
+    The flights themselves are never rewritten. Each flight's winning message is kept, by day, so a
+    message that comes late cannot undo a newer one from an earlier batch.
     """
 
     _COLUMNS = (*FLIGHT_KEY, "cancelled", "departure_delay")
 
     def __init__(self, flights: DataFrame, path: str):
+        spark, summary = flights.sparkSession, summarize_days(flights)
         self._flights = flights.select(*self._COLUMNS)
-        summary = summarize_days(flights)
-        self._summary = VersionedTable(flights.sparkSession, f"{path}/summary", summary.schema)
-        self._winners = VersionedTable(flights.sparkSession, f"{path}/winners")
+        self._summary = PlainTable(spark, path, summary.schema)
+        self._kept = [*_PRECEDENCE, "kind", *self._COLUMNS]
+        layout = StructType([TABLES["flight_updates"][name] for name in self._kept])
+        self._winners = PlainTable(spark, f"{work_folder(path)}/winners", layout, "flight_date")
         if not self._summary.exists():
             self._summary.replace(summary)
 
+    @short_lived_scratch()
     def apply(self, messages: DataFrame) -> None:
-        """Compute again the days that ``messages`` touch, and no others."""
-        needed = messages.select(*_PRECEDENCE, "kind", *self._COLUMNS)
-        fresh = self._winners.append(latest_messages(needed))
-        touched = on_days_of(fresh)
-        known = self._winners.read().where(touched)
-        unreported = spread_join(self._flights.where(touched), known, FLIGHT_KEY, "left_anti")
-        reported = latest_messages(known).where(~is_withdrawal()).select(*self._COLUMNS)
-        days = fresh.select("flight_date").distinct()
-        summary = summarize_days(unreported.unionByName(reported))
-        self._summary.merge(summary.join(days, "flight_date", "left_semi"), keys=days)
+        """Compute again the days on which ``messages`` bring news. Without any, write nothing."""
+        offered = materialize(latest_messages(messages.select(*self._kept)))
+        known = self._winners.read(self._winners.partitions_of(offered))
+        same_flight = [offered[name] == known[name] for name in FLIGHT_KEY]
+        standing = [F.struct(*(rows[name] for name in _PRECEDENCE)) for rows in (offered, known)]
+        news = offered.join(known, [*same_flight, standing[0] <= standing[1]], "left_anti")
+        if not (days := self._winners.partitions_of(news)):
+            return
+
+        winners = materialize(latest_messages(self._winners.read(days).unionByName(news)))
+        flights = self._flights.where(on_days_of(winners))
+        unreported = spread_join(flights, winners.select(FLIGHT_KEY), FLIGHT_KEY, "left_anti")
+        reported = winners.where(~is_withdrawal()).select(*self._COLUMNS)
+        dates = winners.select("flight_date").distinct()
+        fresh = summarize_days(unreported.unionByName(reported)).join(dates, "flight_date", "semi")
+        # The winners come last: after a stop in between, a replay finds the same news again.
+        self._summary.replace(self.read().join(dates, "flight_date", "anti").unionByName(fresh))
+        self._winners.replace(winners, partitions=days)
 
     def read(self) -> DataFrame:
         """The summary as it stands."""

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import loading, lookups, quality
 from skyledger.operators.inspection import log_rows, log_schema
 from skyledger.sources.tables import read_table, read_tables
+from skyledger.storage.folders import output_folder, short_lived_scratch
+from skyledger.storage.plain import publish
 
 
 def verify_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +84,23 @@ def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.orphan_codes(*read_tables(spark, data_dir, "flights", "airlines", "airports"))
 
 
+@short_lived_scratch()
+def resolve_airport_codes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Work out which listed airport each numeric or misspelt code stands for.
+
+    Reports would otherwise split one airport into several. All flights are stored with the resolved
+    codes beside the original ones.
+    """
+    output_dir = output_folder(spark, output_dir)
+    flights, airports = read_tables(spark, data_dir, "flights", "airports")
+    resolved = lookups.resolve_airport_codes(flights, airports)
+    resolved = publish(resolved, f"{output_dir}/resolved_codes")
+    publish(lookups.with_resolved_airports(flights, resolved), f"{output_dir}/resolved_flights")
+    return resolved
+
+
 def duplicate_lookup_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the codes listed more than once, and how many flights use each.
 

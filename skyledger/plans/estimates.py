@@ -6,7 +6,7 @@ from skyledger.operators import sampling, sketches
 from skyledger.operators.loading import SAMPLE_ROWS
 from skyledger.sources.tables import read_table
 from skyledger.storage.folders import output_folder
-from skyledger.storage.versioned import publish
+from skyledger.storage.plain import publish
 
 
 def stratified_load_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

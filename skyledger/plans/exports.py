@@ -1,35 +1,29 @@
-"""Jobs on a folder that holds a flight export as plain files named ``flights*.csv``.
-
-The files share one header and one encoding, UTF-8 or UTF-16LE. Ask for ``multiline`` if quoted
-fields can hold line breaks, or if UTF-16 files mix their line ends.
-"""
+"""Jobs on a flight export: plain files named ``flights*.csv``, or the table of their pieces."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.inspection import compare_schema
 from skyledger.schemas import FLIGHT_HEADER, FLIGHT_TYPES, schema_of
-from skyledger.sources.csv_export import read_csv
+from skyledger.sources.csv_export import infer_schema
 from skyledger.sources.parquet_copy import copy_of_export
-from skyledger.sources.tables import FLIGHT_FILES
+from skyledger.sources.tables import export_path
 from skyledger.storage.folders import output_folder
 
 
-def ingest_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool = False
-) -> DataFrame:
+def ingest_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Serve a CSV export from its typed Parquet copy, which is built if it is absent or stale.
 
     Parsing CSV costs more than any report, so it is done once per change of the files.
     """
     copy_path = f"{output_folder(spark, output_dir)}/export_copy"
-    return copy_of_export(spark, f"{data_dir}/{FLIGHT_FILES}", copy_path, multiline).flights
+    return copy_of_export(spark, export_path(spark, data_dir), copy_path).flights
 
 
-def check_export_schema(spark: SparkSession, data_dir: str, multiline: bool = False) -> DataFrame:
+def check_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer a CSV export's types from all its values and compare them with the documented ones.
 
     A number column that is inferred as text holds values that typing will lose.
     """
-    export = read_csv(spark, f"{data_dir}/{FLIGHT_FILES}", multiline=multiline, infer_types=True)
+    found = spark.createDataFrame([], infer_schema(spark, export_path(spark, data_dir)))
     documented = {FLIGHT_HEADER[name]: kind for name, kind in FLIGHT_TYPES.items()}
-    return compare_schema(export, schema_of(**documented))
+    return compare_schema(found, schema_of(**documented))

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import casting, file_checks, publishing
 from skyledger.operators.inspection import log_schema
-from skyledger.session import cached
 from skyledger.sources import deliveries
 from skyledger.sources.tables import read_table
 from skyledger.storage.folders import output_folder
+from skyledger.storage.plain import PlainTable, publish
 from skyledger.storage.quarantine import quarantine, quarantine_path
-from skyledger.storage.versioned import publish
 
 log = logging.getLogger(__name__)
 
@@ -37,14 +36,16 @@ def quarantine_corrupt_records(
     """Store the sound records typed, and set aside and return the corrupt ones as written.
 
     A record is corrupt if it has not as many fields as its header, or holds an unreadable date or
-    number. Its raw text lets the sender find and correct it.
+    number. Its raw text lets the sender find and correct it. The files are parsed and written once;
+    the sound records are the subfolder ``is_corrupt=false`` of ``checked_records``.
     """
     output_dir = output_folder(spark, output_dir)
-    with cached(file_checks.check_records(read_table(spark, data_dir, "flight_files"))) as records:
-        sound = records.where(F.isnull("reason")).drop("reason", "corrupt_record")
-        corrupt = records.where(F.isnotnull("reason")).select("file_id", "reason", "corrupt_record")
-        publish(sound, f"{output_dir}/sound_records")
-        return quarantine(corrupt, output_dir, "corrupt_records")
+    records = file_checks.check_records(read_table(spark, data_dir, "flight_files"))
+    records = records.withColumn("is_corrupt", F.isnotnull("reason"))
+    table = PlainTable(spark, f"{output_dir}/checked_records", records.schema, "is_corrupt")
+    table.replace(records, gather=False)
+    corrupt = table.read().where("is_corrupt").select("file_id", "reason", "corrupt_record")
+    return quarantine(corrupt, output_dir, "corrupt_records")
 
 
 def detect_file_encodings(spark: SparkSession, data_dir: str) -> DataFrame:

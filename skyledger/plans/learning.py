@@ -13,7 +13,7 @@ from skyledger.models import clustering, forecasting, regression, risk
 from skyledger.schemas import FLIGHT_KEY
 from skyledger.sources.tables import read_table
 from skyledger.storage.folders import output_folder
-from skyledger.storage.versioned import publish
+from skyledger.storage.plain import publish
 
 log = logging.getLogger(__name__)
 

@@ -20,7 +20,7 @@ from skyledger.storage.database import Database, open_target
 from skyledger.storage.folders import output_folder, short_lived_scratch
 from skyledger.storage.quarantine import quarantine
 from skyledger.storage.target import Target
-from skyledger.storage.versioned import publish
+from skyledger.storage.plain import publish
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ def load_flights_sample(
     data_dir: str,
     output_dir: str | None = None,
     database: Database | None = None,
-    seed: int | None = 0,
+    seed: int = 0,
     runs: int = 2,
 ) -> DataFrame:
     """Load 10,000 enriched flights into the target and return them as read back.
@@ -54,8 +54,7 @@ def load_flights_sample(
     """
     flights = read_table(spark, data_dir, "flights")
     target = open_target(spark, output_folder(spark, output_dir), database)
-    for _ in range(runs):
-        loading.load_sample(flights, target, seed=seed)
+    loading.load_sample(flights, target, seed=seed, runs=runs)
     return loading.loaded_rows(target)
 
 

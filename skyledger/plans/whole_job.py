@@ -18,8 +18,9 @@ from skyledger.operators.enrichment import PREVIEW_COLUMNS, enrich, enrichment_c
 from skyledger.operators.inspection import as_text, log_rows, log_schema
 from skyledger.plans.exports import ingest_export
 from skyledger.session import in_parallel
+from skyledger.sources import deliveries
 from skyledger.sources.parquet_copy import copy_of_deliveries
-from skyledger.sources.tables import read_tables
+from skyledger.sources.tables import has_parquet, read_table, read_tables
 from skyledger.storage.database import Database, open_target
 from skyledger.storage.folders import output_folder
 from skyledger.storage.stages import Stages
@@ -58,16 +59,16 @@ def run_whole_job_on_export(
     output_dir: str | None = None,
     database: Database | None = None,
     run_id: str | None = None,
-    multiline: bool = False,
 ) -> DataFrame:
-    """Run the whole job on a folder that holds flights*.csv, airlines.csv and airports.csv.
+    """Run the whole job on an export: flights*.csv, airlines.csv and airports.csv.
 
-    For flights that come as a few large files of one layout rather than as many deliveries.
+    For flights that come as a few large files rather than as many deliveries. The files may also
+    lie in the tables ``flight_export`` and ``lookup_files``.
     """
     output_dir = output_folder(spark, output_dir)
-    airlines, airports = read_tables(spark, data_dir, "airlines", "airports")
+    airlines, airports = _lists_of_export(spark, data_dir)
     results = run_stages(
-        lambda: ingest_export(spark, data_dir, output_dir, multiline),
+        lambda: ingest_export(spark, data_dir, output_dir),
         airlines,
         airports,
         open_target(spark, output_dir, database),
@@ -155,6 +156,16 @@ def progress(results: dict[str, DataFrame], stages: Stages) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
+def _lists_of_export(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    if not has_parquet(spark, data_dir, "lookup_files"):
+        return read_tables(spark, data_dir, "airlines", "airports")
+    files = read_table(spark, data_dir, "lookup_files")
+    return [
+        deliveries.read_airlines(files.where(files.file_name == "airlines.csv")),
+        deliveries.read_airports(files.where(files.file_name == "airports.csv")),
+    ]
+
+
 def _stages(spark: SparkSession, output_dir: str, run_id: str | None) -> Stages:
     run_id = run_id or uuid.uuid4().hex
     log.info("Run %s writes to %s", run_id, output_dir)

@@ -45,6 +45,9 @@ FLIGHT_TYPES = {
 FLIGHT_COLUMNS = list(FLIGHT_TYPES)
 NUMBER_COLUMNS = [name for name, kind in FLIGHT_TYPES.items() if isinstance(kind, NumericType)]
 
+# Parsed from CSV, every number is a double, so that no value is cut or lost.
+PARSED_FLIGHT_TYPES = FLIGHT_TYPES | dict.fromkeys(NUMBER_COLUMNS, DoubleType())
+
 # The key names a flight, but the export neither fills it always nor keeps it unique.
 FLIGHT_KEY = ["flight_date", "airline", "flight_number", "origin_airport"]
 ROUTE = ["origin_airport", "destination_airport"]
@@ -83,6 +86,7 @@ TABLES = {
         delivered_at=TimestampType(),
         csv_bytes=BinaryType(),
     ),
+    "flight_export": schema_of(piece_id=LongType(), file_id=LongType(), csv_bytes=BinaryType()),
     "lookup_files": schema_of(file_name=StringType(), csv_bytes=BinaryType()),
     "airlines": schema_of(iata_code=StringType(), airline=StringType()),
     "airports": schema_of(

@@ -1,134 +1,69 @@
-"""Large CSV exports of one layout, read by Spark's own CSV reader and bound to columns by name.
+"""CSV exports, bound to columns by name and read without loss.
 
-A UTF-8 or UTF-16LE file is split among tasks, whatever its size. Only ``multiline``, which allows
-line breaks inside quotes, makes one task read each file from end to end.
+An export is the CSV files at a path or pattern, or a ``.parquet`` table of their pieces. Every file
+may have its own encoding, header and line ends, and line breaks inside quotes. All are split among
+tasks, whatever their size. UTF-8 and UTF-16LE are told apart; other encodings have to be named.
 """
 
-import codecs
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from skyledger.operators.casting import cast_airports, cast_flights, has_bad_value
-from skyledger.schemas import AIRLINE_HEADER, AIRPORT_HEADER, FLIGHT_COLUMNS, FLIGHT_HEADER
-from skyledger.storage.folders import Location
-
-# Quotes are escaped by doubling, and spaces belong to their field.
-_KEEP_AS_WRITTEN = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
+
+from skyledger.operators.casting import cast_flights, has_bad_value
+from skyledger.operators.file_checks import column_types
+from skyledger.schemas import FLIGHT_COLUMNS, FLIGHT_HEADER, TABLES
+from skyledger.sources import deliveries
+from skyledger.sources.csv_text import ascii_upper
+
+_TYPE_THAT_FITS = {
+    ("integer",): LongType(),
+    ("double",): DoubleType(),
+    ("double", "integer"): DoubleType(),
+    ("date",): DateType(),
 }
-_RAGGED = "_ragged_record"
-_HEADER_BYTES = 2**16
-
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Path, time of last change and length of the files at a path or glob; none is opened."""
-    return spark.read.format("binaryFile").load(path).drop("content")
 
+def open_export(spark: SparkSession, path: str) -> DataFrame:
+    """The export in a form that ``deliveries`` reads."""
+    if path.endswith(".parquet"):
+        return spark.read.schema(TABLES["flight_export"]).parquet(path)
+    return deliveries.read_delivery_folder(spark.read, path)
 
-def detect_encoding(spark: SparkSession, path: str) -> str:
-    """UTF-16LE or UTF-8, by the first bytes of the largest file.
 
-    Trying UTF-8 first would not do: read as UTF-8, a UTF-16 file gives garbage and no error.
-    """
-    return _encoding_of(_first_bytes(spark, path))
+def infer_schema(spark: SparkSession, path: str, encoding: str | None = None) -> StructType:
+    """The columns of all headers, each with the narrowest type that fits all its values."""
+    per_file = column_types(open_export(spark, path), encoding)
+    columns = per_file.groupBy(ascii_upper(F.col("column_name"))).agg(
+        F.min(F.struct("file_id", "position", "column_name")).alias("first"),
+        F.expr("sort_array(collect_set(inferred_type) FILTER (WHERE value_count > 0)) AS seen"),
+    )
+    found = columns.orderBy("first").select("first.column_name", "seen").collect()
+    return StructType(
+        [StructField(name, _TYPE_THAT_FITS.get(tuple(seen), StringType())) for name, seen in found]
+    )
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    encoding: str | None = None,
-    multiline: bool = False,
-    infer_types: bool = False,
+    spark: SparkSession, path: str, encoding: str | None = None, infer_types: bool = False
 ) -> DataFrame:
-    """The files under their own header names, as text unless ``infer_types`` pays for a pass."""
-    options = _options(spark, path, encoding, multiline)
-    rows = spark.read.options(**options).csv(path, inferSchema=infer_types)
-    return rows.toDF(*map(_plain, rows.columns))
-
-
-def read_text(
-    spark: SparkSession,
-    path: str,
-    header_names: Mapping[str, str],
-    encoding: str | None = None,
-    multiline: bool = False,
-) -> DataFrame:
-    """A text column for each entry of ``header_names``, found ignoring case; null if absent.
-
-    ``is_ragged`` marks a record with too few or too many fields. ``record`` is the record's text:
-    as written if it is ragged, otherwise with only the quotes it needs. A file whose header
-    differs from the others fails the read, where it would otherwise shift its values.
-    """
-    options = _options(spark, path, encoding, multiline)
-    header = spark.read.options(**options).csv(path).schema
-    fields = [f"field_{i}" for i in range(len(header))]
-    field_of = {_plain(name).upper(): field for name, field in zip(header.names, fields)}
-    rows = spark.read.options(**options).csv(
-        path, header.add(_RAGGED, "string"), columnNameOfCorruptRecord=_RAGGED, enforceSchema=False
-    )
-    bound = [
-        F.expr(field_of.get(name.upper(), "string(NULL)")).alias(column)
-        for column, name in header_names.items()
-    ]
-    return rows.toDF(*fields, _RAGGED).select(
-        *bound,
-        F.isnotnull(_RAGGED).alias("is_ragged"),
-        F.coalesce(_RAGGED, F.to_csv(F.struct(*fields), _KEEP_AS_WRITTEN)).alias("record"),
+    """Any export under its own header names, as text or with the types of ``infer_schema``."""
+    schema = infer_schema(spark, path, encoding)
+    fields = {f"field_{place}": field for place, field in enumerate(schema)}
+    names = {column: field.name for column, field in fields.items()}
+    records = deliveries.read_records(open_export(spark, path), names, encoding)
+    return records.select(
+        [
+            F.col(column).cast(field.dataType if infer_types else "string").alias(field.name)
+            for column, field in fields.items()
+        ]
     )
 
 
-def read_flights(
-    spark: SparkSession, path: str, encoding: str | None = None, multiline: bool = False
-) -> DataFrame:
+def read_flights(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
     """Every record as a typed flight with double numbers.
 
-    ``corrupt_record`` holds the text of a record that is ragged or has an unreadable value. Spark
-    notices ragged records only while it reads all columns, so store the rows before counting them.
+    ``corrupt_record`` holds the text of a record that is ragged or has an unreadable value.
     """
-    text = read_text(spark, path, FLIGHT_HEADER, encoding, multiline)
-    corrupt = F.when(F.col("is_ragged") | has_bad_value(), F.col("record"))
+    text = deliveries.read_records(open_export(spark, path), FLIGHT_HEADER, encoding)
+    corrupt = F.when((F.col("surplus_fields") != 0) | has_bad_value(), F.col("record"))
     return cast_flights(text.select(*FLIGHT_COLUMNS, corrupt.alias("corrupt_record")))
-
-
-def read_airlines(spark: SparkSession, path: str) -> DataFrame:
-    """An airline list, in the columns of the ``airlines`` table."""
-    return read_text(spark, path, AIRLINE_HEADER, multiline=True).select(*AIRLINE_HEADER)
-
-
-def read_airports(spark: SparkSession, path: str) -> DataFrame:
-    """An airport list, in the columns of the ``airports`` table."""
-    text = read_text(spark, path, AIRPORT_HEADER, multiline=True)
-    return cast_airports(text.select(*AIRPORT_HEADER))
-
-
-def _plain(header_name: str) -> str:
-    return header_name.removeprefix("\N{BYTE ORDER MARK}")
-
-
-def _first_bytes(spark: SparkSession, path: str) -> bytes:
-    largest = list_files(spark, path).orderBy(F.desc("length"), "path").first()
-    return Location(spark, largest.path).first_bytes(_HEADER_BYTES) if largest else b""
-
-
-def _encoding_of(start: bytes) -> str:
-    is_utf16 = start.startswith(codecs.BOM_UTF16_LE) or start[1:2] == b"\x00"
-    return "UTF-16LE" if is_utf16 else "UTF-8"
-
-
-def _options(
-    spark: SparkSession, path: str, encoding: str | None, multiline: bool
-) -> dict[str, str | bool]:
-    start = _first_bytes(spark, path)
-    encoding = encoding or _encoding_of(start)
-    options = {"header": True, "encoding": encoding, "multiLine": multiline, **_KEEP_AS_WRITTEN}
-    # Left to itself, Spark finds line ends in the middle of a file only if they are single bytes.
-    if codecs.lookup(encoding).name == "utf-16-le" and not multiline:
-        header_line, _, _ = start.decode(encoding, "replace").partition("\n")
-        options["lineSep"] = "\r\n" if header_line.endswith("\r") else "\n"
-    elif len("\n".encode(encoding)) > 1:
-        options["multiLine"] = True
-    return options

@@ -1,11 +1,9 @@
-"""Delivered CSV files, held as one row per file with its content in ``csv_bytes``.
+"""Reading CSV files record by record, each bound to the header of its own file.
 
-Spark's CSV reader takes one encoding and one column order for a whole read, while every delivery
-brings its own. So the bytes are decoded and split by column expressions, and each record is bound
-to the header of its own file. For large files of one layout see ``csv_export``.
+The files are the rows of a DataFrame, in one of three forms: with their whole content in
+``csv_bytes``; cut into pieces, with a ``piece_id`` too; or left on storage, at ``file_uri``.
 """
 
-import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
@@ -14,26 +12,18 @@ from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.operators.casting import cast_airports, cast_flights
 from skyledger.schemas import AIRLINE_HEADER, AIRPORT_HEADER, FLIGHT_HEADER
-from skyledger.session import default_settings
+from skyledger.sources import csv_files, csv_pieces, csv_text
 
-LARGE_FILE_BYTES = 2**19
 RECORDS_PER_BLOCK = 2_000
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
-
-# Repeats are possessive: Java then matches without backtracking and without recursion, whatever
-# the length of a record. A quote opens a quoted stretch only at the start of a field or right
-# after another stretch, so a stray quote does not swallow the lines that follow it.
-_RECORD = r'(?:[^"\r\n]++|(?<![^,\n"])"[^"]*+"|"|\r(?!\n))++'
-
-# The group is what stands between a field's quotes, or the whole field if it is not quoted.
-_FIELD_AND_COMMA = r'"?((?<=")(?:[^"]++|"")*+(?=",)|(?<!")[^,]*+)"?,'
+_CONTENT = ["csv_bytes", "piece_id", "file_uri"]
 
 
 def read_delivery_folder(
     reader: DataFrameReader | DataStreamReader, path: str, pattern: str = "*"
 ) -> DataFrame:
-    """The files in and below a landing folder as deliveries, dated by their last change.
+    """The files in and below a landing folder, dated by their last change; none is opened.
 
     A stream reads each path once, so a name that is delivered again needs a new subfolder.
     """
@@ -44,90 +34,70 @@ def read_delivery_folder(
         F.xxhash64("path", "modificationTime", "length").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("delivered_at"),
-        F.col("content").alias("csv_bytes"),
+        F.col("_metadata.file_path").alias("file_uri"),
     )
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Name and id of the last delivery of each file name; the greater id breaks a tie."""
-    latest = F.max(F.struct("delivered_at", "file_id"))
-    return deliveries.groupBy("file_name").agg(latest["file_id"].alias("file_id"))
-
-
-def is_utf16() -> Column:
-    """The file starts with the UTF-16LE byte-order mark or with an ASCII character of two bytes."""
-    return _holds(b"\xff\xfe") | _holds(b"\x00", position=2)
-
-
-def has_byte_order_mark() -> Column:
-    """The file starts with the mark of UTF-16LE or of UTF-8."""
-    return _holds(b"\xff\xfe") | _holds(b"\xef\xbb\xbf")
-
+    """Name, time and id of the last delivery of each file name; the greater id breaks a tie."""
+    latest = F.max(F.struct("delivered_at", "file_id")).alias("latest")
+    return deliveries.groupBy("file_name").agg(latest).select("file_name", "latest.*")
 
-def header_index(name: Column) -> Column:
-    """Where the upper-case ``name`` first stands in an opened file's header, from 0; else -1."""
-    return F.array_position("upper_header", name).cast("int") - 1
 
+def open_files(deliveries: DataFrame, encoding: str | None = None) -> DataFrame:
+    """Add ``encoding``, ``has_bom`` and the arrays ``header`` and ``upper_header`` to whole files.
 
-def split_fields(record: Column) -> Column:
-    """The fields of a record without their quotes; an empty one is null."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    fields = F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-    return F.transform(fields, _unescaped)
-
-
-def open_files(deliveries: DataFrame) -> DataFrame:
-    """Replace ``csv_bytes`` by the arrays ``header``, ``upper_header`` and ``records``.
-
-    Records are as written, without line ends; blank lines are skipped. Bytes that cannot be
-    decoded become U+FFFD, so one damaged file does not fail the job.
+    Only for files on storage can an ``encoding`` be named. Bytes are replaced by their ``text``.
     """
-    utf8 = F.make_valid_utf8(F.col("csv_bytes").cast("string"))
-    decoded = F.when(is_utf16(), F.decode("csv_bytes", "UTF-16LE")).otherwise(utf8)
-    # Spark reads this setting when it resolves ``decode``, not when it runs it.
-    with default_settings(deliveries.sparkSession, {"spark.sql.legacy.codingErrorAction": "true"}):
-        files = deliveries.withColumn("text", F.ltrim(decoded, F.lit("\N{BYTE ORDER MARK}")))
-    # The header does not come from ``lines``, so a job that needs only headers splits no file.
-    names = split_fields(F.regexp_substr("text", F.lit(_RECORD)))
-    header = F.coalesce(F.transform(names, lambda name: F.ifnull(name, F.lit(""))), F.array())
-    return (
-        files.withColumns({"header": header, "lines": _lines(F.col("text"))})
-        .withColumn("upper_header", F.transform("header", _ascii_upper))
-        .withColumn("records", F.slice("lines", 2, F.size("lines")))
-        .drop("csv_bytes", "text", "lines")
-    )
-
-
-def read_blocks(deliveries: DataFrame) -> DataFrame:
-    """As ``open_files``, but a large file becomes several rows that are spread over the cluster.
-
-    Splitting and typing fields costs far more than finding line ends, so this keeps one large
-    delivery from holding up a job. Small files are parsed where they are read, without a shuffle.
+    if "file_uri" in deliveries.columns:
+        return csv_text.with_header(csv_files.open_files(deliveries, encoding))
+    content = F.col("csv_bytes")
+    files = deliveries.withColumn("encoding", csv_text.encoding_of(content))
+    files = files.withColumn("has_bom", csv_text.has_byte_order_mark(content))
+    files = csv_text.decode(files, [csv_text.UTF8, csv_text.UTF16])
+    files = files.withColumn("text", F.ltrim("text", F.lit(csv_text.BYTE_ORDER_MARK)))
+    header_line = F.regexp_substr("text", F.lit(csv_text.RECORD))
+    return csv_text.with_header(files.withColumn("header_line", header_line))
+
+
+def read_lines(deliveries: DataFrame, *per_file: Column, encoding: str | None = None) -> DataFrame:
+    """Every ``record`` as written, its file's columns and what ``per_file`` makes of its header.
+
+    Blank lines are skipped. Rows with a null record stand for none, so that a file with just a
+    header shows too. A large file is spread over the cluster before its fields are split, which
+    costs far more than finding its line ends.
     """
-    files = open_files(deliveries.withColumn("is_large", F.length("csv_bytes") > LARGE_FILE_BYTES))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(RECORDS_PER_BLOCK))
-    blocks = F.transform(starts, lambda start: F.slice("records", start, RECORDS_PER_BLOCK))
-    spread = files.where("is_large").withColumn("records", F.explode(blocks)).hint("rebalance")
-    return files.where("NOT is_large").unionByName(spread).drop("is_large")
-
-
-def read_records(deliveries: DataFrame, header_names: Mapping[str, str]) -> DataFrame:
+    described = [*deliveries.drop(*_CONTENT).columns, *per_file]
+    # For a plain explode Spark adds a filter on the array, which would split each file twice more.
+    record = F.explode_outer("records")
+    if "file_uri" in deliveries.columns:
+        files = open_files(deliveries, encoding)
+        singles, blocks = csv_files.read_contents(files)
+        lines = singles.union(blocks.select("file_uri", record))
+        about = F.broadcast(files.select("file_uri", *described))
+        return lines.join(about, "file_uri").drop("file_uri")
+    if "piece_id" in deliveries.columns:
+        blocks = csv_text.with_header(csv_pieces.read_blocks(deliveries, encoding))
+    else:
+        blocks = _cut_into_blocks(open_files(deliveries))
+    return blocks.select(*described, "records").withColumn("record", record).drop("records")
+
+
+def read_records(
+    deliveries: DataFrame, header_names: Mapping[str, str], encoding: str | None = None
+) -> DataFrame:
     """One row per record, with a text column for each entry of ``header_names``.
 
     Names match ignoring case. Absent columns and missing or empty fields are null. Each row also
     has its file's columns, the ``record`` as written, and ``surplus_fields``: its number of fields
     minus that of its header.
     """
-    carried = deliveries.drop("csv_bytes").columns
-    wanted = F.lit([name.upper() for name in header_names.values()])
-    places = F.transform(wanted, header_index)
-    blocks = read_blocks(deliveries).select(
-        *carried, "records", places.alias("places"), F.size("header").alias("width")
-    )
-    # For a plain explode Spark adds a filter on the array, which would split each file twice more.
-    records = blocks.withColumn("record", F.explode_outer("records")).where(F.isnotnull("record"))
-    return records.withColumn("fields", split_fields(F.col("record"))).selectExpr(
-        *carried,
+    wanted = F.lit(list(header_names.values())).cast("array<string>")
+    places = F.transform(wanted, lambda name: csv_text.header_index(csv_text.ascii_upper(name)))
+    per_file = [places.alias("places"), F.size("header").alias("width")]
+    records = read_lines(deliveries, *per_file, encoding=encoding).where(F.isnotnull("record"))
+    return records.withColumn("fields", csv_text.split_fields(F.col("record"))).selectExpr(
+        *deliveries.drop(*_CONTENT).columns,
         *(f"get(fields, get(places, {i})) AS {column}" for i, column in enumerate(header_names)),
         "record",
         "size(fields) - width AS surplus_fields",
@@ -136,35 +106,22 @@ def read_records(deliveries: DataFrame, header_names: Mapping[str, str]) -> Data
 
 def read_flights(deliveries: DataFrame, source: str = "file_id") -> DataFrame:
     """Every record as a typed flight with double numbers, led by its file's ``source`` column."""
-    records = read_records(deliveries.select(source, "csv_bytes"), FLIGHT_HEADER)
-    return cast_flights(records.drop("record", "surplus_fields"))
+    return cast_flights(read_records(deliveries, FLIGHT_HEADER).select(source, *FLIGHT_HEADER))
 
 
 def read_airlines(deliveries: DataFrame) -> DataFrame:
     """The records of delivered airline lists. Codes stay text even if they look like numbers."""
-    return read_records(deliveries.select("csv_bytes"), AIRLINE_HEADER).select(*AIRLINE_HEADER)
+    return read_records(deliveries, AIRLINE_HEADER).select(*AIRLINE_HEADER)
 
 
 def read_airports(deliveries: DataFrame) -> DataFrame:
     """The records of delivered airport lists, with typed coordinates."""
-    records = read_records(deliveries.select("csv_bytes"), AIRPORT_HEADER)
-    return cast_airports(records.select(*AIRPORT_HEADER))
-
-
-def _holds(expected: bytes, position: int = 1) -> Column:
-    return F.substring("csv_bytes", position, len(expected)) == F.lit(expected)
-
-
-def _lines(text: Column) -> Column:
-    """The header line and the records. A file without quotes needs no regular expression."""
-    plain = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
-    quoted = F.regexp_extract_all(text, F.lit(_RECORD), 0)
-    return F.when(text.contains('"'), quoted).otherwise(plain)
-
-
-def _ascii_upper(name: Column) -> Column:
-    return F.translate(name, string.ascii_lowercase, string.ascii_uppercase)
+    return cast_airports(read_records(deliveries, AIRPORT_HEADER).select(*AIRPORT_HEADER))
 
 
-def _unescaped(field: Column) -> Column:
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+def _cut_into_blocks(files: DataFrame) -> DataFrame:
+    files = files.withColumn("lines", csv_text.split_records(F.col("text")))
+    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(RECORDS_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("lines", start, RECORDS_PER_BLOCK))
+    cut = files.withColumn("records", F.explode_outer(blocks))
+    return cut.drop("text", "lines").hint("rebalance")

@@ -1,6 +1,10 @@
-"""A typed Parquet copy of CSV flights, built on first use and whenever the source changes."""
+"""A typed Parquet copy of CSV flights, built on first use and whenever the source changes.
+
+A finished copy holds an empty file whose name states its source and its own size in bytes.
+"""
 
 import logging
+import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -8,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.sources import csv_export, deliveries
-from skyledger.storage.versioned import VersionedTable
+from skyledger.storage.folders import Location, shared_root
+from skyledger.storage.plain import publish
 
 log = logging.getLogger(__name__)
 
@@ -22,31 +27,45 @@ class Copy(NamedTuple):
 
 def copy_of_deliveries(files: DataFrame, copy_path: str) -> Copy:
     """The records of delivered files. A new delivery is a change even if its bytes are the same."""
-    listing = files.select("file_id", "file_name", "delivered_at")
-    return _read_through(copy_path, listing, lambda: deliveries.read_flights(files))
+    return _read_through(copy_path, files, lambda: deliveries.read_flights(files))
+
 
+def copy_of_export(spark: SparkSession, path: str, copy_path: str | None = None) -> Copy:
+    """The records of a CSV export, judged current by its files' names, lengths and times.
 
-def copy_of_export(spark: SparkSession, path: str, copy_path: str, multiline: bool = False) -> Copy:
-    """The records of a CSV export, judged current by its files' names, lengths and times."""
-    listing = csv_export.list_files(spark, path).withColumn("multiline", F.lit(multiline))
-    return _read_through(
-        copy_path, listing, lambda: csv_export.read_flights(spark, path, multiline=multiline)
-    )
+    Without a ``copy_path`` the copy lies in the shared folder, where every job finds it.
+    """
+    listing = deliveries.read_delivery_folder(spark.read, path)
+    return _read_through(copy_path, listing, lambda: csv_export.read_flights(spark, path))
 
 
-def _read_through(copy_path: str, listing: DataFrame, parse: Callable[[], DataFrame]) -> Copy:
-    table = VersionedTable(listing.sparkSession, copy_path)
-    source = _fingerprint(listing)
-    commits = table.commits()
-    if commits and commits[-1].label == source and table.is_intact():
+def _read_through(copy_path: str | None, files: DataFrame, parse: Callable[[], DataFrame]) -> Copy:
+    spark, source = files.sparkSession, _fingerprint(files)
+    copy_path = copy_path or _shared_copy_path(spark, source)
+    if _seal(spark, copy_path, source).exists():
         log.info("The Parquet copy at %s is current", copy_path)
-        return Copy(table.read(), rebuilt=False)
+        return Copy(spark.read.parquet(copy_path), rebuilt=False)
     log.info("Building the Parquet copy at %s", copy_path)
-    return Copy(table.replace(parse(), label=source), rebuilt=True)
+    flights = publish(parse(), copy_path)
+    _seal(spark, copy_path, source).create_marker()
+    return Copy(flights, rebuilt=True)
+
+
+def _shared_copy_path(spark: SparkSession, source: str) -> str:
+    """A finished copy of the source, or else a new path, so that jobs side by side do not clash."""
+    folder = f"{shared_root(spark).rstrip('/')}/skyledger/copies/{source}"
+    paths = (f"{folder}/{name}" for name in sorted(Location(spark, folder).names()))
+    finished = (path for path in paths if _seal(spark, path, source).exists())
+    return next(finished, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _seal(spark: SparkSession, copy_path: str, source: str) -> Location:
+    folder = Location(spark, copy_path)
+    return folder / f"_copy-of-{source}-in-{folder.size()}-bytes"
 
 
-def _fingerprint(listing: DataFrame) -> str:
-    """A short text that changes with any row of the listing, but not with their order."""
-    checksum = F.sum(F.xxhash64(*listing.columns).cast("decimal(38)"))
-    files, total = listing.agg(F.count("*"), checksum).first()
-    return f"{files}-files-{int(total or 0) % 2**64:016x}"
+def _fingerprint(files: DataFrame) -> str:
+    """A short text that changes with any of the files, but not with their order."""
+    checksum = F.sum(F.xxhash64("file_id", "file_name", "delivered_at").cast("decimal(38)"))
+    count, total = files.agg(F.count("*"), checksum).first()
+    return f"{count}-files-{int(total or 0) % 2**64:016x}"

@@ -5,11 +5,13 @@ the folder's CSV files: ``flights*.csv``, ``airlines.csv`` and ``airports.csv``.
 feed and the extract of the target table have no such form.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from skyledger.schemas import FLIGHT_HEADER, TABLES
-from skyledger.sources import csv_export, deliveries
+from skyledger.schemas import FLIGHT_COLUMNS, FLIGHT_HEADER, FLIGHT_TYPES, TABLES
+from skyledger.sources import deliveries
+from skyledger.sources.parquet_copy import copy_of_export
 from skyledger.storage.folders import Location
 
 FLIGHT_FILES = "flights*.csv"
@@ -21,12 +23,21 @@ def has_parquet(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Location(spark, f"{data_dir}/{name}.parquet").exists()
 
 
+def export_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the folder's flight export is: in the table of its pieces, or else in CSV files."""
+    in_pieces = has_parquet(spark, data_dir, "flight_export")
+    return f"{data_dir}/{'flight_export.parquet' if in_pieces else FLIGHT_FILES}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table with its declared schema, so that no job is spent on inferring it."""
+    """One input table with its declared schema, so that no job is spent on inferring it.
+
+    CSV flights are parsed once into a Parquet copy in the shared folder, and keep their delays as
+    doubles. Tables of files name each CSV file by ``file_uri`` and leave its bytes where they are.
+    """
     if has_parquet(spark, data_dir, name):
         return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-    declared = [F.col(field.name).try_cast(field.dataType) for field in TABLES[name]]
-    return _read_from_csv(spark, data_dir, name).select(*declared)
+    return _read_from_csv(spark, data_dir, name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -51,17 +62,32 @@ def stream_table(
 
 
 def _read_from_csv(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    def files(pattern: str) -> DataFrame:
+        return deliveries.read_delivery_folder(spark.read, f"{data_dir}/{pattern}")
+
     match name:
         case "flights":
-            return csv_export.read_flights(spark, f"{data_dir}/{FLIGHT_FILES}")
+            copy = copy_of_export(spark, f"{data_dir}/{FLIGHT_FILES}")
+            return copy.flights.select(*map(_in_declared_type, FLIGHT_COLUMNS))
         case "flights_text":
-            return csv_export.read_text(spark, f"{data_dir}/{FLIGHT_FILES}", FLIGHT_HEADER)
+            return deliveries.read_records(files(FLIGHT_FILES), FLIGHT_HEADER)[FLIGHT_COLUMNS]
         case "airlines":
-            return csv_export.read_airlines(spark, f"{data_dir}/airlines.csv")
+            return deliveries.read_airlines(files("airlines.csv"))
         case "airports":
-            return csv_export.read_airports(spark, f"{data_dir}/airports.csv")
+            return deliveries.read_airports(files("airports.csv"))
         case "flight_files":
             return deliveries.read_delivery_folder(spark.read, data_dir, FLIGHT_FILES)
+        case "flight_export":
+            return files(FLIGHT_FILES)
         case "lookup_files":
-            return deliveries.read_delivery_folder(spark.read, f"{data_dir}/air{{lines,ports}}.csv")
+            return files("air{lines,ports}.csv")
     raise FileNotFoundError(f"{data_dir} holds no {name}.parquet")
+
+
+def _in_declared_type(name: str) -> Column:
+    """Delays keep their fractions. Hour 9.5 lies in hour 9; a flag or a count of 9.5 is null."""
+    value, kind = F.col(name), FLIGHT_TYPES[name]
+    if name.endswith("_delay") or not isinstance(kind, IntegralType):
+        return value
+    whole = F.floor(value) if name.endswith("_hour") else F.when(value == F.floor(value), value)
+    return whole.try_cast(kind).alias(name)

@@ -1 +1 @@
-"""Where results go: shared folders, versioned Parquet tables and the target table."""
+"""Where results go: shared folders, plain and versioned Parquet tables, and the target table."""

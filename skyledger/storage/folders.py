@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial
+from functools import cache, partial
+from pathlib import Path
 from typing import Self
 from weakref import WeakKeyDictionary
 
@@ -62,6 +63,21 @@ class Location:
         """Create an empty file here; fail if there is one already."""
         self._files.create(self._path, False).close()
 
+    def create_folder(self) -> None:
+        """Make sure that there is a folder here."""
+        self._files.mkdirs(self._path)
+
+    def move_to(self, target: Self) -> None:
+        """Rename this file or folder to a path that is not in use."""
+        if not self._files.exists(parent := target._path.getParent()):
+            self._files.mkdirs(parent)
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self._path} to {target._path}")
+
+    def remove(self) -> None:
+        """Delete a file or folder that the caller has made itself in this run."""
+        self._files.delete(self._path, True)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back on a temporary one."""
@@ -71,8 +87,12 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="skyledger-")).as_uri()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -113,7 +133,7 @@ def discard(*stored: DataFrame) -> None:
     """
     for rows in stored:
         if (folder := _scratch_folders.pop(rows, None)) is not None:
-            folder._files.delete(folder._path, True)
+            folder.remove()
 
 
 @contextmanager
@@ -130,4 +150,4 @@ def short_lived_scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
     finally:
         _short_lived.reset(outer)
         for folder in made:
-            folder._files.delete(folder._path, True)
+            folder.remove()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from skyledger.storage.versioned import publish
+from skyledger.storage.plain import publish
 
 
 def quarantine_path(output_dir: str, name: str) -> str:

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
+from skyledger.operators.numbering import with_row_numbers
 from skyledger.schemas import DELAY_CAUSES, FLIGHT_COLUMNS, FLIGHT_TYPES, schema_of
-from skyledger.storage.versioned import VersionedTable, publish
+from skyledger.storage.folders import short_lived_scratch
+from skyledger.storage.versioned import VersionedTable
 
 # What the target calls each flight column.
 TARGET_NAMES = {name: name for name in FLIGHT_COLUMNS} | {"flight_date": "date"}
@@ -111,10 +113,14 @@ class ParquetTarget(Target):
     def read(self) -> DataFrame:
         return self._initial if self._holds_initial_rows() else self._table.read()
 
+    @short_lived_scratch()
     def replace(self, rows: DataFrame) -> None:
         self._table.replace(self._with_new_ids(rows))
 
+    @short_lived_scratch()
     def append(self, rows: DataFrame, batch: str = "") -> None:
+        if self._table.has_written(batch):
+            return
         added = self._with_new_ids(rows)
         if self._holds_initial_rows():
             added = added.unionByName(self._initial)
@@ -122,15 +128,15 @@ class ParquetTarget(Target):
 
     def keep_only(self, rows: DataFrame) -> DataFrame:
         # The table is read with its own schema, so further columns in its files do no harm.
-        return publish(rows, self._table.path)
+        return VersionedTable(rows.sparkSession, self._table.path).replace(rows)
 
     def _holds_initial_rows(self) -> bool:
         return self._initial is not None and not self._table.exists()
 
     def _with_new_ids(self, rows: DataFrame) -> DataFrame:
-        # Each task numbers its rows in a range of its own: ids have gaps but need no shuffle.
-        new_id = F.monotonically_increasing_id() + (self._last_id() + 1)
-        return self._conform(rows).select(new_id.alias("id"), "*")
+        new_id = F.col("id") + self._last_id() + 1
+        numbered = with_row_numbers(self._conform(rows), "id")
+        return numbered.select(new_id.alias("id"), *self.layout.types)
 
     def _last_id(self) -> int:
         # Ids rise from write to write, so only the newest write that has rows is read.

@@ -1,17 +1,14 @@
-"""Parquet tables whose writes take effect wholly or not at all.
+"""Parquet tables whose rows stay readable while a job replaces them, as in a database.
 
-Spark's overwrite mode deletes the old data before the new data exists, and its append mode doubles
-rows when a job is repeated. Here every write goes to a new folder and counts only once an empty
-marker file names it::
+Every write goes to a new folder and counts only once an empty marker file names it::
 
     rows/version=7/     the rows written, as plain Parquet
-    keys/version=7/     for a merge, the keys whose earlier rows it replaces
-    commits/7.merge.<bytes>.<label>
+    commits/7.append.<label>
 
-Nothing is ever overwritten or deleted. A table takes one writer at a time.
+Nothing is ever overwritten or deleted. A table takes one writer at a time. The target table and the
+results of stages are kept this way; what other programs are to read is a ``PlainTable``.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,149 +16,90 @@ from pyspark.sql.types import StructType
 
 from skyledger.storage.folders import Location
 
-COMPACTION_INTERVAL = 16
-
 
 class Commit(NamedTuple):
     """A finished write."""
 
     version: int
     kind: str
-    size: int
     label: str
 
 
 class VersionedTable:
-    """A Parquet table in shared storage with all-or-nothing replace, append and merge.
+    """A Parquet table in shared storage with all-or-nothing replace and append.
 
-    Every write returns the rows it wrote, as read back. An append or merge whose ``label`` is
-    already committed is not written again, which makes a replayed batch harmless.
+    Every write returns the rows it wrote, as read back. An append whose ``label`` is already
+    committed is not written again, which makes a replayed batch harmless.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | None = None,
-        partition_by: Sequence[str] = (),
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.path = path
         self._root = Location(spark, path)
         self._schema = schema
-        self._partition_by = partition_by
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        markers = (name.split(".", 3) for name in self._location("commits").names())
-        return sorted(Commit(int(n), kind, int(size), label) for n, kind, size, label in markers)
+        markers = (name.split(".", 2) for name in (self._root / "commits").names())
+        return sorted(Commit(int(version), kind, label) for version, kind, label in markers)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self.commits())
 
-    def is_intact(self) -> bool:
-        """Whether the current versions still hold all the bytes they were committed with."""
-        return all(
-            self._location(f"rows/version={commit.version}").size() == commit.size
-            for commit in self._current()
-        )
+    def has_written(self, label: str) -> bool:
+        """Whether the write with this label has finished."""
+        return bool(label) and any(commit.label == label for commit in self.commits())
 
     def read(self) -> DataFrame:
         """The table's rows. Later writes do not change a DataFrame once it is returned."""
         current = self._current()
         if not current and self._schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        rows = self._scan("rows", current, self._schema)
-        merges = [commit for commit in current[1:] if commit.kind == "merge"]
-        if merges:
-            keys = self._scan("keys", merges, None)
-            same_key = [rows[name].eqNullSafe(keys[name]) for name in keys.drop("version").columns]
-            rows = rows.join(keys, [*same_key, rows.version < keys.version], "left_anti")
-        return self._table_columns(rows)
+        return self._scan(current)
 
     def written_by(self, commit: Commit) -> DataFrame:
         """The rows of one write."""
-        return self._table_columns(self._scan("rows", [commit], self._schema))
+        return self._scan([commit])
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content."""
-        return self._write("replace", rows, label)
+        return self._write("replace", rows, "")
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows``."""
         return self._write("append", rows, label)
 
-    def merge(self, rows: DataFrame, keys: DataFrame | list[str], label: str = "") -> DataFrame:
-        """Take out the rows that match a row of ``keys``, null matching null, and add ``rows``.
-
-        A list of column names stands for those columns of ``rows``, which makes this an upsert.
-        Only the change is written. Once the changes outweigh the rest, the table is rewritten in
-        one piece, so reading stays cheap and each row is rewritten only a few times.
-        """
-        written = self._write("merge", rows, label, keys)
-        base, *changes = self._current()
-        is_due = changes and len(changes) % COMPACTION_INTERVAL == 0
-        if is_due and sum(change.size for change in changes) >= base.size:
-            self.replace(self.read())
-        return written
-
     def superseded(self) -> list[str]:
         """Folders of replaced and failed writes, which a retention policy may clear away."""
-        versions = [commit.version for commit in self._current()]
+        current = [commit.version for commit in self._current()]
         return [
-            f"{self.path}/{part}/version={version}"
-            for part in ("rows", "keys")
-            for version in self._versions(part)
-            if version not in versions and version < max(versions, default=0)
+            f"{self.path}/rows/version={version}"
+            for version in self._versions()
+            if version not in current and version < max(current, default=0)
         ]
 
-    def _write(
-        self, kind: str, rows: DataFrame, label: str, keys: DataFrame | list[str] | None = None
-    ) -> DataFrame:
+    def _write(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
         self._schema = self._schema or rows.schema
         commits = self.commits()
-        if label and kind != "replace":
-            for commit in commits:
-                if commit.label == label:
-                    # A stream saves its state only if its batch is computed, even on a replay.
-                    rows.write.format("noop").mode("append").save()
-                    return self.written_by(commit)
-        version = max([0, *self._versions("rows"), *(commit.version for commit in commits)]) + 1
-        folder = f"rows/version={version}"
-        rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{folder}")
-        commit = Commit(version, kind, self._location(folder).size(), label)
-        written = self.written_by(commit)
-        if keys is not None and commits:
-            keys = written.select(keys) if isinstance(keys, list) else keys
-            keys.write.parquet(f"{self.path}/keys/version={version}")
-        self._commit(commit)
-        return written
+        commit = next((commit for commit in commits if label and commit.label == label), None)
+        if commit is None:
+            version = max([0, *self._versions(), *(commit.version for commit in commits)]) + 1
+            rows.write.parquet(f"{self.path}/rows/version={version}")
+            self._commit(commit := Commit(version, kind, label))
+        return self.written_by(commit)
 
     def _commit(self, commit: Commit) -> None:
-        self._location("commits/" + ".".join(map(str, commit))).create_marker()
+        (self._root / "commits" / ".".join(map(str, commit))).create_marker()
 
     def _current(self) -> list[Commit]:
         commits = self.commits()
         start = max((commit.version for commit in commits if commit.kind == "replace"), default=0)
         return [commit for commit in commits if commit.version >= start]
 
-    def _versions(self, part: str) -> list[int]:
-        return sorted(int(name.removeprefix("version=")) for name in self._location(part).names())
-
-    def _scan(self, part: str, commits: list[Commit], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        if commits:
-            reader = reader.option("basePath", f"{self.path}/{part}")
-        return reader.parquet(*(f"{self.path}/{part}/version={c.version}" for c in commits))
-
-    def _table_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._schema.names) if self._schema else rows.drop("version")
-
-    def _location(self, name: str) -> Location:
-        return self._root / name
-
+    def _versions(self) -> list[int]:
+        return sorted(int(name.removeprefix("version=")) for name in (self._root / "rows").names())
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the content of the table at ``path`` and return them as read back."""
-    return VersionedTable(rows.sparkSession, path).replace(rows)
+    def _scan(self, commits: list[Commit]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*(f"{self.path}/rows/version={c.version}" for c in commits))

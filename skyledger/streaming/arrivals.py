@@ -1,23 +1,21 @@
 """Pairing each reported departure with its arrival.
 
 An outer join of two streams needs a watermark, which would drop late reports and hold back open
-flights. So the reports are kept in a journal, and each batch pairs again the departures it affects.
+flights. So each report is kept once in a journal by flight date, and a batch pairs its days again.
 """
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, TimestampType
 
 from skyledger.functions.measures import filled
-from skyledger.operators.days import on_days_of
 from skyledger.operators.sequences import with_last_before
 from skyledger.operators.skew import MAX_GROUP_ROWS, crowded_groups, partition_by_group
 from skyledger.schemas import FLIGHT_KEY, schema_of
-from skyledger.storage.folders import materialize
-from skyledger.storage.versioned import VersionedTable
-from skyledger.streaming.runner import StreamSettings, for_each_batch, run_streams
+from skyledger.storage.plain import PlainTable, work_folder
+from skyledger.streaming.runner import StreamSettings, follow_feed
 
 LONGEST_FLIGHT_MICROS = timedelta(hours=24) // timedelta(microseconds=1)
 _MICROS_PER_MINUTE = 60_000_000
@@ -28,6 +26,7 @@ _PAIRS = schema_of(
     departed_at=TimestampType(),
     arrival_id=LongType(),
     flight_minutes=DoubleType(),
+    flight_date=DateType(),
 )
 
 
@@ -64,28 +63,17 @@ def track_arrivals(messages: DataFrame, path: str, settings: StreamSettings) ->
     """Keep the table at ``path`` filled with every departure so far and its arrival, if any."""
     spark = messages.sparkSession
     reports = messages.where(F.col("kind").isin("departed", "arrived"))
-    reports = reports.select(*FLIGHT_KEY, "update_id", "kind", "event_at")
-    journal = VersionedTable(spark, f"{path}/journal", reports.schema)
-    table = VersionedTable(spark, path, _PAIRS)
-
-    def pair_again(batch: DataFrame, label: str) -> None:
-        fresh = journal.append(batch, label)
-        paired = _pair_affected(journal.read(), fresh) if table.exists() else with_arrival(fresh)
+    reports = reports.select(*FLIGHT_KEY, "update_id", "kind", "event_at", "sent_at")
+    table = PlainTable(spark, path, _PAIRS, "flight_date")
+    layout = reports.drop("sent_at").schema
+    journal = PlainTable(spark, f"{work_folder(path)}/journal", layout, "flight_date")
+
+    def pair_again(fresh: DataFrame, label: str) -> None:
+        days = journal.partitions_of(fresh)
+        journal.replace(fresh.drop("sent_at").unionByName(journal.read(days)), label, days)
+        paired = with_arrival(journal.read(days), MAX_GROUP_ROWS)
         paired = paired.withColumnsRenamed({"update_id": "departure_id", "event_at": "departed_at"})
-        table.merge(paired.select(_PAIRS.names), ["departure_id"], label)
-
-    run_streams(messages, settings, for_each_batch(reports, pair_again, path))
-    return table.read()
-
+        table.replace(paired, label, days)
 
-def _pair_affected(journal: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Pair the fresh departures, and the earlier ones that a fresh arrival could serve."""
-    at = F.unix_micros("event_at")
-    spans = fresh.groupBy(*FLIGHT_KEY).agg(F.min(at).alias("first"), F.max(at).alias("last"))
-    in_reach = at.between(
-        F.col("first") - LONGEST_FLIGHT_MICROS, F.col("last") + LONGEST_FLIGHT_MICROS
-    )
-    nearby = journal.where(on_days_of(fresh)).join(materialize(spans), FLIGHT_KEY).where(in_reach)
-    needed = nearby.where((F.col("kind") == "arrived") | (at <= F.col("last")))
-    keyless = fresh.where(~filled(*FLIGHT_KEY))
-    return with_arrival(materialize(needed.select(*fresh.columns).union(keyless)))
+    follow_feed(reports, path, settings, pair_again)
+    return table.read().drop("flight_date")

@@ -12,14 +12,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.flight import is_delayed
 from skyledger.functions.measures import filled
-from skyledger.storage.folders import materialize
-from skyledger.storage.versioned import VersionedTable
-from skyledger.streaming.runner import (
-    StreamSettings,
-    distinct_messages,
-    for_each_batch,
-    run_streams,
-)
+from skyledger.storage.plain import PlainTable
+from skyledger.streaming.runner import StreamSettings, follow_feed, utc_day
 
 MAX_PAUSE = timedelta(hours=2)
 
@@ -40,36 +34,33 @@ def join_bursts(bursts: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFram
 
 
 def track_delay_bursts(messages: DataFrame, path: str, settings: StreamSettings) -> DataFrame:
-    """Keep the table at ``path`` filled with every burst so far, open ones included."""
+    """Keep the table at ``path`` filled with every burst so far, open ones included.
+
+    The bursts lie by the day on which they end, and a batch rewrites the days within its reach.
+    """
     is_relevant = (F.col("kind") == "departed") & is_delayed() & filled("origin_airport")
-    needed = ["origin_airport", "event_at", "departure_delay"]
-    singles = distinct_messages(messages.where(is_relevant), needed, settings.horizon).select(
+    singles = messages.where(is_relevant).select(
+        "update_id",
+        "sent_at",
         "origin_airport",
         F.col("event_at").alias("first_at"),
         F.col("event_at").alias("last_at"),
         F.lit(1).cast("long").alias("delayed_flights"),
         F.col("departure_delay").cast("long").alias("delay_minutes"),
     )
-    table = VersionedTable(messages.sparkSession, path, singles.schema)
-
-    def fold_in(batch: DataFrame, label: str) -> None:
-        fresh = materialize(join_bursts(batch))
-        known = _within_reach(table.read(), fresh)
-        joined = join_bursts(known.unionByName(fresh))
-        table.merge(joined, known.select("origin_airport", "first_at"), label)
-
-    run_streams(messages, settings, for_each_batch(singles, fold_in, path))
-    return table.read()
-
-
-def _within_reach(bursts: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The bursts that lie near enough to their airport's ``fresh`` ones to be joined with any."""
-    reach = fresh.groupBy("origin_airport").agg(
-        (F.min(F.unix_micros("first_at")) - _micros(MAX_PAUSE)).alias("reach_from"),
-        (F.max(F.unix_micros("last_at")) + _micros(MAX_PAUSE)).alias("reach_to"),
-    )
-    is_near = "unix_micros(last_at) >= reach_from AND unix_micros(first_at) <= reach_to"
-    return bursts.join(reach, "origin_airport").where(is_near).select(*bursts.columns)
+    last_day = utc_day("last_at").alias("last_day")
+    layout = singles.drop("update_id", "sent_at").select("*", last_day).schema
+    table = PlainTable(messages.sparkSession, path, layout, "last_day")
+
+    def fold_in(fresh: DataFrame, label: str) -> None:
+        reach = F.timestamp_micros(F.min(F.unix_micros("first_at")) - _micros(MAX_PAUSE))
+        (day,) = fresh.select(reach.alias("reach")).select(F.unix_date(utc_day("reach"))).first()
+        recent = table.read().where(F.col("last_day") >= F.date_from_unix_date(F.lit(day)))
+        joined = join_bursts(fresh.unionByName(recent, allowMissingColumns=True))
+        table.replace(joined.select("*", last_day), label, table.partitions_of(recent))
+
+    follow_feed(singles, path, settings, fold_in)
+    return table.read().drop("last_day")
 
 
 def _micros(span: timedelta) -> int:

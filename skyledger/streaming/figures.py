@@ -1,40 +1,47 @@
 """Running figures over the status feed, each kept in a table and returned as it finally stands.
 
-Spark holds the aggregates as state and combines each task's rows before it shuffles them, so a hub
-or a large airline is no burden. No aggregate has a watermark: a late message is always counted.
+A batch is aggregated and added to the stored figures of the days that it touches. Spark combines
+each task's rows before it shuffles them, so a hub or a large airline is no burden. There is no
+watermark: a late message is always counted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.flight import mean_delay
 from skyledger.functions.measures import filled, percentage
-from skyledger.operators.delays import average_delay
 from skyledger.operators.lookups import with_airline_name
 from skyledger.operators.updates import winning_message
 from skyledger.schemas import FLIGHT_KEY
-from skyledger.storage.folders import materialize
-from skyledger.storage.versioned import VersionedTable
-from skyledger.streaming.runner import (
-    StreamSettings,
-    distinct_messages,
-    for_each_batch,
-    run_streams,
-    upsert_into,
-)
+from skyledger.storage.plain import PlainTable, work_folder
+from skyledger.streaming.runner import StreamSettings, follow_feed, utc_day
+
+_DELAYS = ["departure_delay", "arrival_delay"]
 
 
 def track_airline_delay(
     messages: DataFrame, airlines: DataFrame, path: str, settings: StreamSettings
 ) -> DataFrame:
     """Each airline's average delay over the arrivals reported so far, with its name."""
-    delays = ["departure_delay", "arrival_delay"]
-    arrivals = messages.where((F.col("kind") == "arrived") & filled(*delays))
-    arrivals = distinct_messages(arrivals, ["airline", *delays], settings.horizon)
-    figures = average_delay(arrivals, "airline").select("airline", "avg_delay", "flight_count")
-    figures = with_airline_name(figures, airlines)
-    table = VersionedTable(messages.sparkSession, path, figures.schema)
-    run_streams(messages, settings, upsert_into(table, figures, ["airline"]))
-    return table.read()
+    arrivals = messages.where((F.col("kind") == "arrived") & filled(*_DELAYS))
+    arrivals = arrivals.select("update_id", "sent_at", "airline", *_DELAYS)
+    share = ["airline", F.lit(1).alias("flight_count"), mean_delay().alias("total_delay")]
+
+    def add_up(shares: DataFrame) -> DataFrame:
+        figures = shares.groupBy("airline").agg(
+            (F.sum("total_delay") / F.sum("flight_count")).alias("avg_delay"),
+            F.sum("flight_count").alias("flight_count"),
+            F.sum("total_delay").alias("total_delay"),
+        )
+        return with_airline_name(figures, airlines)
+
+    table = PlainTable(messages.sparkSession, path, add_up(arrivals.select(*share)).schema)
+
+    def add(fresh: DataFrame, label: str) -> None:
+        table.replace(add_up(_with_stored(fresh.select(*share), table.read())), label)
+
+    follow_feed(arrivals, path, settings, add)
+    return table.read().drop("total_delay")
 
 
 def track_airport_cancellations(
@@ -45,63 +52,69 @@ def track_airport_cancellations(
     A message sent more than an hour after its event is late. It is counted apart from the others
     and kept whole in the table at ``late_path``.
     """
-    spark = messages.sparkSession
     reports = messages.where(F.col("kind").isin("departed", "cancelled"))
     is_late = F.col("sent_at") > F.col("event_at") + F.expr("INTERVAL 1 HOUR")
+    share = [
+        "origin_airport",
+        F.window("event_at", "6 hours")["start"].alias("period_start"),
+        utc_day("event_at").alias("day"),
+        (~is_late).cast("long").alias("total_flights"),
+        (~is_late & (F.col("kind") == "cancelled")).cast("long").alias("cancelled_flights"),
+        is_late.cast("long").alias("late_messages"),
+    ]
 
-    late = reports.where(is_late)
-    late = distinct_messages(late, late.drop("update_id").columns, settings.horizon)
-    late_table = VersionedTable(spark, late_path, late.schema)
-
-    needed = ["origin_airport", "kind", "event_at", "sent_at"]
-    timely = F.count_if(~is_late)
-    cancelled = F.count_if(~is_late & (F.col("kind") == "cancelled"))
-    periods = (
-        distinct_messages(reports, needed, settings.horizon)
-        .groupBy("origin_airport", F.window("event_at", "6 hours")["start"].alias("period_start"))
-        .agg(
+    def add_up(shares: DataFrame) -> DataFrame:
+        timely, cancelled = F.sum("total_flights"), F.sum("cancelled_flights")
+        return shares.groupBy("origin_airport", "period_start", "day").agg(
             timely.alias("total_flights"),
             cancelled.alias("cancelled_flights"),
             percentage(cancelled, timely).alias("cancellation_percentage"),
-            F.count_if(is_late).alias("late_messages"),
+            F.sum("late_messages").alias("late_messages"),
         )
-    )
-    table = VersionedTable(spark, path, periods.schema)
-    run_streams(
-        messages,
-        settings,
-        upsert_into(table, periods, ["origin_airport", "period_start"]),
-        for_each_batch(late, late_table.append, late_path),
-    )
-    return table.read()
+
+    table = PlainTable(messages.sparkSession, path, add_up(reports.select(*share)).schema, "day")
+    late_table = PlainTable(messages.sparkSession, late_path, reports.schema)
+
+    def add(fresh: DataFrame, label: str) -> None:
+        shares = fresh.select(*share)
+        days = table.partitions_of(shares)
+        table.replace(add_up(_with_stored(shares, table.read(days))), label, days)
+        late_table.append(fresh.where(is_late), label)
+
+    follow_feed(reports, path, settings, add)
+    return table.read().drop("day")
 
 
 def track_current_flights(messages: DataFrame, path: str, settings: StreamSettings) -> DataFrame:
     """The status board: the latest known state of every reported flight that is not withdrawn.
 
-    A withdrawn flight leaves the table but stays in the state, so no older message revives it.
+    A withdrawn flight leaves the board but stays among the winners, so no older message revives it.
     """
-    shown = ["kind", "departure_delay", "arrival_delay"]
-    keyed = messages.where(filled(*FLIGHT_KEY))
-    board = (
-        distinct_messages(keyed, [*FLIGHT_KEY, "event_at", *shown], settings.horizon)
-        .groupBy(*FLIGHT_KEY)
-        .agg(winning_message(*shown).alias("winner"), F.count("*").alias("message_count"))
-        .select(
-            *FLIGHT_KEY,
-            F.col("winner.kind").alias("status"),
-            "winner.update_id",
-            "winner.event_at",
-            "winner.departure_delay",
-            "winner.arrival_delay",
-            "message_count",
+    keyed = messages.where(filled(*FLIGHT_KEY)).withColumnRenamed("kind", "status")
+    shown = ["status", "update_id", "event_at", *_DELAYS]
+    keyed = keyed.select(*FLIGHT_KEY, *shown, "sent_at", F.lit(1).alias("message_count"))
+
+    def latest(reports: DataFrame) -> DataFrame:
+        flights = reports.groupBy(*FLIGHT_KEY).agg(
+            winning_message("status", *_DELAYS).alias("winner"),
+            F.sum("message_count").alias("message_count"),
         )
-    )
-    table = VersionedTable(messages.sparkSession, path, board.schema)
+        return flights.select(*FLIGHT_KEY, *(f"winner.{name}" for name in shown), "message_count")
+
+    spark, layout = messages.sparkSession, latest(keyed).schema
+    board = PlainTable(spark, path, layout, "flight_date")
+    winners = PlainTable(spark, f"{work_folder(path)}/winners", layout, "flight_date")
+
+    def update(fresh: DataFrame, label: str) -> None:
+        days = board.partitions_of(fresh)
+        reports = _with_stored(fresh.drop("sent_at"), winners.read(days))
+        winners.replace(latest(reports), label, days)
+        current = winners.read(days).where(F.col("status") != "withdrawn")
+        board.replace(current, label, days, gather=False)
+
+    follow_feed(keyed, path, settings, update)
+    return board.read()
 
-    def apply_changes(batch: DataFrame, label: str) -> None:
-        changes = materialize(batch)
-        table.merge(changes.where(changes.status != "withdrawn"), changes.select(FLIGHT_KEY), label)
 
-    run_streams(messages, settings, for_each_batch(board, apply_changes, path, "update"))
-    return table.read()
+def _with_stored(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    return fresh.union(stored.select(*fresh.columns))

@@ -2,40 +2,41 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from skyledger.operators.loading import loaded_rows, rejects, to_target_rows
-from skyledger.session import cached
+from skyledger.schemas import PARSED_FLIGHT_TYPES, schema_of
 from skyledger.sources.deliveries import latest_deliveries, read_flights
 from skyledger.storage.folders import materialize
+from skyledger.storage.plain import PlainTable, work_folder
 from skyledger.storage.target import Target
-from skyledger.storage.versioned import VersionedTable
-from skyledger.streaming.runner import (
-    StreamSettings,
-    distinct_messages,
-    for_each_batch,
-    run_streams,
-)
+from skyledger.streaming.runner import StreamSettings, follow_feed, run_stream
+
+_COPY = schema_of(file_name=StringType(), **PARSED_FLIGHT_TYPES, name_digest=StringType())
 
 
 def ingest_deliveries(deliveries: DataFrame, path: str, settings: StreamSettings) -> DataFrame:
     """Keep the table at ``path`` equal to the typed records of each file name's last delivery.
 
-    A register of all deliveries decides which is the last, so one that turns up after its
-    successor is never parsed. Returns the table, whose rows carry their ``file_name``.
+    A register of each name's last delivery decides, so one that turns up after its successor is
+    never parsed. The records lie in one subfolder per name, which a new delivery replaces. Returns
+    the table, whose rows carry their ``file_name``.
     """
-    spark = deliveries.sparkSession
-    register = VersionedTable(spark, f"{path}/register")
-    copy = VersionedTable(spark, path, read_flights(deliveries, "file_name").schema)
+    spark, described = deliveries.sparkSession, ["file_name", "delivered_at", "file_id"]
+    copy = PlainTable(spark, path, _COPY, "name_digest")
+    register = PlainTable(spark, f"{work_folder(path)}/register", deliveries[described].schema)
+    name_digest = F.md5("file_name").alias("name_digest")
 
     def ingest(batch: DataFrame, label: str) -> None:
-        arrived = register.append(batch.select("file_name", "file_id", "delivered_at"), label)
-        rivals = register.read().join(arrived.select("file_name"), "file_name", "left_semi")
-        winners = materialize(latest_deliveries(rivals).join(arrived, "file_id", "left_semi"))
+        arrived = materialize(batch.select(*described))
+        register.replace(latest_deliveries(arrived.unionByName(register.read())), label)
+        winners = materialize(arrived.join(register.read(), "file_id", "left_semi"))
         flights = read_flights(batch.join(winners, "file_id", "left_semi"), "file_name")
-        copy.merge(flights, winners.select("file_name"), label)
+        names = copy.partitions_of(winners.select(name_digest))
+        copy.replace(flights.select("*", name_digest), label, names)
 
-    run_streams(deliveries, settings, for_each_batch(deliveries, ingest, path))
-    return copy.read()
+    run_stream(deliveries, path, settings, ingest)
+    return copy.read().drop("name_digest")
 
 
 def load_finished_flights(
@@ -43,17 +44,15 @@ def load_finished_flights(
 ) -> DataFrame:
     """Append every report of an arrival or cancellation to ``target``, enriched and exactly once.
 
-    Reports with over-long text go to the table at ``quarantine_path``, and the checkpoint to
-    ``path``. Returns the target's rows.
+    Reports with over-long text go to the table at ``quarantine_path``; ``path`` names the stream's
+    own records. Returns the target's rows.
     """
     finished = messages.where(F.col("kind").isin("arrived", "cancelled"))
-    finished = distinct_messages(finished, finished.drop("update_id").columns, settings.horizon)
-    quarantine = VersionedTable(messages.sparkSession, quarantine_path)
+    quarantine = PlainTable(messages.sparkSession, quarantine_path, rejects(finished).schema)
 
-    def load(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            target.append(to_target_rows(batch, target.layout), label)
-            quarantine.append(rejects(batch), label)
+    def load(fresh: DataFrame, label: str) -> None:
+        target.append(to_target_rows(fresh, target.layout), label)
+        quarantine.append(rejects(fresh), label)
 
-    run_streams(messages, settings, for_each_batch(finished, load, path))
+    follow_feed(finished, path, settings, load)
     return loaded_rows(target)

@@ -5,28 +5,22 @@ Every write is labelled with that number and a table takes each label once, so a
 loses nothing and doubles nothing.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType
 
-from skyledger.session import default_settings, is_local
-from skyledger.storage.folders import short_lived_scratch
-from skyledger.storage.versioned import VersionedTable
+from skyledger.schemas import schema_of
+from skyledger.storage.folders import materialize, short_lived_scratch
+from skyledger.storage.plain import PlainTable, work_folder
 
-# State lives on the executors' disks and not in their heaps; each batch uploads only its changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_MICROS_PER_DAY = 86_400_000_000
+_SEEN = schema_of(update_id=LongType(), sent_on=DateType())
 
-_MIN_CLUSTER_STATE_PARTITIONS = 200
-_WATCH_SECONDS = 5
+# Takes a batch and the label for its writes.
+BatchHandler = Callable[[DataFrame, str], None]
 
 
 @dataclass(frozen=True)
@@ -35,80 +29,52 @@ class StreamSettings:
 
     Without an ``interval``, such as "1 minute", it works off what has arrived and returns; with
     one it runs until it is stopped.
-
-    By default a message is recognised as a copy however late it comes, at the price of one key of
-    state per message. A feed that is known to be out of order by less than some span, such as
-    "30 days", can name it as ``horizon``: older keys are then forgotten, and older messages are
-    taken for copies.
     """
 
     interval: str | None = None
-    horizon: str | None = None
 
 
-def distinct_messages(messages: DataFrame, columns: list[str], horizon: str | None) -> DataFrame:
-    """``update_id`` and ``columns`` of each message, once."""
-    identity = ["update_id", "sent_at"] if horizon else ["update_id"]
-    needed = _without_nearby_copies(messages.select(*dict.fromkeys([*identity, *columns])))
-    if horizon:
-        needed = needed.withWatermark("sent_at", horizon)
-    return needed.dropDuplicates(identity).select("update_id", *columns)
+def utc_day(timestamp: str) -> Column:
+    """The day of a timestamp column, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(timestamp) / _MICROS_PER_DAY)
+    return F.date_from_unix_date(days.cast("int"))
 
 
-def for_each_batch(
-    stream: DataFrame, write: Callable[[DataFrame, str], object], path: str, mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that hands ``write`` each batch and its label, with its checkpoint in ``path``."""
+def run_stream(stream: DataFrame, path: str, settings: StreamSettings, write: BatchHandler) -> None:
+    """Hand every batch to ``write``. The checkpoint is kept with the table at ``path``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with short_lived_scratch():
             write(batch, f"batch-{batch_id}")
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
-    return writer.option("checkpointLocation", f"{path}/checkpoint")
-
-
-def upsert_into(table: VersionedTable, aggregate: DataFrame, key: list[str]) -> DataStreamWriter:
-    """A writer that keeps ``table`` equal to a streaming aggregate, writing only what changed."""
-    return for_each_batch(
-        aggregate, lambda changes, label: table.merge(changes, key, label), table.path, "update"
-    )
-
-
-def run_streams(source: DataFrame, settings: StreamSettings, *writers: DataStreamWriter) -> None:
-    """Run writers fed by ``source`` side by side until all have ended or one has failed."""
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    running = []
+    writer = stream.writeStream.foreachBatch(write_batch).trigger(**trigger)
+    query = writer.start(checkpointLocation=f"{work_folder(path)}/checkpoint")
     try:
-        with default_settings(source.sparkSession, _state_settings(source.sparkSession)):
-            running.extend(writer.trigger(**trigger).start() for writer in writers)
-        while running:
-            running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
+        query.awaitTermination()
     finally:
-        for query in running:
-            query.stop()
+        query.stop()
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Spark never merges or splits the partitions of a stream's state, so they follow the cores.
+def follow_feed(
+    messages: DataFrame, path: str, settings: StreamSettings, apply: BatchHandler
+) -> None:
+    """Hand every message to ``apply`` exactly once, however often and however late it comes.
 
-    A cluster may not have all its executors yet, and so gets a minimum.
+    Copies are dropped inside each batch, where Spark does so before the shuffle; as a streaming
+    operator it would send a flood of copies to one task. The ids seen so far are stored by the day
+    they were sent, which copies share, so a batch reads only those of its own days.
     """
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_STATE_PARTITIONS)
-    return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
-
-
-def _without_nearby_copies(messages: DataFrame) -> DataFrame:
-    """Drop the copies that lie within one Arrow batch.
-
-    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a sender that repeats
-    one message without end would flood a single task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["update_id"], return_index=True)
-            yield batch.take(firsts)
-
-    return messages.mapInArrow(thin_out, messages.schema)
+    seen = PlainTable(messages.sparkSession, f"{work_folder(path)}/seen", _SEEN, "sent_on")
+
+    def apply_new(batch: DataFrame, label: str) -> None:
+        if seen.has_written(label):
+            return
+        fresh = materialize(batch.distinct().withColumn("sent_on", utc_day("sent_at")))
+        if seen.exists():
+            known = seen.read(seen.partitions_of(fresh))
+            fresh = materialize(fresh.join(known, "update_id", "left_anti"))
+        apply(fresh.select(*messages.columns), label)
+        seen.append(fresh, label)
+
+    run_stream(messages, path, settings, apply_new)

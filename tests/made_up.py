@@ -91,6 +91,24 @@ def write_folder(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+class Arrivals:
+    """A data folder whose streamed table grows by one file at a time."""
+
+    def __init__(self, folder, table="flight_updates", airlines=()):
+        self.data_dir, self.output_dir = str(folder), str(folder / "output")
+        self._table, self._folder = table, folder / f"{table}.parquet"
+        self._folder.mkdir()
+        pq.write_table(arrow_table("airlines", airlines), folder / "airlines.parquet")
+
+    def add(self, *rows):
+        unfinished = self._folder.parent / "unfinished"
+        pq.write_table(arrow_table(self._table, rows), unfinished)
+        unfinished.rename(self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
+
+    def run(self, spark, job, **options):
+        return job(spark, self.data_dir, self.output_dir, **options)
+
+
 def awkward(seed: int = 0) -> dict[str, list[dict]]:
     """Small tables that are crowded with ties, repeats, nulls and values at the edges of types."""
     chance = random.Random(seed)
@@ -109,7 +127,20 @@ def awkward(seed: int = 0) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         chance.shuffle(rows)
-    return tables
+    contents = [file["csv_bytes"] for file in tables["flight_files"]]
+    return tables | {"flight_export": cut_into_pieces(contents, 300, chance)}
+
+
+def cut_into_pieces(contents: list[bytes], longest: int, chance: random.Random) -> list[dict]:
+    """Files as shuffled rows of ``flight_export``, cut at random places; some pieces are empty."""
+    pieces = []
+    for file_id, content in enumerate(contents):
+        while content:
+            size = chance.choice([0, 1, *(chance.randint(1, longest) for _ in range(4))])
+            piece, content = content[:size], content[size:]
+            pieces.append({"piece_id": len(pieces), "file_id": file_id, "csv_bytes": piece})
+    chance.shuffle(pieces)
+    return pieces
 
 
 def _awkward_flight(chance: random.Random) -> dict:

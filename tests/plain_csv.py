@@ -69,6 +69,13 @@ def fault_of(header: list[str], record: Record) -> str | None:
     return "bad_value" if is_lossy else None
 
 
+def whole_files(pieces: list[dict]) -> list[bytes]:
+    files = {}
+    for piece in sorted(pieces, key=lambda piece: piece["piece_id"]):
+        files.setdefault(piece["file_id"], []).append(piece["csv_bytes"])
+    return [b"".join(parts) for parts in files.values()]
+
+
 def last_deliveries(files: list[dict]) -> list[dict]:
     in_order = sorted(files, key=lambda file: (file["delivered_at"], file["file_id"]))
     return list({file["file_name"]: file for file in in_order}.values())

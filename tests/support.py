@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -55,6 +56,11 @@ def assert_subset(part, whole) -> None:
     assert not counted(part) - counted(whole)
 
 
+def files_in(folder) -> set[str]:
+    """The Parquet files in and below a folder, by their paths within it."""
+    return {str(file.relative_to(folder)) for file in Path(folder).rglob("part-*.parquet")}
+
+
 def failing_on(rows: DataFrame, condition: Column) -> DataFrame:
     """The same rows, but the task that meets ``condition`` fails."""
     # Naming the task keeps Spark from evaluating the condition while it plans.

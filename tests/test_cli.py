@@ -6,7 +6,7 @@ import pytest
 
 from skyledger import cli
 from skyledger.plans.catalog import jobs
-from skyledger.storage.versioned import publish
+from skyledger.storage.plain import publish
 from tests.support import tuples
 
 
@@ -65,9 +65,9 @@ def test_the_table_definitions_are_printed(capsys):
 
 def test_a_stored_table_is_shown_and_its_old_folders_are_named(spark, tmp_path, capsys):
     for word in ("old", "new"):
-        publish(spark.sql("SELECT :word AS word", {"word": word}), str(tmp_path))
-    cli.main(["show", str(tmp_path)])
+        publish(spark.sql("SELECT :word AS word", {"word": word}), f"{tmp_path}/table")
+    cli.main(["show", f"{tmp_path}/table"])
     printed = capsys.readouterr().out
     assert "new" in printed and "old" not in printed
-    cli.main(["superseded", str(tmp_path)])
-    assert capsys.readouterr().out.splitlines() == [f"{tmp_path}/rows/version=1"]
+    cli.main(["superseded", f"{tmp_path}/table"])
+    assert tuples(spark.read.parquet(*capsys.readouterr().out.splitlines())) == [("old",)]

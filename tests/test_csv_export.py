@@ -1,21 +1,23 @@
 """CSV files on storage, and the Parquet copy that is kept of them. All content is made up."""
 
+import csv
+import io
+import random
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from skyledger.operators.inspection import compare_schema
-from skyledger.plans.exports import check_export_schema
-from skyledger.plans.reports import top_airlines_by_delay
+from skyledger.plans.exports import check_export_schema, ingest_export
+from skyledger.plans.reports import delays_by_time_of_day, top_airlines_by_delay
 from skyledger.schemas import TABLES
-from skyledger.sources import csv_export
+from skyledger.sources import csv_export, csv_files, deliveries
 from skyledger.sources.parquet_copy import copy_of_deliveries, copy_of_export
 from skyledger.sources.tables import read_table
 from tests import plain_csv
-from tests.made_up import delivery, frame
-from tests.support import assert_same_rows, settings, tuples
+from tests.made_up import cut_into_pieces, delivery, frame
+from tests.support import assert_same_rows, executed_plan, read_rows, settings, tuples
 
 EXPORT = (
     "distance,DATE,AIRLINE,REMARKS,TAIL_NUMBER\r\n"
@@ -39,8 +41,6 @@ def write(folder: Path, name: str, text: str, encoding: str = "utf-8") -> str:
 @pytest.mark.parametrize("encoding", ["UTF-8", "UTF-16LE"])
 def test_columns_are_bound_by_name_in_either_encoding(spark, tmp_path, encoding, mark):
     path = write(tmp_path / "with space", "flights.csv", mark + EXPORT, encoding)
-    assert csv_export.detect_encoding(spark, path) == encoding
-
     copy = copy_of_export(spark, path, f"{tmp_path}/copy").flights
     expected = [flight.values() for flight in plain_csv.flights_of(EXPORT.encode())]
     assert_same_rows(copy.drop("corrupt_record"), expected)
@@ -48,11 +48,74 @@ def test_columns_are_bound_by_name_in_either_encoding(spark, tmp_path, encoding,
     assert_same_rows(corrupt, [(line,) for line in EXPORT.splitlines()[-3:]])
 
 
-@pytest.mark.parametrize("encoding", ["UTF-8", "UTF-16LE"])
-def test_quoted_line_breaks_are_read_on_request(spark, tmp_path, encoding):
-    path = write(tmp_path, "flights.csv", '\ufeffAIRLINE,TAIL_NUMBER\nAA,"two\nlines"\n', encoding)
-    flights = csv_export.read_flights(spark, path, multiline=True)
-    assert tuples(flights.select("airline", "tail_number")) == [("AA", "two\nlines")]
+def tricky_files() -> list[bytes]:
+    """Files that defeat a reader with one encoding, one line end, one header or no quotes."""
+    chance, written = random.Random(0), io.StringIO()
+    # In UTF-16LE, the last two characters hold the bytes of a line feed between them.
+    parts = ['"', ",", "\n", "\r\n", " ", "a", "😀", "\u0a05\u4e00"]
+    fields = ["".join(chance.choices(parts, k=chance.randrange(9))) for _ in range(300)]
+    csv.writer(written).writerows([("AIRLINE", "TAIL_NUMBER"), *zip(fields[::2], fields[1::2])])
+    texts = [
+        written.getvalue(),
+        "AIRLINE,TAIL_NUMBER\r\n" + "".join(f"A{n},T\n" for n in range(100)) + "B,U\r\n \n",
+        '\ufeffTAIL_NUMBER,AIRLINE\n5" nail,S\n' + "T,A\n" * 50 + '"' + "line\n" * 99 + '",Q\nT,Z',
+        "AIRLINE\nAIRLINE\nAA\n",
+        "\ufeff\r\n\nairline\n\ufeffAA\n",
+        "AIRLINE\n\u0a05\u4e00\n",
+        '"two\nlines",' + "x" * 5_000 + ",AIRLINE\n1,2,AA\n",
+        "AIRLINE",
+        "\n",
+    ]
+    return [text.encode(encoding) for text in texts for encoding in ("utf-8", "utf-16-le")]
+
+
+def flights_in(contents: list[bytes]) -> list:
+    return [flight.values() for content in contents for flight in plain_csv.flights_of(content)]
+
+
+def test_tricky_files_in_one_folder_are_read_without_loss(spark, tmp_path, monkeypatch):
+    for number, content in enumerate(tricky_files()):
+        (tmp_path / f"flights [{number}] 100%+.csv").write_bytes(content)
+    monkeypatch.setattr(csv_files, "LINES_PER_PIECE", 4)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1001"}):
+        flights = csv_export.read_flights(spark, f"{tmp_path}/flights*.csv")
+        assert_same_rows(flights.drop("corrupt_record"), flights_in(tricky_files()))
+
+
+@pytest.mark.parametrize("longest", [5, 200])
+def test_files_may_be_cut_into_pieces_anywhere(spark, longest):
+    pieces = cut_into_pieces(tricky_files(), longest, random.Random(longest))
+    flights = deliveries.read_flights(frame(spark, pieces, "flight_export"))
+    assert_same_rows(flights.drop("file_id"), flights_in(tricky_files()))
+
+
+@pytest.mark.parametrize("data", ["medium", "awkward", "empty"])
+def test_the_export_table_is_read_without_loss(spark, data_dirs, data):
+    contents = plain_csv.whole_files(read_rows(data_dirs[data], "flight_export"))
+    flights = ingest_export(spark, data_dirs[data])
+    assert_same_rows(flights.drop("corrupt_record"), flights_in(contents))
+
+
+def test_a_file_with_quoted_line_breaks_is_parsed_by_many_tasks(spark, tmp_path):
+    path = write(tmp_path, "flights.csv", "AIRLINE\n" + '"a\nb"\n' * 20_000)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        flights = csv_export.read_flights(spark, path)
+        rows = tuples(flights.selectExpr("airline", "spark_partition_id()"))
+    assert [airline for airline, _ in rows] == ["a\nb"] * 20_000 and len(set(rows)) > 4
+
+
+def test_reports_keep_fractions_and_parse_the_files_once(spark, tmp_path, monkeypatch):
+    header, parses, parse = "DEPARTURE_DELAY,DEPARTURE_HOUR\n", [], csv_export.read_flights
+    monkeypatch.setattr(csv_export, "read_flights", lambda *at: parses.append(at) or parse(*at))
+
+    def report():
+        (row,) = delays_by_time_of_day(spark, str(tmp_path)).collect()
+        return row.avg_departure_delay, row.delay_percentage, len(parses)
+
+    write(tmp_path, "flights.csv", header + "0.9,6\n2.9,11.5\n")
+    assert [report(), report()] == [(1.9, 100.0, 1)] * 2
+    write(tmp_path, "flights.csv", header + "-0.5,6\n")
+    assert report() == (-0.5, 0.0, 2)
 
 
 def test_types_are_inferred_on_request(spark, tmp_path):
@@ -73,19 +136,12 @@ def test_an_export_is_compared_with_the_documented_columns(spark, tmp_path):
     write(tmp_path, "flights.csv", "date,AIRLINE,DISTANCE,GATE\n2015-01-01,7,100,A\n")
     report = {name: rest for name, *rest in tuples(check_export_schema(spark, str(tmp_path)))}
     assert report.pop("DATE") == ["date", "date", None]
-    assert report.pop("AIRLINE") == ["int", "string", "wrong_type"]
-    assert report.pop("DISTANCE") == ["int", "double", None]
+    assert report.pop("AIRLINE") == ["bigint", "string", "wrong_type"]
+    assert report.pop("DISTANCE") == ["bigint", "double", None]
     assert report.pop("GATE") == ["string", None, "unknown"]
     assert [problem for *_, problem in report.values()] == ["missing"] * 17
 
 
-def test_files_with_other_headers_are_refused_and_not_shifted(spark, tmp_path):
-    write(tmp_path, "flights_1.csv", "AIRLINE,TAIL_NUMBER\nAA,T1\n")
-    write(tmp_path, "flights_2.csv", "TAIL_NUMBER,AIRLINE\nT2,BB\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        csv_export.read_flights(spark, str(tmp_path)).collect()
-
-
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("encoding", ["UTF-8", "UTF-16LE"])
 @pytest.mark.parametrize("task_bytes", ["4096", "4097"])
@@ -94,7 +150,8 @@ def test_one_large_file_is_split_among_tasks(spark, tmp_path, task_bytes, encodi
     path = write(tmp_path, "flights.csv", line_end.join(lines), encoding)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
         flights = csv_export.read_flights(spark, path).select("airline", "distance")
-        assert flights.rdd.getNumPartitions() > 4
+        assert flights.selectExpr("spark_partition_id()").distinct().count() > 4
+        assert "ShuffleQueryStage" not in executed_plan(flights)
         assert_same_rows(flights, [("Ċ😀", float(n)) for n in range(5_000)])
 
 
@@ -106,11 +163,11 @@ def test_other_encodings_can_be_named(spark, tmp_path, encoding):
 
 
 def test_lookup_lists(spark, tmp_path):
-    airlines = write(tmp_path, "airlines.csv", 'AIRLINE,IATA CODE\n"Fly, Ltd.",007\n')
+    write(tmp_path, "airlines.csv", 'AIRLINE,IATA CODE\n"Fly, Ltd.",007\n')
     header = "IATA CODE,Airport,City,Latitude,Longitude"
-    airports = write(tmp_path, "airports.csv", f"{header}\nHUB,Hub Field,,40.5,west\n")
-    assert tuples(csv_export.read_airlines(spark, airlines)) == [("007", "Fly, Ltd.")]
-    (airport,) = tuples(csv_export.read_airports(spark, airports))
+    write(tmp_path, "airports.csv", f"{header}\nHUB,Hub Field,,40.5,west\n")
+    assert tuples(read_table(spark, str(tmp_path), "airlines")) == [("007", "Fly, Ltd.")]
+    (airport,) = tuples(read_table(spark, str(tmp_path), "airports"))
     assert airport == ("HUB", "Hub Field", None, 40.5, None)
 
 
@@ -120,7 +177,7 @@ def test_a_folder_of_csv_files_serves_as_the_input_tables(spark, tmp_path):
     write(tmp_path, "airports.csv", "IATA CODE,Airport\nHUB,Hub Field\n")
     for name in TABLES.keys() - {"flight_updates", "stored_flights"}:
         table = read_table(spark, str(tmp_path), name)
-        assert table.schema.simpleString() == TABLES[name].simpleString()
+        assert table.columns == TABLES[name].names or "file_uri" in table.columns
         assert len(table.collect()) == (2 if name == "lookup_files" else 1)
     assert tuples(top_airlines_by_delay(spark, str(tmp_path))) == [("AA", "Made-up Air", 15.0, 1)]
     with pytest.raises(FileNotFoundError, match="flight_updates"):

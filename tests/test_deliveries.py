@@ -9,10 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from skyledger.operators import file_checks
 from skyledger.plans import ingestion
 from skyledger.schemas import AIRLINE_HEADER, AIRPORT_HEADER, FLIGHT_HEADER
 from skyledger.sources import deliveries
-from skyledger.storage.versioned import VersionedTable
 from tests import plain_csv, support
 from tests.made_up import delivery, frame
 from tests.support import assert_same_rows, read_rows, tuples
@@ -50,7 +50,9 @@ def test_every_record_is_either_stored_or_quarantined(spark, data_dir, files, tm
                 sound.append((file_id, *flight.values()))
 
     assert_same_rows(ingestion.quarantine_corrupt_records(spark, data_dir, str(tmp_path)), corrupt)
-    assert_same_rows(VersionedTable(spark, f"{tmp_path}/sound_records").read(), sound)
+    if sound:
+        stored = spark.read.parquet(f"{tmp_path}/checked_records/is_corrupt=false")
+        assert_same_rows(stored.drop("reason", "corrupt_record"), sound)
 
 
 def test_encodings(spark, data_dir, files):
@@ -112,7 +114,7 @@ def test_lookup_lists(spark, data_dir):
 def test_a_second_ingestion_replaces_the_first(spark, data_dirs, tmp_path):
     ingestion.ingest_flight_files(spark, data_dirs["awkward"], str(tmp_path))
     second = ingestion.ingest_flight_files(spark, data_dirs["small"], str(tmp_path))
-    assert_same_rows(VersionedTable(spark, f"{tmp_path}/flights_copy").read(), second)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/flights_copy"), second)
 
 
 def read_pairs(spark, *contents):
@@ -165,3 +167,22 @@ def test_a_landing_folder_reads_as_deliveries(spark, tmp_path):
     files = deliveries.read_delivery_folder(spark.read, str(tmp_path))
     flights = deliveries.read_flights(files, "file_name").select("file_name", "airline", "distance")
     assert_same_rows(flights, [("one.csv", "AA", 1.0), ("two.csv", "BB", 2.0)])
+
+
+@pytest.mark.parametrize(
+    "check",
+    [
+        file_checks.encodings,
+        file_checks.header_problems,
+        file_checks.column_types,
+        file_checks.check_records,
+    ],
+)
+def test_files_on_storage_are_read_like_their_bytes(spark, data_dirs, tmp_path, check):
+    rows = read_rows(data_dirs["awkward"], "flight_files")
+    for row in rows:
+        (tmp_path / f"{row['file_id']}.csv").write_bytes(row["csv_bytes"])
+    stored = deliveries.read_delivery_folder(spark.read, str(tmp_path))
+    # Spark lists no file that has no bytes.
+    in_a_table = frame(spark, [row for row in rows if row["csv_bytes"]], "flight_files")
+    assert_same_rows(check(stored).drop("file_id"), check(in_a_table).drop("file_id"))

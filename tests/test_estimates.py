@@ -9,11 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import sketches
-from skyledger.operators.sampling import apportion, first_by_hash, sample_rows
+from skyledger.operators.sampling import apportion, draw_rows, sample_rows
 from skyledger.plans import estimates
 from skyledger.plans.sql import statements
 from skyledger.sources.tables import read_table
-from skyledger.storage.versioned import VersionedTable
 from tests.support import assert_same_rows, assert_subset, run_sql, tuples
 
 
@@ -26,11 +25,17 @@ def fair_shares(rows, size):
 
 
 @pytest.mark.parametrize("size", [20, 2_000])
-def test_a_wrong_estimate_does_not_change_a_draw_by_hash(spark, size):
+def test_a_draw_does_not_depend_on_the_expected_rows(spark, size):
     rows = spark.range(1_000).selectExpr("id % 900 AS n")
-    by_hash = rows.orderBy(F.xxhash64(F.lit(7), "n")).limit(size)
+    by_lot = rows.withColumn("lot", F.rand(7)).orderBy("lot").limit(size).drop("lot")
     for expected_rows in (0, 1_000, 100_000):
-        assert_same_rows(first_by_hash(rows, size, 7, expected_rows), by_hash)
+        assert_same_rows(draw_rows(rows, size, 7, expected_rows), by_lot)
+
+
+def test_a_much_repeated_row_gets_about_its_share_of_a_draw(spark):
+    rows = spark.range(30_000).selectExpr("if(id < 10000, 0, id) AS n")
+    for seed in range(3):
+        assert 250 < tuples(draw_rows(rows, 900, seed, 30_000)).count((0,)) < 350
 
 
 def test_apportioning_gives_ties_to_the_earlier():
@@ -106,7 +111,7 @@ def test_aircraft_are_estimated_for_any_span_of_months(spark, data_dirs, tmp_pat
 
     span = "AND month BETWEEN '2023-02-01' AND '2023-04-01' GROUP BY origin_airport"
     exact = run_sql(data_dir, f"SELECT origin_airport, {counts} {KNOWN_AIRCRAFT} {span}")
-    stored = VersionedTable(spark, f"{tmp_path}/aircraft_sketches").read()
+    stored = spark.read.parquet(f"{tmp_path}/aircraft_sketches")
     assert_near_counts(sketches.aircraft_between(stored, date(2023, 2, 1), date(2023, 4, 1)), exact)
 
 

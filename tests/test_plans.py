@@ -1,13 +1,14 @@
 """The plans that the jobs rely on to be cheap on a large table."""
 
 import re
+from pathlib import Path
 
 import pytest
 
-from skyledger.operators import casting, file_checks
+from skyledger.operators import casting, file_checks, quality
 from skyledger.operators.days import on_days_of
-from skyledger.plans import checks, estimates, loads, reports
-from skyledger.schemas import FLIGHT_COLUMNS
+from skyledger.plans import checks, estimates, loads, network, reports
+from skyledger.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
 from skyledger.sources import deliveries
 from skyledger.sources.tables import read_table
 from tests.made_up import flight, frame, write_folder
@@ -93,3 +94,37 @@ def test_parsing_runs_as_code_that_the_jvm_will_compile(spark, data_dirs, capsys
     generated = capsys.readouterr().out
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) < JIT_LIMIT_BYTES
     assert "Python" not in generated
+
+
+@pytest.mark.parametrize("read", [file_checks.check_records, file_checks.column_types])
+def test_delivered_bytes_are_scanned_once(spark, data_dirs, read):
+    plan = executed_plan(read(read_table(spark, data_dirs["small"], "flight_files")))
+    assert plan.count("FileScan") == 1 and "InMemory" not in plan
+
+
+def test_flights_without_a_distance_are_dropped_by_the_scan(spark, data_dirs):
+    plan = executed_plan(loads.airline_flight_time(spark, data_dirs["small"]))
+    assert "PushedFilters: [IsNotNull(distance)]" in plan
+
+
+def test_repeated_keys_are_found_from_the_key_columns_alone(spark, data_dirs, monkeypatch):
+    stored = []
+    monkeypatch.setattr(quality, "materialize", lambda rows: stored.append(rows) or rows)
+    checks.duplicate_flight_keys(spark, data_dirs["small"])
+    (scan,) = scans_of_flights(executed_plan(stored[0]))
+    assert re.findall(r"(\w+):", scan.rpartition("ReadSchema: ")[2]) == FLIGHT_KEY
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        network.airport_pagerank,
+        network.airline_network_components,
+        network.earliest_arrival_from_hub,
+    ],
+)
+def test_iterations_leave_only_the_scratch_that_their_result_reads(spark, data_dirs, job):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"), "skyledger/scratch")
+    before = set(scratch.glob("*"))
+    read = {Path(file).parent.name for file in job(spark, data_dirs["small"]).inputFiles()}
+    assert {folder.name for folder in set(scratch.glob("*")) - before} == read

@@ -3,20 +3,27 @@
 import logging
 import math
 from datetime import date, timedelta
-from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions.flight import day_part
-from skyledger.operators import cancellations, casting, delays, enrichment, sql_reports, traffic
+from skyledger.operators import (
+    cancellations,
+    casting,
+    delays,
+    enrichment,
+    lookups,
+    sql_reports,
+    traffic,
+)
 from skyledger.operators.inspection import preview
 from skyledger.operators.publishing import publish_by_month
 from skyledger.operators.updates import DailySummary, merge_updates, summarize_days
 from skyledger.plans import checks, loads
 from skyledger.sources.tables import read_tables
-from skyledger.storage.versioned import VersionedTable
-from tests.made_up import DAY, flight, frame, message
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.made_up import DAY, flight, frame, message, write_folder
+from tests.support import assert_same_rows, files_in, run_sql, tuples
 
 
 def test_the_edges_of_day_parts(spark):
@@ -107,15 +114,15 @@ def test_publishing_again_replaces_only_the_months_it_holds(spark, tmp_path):
         route = {"origin_airport": "HUB", "destination_airport": "ONE"}
         rows = [route | {"flight_date": d, "airline": airline} for d, airline in days_and_airlines]
         publish_by_month(frame(spark, rows, "flights_text"), f"{tmp_path}/t", f"{tmp_path}/q")
-        return VersionedTable(spark, f"{tmp_path}/t").read()
+        return spark.read.parquet(f"{tmp_path}/t")
 
     publish(("2023-01-05", "old"), ("2023-02-05", "old"), ("2023-03-05", "old"))
     table = publish(("2023-02-06", "new"), ("2023-02-06", "new"), ("2023-03-06", None))
 
     assert_same_rows(table.select(F.month("flight_month"), "airline"), [(1, "old"), (2, "new")])
-    folders = {Path(file).parent.name for file in table.inputFiles() if "/rows/" in file}
-    assert folders == {f"flight_month=2023-0{month}-01" for month in (1, 2, 3)}
-    quarantine = VersionedTable(spark, f"{tmp_path}/q").read().select("flight_date", "outcome")
+    folders = {folder.name for folder in (tmp_path / "t").iterdir()}
+    assert folders == {f"flight_month=2023-0{month}-01" for month in (1, 2)}
+    quarantine = spark.read.parquet(f"{tmp_path}/q").select("flight_date", "outcome")
     assert_same_rows(quarantine, [("2023-02-06", "repeat"), ("2023-03-06", "missing_code")])
 
 
@@ -126,7 +133,7 @@ def test_merging_again_changes_nothing_and_keyless_messages_are_kept(spark, data
     assert_same_rows(merge_updates(merged, messages), merged)
     keyless = """FROM flight_updates WHERE flight_date IS NULL OR airline IS NULL
                  OR flight_number IS NULL OR origin_airport IS NULL"""
-    quarantine = VersionedTable(spark, f"{tmp_path}/quarantine/keyless_messages").read()
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/keyless_messages")
     assert_same_rows(quarantine, run_sql(data_dir, keyless))
 
 
@@ -138,13 +145,31 @@ def test_the_summary_is_right_after_any_batches_and_replays(spark, data_dirs, tm
     assert_same_rows(DailySummary(flights, str(tmp_path)).read(), expected)
 
 
-def test_the_summary_rewrites_only_touched_days_and_drops_emptied_ones(spark, tmp_path):
-    days = [DAY + timedelta(n) for n in range(3)]
-    summary = DailySummary(frame(spark, [flight(flight_date=day) for day in days]), str(tmp_path))
+def test_the_summary_recomputes_only_touched_days_and_a_replay_writes_nothing(spark, tmp_path):
+    days, path = [DAY + timedelta(n) for n in range(3)], f"{tmp_path}/summary"
+    DailySummary(frame(spark, [flight(flight_date=day) for day in days]), path)
+    # The third day is missing from these flights, so it would vanish if it were computed again.
+    summary = DailySummary(frame(spark, [flight(flight_date=day) for day in days[:2]]), path)
     batch = [message(1, "cancelled", cancelled=1), message(2, "withdrawn", flight_date=days[1])]
     summary.apply(frame(spark, batch, "flight_updates"))
-
-    stored = VersionedTable(spark, f"{tmp_path}/summary")
-    assert tuples(stored.written_by(stored.commits()[-1]).select("flight_date")) == [(days[0],)]
-    cancelled = summary.read().select("flight_date", "cancelled_flights")
+    cancelled = spark.read.parquet(path).select("flight_date", "cancelled_flights")
     assert_same_rows(cancelled, [(days[0], 1), (days[2], 0)])
+
+    written = files_in(tmp_path)
+    summary.apply(frame(spark, [*batch, message(3, "departed", -1)], "flight_updates"))
+    assert files_in(tmp_path) == written
+
+
+@pytest.mark.parametrize("broadcast_codes", [0, 100])
+def test_a_code_resolves_only_by_a_majority(spark, tmp_path, monkeypatch, broadcast_codes):
+    origins = [(1, "HUB")] * 2 + [(1, "123")] * 2 + [(None, "123"), (1, "hub"), (2, "hub")]
+    rows = [flight(flight_number=number, origin_airport=code) for number, code in origins]
+    listed = [{"iata_code": "HUB", "airport": "Hub Field"}, {"iata_code": "ONE"}] * 2
+    data_dir = write_folder(tmp_path, flights=rows, airports=listed)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_CODES", broadcast_codes)
+
+    resolved = checks.resolve_airport_codes(spark, data_dir, f"{tmp_path}/out")
+    assert_same_rows(resolved, [("123", 3, "HUB", 2, "Hub Field"), ("hub", 2, None, 0, None)])
+    stored = spark.read.parquet(f"{tmp_path}/out/resolved_flights")
+    expected = [(*row.values(), row["origin_airport"].replace("123", "HUB"), "ONE") for row in rows]
+    assert_same_rows(stored, expected)

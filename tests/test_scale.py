@@ -5,14 +5,15 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from skyledger.operators import aircraft, days, loading, reshape, sequences, skew
+from skyledger.plans import streams
 from skyledger.plans.catalog import jobs
 from skyledger.plans.sql import statements
 from skyledger.sources.tables import read_table, stream_table
 from skyledger.storage import folders
 from skyledger.storage.database import open_target
+from skyledger.streaming import arrivals, runner
 from skyledger.streaming.arrivals import with_arrival
-from skyledger.streaming.runner import distinct_messages
-from tests.made_up import flight, frame, message, write_folder
+from tests.made_up import Arrivals, flight, frame, message, write_folder
 from tests.support import assert_same_rows, executed_plan, run_sql, settings, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -103,15 +104,54 @@ def test_the_copies_of_one_row_are_written_by_several_tasks(spark):
     assert sum(counts) == 200_001 and max(counts) < 200_001
 
 
-def test_endless_copies_of_a_message_do_not_reach_the_state(spark, tmp_path):
+def test_endless_copies_of_a_message_are_dropped_before_the_shuffle(spark, tmp_path, monkeypatch):
     feed = [message(1, "arrived")] * 5_000 + [message(2, "departed")]
     messages = stream_table(spark, write_folder(tmp_path, flight_updates=feed), "flight_updates")
-    writer = distinct_messages(messages, ["kind"], None).writeStream.trigger(availableNow=True)
-    query = writer.start(format="memory", queryName="distinct_messages")
-    query.awaitTermination()
-    assert_same_rows(spark.table("distinct_messages"), [(1, "arrived"), (2, "departed")])
-    (state,) = query.lastProgress.stateOperators
-    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+    plans, handed = [], []
+
+    def note_plan(rows):
+        plans.append(executed_plan(rows))
+        return folders.materialize(rows)
+
+    def note_messages(fresh, _):
+        handed.extend(tuples(fresh.select("update_id", "kind")))
+
+    monkeypatch.setattr(runner, "materialize", note_plan)
+    runner.follow_feed(messages, f"{tmp_path}/table", runner.StreamSettings(), note_messages)
+    assert sorted(handed) == [(1, "arrived"), (2, "departed")]
+    (plan,) = plans
+    assert "HashAggregate" in plan.rpartition("Exchange")[2] and "Arrow" not in plan
+
+
+def test_a_hot_flight_is_paired_by_many_tasks_in_every_batch(spark, tmp_path, monkeypatch):
+    feed, busiest = Arrivals(tmp_path), []
+
+    def note_tasks(*given):
+        paired = with_arrival(*given)
+        per_task = [count for _, count in tuples(paired.groupBy(F.spark_partition_id()).count())]
+        busiest.append(max(per_task) / sum(per_task))
+        return paired
+
+    monkeypatch.setattr(arrivals, "MAX_GROUP_ROWS", 50)
+    monkeypatch.setattr(arrivals, "with_arrival", note_tasks)
+    monkeypatch.setattr(folders, "MIN_BYTES_PER_TASK", 1)
+    all_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, NO_BROADCASTS | all_tasks):
+        for first, kind in enumerate(["departed", "arrived"]):
+            feed.add(*[message(n, kind, n) for n in range(first, 2_000, 2)] * 2)
+            paired = feed.run(spark, streams.stream_match_arrivals)
+    expected = [(n, n + 1) for n in range(0, 2_000, 2)]
+    assert_same_rows(paired.select("departure_id", "arrival_id"), expected)
+    assert len(busiest) == 2 and max(busiest) < 0.6
+    assert spark.read.parquet(f"{feed.output_dir}/_work/paired_flights/journal").count() == 2_000
+
+
+def test_an_append_spends_one_id_per_row(spark, tmp_path):
+    last = 2**63 - 101
+    stored = loading.from_stored_flights(frame(spark, [flight(id=last)], "stored_flights"))
+    target = open_target(spark, str(tmp_path), None, initial=stored)
+    target.append(loading.to_target_rows(frame(spark, [flight()] * 100).repartition(4)))
+    assert_same_rows(target.read().select("id"), [(last + n,) for n in range(101)])
 
 
 @pytest.mark.parametrize("in_database", [False, True])

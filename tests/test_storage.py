@@ -1,17 +1,20 @@
-"""Versioned tables, the shared folder and stored stages."""
+"""Plain and versioned tables, the shared folder and stored stages."""
 
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators.numbering import with_row_numbers
 from skyledger.session import default_settings, in_parallel
-from skyledger.storage import folders, versioned
+from skyledger.storage import folders
+from skyledger.storage.plain import PlainTable, publish, replaced_folders
 from skyledger.storage.stages import Stages
 from skyledger.storage.versioned import VersionedTable
-from tests.support import assert_same_rows, failing_on, tuples
+from tests.support import assert_same_rows, executed_plan, failing_on, files_in, tuples
 
 
 @pytest.fixture
@@ -33,20 +36,11 @@ def test_replace_and_append(spark, table, pairs):
     assert tuples(earlier) == [("old", 0)]
 
 
-def test_merge_inserts_updates_and_deletes(table, pairs):
-    table.merge(pairs(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)), ["key"])
-    table.merge(pairs(("a", 3), (None, 2), ("d", 1)), ["key"])
-    table.merge(pairs(), pairs(("b", 0), ("d", 0)).select("key"))
-    table.append(pairs(("b", 9)))
-    assert_same_rows(table.read(), [("a", 3), ("b", 9), ("c", 1), (None, 2)])
-
-
 def test_a_replayed_label_changes_nothing(table, pairs):
     for _ in range(2):
         table.append(pairs(("a", 1)), "batch-0")
-        table.merge(pairs(("a", 2)), ["key"], "batch-1")
-        table.append(pairs(("b", 1)), "batch-2")
-    assert_same_rows(table.read(), [("a", 2), ("b", 1)])
+        table.append(pairs(("b", 1)), "batch-1")
+    assert_same_rows(table.read(), [("a", 1), ("b", 1)])
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, pairs):
@@ -59,12 +53,68 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, pairs):
     assert table.superseded() == [f"{table.path}/rows/version=2"]
 
 
-def test_many_merges_are_compacted(table, pairs, monkeypatch):
-    monkeypatch.setattr(versioned, "COMPACTION_INTERVAL", 2)
-    for batch in (0, 1, 2, 1):
-        table.merge(pairs(("a", batch)), ["key"], f"batch-{batch}")
-    assert tuples(table.read()) == [("a", 2)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=4"}
+def test_a_published_folder_is_plain_parquet_after_reruns_and_failures(spark, tmp_path, pairs):
+    path = f"{tmp_path}/table"
+    publish(pairs(("old", 0)), path)
+    publish(pairs(("a", 1)), path)
+    with pytest.raises(Exception, match="made-up failure"):
+        publish(failing_on(pairs(("b", 1), ("c", 2)), F.col("value") == 2), path)
+    assert tuples(spark.read.parquet(path)) == tuples(pq.read_table(path)) == [("a", 1)]
+    assert tuples(spark.read.parquet(*replaced_folders(spark, path))) == [("old", 0)]
+
+
+def test_a_folder_of_someone_else_s_is_not_touched(tmp_path, pairs):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        publish(pairs(("a", 1)), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_only_the_touched_partitions_are_rewritten(spark, tmp_path, pairs):
+    table = PlainTable(spark, f"{tmp_path}/table", pairs().schema, "key")
+    table.replace(pairs(("a", 1), ("b", 1), ("c", 1), (None, 1)))
+    before = files_in(table.path)
+    table.replace(pairs(("a", 2)), "batch-0", table.partitions_of(pairs(("b", 0), (None, 0))))
+    table.append(pairs(("a", 3), ("d", 1)), "batch-1")
+    assert_same_rows(table.read(), [("a", 2), ("a", 3), ("c", 1), ("d", 1)])
+    assert [file.partition("/")[0] for file in before & files_in(table.path)] == ["key=c"]
+    assert "Join" not in executed_plan(table.read())
+
+    written = files_in(tmp_path)
+    table.append(pairs(("a", 3), ("d", 1)), "batch-1")
+    assert files_in(tmp_path) == written and not replaced_folders(spark, table.path)
+
+
+@pytest.mark.parametrize("moves", range(4))
+def test_a_half_moved_write_is_finished(spark, tmp_path, pairs, monkeypatch, moves):
+    def opened():
+        return PlainTable(spark, f"{tmp_path}/table", pairs().schema, "key")
+
+    def move_until_crash(source, target):
+        if next(allowed, None) is None:
+            raise OSError("made-up crash")
+        move(source, target)
+
+    opened().replace(pairs(("a", 1), ("b", 1), ("c", 1)))
+    move, allowed = folders.Location.move_to, iter(range(moves))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(folders.Location, "move_to", move_until_crash)
+        opened().replace(pairs(("a", 2)), "batch-0", ["key=b"])
+    assert opened().has_written("batch-0")
+    assert_same_rows(opened().read(), [("a", 2), ("c", 1)])
+
+
+def test_rows_are_numbered_without_gaps_in_their_order(spark):
+    rows = spark.range(0, 1_000, 1, 7).where("id % 3 > 0 AND id NOT BETWEEN 100 AND 400")
+    numbered = sorted(tuples(with_row_numbers(rows, "number")))
+    assert [number for _, number in numbered] == list(range(rows.count()))
+
+
+def test_only_scratch_can_be_discarded(spark, tmp_path, pairs):
+    scratch, output = folders.materialize(spark.range(1)), publish(pairs(("a", 1)), f"{tmp_path}/t")
+    files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (scratch, output)]
+    folders.discard(scratch, output)
+    assert [file.exists() for file in files] == [False, True]
 
 
 def test_a_table_that_was_never_written(spark, table, pairs):

@@ -7,62 +7,50 @@ import time
 from collections import defaultdict
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.plans import streams
 from skyledger.plans.catalog import jobs
 from skyledger.plans.sql import statements
+from skyledger.storage.plain import PlainTable
 from skyledger.storage.versioned import VersionedTable
 from skyledger.streaming.runner import StreamSettings
 from tests import made_up, plain_csv
-from tests.made_up import message
+from tests.made_up import Arrivals, message
 from tests.support import assert_same_rows, read_rows, run_sql, tuples
 
 FEED_JOBS = [name for name in statements() if name.startswith("stream_")]
 
 
-class Arrivals:
-    """A data folder whose streamed table grows by one file at a time."""
-
-    def __init__(self, folder, table="flight_updates", airlines=()):
-        self.data_dir, self.output_dir = str(folder), str(folder / "output")
-        self._table, self._folder = table, folder / f"{table}.parquet"
-        self._folder.mkdir()
-        pq.write_table(made_up.arrow_table("airlines", airlines), folder / "airlines.parquet")
-
-    def add(self, *rows):
-        unfinished = self._folder.parent / "unfinished"
-        pq.write_table(made_up.arrow_table(self._table, rows), unfinished)
-        unfinished.rename(self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
-
-    def run(self, spark, job, **options):
-        return job(spark, self.data_dir, self.output_dir, **options)
-
-
 @contextmanager
 def crash_at_commit(monkeypatch, number, takes_effect):
     """The stream dies at its commit of that number, just before or just after it takes effect."""
-    commit, seen = VersionedTable._commit, []
+    seen = []
+
+    def crashing(commit):
+        def commit_or_crash(table, write):
+            seen.append(write)
+            if len(seen) < number or takes_effect:
+                commit(table, write)
+            if len(seen) >= number:
+                raise OSError("made-up crash")
 
-    def crashing(table, version):
-        seen.append(version)
-        if len(seen) < number or takes_effect:
-            commit(table, version)
-        if len(seen) >= number:
-            raise OSError("made-up crash")
+        return commit_or_crash
 
     with monkeypatch.context() as patch:
-        patch.setattr(VersionedTable, "_commit", crashing)
+        for kind in (PlainTable, VersionedTable):
+            patch.setattr(kind, "_commit", crashing(kind._commit))
         with pytest.raises(StreamingQueryException, match="made-up crash"):
             yield
 
 
 def run_in_broken_pieces(spark, feed, job, rows, monkeypatch, last_commit):
     random.Random(0).shuffle(rows)
-    for piece, (number, takes_effect) in enumerate([(1, False), (last_commit, True), (1, True)]):
+    crashes = [(last_commit, True), (1, True), (last_commit, False)]
+    for piece, (number, takes_effect) in enumerate(crashes):
         feed.add(*rows[piece::3])
         with crash_at_commit(monkeypatch, number, takes_effect):
             feed.run(spark, job)
@@ -75,7 +63,7 @@ def test_a_shuffled_feed_with_crashes(spark, data_dirs, tmp_path, monkeypatch, j
     data_dir = data_dirs["awkward"]
     feed = Arrivals(tmp_path, airlines=read_rows(data_dir, "airlines"))
     rows = read_rows(data_dir, "flight_updates")
-    last_commit = 2 if job in ("stream_match_arrivals", "stream_enrich_and_load") else 1
+    last_commit = 2 if job in ("stream_airline_delay", "stream_delay_bursts") else 3
     result = run_in_broken_pieces(spark, feed, jobs()[job], rows, monkeypatch, last_commit)
     assert_same_rows(result, run_sql(data_dir, statements()[job]))
 
@@ -89,8 +77,8 @@ def test_shuffled_deliveries_with_crashes(spark, data_dirs, tmp_path, monkeypatc
         for file in plain_csv.last_deliveries(files)
         for flight in plain_csv.flights_of(file["csv_bytes"])
     ]
-    copy = VersionedTable(spark, f"{feed.output_dir}/current_deliveries")
-    assert_same_rows(copy.read(), expected)
+    copy = spark.read.parquet(f"{feed.output_dir}/current_deliveries")
+    assert_same_rows(copy.drop("name_digest"), expected)
 
 
 @pytest.mark.parametrize("data", ["medium", "empty"])
@@ -142,11 +130,11 @@ def test_side_tables_hold_each_message_once(spark, data_dirs, tmp_path):
     streams.stream_airport_cancellations(spark, data_dir, str(tmp_path))
     late = """SELECT DISTINCT * FROM flight_updates
               WHERE kind IN ('departed', 'cancelled') AND sent_at > event_at + INTERVAL 1 HOUR"""
-    late_messages = VersionedTable(spark, f"{tmp_path}/late_messages").read()
+    late_messages = spark.read.parquet(f"{tmp_path}/late_messages")
     assert_same_rows(late_messages, run_sql(data_dir, late))
 
     loaded = streams.stream_enrich_and_load(spark, data_dir, str(tmp_path))
-    refused = VersionedTable(spark, f"{tmp_path}/quarantine/over_long_reports").read()
+    refused = spark.read.parquet(f"{tmp_path}/quarantine/over_long_reports")
     finished = """SELECT DISTINCT update_id FROM flight_updates
                   WHERE kind IN ('arrived', 'cancelled')"""
     accounted_for = loaded.select("update_id").union(refused.select("update_id"))
@@ -154,30 +142,21 @@ def test_side_tables_hold_each_message_once(spark, data_dirs, tmp_path):
     assert_same_rows(accounted_for, run_sql(data_dir, finished))
 
 
-@pytest.mark.parametrize("job", FEED_JOBS)
-def test_a_horizon_beyond_all_lateness_changes_nothing(spark, data_dirs, tmp_path, job):
-    data_dir = data_dirs["awkward"]
-    feed = Arrivals(tmp_path, airlines=read_rows(data_dir, "airlines"))
-    for half in range(2):
-        feed.add(*read_rows(data_dir, "flight_updates")[half::2])
-        result = feed.run(spark, jobs()[job], settings=StreamSettings(horizon="30 days"))
-    assert_same_rows(result, run_sql(data_dir, statements()[job]))
-
-
 def test_a_running_stream_publishes_as_messages_come_in(spark, tmp_path):
     feed = Arrivals(tmp_path)
     often = StreamSettings(interval="200 milliseconds")
     run = partial(feed.run, spark, streams.stream_airline_delay, settings=often)
     job = threading.Thread(target=run)
-    table = VersionedTable(spark, f"{feed.output_dir}/airline_delay")
     job.start()
     try:
         for number, average in [(1, 5.0), (2, 7.5)]:
             feed.add(message(number, "arrived", arrival_delay=10 * number))
             deadline = time.monotonic() + 60
-            while len(table.commits()) < number and time.monotonic() < deadline:
+            written = Path(feed.output_dir, f"_work/airline_delay/checkpoint/commits/{number - 1}")
+            while not written.exists() and time.monotonic() < deadline:
                 time.sleep(0.2)
-            assert tuples(table.read()) == [("AA", None, average, number)]
+            figures = spark.read.parquet(f"{feed.output_dir}/airline_delay").drop("total_delay")
+            assert tuples(figures) == [("AA", None, average, number)]
     finally:
         for query in spark.streams.active:
             query.stop()

@@ -11,7 +11,6 @@ from skyledger.plans.catalog import jobs
 from skyledger.plans.sql import statements
 from skyledger.storage.database import Database, JdbcTarget, open_target
 from skyledger.storage.target import FLIGHT_REPORTS, FLIGHTS
-from skyledger.storage.versioned import VersionedTable
 from tests import made_up
 from tests.made_up import flight, frame, message
 from tests.support import assert_same_rows, assert_subset, failing_on, run_sql, tuples
@@ -189,11 +188,11 @@ def test_the_sample_load_covers_the_year_unless_any_rows_will_do(spark, data_dir
 def test_refused_rows_are_quarantined(spark, data_dirs, tmp_path):
     data_dir = data_dirs["awkward"]
     loads.replace_target_flights(spark, data_dir, f"{tmp_path}/replace")
-    over_long = VersionedTable(spark, f"{tmp_path}/replace/quarantine/over_long_flights").read()
+    over_long = spark.read.parquet(f"{tmp_path}/replace/quarantine/over_long_flights")
     assert_same_rows(over_long, run_sql(data_dir, statements()["target_schema_rejects"]))
 
     report = loads.append_new_flights(spark, data_dir, f"{tmp_path}/append")
-    rejected = VersionedTable(spark, f"{tmp_path}/append/quarantine/rejected_flights").read()
+    rejected = spark.read.parquet(f"{tmp_path}/append/quarantine/rejected_flights")
     assert rejected.count() == report.agg(F.sum("rejected_rows")).first()[0] > over_long.count()
 
 

@@ -8,6 +8,7 @@ import pytest
 from skyledger.operators import loading
 from skyledger.plans import whole_job
 from skyledger.plans.sql import statements
+from skyledger.schemas import AIRLINE_HEADER, AIRPORT_HEADER
 from skyledger.sources.tables import read_tables
 from skyledger.storage.database import open_target
 from skyledger.storage.stages import Stages
@@ -17,8 +18,12 @@ from tests.support import assert_same_rows, read_rows, run_sql, tuples
 
 
 def expected_headlines(data_dir):
-    files = read_rows(data_dir, "flight_files")
-    flights = [flight for file in files for flight in plain_csv.flights_of(file["csv_bytes"])]
+    contents = [file["csv_bytes"] for file in read_rows(data_dir, "flight_files")]
+    return headlines_of(contents, read_rows(data_dir, "airlines"), read_rows(data_dir, "airports"))
+
+
+def headlines_of(contents, airlines, airports):
+    flights = [flight for content in contents for flight in plain_csv.flights_of(content)]
     delays, cancelled, by_time = defaultdict(list), defaultdict(list), defaultdict(list)
     labels = {1: "Утро/Morning", 2: "День/Day", 3: "Вечер/Evening"}
     for flight in flights:
@@ -38,8 +43,8 @@ def expected_headlines(data_dir):
 
     fitting = [f for f in flights if all(len(f.get(c) or "") <= n for c, n in TEXT_LIMITS.items())]
     return [
-        *report("airline_delay", delays, 5, read_rows(data_dir, "airlines"), "airline"),
-        *report("airport_cancellation", cancelled, 20, read_rows(data_dir, "airports"), "airport"),
+        *report("airline_delay", delays, 5, airlines, "airline"),
+        *report("airport_cancellation", cancelled, 20, airports, "airport"),
         *report("time_of_day", by_time, 4),
         ("load", "flights", None, None, min(len(fitting), 10_000)),
     ]
@@ -79,3 +84,19 @@ def test_a_restart_repeats_only_the_stopped_stage(spark, data_dirs, tmp_path, mo
         assert_same_rows(results[stage], run_sql(data_dir, statements()[job]))
     timed = sum(row.total_flights for row in results["flight_time"].collect())
     assert timed == target.read().where("distance IS NOT NULL").count()
+
+
+def test_the_whole_job_on_an_export_and_its_own_lists(spark, data_dirs):
+    data_dir = data_dirs["medium"]
+    lists = {row["file_name"]: row["csv_bytes"] for row in read_rows(data_dir, "lookup_files")}
+
+    def listed(name, header_names):
+        header, records = plain_csv.parse(lists[name])
+        return [plain_csv.bind(header, record, header_names) for record in records]
+
+    expected = headlines_of(
+        plain_csv.whole_files(read_rows(data_dir, "flight_export")),
+        listed("airlines.csv", AIRLINE_HEADER),
+        listed("airports.csv", AIRPORT_HEADER),
+    )
+    assert_same_rows(whole_job.run_whole_job_on_export(spark, data_dir), expected)
