@@ -72,7 +72,7 @@ class PlainTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._folder.exists()
+        return (self._work / "done").exists() and self._folder.exists()
 
     def has_written(self, label: str) -> bool:
         """Whether the write with this label has finished."""
@@ -152,7 +152,7 @@ class PlainTable:
         new, current = staged / name, self._folder / name
         if not new.exists():
             return
-        if name in self._made_here:
+        if self._made_here & {name, _WHOLE_TABLE}:
             current.remove()
         elif current.exists():
             current.move_to(replaced / name)

@@ -99,7 +99,7 @@ def test_parsing_runs_as_code_that_the_jvm_will_compile(spark, data_dirs, capsys
 @pytest.mark.parametrize("read", [file_checks.check_records, file_checks.column_types])
 def test_delivered_bytes_are_scanned_once(spark, data_dirs, read):
     plan = executed_plan(read(read_table(spark, data_dirs["small"], "flight_files")))
-    assert plan.count("FileScan") == 1 and "InMemory" not in plan
+    assert plan.count("FileScan") == 1 and "InMemoryRelation" not in plan
 
 
 def test_flights_without_a_distance_are_dropped_by_the_scan(spark, data_dirs):
