@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import MAX_GROUP_ROWS, salted_join
 from skyledger.storage.folders import materialize
 
 TABLES = {
@@ -34,13 +35,15 @@ def keep_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
     them if it finds them few, and no text is shuffled then.
     """
     key = F.struct("doc_id", "row_hash").alias("key")
-    tally = marks.groupBy(key).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    affected = materialize(tally.where("NOT kept OR rows > 1").select("key", "kept"))
+    tally = marks.groupBy(key).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("estimate"))
+    affected = materialize(tally.where("NOT kept OR estimate > 1"))
+    crowded = affected.where(F.col("estimate") > MAX_GROUP_ROWS)
+    crowded = None if crowded.isEmpty() else crowded
 
     rows = docs.select(F.struct("doc_id", row_hash()).alias("key"), F.struct("*").alias("row"))
-    staying = rows.join(affected, "key", "left_anti")
-    repeated = affected.where("kept")
+    staying = salted_join(rows, affected.select("key"), ["key"], "left_anti", crowded)
+    repeated = affected.where("kept").select("key")
     if not repeated.isEmpty():
-        copies = rows.join(repeated, "key", "left_semi").groupBy("key")
+        copies = salted_join(rows, repeated, ["key"], "left_semi", crowded).groupBy("key")
         staying = staying.unionByName(copies.agg(F.min_by("row", F.to_json("row")).alias("row")))
     return staying.select("row.*")

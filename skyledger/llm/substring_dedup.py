@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Columns, Words, map_batches, offsets_of, owners, ranges
 from skyledger.llm.corpus import row_hash
+from skyledger.operators.skew import crowded_groups, salted_join
 from skyledger.session import default_settings
 from skyledger.storage.folders import materialize
 
@@ -60,15 +61,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     search = _Search(window)
     identity = F.coalesce("doc_id", F.lit(0)).cast("long").alias("id")
     texts = docs.select(identity, row_hash(), "doc_id", "text")
+    # Only a crowded id can be a much repeated row, and the ids alone are cheap to read.
+    crowded = None if crowded_groups(docs, ["doc_id"]) is None else crowded_groups(texts, _KEY)
 
     anchors = map_batches(texts, search.hash_anchors, f"{_PLACE}, hash long")
     with default_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
         lone_anchors = materialize(_occurring_once(anchors, ["hash"], "lone_anchors"))
-    texts = texts.join(lone_anchors, _KEY, "left")
+    texts = salted_join(texts, lone_anchors, _KEY, "left", crowded)
 
     windows = map_batches(texts, search.hash_extensions, f"{_PLACE}, hash long, more_hash int")
     lone_windows = _occurring_once(windows, ["hash", "more_hash"], "lone_windows")
-    texts = texts.join(lone_windows, _KEY, "left")
+    texts = salted_join(texts, lone_windows, _KEY, "left", crowded)
     result = "doc_id long, n_words long, n_removed long, kept_text string"
     return map_batches(texts, search.cut, result)
 
