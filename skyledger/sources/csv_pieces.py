@@ -41,7 +41,7 @@ def _whole_lines(pieces: DataFrame, encoding: str | None) -> DataFrame:
     encodings = [encoding] if encoding else [csv_text.UTF8, csv_text.UTF16]
     # A piece alone tells neither its encoding nor where its characters begin, so all are tried.
     readings = [(name, skip) for name in encodings for skip in range(len("\n".encode(name)))]
-    survey = pieces.select(
+    outline = pieces.select(
         *_PIECE,
         F.length("csv_bytes").alias("size"),
         F.substring("csv_bytes", 1, 2).alias("start"),
@@ -51,7 +51,7 @@ def _whole_lines(pieces: DataFrame, encoding: str | None) -> DataFrame:
         F.first("start").over(_whole_file()),
         F.coalesce(F.nth_value("start", 2).over(_whole_file()), F.lit(b"")),
     )
-    survey = survey.withColumns(
+    outline = outline.withColumns(
         {
             "offset": F.zeroifnull(F.sum("size").over(_before())),
             "encoding": F.lit(encoding) if encoding else csv_text.encoding_of(file_start),
@@ -61,7 +61,7 @@ def _whole_lines(pieces: DataFrame, encoding: str | None) -> DataFrame:
     for place, (name, skip) in enumerate(readings):
         fits = (F.col("encoding") == name) & (F.col("offset") % len("\n".encode(name)) == skip)
         cut = cut.when(fits, F.col("line_ends")[place])
-    cuts = _with_receiver(survey.withColumn("cut", cut)).drop("size", "start", "line_ends")
+    cuts = _with_receiver(outline.withColumn("cut", cut)).drop("size", "start", "line_ends")
 
     about_block = [F.min("encoding").alias("encoding"), F.min("offset").alias("offset")]
     blocks = _hand_back(pieces.join(materialize(cuts), _PIECE), "csv_bytes", *about_block)
@@ -83,7 +83,7 @@ def _record_starts(blocks: DataFrame) -> DataFrame:
     """Per block, the ``cut`` before its first own record; null if it lies inside an earlier one."""
     text = F.col("text")
     reopened = F.concat(F.lit('"'), text)
-    survey = blocks.select(
+    outline = blocks.select(
         *_PIECE,
         text.contains('"').alias("has_quote"),
         text.rlike(csv_text.ENDS_INSIDE_QUOTES).cast("int").alias("from_outside"),
@@ -92,14 +92,14 @@ def _record_starts(blocks: DataFrame) -> DataFrame:
     )
     # A block keeps the state it starts in, flips it, or ends in one state whatever came before.
     flips = F.expr("count_if(from_outside > from_inside)").over(_in_file())
-    survey = survey.withColumn("flips", flips)
+    outline = outline.withColumn("flips", flips)
     reset = F.last(F.expr("if(from_outside = from_inside, from_inside + flips, NULL)"), True)
     state = F.zeroifnull(reset.over(_before())) + F.lag("flips", 1, 0).over(_in_file())
     # A quote that nothing closes is an ordinary character.
     last_quote = F.max(F.when(F.col("has_quote"), F.col("piece_id"))).over(_whole_file())
     starts_inside = (state % 2 == 1) & (F.col("piece_id") <= last_quote)
     cut = F.when(starts_inside, F.col("rest")).otherwise(0)
-    return _with_receiver(survey.select(*_PIECE, cut.alias("cut")))
+    return _with_receiver(outline.select(*_PIECE, cut.alias("cut")))
 
 
 def _with_receiver(cuts: DataFrame) -> DataFrame:
