@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from skyledger.operators.skew import MAX_GROUP_ROWS, salted_join
 from skyledger.storage.folders import materialize
 
+# Numbers are declared in their widest type, to which Spark reads narrower ones too.
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "embeddings": "vec_id long, embedding array<float>, label int",
+    "labels": "doc_id long, quality long, toxic long",
+    "embeddings": "vec_id long, embedding array<double>",
     "pages": "page_id long, url string, html string",
 }
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.corpus import WHITE_SPACE
 from skyledger.operators.numbering import with_row_numbers
 from skyledger.operators.skew import spread_join
-from skyledger.storage.folders import discard, materialize
+from skyledger.storage.folders import discard, materialize, short_lived_scratch
 
 MAX_BROADCAST_SOURCES = 100_000
 
@@ -118,7 +118,8 @@ def _by_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
 def _plan(sized: DataFrame, mix: Mix) -> DataFrame:
     """Per source: its size and target, how often all of it is taken, and the ticket threshold."""
     totals = sized.groupBy("origin.source").agg(F.sum("size").alias("source_size"))
-    sources = materialize(mix.weights(totals))
+    with short_lived_scratch() as keep:
+        sources = keep(mix.weights(totals))
     wanted = F.round("target").cast("long")
     targets = sources.select(_origin(), "source_size", _target(sources, mix).alias("target"))
     targets = targets.withColumn("wanted", wanted).withColumns(
