@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import exact_dedup, jobs, mixing, pieces, simhash, toxicity
 from skyledger.llm.corpus import read_table
-from skyledger.storage.folders import discard, materialize
+from skyledger.storage.folders import discard, short_lived_scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +54,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        result = materialize(stage(spark, docs, sf_dir))
+        with short_lived_scratch() as keep:
+            result = keep(stage(spark, docs, sf_dir))
         discard(docs)
         docs = result
     return docs
