@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-# The arrays derived from a batch of text take about twenty times its size.
-BATCH_BYTES = 8 * 2**20
+# The arrays derived from a batch of text take up to thirty times its size.
+BATCH_BYTES = 4 * 2**20
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
