@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.numbering import with_row_numbers
-from skyledger.operators.skew import crowded_groups, salted_join, spread_join
+from skyledger.operators.skew import crowded_groups, salted_join, shuffle_partitions, spread_join
 from skyledger.storage.folders import discard, materialize, short_lived_scratch
 
+_EDGES_PER_PIECE = 1_000
+
 
 def assign_shards(
     docs: DataFrame,
@@ -50,10 +52,16 @@ def assign_shards(
 
 
 def _equal_text_edges(nodes: DataFrame) -> DataFrame:
-    """A star for each group of equal texts, so that its edges are as many as its members."""
-    groups = nodes.groupBy("digest").agg(F.min("node").alias("hub"), F.count("*").alias("members"))
-    hubs = groups.where("members > 1").select("digest", "hub")
-    return _both_ways(spread_join(nodes.select("digest", "node"), hubs, ["digest"]), "node", "hub")
+    """A star for each group of equal texts, so that its edges are as many as its members.
+
+    A group's nodes are numbered in a row, so they are spelt out in pieces and need no join.
+    """
+    groups = nodes.groupBy("digest").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+    start = F.explode(F.expr(f"sequence(hub + 1, last, {_EDGES_PER_PIECE})")).alias("start")
+    pieces = groups.where("hub < last").select("hub", "last", start)
+    pieces = pieces.repartition(shuffle_partitions(nodes), "start")
+    node = F.explode(F.expr(f"sequence(start, least(start + {_EDGES_PER_PIECE} - 1, last))"))
+    return _both_ways(pieces.withColumn("node", node), "node", "hub")
 
 
 def _given_edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
