@@ -1,11 +1,13 @@
 """Streams that load rows: arriving files into the typed copy, finished flights into the target."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from skyledger.operators.loading import loaded_rows, rejects, to_target_rows
-from skyledger.schemas import PARSED_FLIGHT_TYPES, schema_of
+from skyledger.schemas import PARSED_FLIGHT_TYPES, TABLES, schema_of
 from skyledger.sources.deliveries import latest_deliveries, read_flights
 from skyledger.storage.folders import materialize
 from skyledger.storage.plain import PlainTable, work_folder
@@ -26,16 +28,19 @@ def ingest_deliveries(deliveries: DataFrame, path: str, settings: StreamSettings
     copy = PlainTable(spark, path, _COPY, "name_digest")
     register = PlainTable(spark, f"{work_folder(path)}/register", deliveries[described].schema)
     name_digest = F.md5("file_name").alias("name_digest")
+    # The stream only tells where each delivery lies, so that its bytes are read just once.
+    in_parquet = "csv_bytes" in deliveries.columns
+    place = F.col("_metadata.file_path" if in_parquet else "file_uri").alias("file_uri")
 
     def ingest(batch: DataFrame, label: str) -> None:
-        arrived = materialize(batch.select(*described))
-        register.replace(latest_deliveries(arrived.unionByName(register.read())), label)
+        arrived = materialize(batch)
+        register.replace(latest_deliveries(arrived[described].union(register.read())), label)
         winners = materialize(arrived.join(register.read(), "file_id", "left_semi"))
-        flights = read_flights(batch.join(winners, "file_id", "left_semi"), "file_name")
+        flights = read_flights(_with_bytes(winners) if in_parquet else winners, "file_name")
         names = copy.partitions_of(winners.select(name_digest))
         copy.replace(flights.select("*", name_digest), label, names)
 
-    run_stream(deliveries, path, settings, ingest)
+    run_stream(deliveries.select(*described, place), path, settings, ingest)
     return copy.read().drop("name_digest")
 
 
@@ -56,3 +61,10 @@ def load_finished_flights(
 
     follow_feed(finished, path, settings, load)
     return loaded_rows(target)
+
+
+def _with_bytes(chosen: DataFrame) -> DataFrame:
+    """The chosen deliveries, from the Parquet files that hold them."""
+    holders = [unquote(uri) for (uri,) in chosen.select("file_uri").distinct().collect()]
+    stored = chosen.sparkSession.read.schema(TABLES["flight_files"]).parquet(*holders)
+    return stored.join(chosen, "file_id", "left_semi")
