@@ -67,11 +67,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     anchors = map_batches(texts, search.hash_anchors, f"{_PLACE}, hash long")
     with default_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
         lone_anchors = materialize(_occurring_once(anchors, ["hash"], "lone_anchors"))
-    texts = salted_join(texts, lone_anchors, _KEY, "left", crowded)
+    texts = _with_bitmaps(texts, lone_anchors, crowded)
 
     windows = map_batches(texts, search.hash_extensions, f"{_PLACE}, hash long, more_hash int")
     lone_windows = _occurring_once(windows, ["hash", "more_hash"], "lone_windows")
-    texts = salted_join(texts, lone_windows, _KEY, "left", crowded)
+    texts = _with_bitmaps(texts, lone_windows, crowded)
     result = "doc_id long, n_words long, n_removed long, kept_text string"
     return map_batches(texts, search.cut, result)
 
@@ -87,6 +87,13 @@ def _occurring_once(runs: DataFrame, hashes: list[str], name: str) -> DataFrame:
     return blocks.groupBy(*_KEY).agg(F.collect_list(F.struct("block", "bits")).alias(name))
 
 
+def _with_bitmaps(texts: DataFrame, bitmaps: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    # Empty lists, because Spark takes quadratic time to put a run of null lists into a batch.
+    name = bitmaps.columns[-1]
+    joined = salted_join(texts, bitmaps, _KEY, "left", crowded)
+    return joined.withColumn(name, F.coalesce(name, F.array()))
+
+
 @dataclass(frozen=True)
 class _Search:
     """The three passes over the texts. Masks have one entry per word of a batch."""
@@ -177,7 +184,7 @@ def _places(batch: pa.RecordBatch, words: Words, starts: np.ndarray) -> dict:
 def _unpack(bitmaps: pa.ListArray, words: Words) -> np.ndarray:
     """The mask that the documents' bitmaps from ``_occurring_once`` spell out."""
     blocks = bitmaps.flatten()
-    rows = owners(bitmaps.value_lengths().fill_null(0).to_numpy())
+    rows = owners(bitmaps.value_lengths().to_numpy())
     firsts = words.offsets[rows] + 64 * blocks.field("block").to_numpy()
     bits = blocks.field("bits").to_numpy().view(np.uint8)
     found = np.flatnonzero(np.unpackbits(bits, bitorder="little"))
