@@ -16,6 +16,8 @@ def with_row_numbers(rows: DataFrame, name: str) -> DataFrame:
     count per task is brought together and broadcast.
     """
     stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    if len(stored.inputFiles()) == 1:
+        return stored.withColumn(name, F.col(name) % 2**_ROW_BITS)
     task = F.shiftright(name, _ROW_BITS)
     counts = stored.groupBy(task.alias("task")).count()
     before = F.sum("count").over(Window.orderBy("task")) - F.col("count")
