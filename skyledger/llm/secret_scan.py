@@ -39,8 +39,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """Scan every whole text. Returns ``doc_id`` and ``findings`` for each input row.
 
     A finding has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and says whether
-    decoding has ``confirmed`` it. The unconfirmed kinds are ``assign`` (the value given to a
-    password, secret, token or API key), ``access`` and ``hex``. The confirmed ones are
+    decoding has ``confirmed`` it. The unconfirmed kinds are ``assign`` (a password, secret, token
+    or API key, from its name to the end of its value), ``access`` and ``hex``. Confirmed ones are
     ``signed_token`` and ``..._private_key``, also under further layers of base64 or hex. Findings
     are sorted by start, then in the order just named; those of different kinds may overlap.
 
@@ -86,8 +86,8 @@ _NAMES = "(?i:password|passwd|secret|token|api_?key)"
 _PLAIN = [
     _Detector(
         _NAMES,
-        _NAMES + r"""["']? *[:=] *["']?(?P<secret>[A-Za-z0-9+/_.=-]+)""",
-        lambda match: "assign" if len(match["secret"]) >= MIN_ASSIGNED_LENGTH else None,
+        rf"""(?P<secret>{_NAMES}["']? *[:=] *["']?(?P<value>[A-Za-z0-9+/_.=-]+))""",
+        lambda match: "assign" if len(match["value"]) >= MIN_ASSIGNED_LENGTH else None,
     ),
     _Detector("AKIA", "(?P<secret>AKIA[A-Z0-9]{16,})", lambda _: "access"),
     _Detector("[0-9a-f]{24}", "(?P<secret>[0-9a-f]{24,})", lambda _: "hex"),

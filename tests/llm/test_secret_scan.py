@@ -26,7 +26,7 @@ PLAIN_KINDS = [
 
 def plain_findings(text):
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in PLAIN_KINDS
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= least
@@ -94,7 +94,7 @@ def test_plain_patterns_at_their_limits(spark):
     texts += ["apikey=" + "a" * 24, "f" * 23 + "F", "AKIA" + "X" * 15, "token=AKIAAKIA" + "7" * 24]
     found = [[finding[:3] for finding in findings] for findings in scan(spark, texts)]
     assert found == list(map(plain_findings, texts))
-    assert found[0] == [("assign", 15, 22)] and found[4] == [("assign", 7, 31), ("hex", 7, 31)]
+    assert found[0] == [("assign", 3, 22)] and found[4] == [("assign", 0, 31), ("hex", 7, 31)]
 
 
 def test_keys_are_confirmed_in_every_wrapping(spark):
