@@ -6,8 +6,9 @@ filed under its rarest token, so a URL meets only the rules that can fit it.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -20,6 +21,8 @@ from skyledger.storage.folders import materialize, short_lived_scratch
 
 ALLOW, BLOCK = "allow", "block"
 
+MAX_BROADCAST_RULES = 100_000
+
 
 class Rule(NamedTuple):
     """Fits ``host`` and all its subdomains, where the path starts with ``path``."""
@@ -36,8 +39,7 @@ class Mining:
     It is in ``min_support`` of the blocked examples and in ``min_examples`` at least, and
     ``min_confidence`` of all examples that have it are blocked. FP-growth lists every subset of
     what URLs share, so each blocked example offers it only its ``telling_tokens`` most telling
-    tokens. That bounds the combinations, which are broadcast, by ``2**telling_tokens /
-    min_support``. They are then counted and matched on all tokens.
+    tokens. Longer examples are also searched level by level, so this changes no result.
     """
 
     min_support: float = 0.01
@@ -118,7 +120,7 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
     A rule has its ``items``, the ``token`` it is indexed by, its ``support`` in blocked examples
     and its ``confidence``. A rule is pruned if it contains another, or if its examples are no more
-    often blocked than all are.
+    often blocked than all are. Every other one is found, however long the URLs are.
     """
     labelled = examples.where(F.isnotnull("blocked"))
     labelled = labelled.select(tokens_of(F.col("url")).alias("tokens"), "blocked")
@@ -126,46 +128,101 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     with short_lived_scratch() as keep:
         baskets = materialize(labelled.groupBy("tokens").agg(*tally))
         all_blocked, all_seen = baskets.agg(F.sum("blocked"), F.sum("seen")).fillna(1).first()
-        matched = _match(baskets, _frequent_combinations(baskets, max(all_blocked, 1), mining))
-        confidence = (F.sum("blocked") / F.sum("seen")).alias("confidence")
-        counted = matched.where(F.isnotnull("items")).groupBy("token", "items")
-        counted = counted.agg(F.sum("blocked").alias("support"), confidence)
-        telling = counted.where(F.col("confidence") > all_blocked / all_seen)
-        rules = materialize(telling.where(F.col("confidence") >= mining.min_confidence))
-        within = _match(rules.select(F.col("items").alias("tokens")), rules)
+        needed = max(mining.min_support * all_blocked, mining.min_examples)
+        confidence = F.col("support") / F.col("uses")
+        is_frequent = F.col("support") >= needed
+        is_confident = (confidence > all_blocked / all_seen) & (confidence >= mining.min_confidence)
+
+        postings = baskets.withColumn("token", F.explode("tokens"))
+        frequent = materialize(_counted(postings, "token").where(is_frequent))
+        ranked = materialize(_ranked_tokens(baskets, frequent.withColumn("decides", is_confident)))
+        grown = _fp_growth(ranked, frequent, needed / max(all_blocked, 1), mining.telling_tokens)
+        combinations = _counted(_fitting(baskets, grown), "token", "items")
+        long_ones = ranked.where(F.size("ranked") > mining.telling_tokens)
+        if all_blocked < all_seen and not long_ones.isEmpty():
+            levels = _grow_by_level(long_ones, baskets, frequent, is_frequent, is_confident)
+            combinations = reduce(DataFrame.unionByName, levels, combinations)
+
+        rules = combinations.where(is_frequent & is_confident).withColumn("confidence", confidence)
+        rules = rules.groupBy("items", "support", "confidence").agg(F.min("token").alias("token"))
+        rules = materialize(rules)
+        within = _fitting(rules.select(F.col("items").alias("tokens")), rules)
         redundant = within.where("items <> tokens").select(F.col("tokens").alias("items"))
         return keep(rules.join(redundant, "items", "left_anti"))
 
 
-def _frequent_combinations(baskets: DataFrame, all_blocked: int, mining: Mining) -> DataFrame:
-    """The sorted ``items`` that enough blocked examples share, each with its rarest ``token``."""
-    needed = max(mining.min_support * all_blocked, mining.min_examples)
-    postings = baskets.withColumn("token", F.explode("tokens"))
-    tally = [F.sum("blocked").alias("hits"), F.sum("seen").alias("uses")]
-    frequent = materialize(postings.groupBy("token").agg(*tally).where(F.col("hits") >= needed))
+def _counted(baskets: DataFrame, *keys: str) -> DataFrame:
+    """Per key, its ``support`` in blocked examples and its ``uses`` in all."""
+    tally = [F.sum("blocked").alias("support"), F.sum("seen").alias("uses")]
+    return baskets.groupBy(*keys).agg(*tally)
+
 
+def _ranked_tokens(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The frequent tokens of each blocked basket, ``ranked`` with the most telling first."""
     # A digest stands for the basket, so that a long one is not shuffled once per token.
     named = baskets.where("blocked > 0").withColumn("basket", F.md5(F.concat_ws(" ", "tokens")))
     postings = named.select("basket", "blocked", F.explode("tokens").alias("token"))
-    ranked = F.struct((-F.col("hits") / F.col("uses")).alias("doubt"), "token")
-    telling = F.slice(F.sort_array(F.collect_list(ranked)), 1, mining.telling_tokens)
-    offered = spread_join(postings, frequent, ["token"]).groupBy("basket", "blocked")
-    offered = materialize(offered.agg(telling["token"].alias("items")))
+    entry = F.struct((-F.col("support") / F.col("uses")).alias("doubt"), "token", "decides")
+    by_basket = spread_join(postings, frequent, ["token"]).groupBy("basket", "blocked")
+    return by_basket.agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
+
+
+def _fp_growth(ranked: DataFrame, frequent: DataFrame, share: float, tokens: int) -> DataFrame:
+    """The sorted ``items`` among the leading tokens of enough examples, with their rarest one."""
+    offered = ranked.select("blocked", F.slice("ranked.token", 1, tokens).alias("items"))
     # FP-growth rounds its share up to a count, which must not come out one too high.
-    share = min(needed / all_blocked * (1 - 1e-12), 1.0)
-    growth = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets))
+    share = min(share * (1 - 1e-12), 1.0)
+    growth = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(ranked))
     combinations = growth.fit(repeat_rows(offered, "blocked")).freqItemsets
 
     members = combinations.select(F.sort_array("items").alias("items"))
     members = members.withColumn("token", F.explode("items")).join(frequent, "token")
-    rarest = F.min_by("token", F.struct("uses", "token")).alias("token")
-    return materialize(members.groupBy("items").agg(rarest))
+    return materialize(members.groupBy("items").agg(_rarest_token()))
+
+
+def _grow_by_level(
+    long_ones: DataFrame,
+    baskets: DataFrame,
+    frequent: DataFrame,
+    is_frequent: Column,
+    is_confident: Column,
+) -> Iterator[DataFrame]:
+    """Count what long baskets could not offer to FP-growth, one token longer with every pass.
+
+    A smallest rule contains no other rule, and fits fewer examples than any part of it does. Only
+    combinations for which both hold are extended, so what many URLs share is not listed in subsets.
+    """
+    undecided = F.filter("ranked", lambda entry: ~entry.decides)["token"]
+    long_ones = materialize(long_ones.select(undecided.alias("tokens")).distinct())
+    level = frequent.withColumn("items", F.array("token"))
+    while not level.isEmpty():
+        yield level
+        parts = _fitting(long_ones, level.where(~is_confident))
+        parts = parts.withColumn("added", F.explode(F.array_except("tokens", "items")))
+        longer = F.sort_array(F.array_append("items", F.col("added"))).alias("items")
+        by_whole = parts.select(longer, "added", "token", "uses").distinct().groupBy("items")
+        tally = [F.count("*").alias("parts"), F.min("uses").alias("part_uses"), _rarest_token()]
+        candidates = materialize(by_whole.agg(*tally).where(F.col("parts") == F.size("items")))
+        counted = _counted(_fitting(baskets, candidates), "token", "items", "part_uses")
+        level = materialize(counted.where(is_frequent).where("uses < part_uses").drop("part_uses"))
+
+
+def _rarest_token() -> Column:
+    return F.min_by("token", F.struct("uses", "token")).alias("token")
+
+
+def _fitting(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Every row once for each entry of the index that fits it."""
+    return _match(rows, index).where(F.isnotnull("items"))
 
 
 def _match(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Look up each row's ``tokens`` in the index. ``items`` is null where a rule does not fit."""
     postings = rows.withColumn("token", F.explode_outer("tokens"))
-    met = postings.join(F.broadcast(index), "token", "left")
+    if index.count() <= MAX_BROADCAST_RULES:
+        met = postings.join(F.broadcast(index), "token", "left")
+    else:
+        met = spread_join(postings, index, ["token"], "left")
     fits = F.forall("items", lambda item: F.array_contains("tokens", item))
     return met.withColumn("items", F.when(fits, F.col("items")))
 

@@ -5,7 +5,9 @@ import re
 from collections import Counter
 from itertools import combinations
 
-from skyledger.llm import jobs
+import pytest
+
+from skyledger.llm import jobs, url_filter
 from skyledger.llm.url_filter import Mining, Rule, judge_urls, mine_rules
 from tests.llm import corpus
 from tests.support import assert_same_rows
@@ -81,6 +83,38 @@ def test_mined_rules_are_the_smallest_frequent_and_confident_combinations(spark)
     assert sorted(least) == [("host:casino",), ("host:free", "path:download")]
 
 
+@pytest.mark.parametrize("telling_tokens, broadcast_rules", [(1, 0), (3, 10**5), (7, 10**5)])
+def test_rules_do_not_depend_on_what_fp_growth_is_offered(
+    spark, monkeypatch, telling_tokens, broadcast_rules
+):
+    monkeypatch.setattr(url_filter, "MAX_BROADCAST_RULES", broadcast_rules)
+    chance, examples, seen, blocked = random.Random(0), [], Counter(), Counter()
+    for _ in range(400):
+        words = sorted(chance.sample("abcdefghijkl", chance.randint(1, 7)))
+        is_blocked = {"a", "b"} <= set(words) or {"j", "k", "l"} <= set(words)
+        examples.append(("http:///" + "/".join(words), is_blocked))
+        subsets = [items for size in range(1, 8) for items in combinations(words, size)]
+        seen.update(subsets)
+        blocked.update(subsets * is_blocked)
+    good = [items for items, hits in blocked.items() if hits >= 8 and hits / seen[items] >= 0.9]
+    least = [items for items in good if not any(set(other) < set(items) for other in good)]
+
+    mining = Mining(min_examples=8, min_confidence=0.9, telling_tokens=telling_tokens)
+    mined = mine_rules(corpus.table(spark, examples, EXAMPLES), mining)
+    expected = [([f"path:{word}" for word in items], blocked[items]) for items in least]
+    assert_same_rows(mined.select("items", "support"), expected)
+    assert {("a", "b"), ("j", "k", "l")} <= set(least)
+
+
+def test_a_rule_is_found_behind_many_words_that_urls_share(spark):
+    shared = "/".join(map("".join, combinations("abcdefghij", 2)))
+    examples = [(f"http://x.y/{shared}", True), (f"http://other/{shared}", False)] * 9
+    examples += [("http://x", False), ("http://y", False)] * 30
+    examples += [(f"http://{host}/{shared}", False) for host in "xy"]
+    mined = mine_rules(corpus.table(spark, examples, EXAMPLES))
+    assert_same_rows(mined.select("items", "support"), [(["host:x", "host:y"], 9)])
+
+
 def test_mined_rules_judge_unseen_urls_and_yield_to_the_list(spark):
     examples = corpus.table(spark, list(made_up_examples(600)), EXAMPLES)
     unseen = [*made_up_examples(100), ("http://casino.museum/", False)]
