@@ -133,8 +133,9 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
         is_frequent = F.col("support") >= needed
         is_confident = (confidence > all_blocked / all_seen) & (confidence >= mining.min_confidence)
 
-        postings = baskets.withColumn("token", F.explode("tokens"))
-        frequent = materialize(_counted(postings, "token").where(is_frequent))
+        tokens = _counted(baskets.withColumn("token", F.explode("tokens")), "token")
+        # A token that every example has is in no smallest rule.
+        frequent = materialize(tokens.where(is_frequent & (F.col("uses") < all_seen)))
         ranked = materialize(_ranked_tokens(baskets, frequent.withColumn("decides", is_confident)))
         grown = _fp_growth(ranked, frequent, needed / max(all_blocked, 1), mining.telling_tokens)
         combinations = _counted(_fitting(baskets, grown), "token", "items")
