@@ -19,6 +19,7 @@ STEM_CHARACTERS = 5
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _WORDS_AT_ONCE = 2**13
+_TRAINED = ("embeddings", "filters", "filter_bias", "output", "output_bias")
 
 
 @dataclass(frozen=True)
@@ -28,12 +29,19 @@ class Training:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    # So many buckets can have an embedding of their own. If there are more, the rest share some.
+    own_embeddings: int = 2**18
+    shared_embeddings: int = 2**15
     texts_per_step: int = 32
     learning_rate: float = 0.01
     # Training ends with the first pass that lowers the mean loss by less than this.
     tolerance: float = 0.005
     seed: int = 0
 
+    def goes_on(self, losses: list[float]) -> bool:
+        """Whether another pass follows those with these mean losses."""
+        return len(losses) < 2 or losses[-2] - losses[-1] >= self.tolerance
+
 
 @dataclass(frozen=True)
 class HashedTexts:
@@ -55,16 +63,6 @@ class HashedTexts:
         buckets = np.column_stack([_hash(plain, seed=0), _hash(stems, seed=1)])
         return cls(coded.indices.to_numpy(), words.counts, buckets)
 
-    @classmethod
-    def joined(cls, parts: list["HashedTexts"]) -> "HashedTexts":
-        """The texts of one or more parts, in order."""
-        firsts = offsets_of(np.array([len(part.buckets) for part in parts])).astype(np.int32)
-        return cls(
-            np.concatenate([part.words + first for part, first in zip(parts, firsts)]),
-            np.concatenate([part.counts for part in parts]),
-            np.concatenate([part.buckets for part in parts]),
-        )
-
     def take(self, texts: np.ndarray) -> "HashedTexts":
         """Some of the texts."""
         starts, counts = offsets_of(self.counts)[:-1][texts], self.counts[texts]
@@ -75,9 +73,12 @@ class TextCnn:
     """The network. Only the buckets that training met have an embedding; all others are zero.
 
     That keeps the table small with 2**32 buckets, where harmless words do not collide with insults.
+    Where training met too many to list, those not listed are hashed to ``shared`` embeddings.
     """
 
-    def __init__(self, buckets: np.ndarray, evidence: np.ndarray, training: Training):
+    def __init__(
+        self, buckets: np.ndarray, evidence: np.ndarray, training: Training, shared: int = 0
+    ):
         """Start with each bucket's ``evidence`` in one dimension, and half the filters set on it.
 
         Max pooling passes a gradient to one place in a text. From a wholly random start it would
@@ -91,9 +92,10 @@ class TextCnn:
         def noise(*shape: int) -> np.ndarray:
             return random.standard_normal((*shape, training.dimensions), np.float32)
 
-        self.buckets = buckets
+        self.buckets, self.shared = buckets, shared
         self.embeddings = 0.02 * noise(len(buckets) + 1)
         self.embeddings[:-1, 0], self.embeddings[-1] = evidence, 0
+        self.embeddings = np.pad(self.embeddings, ((0, shared), (0, 0)))
         # All filters are stored as wide as the widest, with zeros beyond their own reach.
         self.reach = (np.arange(widths.max()) < widths[:, None])[:, :, None]
         self.filters = 0.3 * noise(len(widths), widths.max())
@@ -111,19 +113,42 @@ class TextCnn:
 
     def fit(self, texts: HashedTexts, labels: np.ndarray, training: Training) -> list[float]:
         """Train all weights by stochastic gradient descent; returns each pass's mean log loss."""
-        random, rows = np.random.default_rng(training.seed), self._rows(texts.buckets)
-        steps, losses = -(-len(labels) // training.texts_per_step), []
-        while steps and (len(losses) < 2 or losses[-2] - losses[-1] >= training.tolerance):
-            batches = np.array_split(random.permutation(len(labels)), steps)
-            rate = training.learning_rate
-            total = sum(self._step(texts.take(some), labels[some], rows, rate) for some in batches)
+        random, losses = np.random.default_rng(training.seed), []
+        while len(labels) and training.goes_on(losses):
+            total = self.descend(texts, labels, np.ones(len(labels)), training, random)
             losses.append(total / len(labels))
         return losses
 
+    def descend(
+        self,
+        texts: HashedTexts,
+        labels: np.ndarray,
+        weights: np.ndarray,
+        training: Training,
+        random: np.random.Generator,
+    ) -> float:
+        """Learn from each text once, in random order; returns their weighted sum of log losses."""
+        rows, order, loss = self._rows(texts.buckets), random.permutation(len(labels)), 0.0
+        for at in range(0, len(order), training.texts_per_step):
+            some, rate = order[at : at + training.texts_per_step], training.learning_rate
+            loss += self._step(texts.take(some), labels[some], rows, rate, weights[some])
+        return loss
+
+    def parameters(self) -> np.ndarray:
+        """All that training changes, as one vector."""
+        return np.concatenate([np.ravel(getattr(self, name)) for name in _TRAINED], dtype="float32")
+
+    def move(self, change: np.ndarray) -> None:
+        """Add a vector to the ``parameters``."""
+        for name in _TRAINED:
+            old = np.asarray(getattr(self, name))
+            own, change = np.split(change, [old.size])
+            setattr(self, name, old + own.reshape(old.shape).astype(old.dtype))
+
     def _rows(self, buckets: np.ndarray) -> np.ndarray:
         """The two rows of ``embeddings`` for each distinct word."""
-        rows = pc.index_in(buckets.ravel(), pa.array(self.buckets)).fill_null(len(self.buckets))
-        return rows.to_numpy().reshape(buckets.shape)
+        rows = positions(buckets, self.buckets)
+        return rows + (rows == len(self.buckets)) * (buckets % self.shared) if self.shared else rows
 
     def _pool(
         self, texts: HashedTexts, vectors: np.ndarray, locate: bool = False
@@ -145,31 +170,44 @@ class TextCnn:
             responses = sum(self.filters[:, i] @ seen[i : i + len(text)].T for i in range(width))
             firsts = np.flatnonzero(np.diff(text, prepend=-1))
             highest = np.maximum.reduceat(responses, firsts, axis=1).T
-            peaks[text[firsts]] = np.maximum(peaks[text[firsts]], highest)
             if locate:
-                which, place = np.nonzero(responses == peaks.T.take(text, axis=1))
+                best = [own.argmax(axis=1) for own in np.split(responses, firsts[1:], axis=1)]
+                run, which = np.nonzero(highest > peaks[text[firsts]])
+                place = firsts[run] + np.array(best)[run, which]
                 winners[text[place], which] = words[at + place[:, None] + np.arange(width)]
+            peaks[text[firsts]] = np.maximum(peaks[text[firsts]], highest)
         return peaks, winners
 
-    def _step(self, texts: HashedTexts, labels: np.ndarray, rows: np.ndarray, rate: float) -> float:
+    def _step(
+        self,
+        texts: HashedTexts,
+        labels: np.ndarray,
+        rows: np.ndarray,
+        rate: float,
+        weights: np.ndarray | float = 1.0,
+    ) -> float:
         """Move all weights against the gradient of the texts' summed log loss; return that loss."""
-        rows = np.pad(rows[texts.words], ((0, 1), (0, 0)), constant_values=-1)
+        rows = np.pad(rows.take(texts.words, axis=0), ((0, 1), (0, 0)), constant_values=-1)
         vectors = sum(self.embeddings.take(column, axis=0) for column in rows.T)
         in_order = HashedTexts(np.arange(len(texts.words)), texts.counts, texts.buckets)
         peaks, winners = self._pool(in_order, vectors, locate=True)
         features = np.maximum(peaks + self.filter_bias, 0)
         logits = features @ self.output + self.output_bias
 
-        to_logits = rate * (labels - sigmoid(logits))
+        to_logits = rate * weights * (labels - sigmoid(logits))
         to_peaks = np.outer(to_logits, self.output) * (features > 0)
         to_vectors = to_peaks[:, :, None, None] * self.filters
         self.output += to_logits @ features
         self.output_bias += to_logits.sum()
         self.filter_bias += to_peaks.sum(axis=0)
         self.filters += np.einsum("tf,tfwd->fwd", to_peaks, vectors[winners]) * self.reach
-        np.add.at(self.embeddings, rows[winners], to_vectors[:, :, :, None])
+        # NumPy adds far faster along one axis and within one type.
+        to_rows = np.repeat(to_vectors.reshape(winners.size, -1), 2, axis=0).astype(np.float32)
+        moved = rows[winners].ravel()
+        for dimension, change in zip(self.embeddings.T, to_rows.T):
+            np.add.at(dimension, moved, change)
         self.embeddings[-1] = 0
-        return float((np.logaddexp(0, logits) - labels * logits).sum())
+        return float((weights * (np.logaddexp(0, logits) - labels * logits)).sum())
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -177,6 +215,12 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
+def positions(buckets: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Where each bucket is ``listed``; one past the end if it is not."""
+    found = pc.index_in(buckets.ravel(), pa.array(listed)).fill_null(len(listed))
+    return found.to_numpy().reshape(buckets.shape)
+
+
 def _hash(words: pa.Array, seed: int) -> np.ndarray:
     words = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.array([xxhash.xxh32_intdigest(word, seed) for word in words], np.uint32)

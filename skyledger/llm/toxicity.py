@@ -1,22 +1,25 @@
 """Scoring documents for toxicity with a convolutional classifier, and rejecting by language.
 
-The network is trained on a bounded sample of the labelled documents and broadcast with the task.
-Scoring is one pass over all texts without a shuffle. A score depends on the text alone; the
-language only picks the threshold that it is held against.
+The network learns from every labelled document: tasks count words and descend the gradient, and
+Spark adds up what they find. Scoring is one pass over all texts without a shuffle. A score depends
+on the text alone; the language only picks the threshold that it is held against.
 """
 
+import copy
 import logging
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import Columns, map_batches, owners, with_bounded_batches
-from skyledger.llm.text_cnn import HashedTexts, TextCnn, Training, sigmoid
-from skyledger.storage.folders import discard, materialize
+from skyledger.llm.batches import Columns, map_batches, offsets_of, owners, with_bounded_batches
+from skyledger.llm.examples import Part, add_up, add_vectors, store
+from skyledger.llm.text_cnn import HashedTexts, TextCnn, Training, positions, sigmoid
+from skyledger.storage.folders import materialize, short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -25,19 +28,10 @@ _THRESHOLD_SHIFTS = np.linspace(-2, 2, 17)
 # A shift by one has to spare so many errors, so that a few examples move no threshold.
 _ERRORS_PER_SHIFT = 4.0
 
-_TEXTS_AT_ONCE = 1_000
-
-
-@dataclass(frozen=True)
-class Sample:
-    """The bounds on what training gathers: random whole documents, so many per class at most.
-
-    They are taken until their texts fill ``max_bytes``. One of over half that size is passed over.
-    """
-
-    max_toxic: int = 2_500
-    max_clean: int = 4_500
-    max_bytes: int = 24 * 2**20
+# Per network, whether it learns from each half of the examples. The last one is the model's.
+_LEARNS_FROM = np.array([[0, 1], [1, 0], [1, 1]])
+# A pass takes the parts in so many turns, each of which starts from what the last one learnt.
+_TURNS = 4
 
 
 @dataclass(frozen=True)
@@ -53,43 +47,29 @@ def train(
     docs: DataFrame,
     labels: DataFrame,
     usual_threshold: float = 0.3,
-    sample: Sample = Sample(),
     training: Training = Training(),
 ) -> ToxicityModel:
-    """Learn from the documents (``doc_id``, ``text``, ``lang``) that have a label ``toxic``.
+    """Learn from all documents (``doc_id``, ``text``, ``lang``) that have a label ``toxic``.
 
-    Each half of the sample is scored by a network trained on the other, and every language gets the
-    threshold that errs least on those scores. The final network learns from all of it.
+    Each half of them is scored by a network trained on the other, and every language gets the
+    threshold that errs least on those scores. The final network learns from both halves.
 
     Labels other than 0 and 1, and those without an id, are ignored; of conflicting ones toxic wins.
-    Copies and most near copies count once. Without labels the model rejects nothing.
+    Copies and most near copies share the weight of one. Without labels the model rejects nothing.
     """
-    examples, toxic_odds = _draw(docs, labels, sample, training.seed)
-    starts = range(0, len(examples) + 1, _TEXTS_AT_ONCE)
-    parts = (examples["text"].slice(start, _TEXTS_AT_ONCE).combine_chunks() for start in starts)
-    texts = HashedTexts.joined(list(map(HashedTexts.of, parts)))
-    varied = _one_per_sketch(texts)
-    texts, toxic = texts.take(varied), examples["toxic"].to_numpy()[varied]
-    # How much more toxic the sample is than all labelled documents.
-    excess = (toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1) / toxic_odds
-
-    def fit(chosen: np.ndarray) -> TextCnn:
-        network = TextCnn(*_evidence(texts.take(chosen), toxic[chosen]), training)
-        network.fit(texts.take(chosen), toxic[chosen], training)
-        network.output_bias -= np.log(excess)
-        return network
-
-    logits, half = np.zeros(len(toxic)), np.arange(len(toxic)) % 2 == 0
-    for unseen in (half, ~half):
-        logits[unseen] = fit(~unseen).logits(texts.take(unseen))
-    languages = np.array(examples["lang"].to_pylist(), object)[varied]
-    thresholds = {
-        language: calibrate(logits[own], toxic[own], excess, usual_threshold)
-        for language in sorted(set(languages) - {None})
-        for own in [languages == language]
-    }
-    log.info("Toxicity: %d examples, %d toxic; thresholds %s", len(toxic), toxic.sum(), thresholds)
-    return ToxicityModel(fit(np.arange(len(toxic))), thresholds, usual_threshold)
+    with short_lived_scratch():
+        parts = store(docs, labels, training.seed)
+        documents, weights = add_vectors(parts, _tally, 8)[0].reshape(2, 2, 2)
+        # How much more toxic the examples are by their weight than by their number.
+        excess = _odds(*weights.sum(axis=0)) / _odds(*documents.sum(axis=0))
+        networks = _primed_networks(parts, training)
+        _fit(networks, parts, _LEARNS_FROM @ weights.sum(axis=1), training)
+        for network in networks:
+            network.output_bias -= np.log(excess)
+        thresholds = _thresholds(networks[:2], parts, excess, usual_threshold)
+    total, toxic = documents.sum(), documents[:, 1].sum()
+    log.info("Toxicity: %d examples, %d toxic; thresholds %s", total, toxic, thresholds)
+    return ToxicityModel(networks[-1], thresholds, usual_threshold)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -115,14 +95,20 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_bounded_batches(docs).where(~is_rejected("text", "lang"))
 
 
-def calibrate(logits: np.ndarray, toxic: np.ndarray, excess: float, usual: float) -> float:
-    """The threshold near the ``usual`` one with the fewest errors.
+def calibrate(
+    logits: np.ndarray,
+    toxic: np.ndarray,
+    excess: float,
+    usual: float,
+    weights: np.ndarray | float = 1.0,
+) -> float:
+    """The threshold near the ``usual`` one with the fewest errors, counted by their ``weights``.
 
     Each clean example stands for ``excess`` times as many documents as a toxic one.
     """
-    options = np.log(usual / (1 - usual)) + _THRESHOLD_SHIFTS
+    options = _options(usual)
     rejected = logits >= options[:, None]
-    errors = (rejected != toxic) @ np.where(toxic, 1.0, excess)
+    errors = (rejected != toxic) @ (weights * np.where(toxic, 1.0, excess))
     shift = np.argmin(errors + _ERRORS_PER_SHIFT * np.abs(_THRESHOLD_SHIFTS))
     return float(sigmoid(options[shift])) if _THRESHOLD_SHIFTS[shift] else usual
 
@@ -144,63 +130,145 @@ def _scores_and_thresholds(
     return sigmoid(model.network.logits(HashedTexts.of(texts))), np.array(thresholds)
 
 
-def _draw(docs: DataFrame, labels: DataFrame, sample: Sample, seed: int) -> tuple[pa.Table, float]:
-    """The sample in a fixed random order, and the odds that a labelled document is toxic."""
-    usable = labels.where(F.col("toxic").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
-    known = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    known = materialize(known.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id")))
-    odds = known.selectExpr("(count_if(toxic = 1) + 1) / (count_if(toxic = 0) + 1)").first()[0]
-    toxic = known.where("toxic = 1").orderBy("lot").limit(sample.max_toxic)
-    clean = known.where("toxic = 0").orderBy("lot").limit(sample.max_clean)
-
-    text = F.coalesce("text", F.lit("")).alias("text")
-    drawn = docs.select("doc_id", text, "lang").join(F.broadcast(toxic.union(clean)), "doc_id")
-    drawn = drawn.where(F.octet_length("text") <= sample.max_bytes // 2)
-    document = F.min(F.struct("text", "lang")).alias("document")
-    drawn = materialize(drawn.groupBy("lot", "toxic").agg(document))
-    so_far = F.sum(F.octet_length("document.text")).over(Window.orderBy("lot")).alias("bytes")
-    fitting = drawn.select("lot", so_far).where(F.col("bytes") <= sample.max_bytes)
-    examples = drawn.join(F.broadcast(fitting), "lot").select("lot", "toxic", "document.*")
-    examples = examples.toArrow().sort_by([("lot", "ascending"), ("toxic", "ascending")])
-    discard(known, drawn)
-    return examples, odds
-
-
-def _one_per_sketch(texts: HashedTexts) -> np.ndarray:
-    """The texts that share neither their least nor their greatest trigram hash with an earlier one.
-
-    Many near copies of one toxic text would make all its rare words look like insults.
-    """
-    words = texts.buckets[texts.words, 0]
-    trigrams = words * np.uint32(0x9E3779B1)
-    trigrams += np.roll(words, 1) * np.uint32(0x85EBCA6B) + np.roll(words, 2)
-    filled = np.flatnonzero(texts.counts)
-    starts = (np.cumsum(texts.counts) - texts.counts)[filled]
-    least, greatest = (
-        np.unique(extreme.reduceat(trigrams, starts), return_index=True)[1]
-        for extreme in (np.minimum, np.maximum)
-    )
-    return filled[np.intersect1d(least, greatest)]
+def _options(usual: float) -> np.ndarray:
+    return np.log(usual / (1 - usual)) + _THRESHOLD_SHIFTS
+
+
+def _odds(clean: float, toxic: float) -> float:
+    return (toxic + 1) / (clean + 1)
 
 
-def _evidence(texts: HashedTexts, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of several texts, and a first guess how surely each makes a text toxic.
+def _tally(part: Part) -> np.ndarray:
+    """The number of examples by half and label, and then their weight."""
+    kind = 2 * part.half + part.toxic
+    return np.concatenate([np.bincount(kind, None, 4), np.bincount(kind, part.weights, 4)])
+
+
+def _primed_networks(parts: DataFrame, training: Training) -> list[TextCnn]:
+    """The untrained networks, with a first guess how surely each bucket makes a text toxic.
 
     A few steps of fitting a noisy-or model let real insults take the blame from words beside them.
     """
-    buckets, rows = np.unique(texts.buckets, return_inverse=True)
-    rows, seen, text, row = rows.reshape(-1, 2), np.zeros(len(buckets)), [], []
-    for some in np.array_split(np.arange(len(toxic)), 1 + len(toxic) // _TEXTS_AT_ONCE):
-        part = texts.take(some)
-        pairs = np.sort(some[owners(part.counts), None] << 32 | rows[part.words], axis=None)
-        in_text, has_row = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
-        seen += np.bincount(has_row, minlength=len(buckets))
-        text.append(in_text[toxic[in_text] == 1])
-        row.append(has_row[toxic[in_text] == 1])
-    text, row = np.concatenate(text), np.concatenate(row)
-
-    guilt = (np.bincount(row, minlength=len(buckets)) / (seen + 2)) ** 4
+    buckets, seen, in_toxic, shared = _vocabulary(parts, training)
+    guilt = (in_toxic / (seen + 2)) ** 4
     for _ in range(5):
-        explained = 1 - 0.99 * np.exp(np.bincount(text, np.log1p(-guilt[row]), len(toxic)))
-        guilt = np.bincount(row, guilt[row] / explained[text], len(buckets)) / (seen + 2)
-    return buckets[seen > 1], guilt[seen > 1]
+        blame, _ = add_vectors(parts, partial(_blame, buckets=buckets, guilt=guilt), guilt.size)
+        guilt = blame.reshape(guilt.shape) / (seen + 2)
+    return [
+        TextCnn(buckets[in_several], evidence[in_several], training, shared)
+        for evidence, in_several in zip(guilt, np.rint(seen) > 1)
+    ]
+
+
+def _vocabulary(
+    parts: DataFrame, training: Training
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """The buckets with room for an embedding of their own, and how many the others share.
+
+    Between the two, per network and bucket, the weight of the examples and of the toxic examples
+    that have it. Room goes first to the buckets of several texts that most point to toxic ones.
+    """
+    amounts = ["seen_0", "seen_1", "toxic_0", "toxic_1"]
+    with add_up(parts, _count_buckets, {"bucket": "long"}, amounts) as added:
+        counts = materialize(added)
+    seen, toxic = F.col("seen_0") + F.col("seen_1"), F.col("toxic_0") + F.col("toxic_1")
+    in_several = F.rint(seen) > 1
+    ranked = counts.orderBy(in_several, toxic * toxic / (seen + 2), seen, "bucket", ascending=False)
+    own = ranked.limit(training.own_embeddings).toArrow().sort_by("bucket")
+    overflows = len(own) == training.own_embeddings < counts.where(in_several).count()
+    by_half = np.array([own[name].to_numpy() for name in amounts]).reshape(2, 2, len(own))
+    buckets = own["bucket"].to_numpy().astype(np.uint32)
+    return buckets, *(_LEARNS_FROM @ by_half), training.shared_embeddings if overflows else 0
+
+
+def _occurrences(texts: HashedTexts, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and one of the ``rows`` that stand for its words' buckets."""
+    pairs = np.sort(owners(texts.counts)[:, None] << 32 | rows[texts.words], axis=None)
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
+
+
+def _count_buckets(part: Part) -> Columns:
+    buckets, rows = np.unique(part.texts.buckets, return_inverse=True)
+    text, row = _occurrences(part.texts, rows.reshape(-1, 2))
+    return {"bucket": buckets.astype(np.int64)} | {
+        f"{name}_{half}": np.bincount(row, (weights * (part.half == half))[text], len(buckets))
+        for name, weights in (("seen", part.weights), ("toxic", part.weights * part.toxic))
+        for half in (0, 1)
+    }
+
+
+def _blame(part: Part, buckets: np.ndarray, guilt: np.ndarray) -> np.ndarray:
+    """Per network and bucket, the weight of the toxic examples that the bucket accounts for."""
+    toxic, blames = np.flatnonzero(part.toxic), []
+    text, row = _occurrences(part.texts.take(toxic), positions(part.texts.buckets, buckets))
+    text, row = toxic[text[row < len(buckets)]], row[row < len(buckets)]
+    for own, weights in zip(guilt[:, row], _LEARNS_FROM[:, part.half] * part.weights):
+        explained = 1 - 0.99 * np.exp(np.bincount(text, np.log1p(-own)))
+        blames.append(np.bincount(row, weights[text] * own / explained[text], len(buckets)))
+    return np.concatenate(blames)
+
+
+def _fit(
+    networks: list[TextCnn], parts: DataFrame, weights: np.ndarray, training: Training
+) -> None:
+    """Train each network in whole passes over its examples, which have these total ``weights``.
+
+    The parts of a turn descend side by side. Each parameter then moves by the mean of their changes
+    to it, so a rare word is not held back by the parts that lack it.
+    """
+    count = (parts.agg(F.max("part")).first()[0] or 0) + 1
+    numbers = np.array_split(np.arange(count), min(_TURNS, count))
+    turns = [parts.where(F.col("part").between(int(own[0]), int(own[-1]))) for own in numbers]
+    random = np.random.default_rng(training.seed)
+    losses = {number: [] for number in np.flatnonzero(weights).tolist()}
+    while active := {n: networks[n] for n, own in losses.items() if training.goes_on(own)}:
+        offsets = offsets_of([1 + len(network.parameters()) for network in active.values()])
+        totals = np.zeros(len(active))
+        for turn in turns:
+            descend = partial(_descend, active, training, random.integers(2**32))
+            sums, terms = add_vectors(turn, descend, offsets[-1])
+            totals += sums[offsets[:-1]]
+            changes = np.split(sums / np.maximum(terms, 1), offsets[1:-1])
+            for network, change in zip(active.values(), changes):
+                network.move(change[1:])
+        for number, total in zip(active, totals):
+            losses[number].append(float(total / weights[number]))
+    log.info("Toxicity: mean losses by network and pass %s", losses)
+
+
+def _descend(networks: dict[int, TextCnn], training: Training, seed: int, part: Part) -> np.ndarray:
+    """For one network after the other, its loss on the part and the change of its parameters."""
+    random, found = np.random.default_rng(seed), []
+    for number, network in networks.items():
+        own, moved = np.flatnonzero(_LEARNS_FROM[number, part.half]), copy.deepcopy(network)
+        texts = part.texts.take(own)
+        loss = moved.descend(texts, part.toxic[own], part.weights[own], training, random)
+        found += [[loss], moved.parameters() - network.parameters()]
+    return np.concatenate(found, dtype=np.float32)
+
+
+def _thresholds(
+    networks: list[TextCnn], parts: DataFrame, excess: float, usual: float
+) -> dict[str, float]:
+    """Calibrate each language on the scores that network 0 gives half 0, and network 1 half 1.
+
+    Log odds are rounded down to the next possible threshold, which changes no count of errors.
+    """
+    levels = np.append(-np.inf, _options(usual))
+
+    def measure(part: Part) -> Columns:
+        logits = np.zeros(len(part.toxic))
+        for half, network in enumerate(networks):
+            logits[part.half == half] = network.logits(part.texts.take(part.half == half))
+        level = levels[np.searchsorted(levels, logits, "right") - 1]
+        return {"lang": part.languages, "level": level, "toxic": part.toxic, "weight": part.weights}
+
+    keys, by_language = {"lang": "string", "level": "double", "toxic": "int"}, defaultdict(list)
+    with add_up(parts, measure, keys, ["weight"]) as added:
+        for row in sorted(added.where("lang IS NOT NULL").collect()):
+            by_language[row.lang].append((row.level, row.toxic, row.weight))
+    return {
+        language: calibrate(logits, toxic, excess, usual, weights)
+        for language, rows in by_language.items()
+        for logits, toxic, weights in [np.array(rows).T]
+    }

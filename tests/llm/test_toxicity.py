@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skyledger.llm import jobs, toxicity
+from skyledger.llm import examples, jobs, toxicity
 from skyledger.llm.corpus import TABLES
 from skyledger.llm.text_cnn import HashedTexts, TextCnn, Training
 from tests.llm import corpus
@@ -65,10 +65,45 @@ def test_without_labels_nothing_is_rejected(spark, odd_docs):
 
 
 def test_the_sample_keeps_to_its_bounds(labelled):
-    by_rows, odds = toxicity._draw(*labelled, toxicity.Sample(max_toxic=7, max_clean=9), seed=0)
-    assert sorted(by_rows["toxic"].to_pylist()) == [0] * 9 + [1] * 7 and odds == 61 / 241
-    by_bytes, _ = toxicity._draw(*labelled, toxicity.Sample(max_bytes=2000), seed=0)
-    assert 1500 < len("".join(by_bytes["text"].to_pylist())) <= 2000
+    """The bounds are those of the labels: every labelled document is there, once and whole."""
+    parts = examples.store(*labelled, seed=0)
+    stored = parts.selectExpr("inline(arrays_zip(toxic, counts, copies))")
+    assert_same_rows(stored, [(0, 40, 1)] * 240 + [(1, 41, 1)] * 60)
+
+
+def test_every_one_of_many_labelled_documents_is_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(examples, "PART_BYTES", 100_000)
+    # Each rare word is in three documents, and each language in one.
+    rare = [f"{n}x" for n in range(3_000)]
+    rows = [(i, f"u{i} {rare[i // 3]} v{i}" + " grumph" * (i % 2), f"l{i}") for i in range(9_000)]
+    labels = corpus.table(spark, [(i, 0, i % 2) for i in range(9_000)], TABLES["labels"])
+    learnt = toxicity.train(corpus.documents(spark, rows), labels)
+    assert len(learnt.thresholds) == 9_000
+    assert np.isin(HashedTexts.of(pa.array(rare)).buckets, learnt.network.buckets).all()
+    clean, toxic = learnt.network.logits(HashedTexts.of(pa.array(["a 7x", "a 7x grumph"])))
+    assert clean < 0 < toxic
+
+
+def test_copies_are_all_kept_and_share_one_weight(spark, monkeypatch):
+    monkeypatch.setattr(examples, "PART_BYTES", 2_000)
+    texts = [corpus.prose(0, 50)] * 20 + [corpus.prose(1, 7), "", None]
+    labels = corpus.table(spark, [(i, 0, 1) for i in range(23)], TABLES["labels"])
+    parts = examples.store(corpus.documents(spark, list(enumerate(texts))), labels, seed=0)
+    stored = parts.selectExpr("inline(arrays_zip(counts, copies))")
+    assert parts.count() > 1
+    assert_same_rows(stored, [(50, 20)] * 20 + [(7, 1), (0, 2), (0, 2)])
+
+
+def test_the_model_does_not_depend_on_the_partitioning(labelled, model):
+    again = toxicity.train(*(rows.repartition(7) for rows in labelled))
+    assert np.array_equal(again.network.parameters(), model.network.parameters())
+
+
+def test_words_without_an_embedding_of_their_own_are_learnt_too(labelled):
+    network = toxicity.train(*labelled, training=Training(own_embeddings=10)).network
+    assert len(network.buckets) == 10 and network.embeddings[10:].any()
+    clean, toxic = network.logits(HashedTexts.of(pa.array(["w1 w2", "w1 grumph w2"])))
+    assert clean < 0 < toxic
 
 
 def test_a_threshold_moves_only_for_many_examples():
