@@ -12,6 +12,9 @@ from skyledger.storage.folders import materialize
 
 MAX_GROUP_ROWS = 50_000
 
+# About so many rows at most go to a task that aggregates and sorts whole groups in its memory.
+ROWS_PER_TASK = 400_000
+
 # No more keys than this are salted, which covers every key with over a thousandth of the rows.
 MAX_SALTED_KEYS = 1_000
 
@@ -33,8 +36,17 @@ def crowded_groups(
 def partition_by_group(
     rows: DataFrame, group: Sequence[str], crowded: DataFrame | None
 ) -> DataFrame:
-    """Bring each group together if none is crowded; a finer aggregate then needs no own shuffle."""
-    return rows.repartition(*group) if crowded is None else rows
+    """Bring each group together if none is crowded; a finer aggregate then needs no own shuffle.
+
+    The number of tasks follows the number of rows. Spark would size them by compressed bytes, which
+    take many times that in memory, and would never use more than the session's shuffle partitions.
+    """
+    if crowded is not None:
+        return rows
+    tasks = -(-rows.count() // ROWS_PER_TASK)
+    if tasks <= 1:
+        return rows.repartition(*group)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *group)
 
 
 def spread_join(rows: DataFrame, other: DataFrame, on: list[str], how: str = "inner") -> DataFrame:

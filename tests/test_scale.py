@@ -1,5 +1,7 @@
 """The paths that only large, skewed or failing runs take give the usual results."""
 
+import re
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -30,6 +32,26 @@ def test_an_aircraft_s_day_may_be_cut_into_blocks(spark, awkward, follow):
     assert_same_rows(result, run_sql(awkward, statements()[follow.__name__]))
 
 
+@pytest.fixture
+def many_legs(spark):
+    """Four legs, each twenty minutes late, for each of 1,000 aircraft."""
+    return spark.range(4_000).selectExpr(
+        "string(id DIV 4) AS tail_number",
+        "DATE '2023-01-30' + int(id DIV 400) AS flight_date",
+        "int(id % 4) AS departure_hour",
+        "id AS flight_number",
+        "0 AS cancelled",
+        *(f"20 AS {kind}_delay" for kind in ("departure", "arrival", "late_aircraft")),
+    )
+
+
+def test_more_legs_are_paired_by_more_tasks(many_legs, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
+    pairs = aircraft.delay_propagation(many_legs)
+    assert re.search(r"hashpartitioning\(tail_number\S+ flight_date\S+ 200\)", executed_plan(pairs))
+    assert_same_rows(pairs, [(hour, "late", 1_000, 1_000, 20.0) for hour in (1, 2, 3)])
+
+
 def test_a_flight_s_reports_may_be_cut_into_blocks(spark, awkward):
     reports = read_table(spark, awkward, "flight_updates").where("kind IN ('departed', 'arrived')")
     paired = with_arrival(reports, max_group_rows=7)
