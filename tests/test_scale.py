@@ -52,6 +52,14 @@ def test_more_legs_are_paired_by_more_tasks(many_legs, monkeypatch):
     assert_same_rows(pairs, [(hour, "late", 1_000, 1_000, 20.0) for hour in (1, 2, 3)])
 
 
+def test_more_legs_are_chained_by_more_tasks(many_legs, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    chains = aircraft.delay_chains(many_legs)
+    assert max(count for _, count in tuples(chains.groupBy(F.spark_partition_id()).count())) < 50
+    found = chains.select("flight_number", "follower_count", "knock_on_minutes", "last_hour")
+    assert_same_rows(found, [(first, 3, 60, 3) for first in range(0, 4_000, 4)])
+
+
 def test_a_flight_s_reports_may_be_cut_into_blocks(spark, awkward):
     reports = read_table(spark, awkward, "flight_updates").where("kind IN ('departed', 'arrived')")
     paired = with_arrival(reports, max_group_rows=7)
