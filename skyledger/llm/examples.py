@@ -4,7 +4,7 @@ The examples are dealt at random into parts of a few megabytes, each stored as o
 can read them again and again without a shuffle, and never depends on how the input was partitioned.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -65,9 +65,15 @@ def store(docs: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
 
 @contextmanager
 def add_up(
-    parts: DataFrame, measure: Callable[[Part], Columns], keys: dict[str, str], amounts: list[str]
+    parts: DataFrame,
+    measure: Callable[[Part], Columns],
+    keys: dict[str, str],
+    amounts: Sequence[str],
+    means: Sequence[str] = (),
 ) -> Iterator[DataFrame]:
-    """The sums of the ``amounts`` that ``measure`` gives for every part, and their ``terms``.
+    """The sums of the ``amounts`` that ``measure`` gives for every part.
+
+    Its columns ``means`` are averaged instead, over the values that are not zero.
 
     There is one row for each value of the ``keys``, which are given with their types. Read them
     within the block: ``measure`` may carry whole networks, whose copies are freed when it ends.
@@ -77,39 +83,42 @@ def add_up(
     sent = spark.sparkContext.broadcast(cloudpickle.dumps(measure))
 
     def in_units(found: Columns) -> pa.RecordBatch:
-        whole = {name: np.rint(found[name] / _UNIT).astype(np.int64) for name in amounts}
-        return pa.record_batch({**found, **whole})
+        whole = {n: np.rint(found[n] / _UNIT).astype(np.int64) for n in (*amounts, *means)}
+        counted = {name: pa.array(whole[name], mask=found[name] == 0) for name in means}
+        return pa.record_batch({**found, **whole, **counted})
 
     def compute(batch: pa.RecordBatch) -> Columns:
         measured = map(cloudpickle.loads(sent.value), _unpack(batch))
         found = pa.concat_batches(list(map(in_units, measured)))
         return dict(zip(found.column_names, found.columns))
 
-    kinds = keys | dict.fromkeys(amounts, "long")
+    kinds = keys | dict.fromkeys((*amounts, *means), "long")
     sums = [(F.sum(name) * _UNIT).alias(name) for name in amounts]
+    averages = [F.coalesce(F.avg(name) * _UNIT, F.lit(0.0)).alias(name) for name in means]
     try:
         terms = map_batches(parts, compute, ", ".join(map(" ".join, kinds.items())))
         with default_settings(spark, _FREE_SHUFFLES):
-            yield terms.groupBy(*keys).agg(*sums, F.count("*").cast("int").alias("terms"))
+            yield terms.groupBy(*keys).agg(*sums, *averages)
     finally:
         sent.destroy()
 
 
 def add_vectors(
-    parts: DataFrame, measure: Callable[[Part], np.ndarray], length: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of one vector per part, and for each place in how many of them it is not zero."""
+    parts: DataFrame, measure: Callable[[Part], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
+    """The sums of a few vectors per part, which are the rows of an array of this ``shape``."""
+    names = [f"amount_{number}" for number in range(shape[0])]
 
     def nonzero(part: Part) -> Columns:
-        vector = measure(part)
-        places = np.flatnonzero(vector)
-        return {"place": places.astype(np.int32), "amount": vector[places]}
+        vectors = measure(part)
+        places = np.flatnonzero(vectors.any(axis=0))
+        return {"place": places.astype(np.int32), **dict(zip(names, vectors[:, places]))}
 
-    with add_up(parts, nonzero, {"place": "int"}, ["amount"]) as added:
+    with add_up(parts, nonzero, {"place": "int"}, names) as added:
         found = added.toArrow()
-    places, (sums, terms) = found["place"].to_numpy(), np.zeros((2, length))
-    sums[places], terms[places] = found["amount"].to_numpy(), found["terms"].to_numpy()
-    return sums, terms
+    sums = np.zeros(shape)
+    sums[:, found["place"].to_numpy()] = [found[name].to_numpy() for name in names]
+    return sums
 
 
 def _maybe_among(docs: DataFrame, known: DataFrame, number: int) -> DataFrame:

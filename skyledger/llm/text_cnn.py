@@ -19,7 +19,8 @@ STEM_CHARACTERS = 5
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _WORDS_AT_ONCE = 2**13
-_TRAINED = ("embeddings", "filters", "filter_bias", "output", "output_bias")
+_LAYERS = ("filters", "filter_bias", "output", "output_bias")
+_TRAINED = ("embeddings", *_LAYERS)
 
 
 @dataclass(frozen=True)
@@ -138,13 +139,36 @@ class TextCnn:
         """All that training changes, as one vector."""
         return np.concatenate([np.ravel(getattr(self, name)) for name in _TRAINED], dtype="float32")
 
-    def move(self, change: np.ndarray) -> None:
-        """Add a vector to the ``parameters``."""
-        for name in _TRAINED:
+    def changes_from(self, start: "TextCnn") -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of some rows of ``parameters``, and how they differ from those of ``start``.
+
+        A row is as long as an embedding. The embeddings that are equal in both are left out.
+        """
+        count, length = self.embeddings.shape
+        places = np.flatnonzero(self.embeddings != start.embeddings) // length
+        moved = places[np.diff(places, prepend=-1) > 0]
+        of_words = self.embeddings.take(moved, axis=0) - start.embeddings.take(moved, axis=0)
+        of_layers = self._layer_rows() - start._layer_rows()
+        rows = np.concatenate([moved, count + np.arange(len(of_layers))], dtype=np.int32)
+        return rows, np.concatenate([of_words, of_layers])
+
+    def move(self, rows: np.ndarray, changes: np.ndarray) -> None:
+        """Add to distinct rows of the ``parameters``, given as by ``changes_from``."""
+        count, of_layers = len(self.embeddings), np.zeros(self._layer_rows().shape)
+        self.embeddings[rows[rows < count]] += changes[rows < count].astype(np.float32)
+        of_layers[rows[rows >= count] - count] = changes[rows >= count]
+        change = of_layers.ravel()
+        for name in _LAYERS:
             old = np.asarray(getattr(self, name))
             own, change = np.split(change, [old.size])
             setattr(self, name, old + own.reshape(old.shape).astype(old.dtype))
 
+    def _layer_rows(self) -> np.ndarray:
+        """The ``parameters`` after the embeddings, filled up with zeros to rows of their length."""
+        length = self.embeddings.shape[1]
+        flat = np.concatenate([np.ravel(getattr(self, name)) for name in _LAYERS], dtype="float32")
+        return np.pad(flat, (0, -len(flat) % length)).reshape(-1, length)
+
     def _rows(self, buckets: np.ndarray) -> np.ndarray:
         """The two rows of ``embeddings`` for each distinct word."""
         rows = positions(buckets, self.buckets)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import Columns, map_batches, offsets_of, owners, with_bounded_batches
+from skyledger.llm.batches import Columns, map_batches, owners, with_bounded_batches
 from skyledger.llm.examples import Part, add_up, add_vectors, store
 from skyledger.llm.text_cnn import HashedTexts, TextCnn, Training, positions, sigmoid
 from skyledger.storage.folders import materialize, short_lived_scratch
@@ -59,7 +59,7 @@ def train(
     """
     with short_lived_scratch():
         parts = store(docs, labels, training.seed)
-        documents, weights = add_vectors(parts, _tally, 8)[0].reshape(2, 2, 2)
+        documents, weights = add_vectors(parts, _tally, (2, 4)).reshape(2, 2, 2)
         # How much more toxic the examples are by their weight than by their number.
         excess = _odds(*weights.sum(axis=0)) / _odds(*documents.sum(axis=0))
         networks = _primed_networks(parts, training)
@@ -141,7 +141,7 @@ def _odds(clean: float, toxic: float) -> float:
 def _tally(part: Part) -> np.ndarray:
     """The number of examples by half and label, and then their weight."""
     kind = 2 * part.half + part.toxic
-    return np.concatenate([np.bincount(kind, None, 4), np.bincount(kind, part.weights, 4)])
+    return np.array([np.bincount(kind, None, 4), np.bincount(kind, part.weights, 4)])
 
 
 def _primed_networks(parts: DataFrame, training: Training) -> list[TextCnn]:
@@ -152,8 +152,8 @@ def _primed_networks(parts: DataFrame, training: Training) -> list[TextCnn]:
     buckets, seen, in_toxic, shared = _vocabulary(parts, training)
     guilt = (in_toxic / (seen + 2)) ** 4
     for _ in range(5):
-        blame, _ = add_vectors(parts, partial(_blame, buckets=buckets, guilt=guilt), guilt.size)
-        guilt = blame.reshape(guilt.shape) / (seen + 2)
+        blame = add_vectors(parts, partial(_blame, buckets=buckets, guilt=guilt), guilt.shape)
+        guilt = blame / (seen + 2)
     return [
         TextCnn(buckets[in_several], evidence[in_several], training, shared)
         for evidence, in_several in zip(guilt, np.rint(seen) > 1)
@@ -205,7 +205,7 @@ def _blame(part: Part, buckets: np.ndarray, guilt: np.ndarray) -> np.ndarray:
     for own, weights in zip(guilt[:, row], _LEARNS_FROM[:, part.half] * part.weights):
         explained = 1 - 0.99 * np.exp(np.bincount(text, np.log1p(-own)))
         blames.append(np.bincount(row, weights[text] * own / explained[text], len(buckets)))
-    return np.concatenate(blames)
+    return np.array(blames)
 
 
 def _fit(
@@ -222,29 +222,49 @@ def _fit(
     random = np.random.default_rng(training.seed)
     losses = {number: [] for number in np.flatnonzero(weights).tolist()}
     while active := {n: networks[n] for n, own in losses.items() if training.goes_on(own)}:
-        offsets = offsets_of([1 + len(network.parameters()) for network in active.values()])
-        totals = np.zeros(len(active))
-        for turn in turns:
-            descend = partial(_descend, active, training, random.integers(2**32))
-            sums, terms = add_vectors(turn, descend, offsets[-1])
-            totals += sums[offsets[:-1]]
-            changes = np.split(sums / np.maximum(terms, 1), offsets[1:-1])
-            for network, change in zip(active.values(), changes):
-                network.move(change[1:])
-        for number, total in zip(active, totals):
-            losses[number].append(float(total / weights[number]))
+        totals = sum(_take_turn(active, turn, training, random.integers(2**32)) for turn in turns)
+        for number in active:
+            losses[number].append(float(totals[number] / weights[number]))
     log.info("Toxicity: mean losses by network and pass %s", losses)
 
 
-def _descend(networks: dict[int, TextCnn], training: Training, seed: int, part: Part) -> np.ndarray:
-    """For one network after the other, its loss on the part and the change of its parameters."""
+def _take_turn(
+    networks: dict[int, TextCnn], turn: DataFrame, training: Training, seed: int
+) -> np.ndarray:
+    """Move the networks by what the parts of a turn teach, and return their losses by number.
+
+    Only the rows of parameters that changed are collected, and they are applied batch by batch. So
+    a turn needs little memory beside the networks themselves.
+    """
+    descend, names = partial(_descend, networks, training, seed), _change_columns(training)
+    with add_up(turn, descend, {"network": "int", "row": "int"}, ["loss"], names) as added:
+        found = added.toArrow()
+    losses = np.zeros(len(_LEARNS_FROM))
+    for batch in found.to_batches():
+        numbers, rows = batch["network"].to_numpy(), batch["row"].to_numpy()
+        changes = np.column_stack([batch[name].to_numpy() for name in names])
+        losses += np.bincount(numbers, batch["loss"].to_numpy(), len(losses))
+        for number, network in networks.items():
+            network.move(rows[numbers == number], changes[numbers == number])
+    return losses
+
+
+def _change_columns(training: Training) -> list[str]:
+    return [f"change_{dimension}" for dimension in range(training.dimensions)]
+
+
+def _descend(networks: dict[int, TextCnn], training: Training, seed: int, part: Part) -> Columns:
+    """The rows of parameters that the part changes in each network; the first carries its loss."""
     random, found = np.random.default_rng(seed), []
     for number, network in networks.items():
         own, moved = np.flatnonzero(_LEARNS_FROM[number, part.half]), copy.deepcopy(network)
         texts = part.texts.take(own)
         loss = moved.descend(texts, part.toxic[own], part.weights[own], training, random)
-        found += [[loss], moved.parameters() - network.parameters()]
-    return np.concatenate(found, dtype=np.float32)
+        rows, changes = moved.changes_from(network)
+        losses = np.pad([np.float32(loss)], (0, len(rows) - 1))
+        found.append([np.full_like(rows, number), rows, losses, *changes.T])
+    names = ["network", "row", "loss", *_change_columns(training)]
+    return dict(zip(names, map(np.concatenate, zip(*found))))
 
 
 def _thresholds(

@@ -1,6 +1,7 @@
 """The toxicity classifier on held-out documents. The insult "grumph" is made up for the tests."""
 
 import copy
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -106,6 +107,44 @@ def test_words_without_an_embedding_of_their_own_are_learnt_too(labelled):
     assert clean < 0 < toxic
 
 
+def test_training_needs_little_memory_beside_the_networks(labelled):
+    parts, training = examples.store(*labelled, seed=0), Training(tolerance=np.inf)
+    insult = np.unique(HashedTexts.of(pa.array(["grumph"])).buckets)
+    networks = [TextCnn(insult, np.ones(2), training, shared=2**18) for _ in range(3)]
+    before = networks[2].parameters()
+    tracemalloc.start()
+    try:
+        toxicity._fit(networks, parts, np.array([150, 150, 300]), training)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert not np.array_equal(networks[2].parameters(), before)
+    assert peak < 2 * len(networks) * before.nbytes
+
+
+def test_a_mean_leaves_out_the_parts_that_change_nothing(labelled, monkeypatch):
+    def measure(part):
+        return {"key": np.zeros_like(part.toxic), "n": part.weights, "change": part.toxic / 4}
+
+    monkeypatch.setattr(examples, "PART_BYTES", 10_000)
+    parts = examples.store(*labelled, seed=0)
+    with examples.add_up(parts, measure, {"key": "int"}, ["n"], ["change"]) as added:
+        assert_same_rows(added, [(0, 300.0, 0.25)])
+
+
+def test_a_network_moved_by_the_changes_of_another_equals_it():
+    texts = HashedTexts.of(pa.array([corpus.prose(i, 9, 1000) for i in range(40)]))
+    buckets = np.unique(texts.buckets)
+    start = TextCnn(buckets, np.full(len(buckets), 0.2), Training())
+    trained = copy.deepcopy(start)
+    trained.fit(texts.take(np.arange(2)), np.array([0, 1]), Training())
+    rows, changes = trained.changes_from(start)
+    assert 0 < (rows < len(start.embeddings)).sum() <= 2 * 2 * 9
+    for some in np.array_split(np.arange(len(rows))[::-1], 3):
+        start.move(rows[some], changes[some])
+    assert start.parameters() == pytest.approx(trained.parameters(), abs=1e-6)
+
+
 def test_a_threshold_moves_only_for_many_examples():
     logits, toxic = np.array([-4.0, -1.5]), np.array([0, 1])
     assert toxicity.calibrate(logits, toxic, 1.0, 0.3) == 0.3
