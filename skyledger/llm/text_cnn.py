@@ -7,6 +7,7 @@ unit weighs those. So one insult counts as much in a book as in a line.
 
 import string
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -59,9 +60,10 @@ class HashedTexts:
         spaced = from_bytes(data.tobytes().translate(_PUNCTUATION_TO_SPACE), offsets)
         words = Words.of(spaced.view(pa.large_string()))
         coded = pc.dictionary_encode(words.values)
-        plain = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"[\pP\p{Cf}]", "")
-        stems = pc.utf8_slice_codeunits(plain, 0, STEM_CHARACTERS)
-        buckets = np.column_stack([_hash(plain, seed=0), _hash(stems, seed=1)])
+        plain = _without_punctuation(pc.utf8_lower(coded.dictionary))
+        stems = pc.dictionary_encode(pc.utf8_slice_codeunits(plain, 0, STEM_CHARACTERS))
+        of_stems = _hash(stems.dictionary, seed=1).take(stems.indices.to_numpy())
+        buckets = np.column_stack([_hash(plain, seed=0), of_stems])
         return cls(coded.indices.to_numpy(), words.counts, buckets)
 
     def take(self, texts: np.ndarray) -> "HashedTexts":
@@ -108,8 +110,7 @@ class TextCnn:
 
     def logits(self, texts: HashedTexts) -> np.ndarray:
         """The log odds of each text. One without words gets those of no filter responding."""
-        vectors = self.embeddings[self._rows(texts.buckets)].sum(axis=1)
-        peaks, _ = self._pool(texts, vectors)
+        peaks, _ = self._pool(texts, self._vectors(self._rows(texts.buckets)))
         return np.maximum(peaks + self.filter_bias, 0) @ self.output + self.output_bias
 
     def fit(self, texts: HashedTexts, labels: np.ndarray, training: Training) -> list[float]:
@@ -174,6 +175,12 @@ class TextCnn:
         rows = positions(buckets, self.buckets)
         return rows + (rows == len(self.buckets)) * (buckets % self.shared) if self.shared else rows
 
+    def _vectors(self, rows: np.ndarray) -> np.ndarray:
+        """The sum of the two embeddings in each pair of ``rows``."""
+        vectors = self.embeddings.take(rows[:, 0], axis=0)
+        vectors += self.embeddings.take(rows[:, 1], axis=0)
+        return vectors
+
     def _pool(
         self, texts: HashedTexts, vectors: np.ndarray, locate: bool = False
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -191,7 +198,9 @@ class TextCnn:
         for at in range(0, len(text_of), _WORDS_AT_ONCE):
             text = text_of[at : at + _WORDS_AT_ONCE]
             seen = vectors.take(words[at : at + len(text) + width], axis=0)
-            responses = sum(self.filters[:, i] @ seen[i : i + len(text)].T for i in range(width))
+            responses = self.filters[:, 0] @ seen[: len(text)].T
+            for i in range(1, width):
+                responses += self.filters[:, i] @ seen[i : i + len(text)].T
             firsts = np.flatnonzero(np.diff(text, prepend=-1))
             highest = np.maximum.reduceat(responses, firsts, axis=1).T
             if locate:
@@ -212,7 +221,7 @@ class TextCnn:
     ) -> float:
         """Move all weights against the gradient of the texts' summed log loss; return that loss."""
         rows = np.pad(rows.take(texts.words, axis=0), ((0, 1), (0, 0)), constant_values=-1)
-        vectors = sum(self.embeddings.take(column, axis=0) for column in rows.T)
+        vectors = self._vectors(rows)
         in_order = HashedTexts(np.arange(len(texts.words)), texts.counts, texts.buckets)
         peaks, winners = self._pool(in_order, vectors, locate=True)
         features = np.maximum(peaks + self.filter_bias, 0)
@@ -240,11 +249,29 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def positions(buckets: np.ndarray, listed: np.ndarray) -> np.ndarray:
-    """Where each bucket is ``listed``; one past the end if it is not."""
-    found = pc.index_in(buckets.ravel(), pa.array(listed)).fill_null(len(listed))
-    return found.to_numpy().reshape(buckets.shape)
+    """Where each bucket is ``listed``; one past the end if it is not.
+
+    Hashes are spread evenly, so their leading bits tell where in the sorted list to look. Only the
+    few that lie further on are searched for.
+    """
+    order, wanted = np.argsort(listed, kind="stable"), buckets.ravel()
+    ascending = np.append(listed.take(order), np.uint32(2**32 - 1))
+    shift = 32 - max(len(listed), 1).bit_length()
+    at = offsets_of(np.bincount(ascending >> shift)).take(wanted >> shift)
+    at += ascending.take(at) < wanted
+    further = np.flatnonzero(ascending.take(at) < wanted)
+    at[further] = np.searchsorted(ascending, wanted[further])
+    found = np.where(ascending.take(at) == wanted, at, len(listed))
+    return np.append(order, len(listed)).astype(np.int32).take(found).reshape(buckets.shape)
+
+
+def _without_punctuation(words: pa.Array) -> pa.Array:
+    """Only the words with more than letters and digits are worth a regular expression."""
+    mixed = pc.invert(pc.utf8_is_alnum(words))
+    plain = pc.replace_substring_regex(words.filter(mixed), r"[\pP\p{Cf}]", "")
+    return pc.replace_with_mask(words, mixed, plain)
 
 
 def _hash(words: pa.Array, seed: int) -> np.ndarray:
     words = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.array([xxhash.xxh32_intdigest(word, seed) for word in words], np.uint32)
+    return np.fromiter(map(xxhash.xxh32_intdigest, words, repeat(seed)), np.uint32, len(words))

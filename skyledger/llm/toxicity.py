@@ -32,6 +32,8 @@ _ERRORS_PER_SHIFT = 4.0
 _LEARNS_FROM = np.array([[0, 1], [1, 0], [1, 1]])
 # A pass takes the parts in so many turns, each of which starts from what the last one learnt.
 _TURNS = 4
+# Once all cores are busy, a task takes about so many parts, which repays starting it.
+_PARTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -183,8 +185,9 @@ def _vocabulary(
 
 def _occurrences(texts: HashedTexts, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text and one of the ``rows`` that stand for its words' buckets."""
-    pairs = np.sort(owners(texts.counts)[:, None] << 32 | rows[texts.words], axis=None)
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
+    pairs = np.sort(owners(texts.counts)[:, None] << 32 | rows.take(texts.words, axis=0), axis=None)
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return pairs >> 32, pairs & (2**32 - 1)
 
 
 def _count_buckets(part: Part) -> Columns:
@@ -216,10 +219,7 @@ def _fit(
     The parts of a turn descend side by side. Each parameter then moves by the mean of their changes
     to it, so a rare word is not held back by the parts that lack it.
     """
-    count = (parts.agg(F.max("part")).first()[0] or 0) + 1
-    numbers = np.array_split(np.arange(count), min(_TURNS, count))
-    turns = [parts.where(F.col("part").between(int(own[0]), int(own[-1]))) for own in numbers]
-    random = np.random.default_rng(training.seed)
+    turns, random = _turns(parts), np.random.default_rng(training.seed)
     losses = {number: [] for number in np.flatnonzero(weights).tolist()}
     while active := {n: networks[n] for n, own in losses.items() if training.goes_on(own)}:
         totals = sum(_take_turn(active, turn, training, random.integers(2**32)) for turn in turns)
@@ -228,6 +228,16 @@ def _fit(
     log.info("Toxicity: mean losses by network and pass %s", losses)
 
 
+def _turns(parts: DataFrame) -> list[DataFrame]:
+    """The parts of each turn, in few tasks; most of those that scan all parts would find none."""
+    count = (parts.agg(F.max("part")).first()[0] or 0) + 1
+    cores, turns = parts.sparkSession.sparkContext.defaultParallelism, []
+    for own in np.array_split(np.arange(count), min(_TURNS, count)):
+        tasks = max(min(len(own), cores), len(own) // _PARTS_PER_TASK)
+        turns.append(parts.where(F.col("part").between(int(own[0]), int(own[-1]))).coalesce(tasks))
+    return turns
+
+
 def _take_turn(
     networks: dict[int, TextCnn], turn: DataFrame, training: Training, seed: int
 ) -> np.ndarray:

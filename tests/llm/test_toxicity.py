@@ -7,10 +7,11 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from skyledger.llm import examples, jobs, toxicity
 from skyledger.llm.corpus import TABLES
-from skyledger.llm.text_cnn import HashedTexts, TextCnn, Training
+from skyledger.llm.text_cnn import HashedTexts, TextCnn, Training, positions
 from tests.llm import corpus
 from tests.support import assert_same_rows, executed_plan
 
@@ -145,6 +146,36 @@ def test_a_network_moved_by_the_changes_of_another_equals_it():
     assert start.parameters() == pytest.approx(trained.parameters(), abs=1e-6)
 
 
+def test_a_turn_starts_no_more_tasks_than_it_has_parts(spark):
+    turns = toxicity._turns(spark.range(0, 10, 1, 10).toDF("part"))
+    numbers = [sorted(row.part for row in turn.collect()) for turn in turns]
+    assert numbers == [[0, 1, 2], [3, 4, 5], [6, 7], [8, 9]]
+    assert all(turn.rdd.getNumPartitions() <= len(own) for turn, own in zip(turns, numbers))
+
+
+def test_a_stem_is_hashed_once_for_all_its_words(monkeypatch):
+    digest, hashed = xxhash.xxh32_intdigest, []
+
+    def note_word(word, seed):
+        hashed.append(word)
+        return digest(word, seed)
+
+    monkeypatch.setattr(xxhash, "xxh32_intdigest", note_word)
+    texts = HashedTexts.of(pa.array(["Grumph, «grumphs» grum\u00adphy — É5€", None]))
+    plain = ["grumph", "grumphs", "grumphy", "", "é5€"]
+    assert texts.buckets.tolist() == [[digest(word, 0), digest(word[:5], 1)] for word in plain]
+    assert hashed.count(b"grump") == 1
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 50, 5_000])
+def test_buckets_are_found_however_they_are_spread_and_listed(count):
+    spread = np.random.default_rng(0).integers(100, 2**32 - 1, 6_000)
+    buckets = np.array([0, 2**32 - 1, *range(1, 99), *spread], np.uint32)
+    places = {bucket: place for place, bucket in enumerate(buckets[:count])}
+    found = positions(buckets.reshape(-1, 2), buckets[:count])
+    assert found.ravel().tolist() == [places.get(bucket, count) for bucket in buckets]
+
+
 def test_a_threshold_moves_only_for_many_examples():
     logits, toxic = np.array([-4.0, -1.5]), np.array([0, 1])
     assert toxicity.calibrate(logits, toxic, 1.0, 0.3) == 0.3
