@@ -5,7 +5,7 @@ hour. Rows equal in those four are one leg. An aircraft's legs of one date are o
 then by flight number.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.flight import (
@@ -20,7 +20,7 @@ from skyledger.functions.flight import (
 )
 from skyledger.functions.measures import filled
 from skyledger.operators.sequences import with_last_before
-from skyledger.operators.skew import MAX_GROUP_ROWS, crowded_groups, partition_by_group
+from skyledger.operators.skew import MAX_GROUP_ROWS, crowded_groups
 
 _AIRCRAFT_DAY = ["tail_number", "flight_date"]
 _LEG_ORDER = ["departure_hour", "flight_number"]
@@ -42,10 +42,9 @@ def monthly_flight_time(flights: DataFrame, speed_mph: float = CRUISE_SPEED_MPH)
 
 def delay_propagation(flights: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Departure delays by hour and by how late the aircraft came in from its previous leg."""
-    legs, crowded = _legs(flights, ["departure_delay", "arrival_delay"], max_group_rows)
     # A struct is never null, so a leg without an arrival delay is not skipped over.
     arrival = F.struct("arrival_delay")
-    pairs = with_last_before(legs, "inbound", arrival, _AIRCRAFT_DAY, _LEG_ORDER, crowded)
+    pairs = _legs(flights, ["departure_delay", "arrival_delay"], "inbound", arrival, max_group_rows)
     late_by = F.col("inbound.arrival_delay")
     band = (
         F.when(late_by <= 0, "on_time")
@@ -70,11 +69,10 @@ def delay_chains(flights: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Da
     A leg with a late-aircraft delay follows from the nearest earlier leg of its day that has none,
     or from the day's first leg, which can follow from nothing.
     """
-    legs, crowded = _legs(flights, ["late_aircraft_delay"], max_group_rows)
     is_late = F.zeroifnull("late_aircraft_delay") > 0
     root = F.when(~is_late, F.struct(*_LEG_ORDER, F.lit(0).alias("late_aircraft_delay")))
     runs = (
-        with_last_before(legs, "root", root, _AIRCRAFT_DAY, _LEG_ORDER, crowded)
+        _legs(flights, ["late_aircraft_delay"], "root", root, max_group_rows)
         .where(is_late)
         .groupBy(*_AIRCRAFT_DAY, "root")
     )
@@ -91,12 +89,18 @@ def delay_chains(flights: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Da
 
 
 def _legs(
-    flights: DataFrame, delays: list[str], max_group_rows: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The legs with the greatest of each of ``delays``, and the crowded days of aircraft."""
+    flights: DataFrame, delays: list[str], name: str, value: Column, max_group_rows: int
+) -> DataFrame:
+    """The legs with the greatest of each of ``delays``.
+
+    The column ``name`` holds the last non-null ``value`` among the earlier legs of the day.
+    """
     is_placed = filled("flight_date", "flight_number") & is_clock_hour("departure_hour")
     rows = flights.where(was_flown() & has_known_aircraft() & is_placed)
     crowded = crowded_groups(rows, _AIRCRAFT_DAY, max_group_rows)
-    rows = partition_by_group(rows, _AIRCRAFT_DAY, crowded)
-    greatest = [F.max(name).alias(name) for name in delays]
-    return rows.groupBy(*_AIRCRAFT_DAY, *_LEG_ORDER).agg(*greatest), crowded
+
+    def merge(some: DataFrame) -> DataFrame:
+        greatest = [F.max(delay).alias(delay) for delay in delays]
+        return some.groupBy(*_AIRCRAFT_DAY, *_LEG_ORDER).agg(*greatest)
+
+    return with_last_before(rows, name, value, _AIRCRAFT_DAY, _LEG_ORDER, crowded, merge)

@@ -1,11 +1,11 @@
 """Looking back along ordered groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import shuffle_partitions
+from skyledger.operators.skew import partition_by_group, shuffle_partitions
 from skyledger.storage.folders import materialize
 
 
@@ -16,20 +16,25 @@ def with_last_before(
     group: Sequence[str],
     order: Sequence[str],
     crowded: DataFrame | None = None,
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Add, as ``name``, the last non-null ``value`` among the earlier rows of the row's group.
 
     ``order`` must tell any two rows of a group apart. A window puts a whole group into one task,
     so the ``crowded`` groups are cut into consecutive blocks instead: each block is searched on
     its own, and rows that find nothing there take what the blocks before them end on.
+
+    ``merge`` first turns the repeated rows within a group into one. For the groups that are not
+    crowded it shares one shuffle with the window, in tasks of a bounded number of rows.
     """
+    ordinary = rows if crowded is None else rows.join(crowded, [*group], "left_anti")
+    ordinary = merge(partition_by_group(ordinary, group))
+    ordinary = ordinary.withColumn(name, _last_before(value, group, order))
     if crowded is None:
-        return rows.withColumn(name, _last_before(value, group, order))
+        return ordinary
 
-    ordinary = rows.join(crowded, [*group], "left_anti")
-    ordinary = ordinary.withColumn(name, _last_before(value, group, order))
     blocks = materialize(
-        rows.join(crowded, [*group], "left_semi")
+        merge(rows.join(crowded, [*group], "left_semi"))
         .repartitionByRange(shuffle_partitions(rows), *group, *order)
         .withColumn("block", F.spark_partition_id())
     )

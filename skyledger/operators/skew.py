@@ -33,16 +33,12 @@ def crowded_groups(
     return None if crowded.isEmpty() else materialize(crowded)
 
 
-def partition_by_group(
-    rows: DataFrame, group: Sequence[str], crowded: DataFrame | None
-) -> DataFrame:
-    """Bring each group together if none is crowded; a finer aggregate then needs no own shuffle.
+def partition_by_group(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Bring each group together; a finer aggregate then needs no shuffle of its own.
 
     The number of tasks follows the number of rows. Spark would size them by compressed bytes, which
     take many times that in memory, and would never use more than the session's shuffle partitions.
     """
-    if crowded is not None:
-        return rows
     tasks = -(-rows.count() // ROWS_PER_TASK)
     if tasks <= 1:
         return rows.repartition(*group)

@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Timest
 
 from skyledger.functions.measures import filled
 from skyledger.operators.sequences import with_last_before
-from skyledger.operators.skew import MAX_GROUP_ROWS, crowded_groups, partition_by_group
+from skyledger.operators.skew import MAX_GROUP_ROWS, crowded_groups
 from skyledger.schemas import FLIGHT_KEY, schema_of
 from skyledger.storage.plain import PlainTable, work_folder
 from skyledger.streaming.runner import StreamSettings, follow_feed
@@ -44,9 +44,12 @@ def with_arrival(reports: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Da
     # Ascending in these is backwards in time, with an instant's arrivals before its departures.
     order = {"time_back": -at, "is_departure": is_departure, "id_back": F.bitwise_not("update_id")}
     arrival = F.when(~is_departure, F.struct("update_id", at.alias("at")))
-    keyed = partition_by_group(reports.where(has_key), FLIGHT_KEY, crowded)
-    keyed = keyed.distinct().withColumns(order)
-    keyed = with_last_before(keyed, "next", arrival, FLIGHT_KEY, list(order), crowded)
+
+    def merge(some: DataFrame) -> DataFrame:
+        return some.distinct().withColumns(order)
+
+    keyed = reports.where(has_key)
+    keyed = with_last_before(keyed, "next", arrival, FLIGHT_KEY, list(order), crowded, merge)
     keyless = reports.where(~has_key).distinct()
 
     duration = F.col("next.at") - at

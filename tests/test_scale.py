@@ -60,6 +60,15 @@ def test_more_legs_are_chained_by_more_tasks(many_legs, monkeypatch):
     assert_same_rows(found, [(first, 3, 60, 3) for first in range(0, 4_000, 4)])
 
 
+def test_one_crowded_day_leaves_the_tasks_of_the_other_days_small(many_legs, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    busy = many_legs.where("flight_number < 40").withColumn("tail_number", F.lit("busy"))
+    chains = aircraft.delay_chains(many_legs.union(busy).union(busy), max_group_rows=10)
+    assert re.search(r"hashpartitioning\(tail_number\S+ flight_date\S+ 40\)", executed_plan(chains))
+    found = chains.select("flight_number", "follower_count", "knock_on_minutes", "last_hour")
+    assert_same_rows(found, [(0, 39, 780, 3), *((first, 3, 60, 3) for first in range(0, 4_000, 4))])
+
+
 def test_a_flight_s_reports_may_be_cut_into_blocks(spark, awkward):
     reports = read_table(spark, awkward, "flight_updates").where("kind IN ('departed', 'arrived')")
     paired = with_arrival(reports, max_group_rows=7)
