hub_connections: sort a bounded number of flights in each task

Symptom: hub_connections held more in each task as the flights grew, until its two window sorts spilled to disk.
Evidence: 3 million flights became 10.1 million rows, sorted in the session's fixed 12 partitions at up to 302 MB a task, after an aggregate that merged few rows; 344 MB were shuffled.
Fix: Shuffle the flights once by airline and date, into more tasks as the table grows, and expand them only there. An oversized day is still combined first and spread by airport and hour.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1152 -> 598 s, shuffle 3.95 -> 0.61 GB, spill 0.65 -> 0.00 GB, read 0.20 -> 0.22 GB, longest task 36 -> 5 s, peak JVM execution memory of a task 940 -> 369 MB; at 6 GB of input CPU 5030 -> 3270 s, shuffle 22.65 -> 5.07 GB, spill 5.85 -> 0.00 GB, read 1.19 -> 2.70 GB, longest task 51 -> 10 s, peak JVM execution memory of a task 1376 -> 537 MB; with hot keys, at 1 GB of input CPU 1071 -> 634 s, shuffle 3.94 -> 0.61 GB, spill 0.65 -> 0.00 GB, read 0.20 -> 0.22 GB, longest task 37 -> 5 s, peak JVM execution memory of a task 940 -> 369 MB.

@@ -33,13 +33,16 @@ def crowded_groups(
     return None if crowded.isEmpty() else materialize(crowded)
 
 
-def partition_by_group(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+def partition_by_group(
+    rows: DataFrame, group: Sequence[str], expected_rows: int | None = None
+) -> DataFrame:
     """Bring each group together; a finer aggregate then needs no shuffle of its own.
 
     The number of tasks follows the number of rows. Spark would size them by compressed bytes, which
     take many times that in memory, and would never use more than the session's shuffle partitions.
+    The rows are counted unless ``expected_rows`` tells how many all tasks will hold together.
     """
-    tasks = -(-rows.count() // ROWS_PER_TASK)
+    tasks = -(-(rows.count() if expected_rows is None else expected_rows) // ROWS_PER_TASK)
     if tasks <= 1:
         return rows.repartition(*group)
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *group)

@@ -17,8 +17,12 @@ from skyledger.functions.flight import (
 from skyledger.functions.measures import filled, percentage, percentage_of_rows
 from skyledger.operators.lookups import with_airline_name, with_listed
 from skyledger.operators.reshape import labelled_rows
+from skyledger.operators.skew import MAX_GROUP_ROWS, crowded_groups, partition_by_group
 from skyledger.schemas import ROUTE
 
+_AIRLINE_DAY = ["airline", "flight_date"]
+_SLOT = ["airport", *_AIRLINE_DAY, "hour"]
+
 
 def airline_scorecard(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """Cancellations, diversions, long-haul share, delays and flight time per airline."""
@@ -85,7 +89,10 @@ def peak_hours(flights: DataFrame) -> DataFrame:
 
 
 def connections(
-    flights: DataFrame, max_gap_hours: int = 3, transfer_minutes: int = 30
+    flights: DataFrame,
+    max_gap_hours: int = 3,
+    transfer_minutes: int = 30,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Per airport and airline, the connections offered and those that delays broke.
 
@@ -95,47 +102,44 @@ def connections(
 
     Pairs are counted and never formed. Within one scheduled hour of departure, a running total in
     order of real time tells each arrival how many departures it has missed.
+
+    No connection leaves an airline's day, so flights are shuffled by that, into tasks of a bounded
+    number of rows. A day of over ``max_group_rows`` flights is spread by airport and hour instead.
     """
     usable = filled("airline", *ROUTE, "departure_delay", "arrival_delay")
+    flown = flights.where(was_flown() & has_schedule() & usable)
+    # Tasks are sized by all flights, usable or not, which spares reading the other columns.
+    dated = flights.where(filled(*_AIRLINE_DAY))
+    crowded = crowded_groups(dated, _AIRLINE_DAY, max_group_rows)
+    rows_per_flight = 1 + min(max_gap_hours, 23)
+
+    ordinary = flown if crowded is None else flown.join(crowded, _AIRLINE_DAY, "left_anti")
+    by_day = partition_by_group(ordinary, _AIRLINE_DAY, flights.count() * rows_per_flight)
+    movements = _movements(by_day, transfer_minutes).withColumn("count", F.lit(1))
+    arrivals = _connected_arrivals(_in_served_hours(movements, max_gap_hours))
+    if crowded is not None:
+        busy = _movements(flown.join(crowded, _AIRLINE_DAY, "left_semi"), transfer_minutes)
+        served = _in_served_hours(busy.groupBy(*busy.columns).count(), max_gap_hours)
+        (busy_flights,) = crowded.agg(F.ceil(F.sum("estimate"))).first()
+        by_slot = partition_by_group(served, _SLOT, busy_flights * rows_per_flight)
+        arrivals = arrivals.unionByName(_connected_arrivals(by_slot))
+    return arrivals.groupBy("airport", "airline").agg(
+        F.sum(F.col("count") * F.col("offered")).alias("connections"),
+        F.sum(F.col("count") * F.col("missed")).alias("broken_connections"),
+    )
+
+
+def _movements(flights: DataFrame, transfer_minutes: int) -> DataFrame:
+    """Every flight's departure, and its arrival if there is a later hour on that date."""
     ends = {
         "arrival": _movement("destination_airport", "origin_airport", "arrival", transfer_minutes),
         "departure": _movement("origin_airport", "destination_airport", "departure", 0),
     }
-    is_arrival, hour = F.col("movement") == "arrival", F.col("hour")
-    slot = ["airport", "airline", "flight_date", "hour"]
-    movements = (
-        flights.where(was_flown() & has_schedule() & usable)
-        .select("*", F.inline(labelled_rows("movement", ends)))
-        .where(~is_arrival | (lands_same_day() & (hour < 23)))
-        .groupBy(*slot, "far_end", "minute", "movement")
-        .count()
-    )
-    later_hours = F.sequence(hour + 1, F.least(hour + max_gap_hours, F.lit(23)))
-    served_hours = F.when(is_arrival, later_hours).otherwise(F.array(hour))
-
-    def onward_departures(up_to: int) -> Column:
-        # On the same minute arrivals sort first: leaving just as passengers are ready is in time.
-        timeline = Window.orderBy("minute", "movement")
-        timeline = timeline.rowsBetween(Window.unboundedPreceding, up_to)
-        departures = F.sum(F.when(is_arrival, 0).otherwise(F.col("count")))
-        going_back = departures.over(timeline.partitionBy("far_end", *slot))
-        return departures.over(timeline.partitionBy(*slot)) - going_back
-
     return (
-        movements.withColumn("hour", F.explode(served_hours))
-        .repartition(*slot)
-        .withColumns(
-            {
-                "offered": onward_departures(up_to=Window.unboundedFollowing),
-                "missed": onward_departures(up_to=Window.currentRow),
-            }
-        )
-        .where(is_arrival & (F.col("offered") > 0))
-        .groupBy("airport", "airline")
-        .agg(
-            F.sum(F.col("count") * F.col("offered")).alias("connections"),
-            F.sum(F.col("count") * F.col("missed")).alias("broken_connections"),
-        )
+        flights.select("*", F.inline(labelled_rows("movement", ends)))
+        .withColumn("is_arrival", F.col("movement") == "arrival")
+        .where(~F.col("is_arrival") | (lands_same_day() & (F.col("hour") < 23)))
+        .select(*_SLOT, "far_end", "minute", "is_arrival")
     )
 
 
@@ -143,3 +147,31 @@ def _movement(airport: str, far_end: str, event: str, extra_minutes: int) -> dic
     hour = F.col(f"{event}_hour")
     minute = F.col(f"{event}_delay") + 60 * hour.cast("long") + extra_minutes
     return {"airport": F.col(airport), "far_end": F.col(far_end), "hour": hour, "minute": minute}
+
+
+def _in_served_hours(movements: DataFrame, max_gap_hours: int) -> DataFrame:
+    """Repeat each arrival in the hours whose departures it connects to."""
+    hour = F.col("hour")
+    later_hours = F.sequence(hour + 1, F.least(hour + max_gap_hours, F.lit(23)))
+    served_hours = F.when(F.col("is_arrival"), later_hours).otherwise(F.array(hour))
+    return movements.withColumn("hour", F.explode(served_hours))
+
+
+def _connected_arrivals(served: DataFrame) -> DataFrame:
+    """The arrivals that an hour ``offered`` departures, with how many of these they ``missed``."""
+    is_arrival = F.col("is_arrival")
+
+    def onward_departures(up_to: int) -> Column:
+        # On the same minute arrivals sort first: leaving just as passengers are ready is in time.
+        timeline = Window.orderBy("minute", is_arrival.desc())
+        timeline = timeline.rowsBetween(Window.unboundedPreceding, up_to)
+        departures = F.sum(F.when(is_arrival, 0).otherwise(F.col("count")))
+        going_back = departures.over(timeline.partitionBy("far_end", *_SLOT))
+        return departures.over(timeline.partitionBy(*_SLOT)) - going_back
+
+    return served.withColumns(
+        {
+            "offered": onward_departures(up_to=Window.unboundedFollowing),
+            "missed": onward_departures(up_to=Window.currentRow),
+        }
+    ).where(is_arrival & (F.col("offered") > 0))

@@ -6,7 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from skyledger.operators import aircraft, days, loading, reshape, sequences, skew
+from skyledger.operators import aircraft, days, loading, reshape, sequences, skew, traffic
 from skyledger.plans import streams
 from skyledger.plans.catalog import jobs
 from skyledger.plans.sql import statements
@@ -69,6 +69,48 @@ def test_one_crowded_day_leaves_the_tasks_of_the_other_days_small(many_legs, mon
     assert_same_rows(found, [(0, 39, 780, 3), *((first, 3, 60, 3) for first in range(0, 4_000, 4))])
 
 
+@pytest.fixture
+def many_transfers(spark):
+    """On each of 500 days, a late arrival at the hub and the departure that it misses."""
+    return spark.range(1_000).selectExpr(
+        "if(id < 500, 'AA', 'BB') AS airline",
+        "DATE '2023-01-30' + int(id DIV 2) AS flight_date",
+        "if(id % 2 = 0, 'ONE', 'HUB') AS origin_airport",
+        "if(id % 2 = 0, 'HUB', 'TWO') AS destination_airport",
+        "int(8 + id % 2 * 2) AS departure_hour",
+        "int(9 + id % 2 * 2) AS arrival_hour",
+        "0 AS cancelled",
+        "0 AS departure_delay",
+        "45 AS arrival_delay",
+    )
+
+
+def test_more_flights_are_connected_by_more_tasks(many_transfers, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    counted = traffic.connections(many_transfers)
+    _, _, first_shuffle = executed_plan(counted).split("Exchange")
+    assert re.search(r"flight_date\S+ 40\)", first_shuffle)
+    assert not re.search("Generate|Aggregate", first_shuffle)
+    assert_same_rows(counted, [("HUB", "AA", 250, 250), ("HUB", "BB", 250, 250)])
+
+
+def test_an_airline_s_crowded_day_is_spread_by_airport_and_hour(spark, many_transfers, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    busy = many_transfers.where("flight_date = '2023-01-30'").crossJoin(spark.range(500)).drop("id")
+    counted = traffic.connections(many_transfers.union(busy), max_group_rows=10)
+    plan = executed_plan(counted)
+    assert re.search(r"flight_date\S+ 80\)", plan) and re.search(r"hour\S+ 41\)", plan)
+    assert_same_rows(counted, [("HUB", "AA", 249 + 501**2, 249 + 501**2), ("HUB", "BB", 250, 250)])
+
+
+@pytest.mark.parametrize("max_group_rows", [1, 40, skew.MAX_GROUP_ROWS])
+def test_odd_and_repeated_flights_connect_alike_on_crowded_days(spark, awkward, max_group_rows):
+    flights = read_table(spark, awkward, "flights")
+    counted = traffic.connections(flights.union(flights), max_group_rows=max_group_rows)
+    once = tuples(run_sql(awkward, statements()["hub_connections"]))
+    assert_same_rows(counted, [(*key, 4 * offered, 4 * broken) for *key, offered, broken in once])
+
+
 def test_a_flight_s_reports_may_be_cut_into_blocks(spark, awkward):
     reports = read_table(spark, awkward, "flight_updates").where("kind IN ('departed', 'arrived')")
     paired = with_arrival(reports, max_group_rows=7)
