@@ -11,9 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.measures import filled, total_if
 from skyledger.llm.batches import BATCH_BYTES, Columns, map_batches, offsets_of
 from skyledger.llm.text_cnn import HashedTexts
 from skyledger.operators.skew import spread_join
@@ -32,7 +33,7 @@ _UNIT = 2.0**-26
 _ONE_PART_PER_FILE = {"spark.sql.files.maxRecordsPerFile": "1"}
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _HASHED = """part int, words binary, buckets binary, counts array<long>, toxic array<int>,
-    lang array<string>, least array<long>, greatest array<long>"""
+    lang array<string>, least array<long>, copies array<long>"""
 
 
 @dataclass(frozen=True)
@@ -52,15 +53,19 @@ def store(docs: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
         usable = labels.where(F.col("toxic").isin(0, 1))
         known = materialize(usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
         docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang")
-        sizes = docs.select("doc_id", (F.octet_length("text") + _EXAMPLE_BYTES).alias("size"))
-        number, size = sizes.join(known, "doc_id").agg(F.count("*"), F.sum("size")).first()
-        rows = _maybe_among(docs, known, number).join(known, "doc_id")
-        count = (size or 0) // PART_BYTES + 1
-        part = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), count).cast("int")
-        dealt = rows.withColumn("part", part).repartitionById(count, "part").distinct()
+        candidates = _maybe_among(docs.where("doc_id IS NOT NULL"), known, known.count())
+        candidates = candidates.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
+        outlines = materialize(_outlines(candidates).join(known, "doc_id", "left"))
+        is_labelled = F.col("toxic").isNotNull()
+        sizes = outlines.agg(total_if(is_labelled, "size"), total_if(~is_labelled, "size"))
+        size, unlabelled_size = sizes.first()
+        if unlabelled_size > size:
+            # So many others would swell the tasks, whose number follows the labelled texts.
+            candidates = candidates.join(known, "doc_id", "left_semi")
+        marks = _copies(outlines.where(is_labelled))
+        dealt = _deal(candidates, marks, size // PART_BYTES + 1)
         with default_settings(docs.sparkSession, _ONE_PART_PER_FILE | _FREE_SHUFFLES):
-            hashed = materialize(dealt.groupBy("part").applyInArrow(_pack, _HASHED))
-            return keep(hashed.join(_copies(hashed), "part"))
+            return keep(dealt.groupBy("part").applyInArrow(_pack, _HASHED))
 
 
 @contextmanager
@@ -124,7 +129,7 @@ def add_vectors(
 def _maybe_among(docs: DataFrame, known: DataFrame, number: int) -> DataFrame:
     """All documents with one of about ``number`` ``known`` ids, and a few others.
 
-    A bitmap of hashed ids spares most unlabelled texts the shuffle of the exact join.
+    A bitmap of hashed ids spares most unlabelled texts the hashing and the shuffle.
     """
     hashed = F.xxhash64(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
     word = F.pmod(F.shiftright(hashed, 6), min(number // 4 + 1, _BITMAP_WORDS)).alias("word")
@@ -134,17 +139,40 @@ def _maybe_among(docs: DataFrame, known: DataFrame, number: int) -> DataFrame:
     return marked.where(bit.bitwiseAND(F.col("bits")) != 0).select(docs.columns)
 
 
+def _outlines(docs: DataFrame) -> DataFrame:
+    """Each distinct document with its sketches instead of its text, and the size of its rows."""
+
+    def outline(batch: pa.RecordBatch) -> Columns:
+        least, greatest = _sketches(HashedTexts.of(batch["text"]))
+        passed_on = {name: batch[name] for name in ("doc_id", "lang", "draw", "size")}
+        return passed_on | {"least": least, "greatest": greatest}
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, lang string, draw long, size long, least long, greatest long"
+    sized = docs.withColumn("size", F.octet_length("text").cast("long") + _EXAMPLE_BYTES)
+    rows = map_batches(sized, outline, schema)
+    return rows.groupBy(*rows.drop("size").columns).agg(F.sum("size").alias("size"))
+
+
+def _deal(docs: DataFrame, marks: DataFrame, count: int) -> DataFrame:
+    """The distinct documents that have ``marks``, with those, in a task for each of the parts.
+
+    Texts and marks go straight to their part and meet there, so a text is shuffled once. A window
+    pairs them within the sort that packing needs anyway; a join would buffer each side on its own.
+    """
+    rows = docs.unionByName(marks, allowMissingColumns=True)
+    part = F.pmod("draw", count).cast("int")
+    dealt = rows.withColumn("part", part).repartitionById(count, "part").distinct()
+    document = Window.partitionBy("part", "doc_id", "draw")
+    own_marks = {name: F.max(name).over(document) for name in ("toxic", "least", "copies")}
+    return dealt.withColumns(own_marks).where(filled("text", "toxic"))
+
+
 def _pack(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "text", "lang")])
     texts = HashedTexts.of(rows["text"].combine_chunks())
-    least, greatest = map(pa.array, _sketches(texts))
-    lists = {
-        "counts": pa.array(texts.counts),
-        "toxic": rows["toxic"].combine_chunks(),
-        "lang": rows["lang"].combine_chunks(),
-        "least": least,
-        "greatest": greatest,
-    }
+    lists = {"counts": pa.array(texts.counts)}
+    lists |= {name: rows[name].combine_chunks() for name in ("toxic", "lang", "least", "copies")}
     return pa.table(
         {
             "part": rows["part"][:1],
@@ -179,17 +207,15 @@ def _sketches(texts: HashedTexts) -> np.ndarray:
     return sketches
 
 
-def _copies(hashed: DataFrame) -> DataFrame:
-    """Per part and example, how many of all examples have its least or its greatest trigram hash.
+def _copies(outlines: DataFrame) -> DataFrame:
+    """Per example, its label and how many of all examples have its least or greatest trigram hash.
 
     They share the weight of one. At full weight, many near copies of one toxic text would make all
     its rare words look like insults.
     """
-    sketches = hashed.select("part", F.posexplode(F.arrays_zip("least", "greatest")))
-    counted = sketches = sketches.select("part", "pos", "col.*")
+    counted = outlines
     for sketch in ("least", "greatest"):
-        shared = sketches.groupBy(sketch).count().where("count > 1").toDF(sketch, f"same_{sketch}")
+        shared = outlines.groupBy(sketch).count().where("count > 1").toDF(sketch, f"same_{sketch}")
         counted = spread_join(counted, shared, [sketch], "left")
     copies = F.greatest("same_least", "same_greatest", F.lit(1)).alias("copies")
-    in_order = F.sort_array(F.collect_list(F.struct("pos", copies)))
-    return counted.groupBy("part").agg(in_order["copies"].alias("copies"))
+    return counted.select("doc_id", "draw", "toxic", "least", copies)

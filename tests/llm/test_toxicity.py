@@ -1,6 +1,7 @@
 """The toxicity classifier on held-out documents. The insult "grumph" is made up for the tests."""
 
 import copy
+import re
 import tracemalloc
 import zlib
 
@@ -12,8 +13,9 @@ import xxhash
 from skyledger.llm import examples, jobs, toxicity
 from skyledger.llm.corpus import TABLES
 from skyledger.llm.text_cnn import HashedTexts, TextCnn, Training, positions
+from skyledger.storage import folders
 from tests.llm import corpus
-from tests.support import assert_same_rows, executed_plan
+from tests.support import assert_same_rows, executed_plan, settings
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +98,43 @@ def test_copies_are_all_kept_and_share_one_weight(spark, monkeypatch):
     assert_same_rows(stored, [(50, 20)] * 20 + [(7, 1), (0, 2), (0, 2)])
 
 
+@pytest.mark.parametrize(("unlabelled", "shuffles"), [(100, 1), (3_000, 2)])
+def test_texts_are_shuffled_once_unless_unlabelled_ones_would_swell_the_parts(
+    spark, monkeypatch, capsys, unlabelled, shuffles
+):
+    def note_plan(rows, materialize=folders.materialize):
+        rows.explain("formatted")
+        return materialize(rows)
+
+    for module in (folders, examples):
+        monkeypatch.setattr(module, "materialize", note_plan)
+    monkeypatch.setattr(examples, "_BITMAP_WORDS", 1)
+    ids = spark.range(1_000 + unlabelled).toDF("doc_id")
+    docs = ids.selectExpr("doc_id", "md5(string(doc_id)) AS text", "'en' AS lang")
+    labels = spark.range(1_000).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        parts = examples.store(docs, labels, seed=0)
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out))
+    assert shuffled.count("text#") == shuffles and "words#" not in shuffled
+    assert_same_rows(parts.selectExpr("explode(toxic)"), [(0,), (1,)] * 500)
+
+
+@pytest.mark.parametrize("unlabelled", [3, 3_000])
+def test_odd_and_unlabelled_rows_change_no_example(spark, monkeypatch, unlabelled):
+    # So many labels in so small a bitmap let every document through.
+    monkeypatch.setattr(examples, "_BITMAP_WORDS", 1)
+    monkeypatch.setattr(examples, "PART_BYTES", 100)
+    labels = [(i, 0, i % 2) for i in range(1_000)] + [(None, 0, 1), (2, 0, 1), (-1, 0, None)]
+    rows = [(1, "a b c", "en"), (1, "a b c", "en"), (1, "a b c", None), (1, "d e", "de")]
+    rows += [(2, None, "fr"), (2, "", "fr"), (4, "a b c", "es"), (None, "a b c", "en")]
+    rows += [(-1 - i, "a b c", "en") for i in range(unlabelled)]
+    docs, labels = corpus.documents(spark, rows), corpus.table(spark, labels, TABLES["labels"])
+    parts = examples.store(docs, labels, seed=0)
+    stored = parts.selectExpr("inline(arrays_zip(lang, toxic, counts, copies))")
+    copies = [("en", 1, 3, 3), (None, 1, 3, 3), ("es", 0, 3, 3)]
+    assert_same_rows(stored, [*copies, ("de", 1, 2, 1), ("fr", 1, 0, 1)])
+
+
 def test_the_model_does_not_depend_on_the_partitioning(labelled, model):
     again = toxicity.train(*(rows.repartition(7) for rows in labelled))
     assert np.array_equal(again.network.parameters(), model.network.parameters())
