@@ -20,6 +20,7 @@ from skyledger.functions.flight import (
 from skyledger.functions.measures import filled, percentage, percentage_of_rows, total_if
 from skyledger.operators.lookups import with_airline_name
 from skyledger.operators.reshape import labelled_rows
+from skyledger.operators.skew import partition_by_group
 from skyledger.schemas import DELAY_CAUSES, ROUTE
 
 
@@ -178,11 +179,14 @@ def compare_with_peers(flights: DataFrame) -> DataFrame:
     Weather and congestion hit all airlines there alike, so what differs is the airline's own doing.
     Flights that have no peer are left out.
     """
-    cell = ["origin_airport", "flight_date", "airline", "departure_delay"]
+    airport_day = ["origin_airport", "flight_date"]
+    cell = [*airport_day, "airline", "departure_delay"]
     histogram = flights.where(filled(*cell)).groupBy(*cell).count()
+    # The window's own shuffle would carry ``minutes`` along, which can be worked out after it.
+    histogram = partition_by_group(histogram, airport_day, flights.count())
     count, minutes = F.col("count"), F.col("count") * F.col("departure_delay")
     # The peers' totals are everybody's minus the airline's own; no flight is paired with another.
-    everybody = Window.partitionBy("origin_airport", "flight_date").orderBy("airline")
+    everybody = Window.partitionBy(*airport_day).orderBy("airline")
     own = everybody.rangeBetween(Window.currentRow, Window.currentRow)
     everybody = everybody.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     peer_delay = F.try_divide(

@@ -57,6 +57,13 @@ def test_the_flights_are_read_once_and_combined_before_any_shuffle(spark, data_d
     assert "partial_" in first_stage
 
 
+def test_peers_are_brought_together_as_bare_counts(spark, data_dirs, capsys):
+    reports.airline_delay_vs_peers(spark, data_dirs["small"]).explain("formatted")
+    _, to_peers, _ = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    columns = re.findall(r"(\w+)#", to_peers)
+    assert columns == ["origin_airport", "flight_date", "airline", "departure_delay", "count"]
+
+
 def test_the_profile_reads_each_column_once(spark, data_dirs):
     plan = executed_plan(checks.profile_flight_columns(spark, data_dirs["small"]))
     schemas = [scan.rpartition("ReadSchema: ")[2] for scan in scans_of_flights(plan)]

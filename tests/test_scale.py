@@ -1,12 +1,13 @@
 """The paths that only large, skewed or failing runs take give the usual results."""
 
+import math
 import re
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from skyledger.operators import aircraft, days, loading, reshape, sequences, skew, traffic
+from skyledger.operators import aircraft, days, delays, loading, reshape, sequences, skew, traffic
 from skyledger.plans import streams
 from skyledger.plans.catalog import jobs
 from skyledger.plans.sql import statements
@@ -111,6 +112,17 @@ def test_odd_and_repeated_flights_connect_alike_on_crowded_days(spark, awkward,
     assert_same_rows(counted, [(*key, 4 * offered, 4 * broken) for *key, offered, broken in once])
 
 
+def test_odd_and_repeated_flights_meet_their_peers_in_many_tasks(spark, awkward, monkeypatch):
+    flights = read_table(spark, awkward, "flights")
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    tasks = max(math.ceil(2 * flights.count() / 100), spark.sparkContext.defaultParallelism)
+    compared = delays.compare_with_peers(flights.union(flights))
+    assert re.search(rf"origin_airport\S+ flight_date\S+ {tasks}\)", executed_plan(compared))
+    once = tuples(run_sql(awkward, statements()["airline_delay_vs_peers"]))
+    twice = [(airline, 2 * count, *means, 2 * worse) for airline, count, *means, worse in once]
+    assert_same_rows(compared, twice)
+
+
 def test_a_flight_s_reports_may_be_cut_into_blocks(spark, awkward):
     reports = read_table(spark, awkward, "flight_updates").where("kind IN ('departed', 'arrived')")
     paired = with_arrival(reports, max_group_rows=7)
